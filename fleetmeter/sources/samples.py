@@ -1,0 +1,89 @@
+"""Seeded sample data, for filling a development environment without copying real records.
+
+Rows are generated on the cluster, a fixed number for each row of an owner table such as the
+vehicle master. Each value is a hash of the seed, the owner, the row's number and the column.
+"""
+
+from collections.abc import Callable, Mapping
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetmeter.functions.draws import choice, draw, uniform, whole_number
+
+# Turns a draw from [0, 1) into a column's value. It may also use the owner's columns and ``n``,
+# the row's number from 0 among its owner's rows.
+type ColumnRule = Callable[[Column], Column]
+
+SAMPLE_START = datetime(2025, 1, 1, tzinfo=UTC)
+
+# Tokyo, Osaka, Nagoya, Fukuoka and Sapporo.
+SAMPLE_LOCATIONS = ("東京", "大阪", "名古屋", "福岡", "札幌")
+
+SAMPLE_PROMPTS = ("Which depot is busiest?", "Draft a charging plan.", "冬の航続距離の目安は？")
+
+
+def generate(
+    owners: DataFrame, key: str, rows_each: int, rules: Mapping[str, ColumnRule], seed: int
+) -> DataFrame:
+    """``rows_each`` rows for every owner, with the owner's ``key`` and one column per rule."""
+    numbered = owners.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(rows_each - 1), F.lit(1))))
+    values = (
+        rule(draw(F.col(key), F.col("n"), F.lit(name), seed=seed)).alias(name)
+        for name, rule in rules.items()
+    )
+    return numbered.select(key, *values)
+
+
+def readings(
+    vehicles: DataFrame, rows_each: int = 100, start: datetime = SAMPLE_START, seed: int = 42
+) -> DataFrame:
+    """Telemetry readings for each vehicle, at whole hours in the thirty days from ``start``."""
+    rules = {
+        "log_id": lambda _: F.format_string("LOG-%s-%04d", "vehicle_id", "n"),
+        "location": lambda d: choice(d, dict.fromkeys(SAMPLE_LOCATIONS, 1)),
+        "battery_pct": lambda d: uniform(d, 20, 95),
+        "speed_kmh": lambda d: whole_number(d, 0, 150),
+        "temperature_c": lambda d: uniform(d, 10, 40),
+        "logged_at": lambda d: F.timestamp_add("HOUR", whole_number(d, 0, 720), F.lit(start)),
+    }
+    return generate(vehicles, "vehicle_id", rows_each, rules, seed)
+
+
+def trips(
+    vehicles: DataFrame, rows_each: int = 20, as_of: date = SAMPLE_START.date(), seed: int = 42
+) -> DataFrame:
+    """Trips for each vehicle, on the thirty days that end with ``as_of``."""
+    rules = {
+        "trip_id": lambda _: F.xxhash64("vehicle_id", "n"),
+        "trip_date": lambda d: F.date_sub(F.lit(as_of), whole_number(d, 0, 29)),
+        "distance_km": lambda d: uniform(d, 10, 210).cast("decimal(5,1)"),
+        "energy_kwh": lambda d: uniform(d, 5, 45).cast("decimal(4,1)"),
+        "avg_speed_kmh": lambda d: uniform(d, 20, 100).cast("decimal(4,1)"),
+        "battery_temp_c": lambda d: uniform(d, 20, 45).cast("decimal(3,1)"),
+        "regen_kwh": lambda d: uniform(d, 0, 8).cast("decimal(3,1)"),
+    }
+    return generate(vehicles, "vehicle_id", rows_each, rules, seed)
+
+
+def usage(
+    users: DataFrame, rows_each: int = 12, until: datetime = SAMPLE_START, seed: int = 42
+) -> DataFrame:
+    """Gateway requests for each user in the day before ``until``; one in seventeen is refused."""
+
+    def request_time(fraction: Column) -> Column:
+        time = F.timestamp_add("MINUTE", -whole_number(fraction, 0, 1440), F.lit(until))
+        return F.date_format(time, "yyyy-MM-dd HH:mm:ss")
+
+    rules = {
+        "request_id": lambda _: F.xxhash64("user_name", "n"),
+        "request_time": request_time,
+        "model": lambda _: F.lit("sample-model"),
+        "prompt": lambda d: choice(d, dict.fromkeys(SAMPLE_PROMPTS, 1)),
+        "prompt_tokens": lambda d: whole_number(d, 8, 50).cast("bigint"),
+        "completion_tokens": lambda d: whole_number(d, 20, 300).cast("bigint"),
+        "status_code": lambda d: choice(d, {200: 16, 429: 1}).cast("bigint"),
+        "latency_ms": lambda d: whole_number(d, 200, 3000).cast("bigint"),
+    }
+    return generate(users, "user_name", rows_each, rules, seed)
