@@ -19,12 +19,14 @@ def json_record(names: Column, values: Column) -> Column:
     Null names are skipped. A repeated name keeps its first place and its last value. If either
     array is null the record is ``{}``.
     """
-    paired = F.slice(names, 1, F.array_size(values))
-    keys = F.array_distinct(F.array_compact(paired))
+    names, values = F.slice(names, 1, F.array_size(values)), F.slice(values, 1, F.array_size(names))
+    keys = F.array_distinct(F.array_compact(names))
+    backwards = F.struct(F.reverse(names).alias("names"), F.reverse(values).alias("values"))
 
-    def last_value(key: Column) -> Column:
-        from_end = F.array_position(F.reverse(paired), key).cast("int")
-        return F.get(values, F.array_size(paired) - from_end)
+    # The pairs come in as an argument: Spark cannot pass a nested lambda that captures the outer
+    # one's variable on to a Python function, such as a live model.
+    def last_value(key: Column, pairs: Column) -> Column:
+        return F.element_at(pairs["values"], F.array_position(pairs["names"], key).cast("int"))
 
-    record = F.map_from_arrays(keys, F.transform(keys, last_value))
-    return F.coalesce(F.to_json(record), F.lit("{}"))
+    last_values = F.zip_with(keys, F.array_repeat(backwards, F.array_size(keys)), last_value)
+    return F.coalesce(F.to_json(F.map_from_arrays(keys, last_values)), F.lit("{}"))

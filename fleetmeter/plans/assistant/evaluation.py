@@ -78,4 +78,5 @@ def _stored_verdicts(
     def decide(new: DataFrame) -> DataFrame:
         return judge(new).drop("guidelines", "question", "answer")
 
-    return compute_once(evaluation.cases(answers, scorers), [key, "scorer"], decide, folder, name)
+    stored = compute_once(evaluation.cases(answers, scorers), [key, "scorer"], decide, folder, name)
+    return stored.where(F.col("scorer").isin([scorer.name for scorer in scorers]))

@@ -2,11 +2,13 @@
 
 import os
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from fleetmeter.session import build_session
+from tests.spy import Spy
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -48,3 +50,9 @@ def data(tmp_path) -> Path:
 def work(tmp_path) -> Path:
     """An empty work folder."""
     return tmp_path / "work"
+
+
+@pytest.fixture
+def spy(tmp_path):
+    """Makes ``Spy`` services."""
+    return partial(Spy, tmp_path)

@@ -19,6 +19,7 @@ from fleetmeter.sources.tables import load_records
 
 NOON = datetime(2026, 1, 10, 12)
 NOON_MS = 1_768_046_400_000
+LEDGER_HEADER = "ts,task,provider,model,in_tok,out_tok,cost_usd"
 
 # Values for the columns that are never null, as functions of the row's number.
 _REQUIRED = {
@@ -63,7 +64,9 @@ def deliver(data_dir: Path, name: str, records: Iterable[Mapping] | pa.Table) ->
         records = pa.Table.from_pylist(complete(name, records), schema)
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(records, folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(records, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
@@ -71,6 +74,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """The data files below a folder, with the time at which each was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def plan_of(result: DataFrame) -> str:
     """The text of the physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()
