@@ -8,8 +8,17 @@ _LOG2_REGISTERS = 14
 
 
 def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, for ``hll_sketch_estimate``.
+    """Aggregate: a HyperLogLog sketch of the non-null values.
 
     Values are hashed first, because the sketch itself takes few types and skips empty text.
     """
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, whatever their order and repeats.
+
+    A sketch that was never merged is read by an estimator that depends on the order of its values.
+    Merging it with itself rules that one out.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

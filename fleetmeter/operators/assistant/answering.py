@@ -4,7 +4,7 @@ Both are one pass over the questions. Each service is asked only about the rows
 a failing call leaves its message in ``error`` while the question moves on to the next option.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from fleetmeter.functions.text import (
     strip,
     strip_code_fence,
 )
-from fleetmeter.operators.inference import Model, ask
+from fleetmeter.operators.inference import Model, ask, paced
 from fleetmeter.operators.offline_models import recorded
 from fleetmeter.sources.schemas import TABLES, ddl
 
@@ -28,7 +28,7 @@ NO_ANSWER = "no answer"
 # How much of the service's result stands in for a summary that came back empty.
 CONTEXT_AS_ANSWER_CHARS = 300
 
-# The reply of a text-to-SQL service; pass it to ``python_model`` as ``reply``.
+# The reply of a text-to-SQL service; pass it to ``PythonModel`` as ``reply``.
 SERVICE_REPLY = (
     "text string, sql string, columns array<string>, rows array<array<string>>, error string"
 )
@@ -56,8 +56,7 @@ def recorded_query_service(request: Column) -> Column:
     return F.struct(*(F.col(f"service_{field}").alias(field) for field in fields))
 
 
-@dataclass(frozen=True)
-class Services:
+class Services(NamedTuple):
     """The outside services behind the assistant. By default each replays its recorded replies.
 
     ``query_service`` turns a question into SQL and runs it, and may be None if there is no such
@@ -135,7 +134,8 @@ def answer_by_route(questions: DataFrame, services: Services = Services()) -> Da
     )
     context = F.coalesce(_service_context(), F.col("_run.error"), _run_context())
     asked = (
-        classify(questions, services)
+        paced(questions, ["question_id"], services)
+        .transform(classify, services)
         .withColumn("_service", _query(services, only_if=F.col("data_route")))
         .withColumn("context_kind", first_given)
         .withColumn("_run", ask(services.sql_runner, sql, only_if=kind == "sql"))
@@ -166,7 +166,8 @@ def answer_by_fallback(questions: DataFrame, services: Services = Services()) ->
     succeeded = F.coalesce(has_result & ~has_text(F.col("_service.error")), F.lit(False))
     context = F.when(by_service, _service_context()).otherwise(_run_context())
     asked = (
-        questions.withColumn("_service", _query(services))
+        paced(questions, ["question_id"], services)
+        .withColumn("_service", _query(services))
         .withColumn("_by_service", succeeded)
         .transform(write_sql, services.sql_writer, only_if=~by_service)
         .withColumn("_run", ask(services.sql_runner, F.col("sql_text"), only_if=F.col("accepted")))

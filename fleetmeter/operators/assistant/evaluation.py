@@ -1,4 +1,4 @@
-"""Checks of the assistant's answers and of its routing. The scoring works on streams too."""
+"""Checks of the assistant's answers and of its routing."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.records import CONTEXT_ROWS
 from fleetmeter.functions.text import char_ngrams, figures, has_text, strip_code_fence
 from fleetmeter.operators.assistant.answering import asks_for_data
-from fleetmeter.operators.inference import Model, ask, make_reply
+from fleetmeter.operators.inference import Model, ask, make_reply, paced
 
 
 @dataclass(frozen=True)
@@ -82,11 +82,12 @@ def model_judge(model: Model) -> Judge:
 
     def judge(to_judge: DataFrame) -> DataFrame:
         prompt = F.to_json(F.struct("scorer", "guidelines", "question", "answer"))
-        asked = to_judge.withColumn("_reply", ask(model, prompt, system=JUDGE_INSTRUCTION))
+        reply = ask(model, prompt, system=JUDGE_INSTRUCTION)
+        asked = paced(to_judge, to_judge.columns, [model]).withColumn("_reply", reply)
+
         text = strip_code_fence(F.col("_reply.text"))
-        parsed = F.from_json(text, "passed boolean, rationale string")
+        judged = _with_verdict(asked, F.from_json(text, "passed boolean, rationale string"))
         trouble = F.coalesce("_reply.error", F.concat(F.lit("unreadable verdict: "), text))
-        judged = _with_verdict(asked, parsed)
         rationale = F.when(F.col("passed").isNull(), trouble).otherwise(F.col("rationale"))
         return judged.withColumn("rationale", rationale).drop("_reply")
 

@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
+from string import ascii_lowercase, ascii_uppercase
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.records import CONTEXT_ROWS, json_lines
 from fleetmeter.functions.text import WHITE_SPACE, non_empty
 from fleetmeter.operators.assistant.answering import summarize
-from fleetmeter.operators.inference import MAX_ERROR_CHARS, Model, make_reply
-from fleetmeter.operators.skew import spread
+from fleetmeter.operators.inference import MAX_ERROR_CHARS, Model, make_reply, paced
 from fleetmeter.sources.stored import StoredTable
 from fleetmeter.sources.tables import load_records
 from fleetmeter.sources.workspace import work_folder
 
 RESULT_COLUMNS = {
-    "statement": "string",
+    "spelling": "string",
     "columns": "array<string>",
     "rows": "array<array<string>>",
     "run_error": "string",
@@ -52,15 +52,18 @@ _SANDBOX_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.sub
 def prepare(written: DataFrame) -> DataFrame:
     """From ``sql_text``, add the ``refusal`` or else the ``statement`` to run and a ``row_limit``.
 
-    A final LIMIT is split off, so that questions which differ only in it share one run.
+    Statements with the same ``spelling`` share one run. It ignores a final LIMIT and, where there
+    is no quoted text, case and spacing.
     """
-    sql = F.rtrim("sql_text", F.lit(";" + WHITE_SPACE))
+    sql, statement = F.rtrim("sql_text", F.lit(";" + WHITE_SPACE)), F.col("statement")
     own_limit = F.regexp_extract(sql, _FINAL_LIMIT, 1).try_cast("int")
-    return written.withColumn("refusal", _refusal(sql)).withColumns(
-        {
-            "statement": F.when(F.col("refusal").isNull(), F.regexp_replace(sql, _FINAL_LIMIT, "")),
-            "row_limit": F.least(own_limit, F.lit(CONTEXT_ROWS)),
-        }
+    unlimited = F.regexp_replace(sql, _FINAL_LIMIT, "")
+    folded = F.translate(F.regexp_replace(statement, r"\s+", " "), ascii_uppercase, ascii_lowercase)
+    return (
+        written.withColumn("refusal", _refusal(sql))
+        .withColumn("statement", F.when(F.isnull("refusal"), unlimited))
+        .withColumn("spelling", F.when(statement.rlike("['\"`]"), statement).otherwise(folded))
+        .withColumn("row_limit", F.least(own_limit, F.lit(CONTEXT_ROWS)))
     )
 
 
@@ -92,18 +95,18 @@ class SqlSandbox:
             read(self._session).createTempView(name)
 
     def run_all(self, prepared: DataFrame, concurrency: int = 8) -> DataFrame:
-        """Run each distinct prepared ``statement`` once and return the ``RESULT_COLUMNS``.
+        """Run one prepared statement of each ``spelling`` and return the ``RESULT_COLUMNS``.
 
         Every statement is a Spark job over the whole tables, ``concurrency`` of them at a time.
         Only the first rows of each result, all that a model is shown, are fetched.
         """
         spark = prepared.sparkSession
         results = StoredTable(spark, work_folder(spark, None), "sql_results", RESULT_COLUMNS)
-        distinct = prepared.select("statement").dropna().distinct()
-        statements = (row.statement for row in distinct.toLocalIterator())
+        distinct = prepared.dropna(subset="spelling").groupBy("spelling").agg(F.min("statement"))
         with ThreadPoolExecutor(concurrency) as pool:
-            for page in batched(statements, PAGE_STATEMENTS):
-                results.append(load_records(spark, pool.map(self._run, page), RESULT_COLUMNS))
+            for page in batched(distinct.toLocalIterator(), PAGE_STATEMENTS):
+                outcomes = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
+                results.append(load_records(spark, outcomes, RESULT_COLUMNS))
         return results.read()
 
     def _run(self, statement: str) -> dict:
@@ -113,9 +116,9 @@ class SqlSandbox:
             by_position = [f"c{i}" for i in range(len(result.columns))]
             as_text = (f"CAST({column} AS STRING)" for column in by_position)
             rows = result.limit(CONTEXT_ROWS).toDF(*by_position).selectExpr(*as_text).collect()
-            return {"statement": statement, "columns": result.columns, "rows": list(map(list, rows))}
+            return {"columns": result.columns, "rows": [list(row) for row in rows]}
         except (PySparkException, Py4JJavaError, PermissionError) as error:
-            return {"statement": statement, "run_error": str(error).strip()[:MAX_ERROR_CHARS]}
+            return {"run_error": str(error).strip()[:MAX_ERROR_CHARS]}
 
     def _check_plan(self, statement: str) -> None:
         (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
@@ -132,12 +135,14 @@ def answer(written: DataFrame, sandbox: SqlSandbox, summarizer: Model) -> DataFr
     If a summary comes back empty, the rendered rows are the answer.
     """
     prepared = prepare(written)
-    ran = spread(prepared.join(sandbox.run_all(prepared), "statement", "left"), "question_id")
+    ran = prepared.join(sandbox.run_all(prepared), "spelling", "left")
 
     context = F.col("context")
     rows = F.slice("rows", 1, F.col("row_limit"))
-    summarized = ran.withColumn("context", non_empty(json_lines(F.col("columns"), rows))).withColumn(
-        "_summary", summarize(summarizer, context, only_if=context.isNotNull())
+    summarized = (
+        paced(ran, ["question_id"], [summarizer])
+        .withColumn("context", non_empty(json_lines(F.col("columns"), rows)))
+        .withColumn("_summary", summarize(summarizer, context, only_if=context.isNotNull()))
     )
     status = (
         F.when(F.isnotnull(F.coalesce("sql_error", "run_error")), "failed")

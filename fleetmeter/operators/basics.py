@@ -1,4 +1,4 @@
-"""First looks at any table."""
+"""Small steps that suit any table."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -13,6 +13,15 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute.
+
+    A plain filter is pushed below the projection, which then computes them a second time.
+    Exploding an array that is null for unwanted rows drops the same rows and stays in place.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
 def row_count(rows: DataFrame) -> DataFrame:
     """One row holding ``cnt``."""
     return rows.agg(F.count("*").alias("cnt"))

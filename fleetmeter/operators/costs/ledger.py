@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.numbers import MONEY, USD_PER_TOKEN, parse_count, parse_money, token_cost
 from fleetmeter.functions.text import or_default
 from fleetmeter.functions.times import format_iso_time, parse_iso_time, period_start
-from fleetmeter.operators.basics import stack
+from fleetmeter.operators.basics import stack, where_computed
+from fleetmeter.operators.quality import not_null
 from fleetmeter.operators.ranking import top_k
 
 # The two routing strategies, and the task prefix that marks the second in the ledger.
@@ -43,7 +44,8 @@ def parse(lines: DataFrame) -> DataFrame:
 
 def accepted(lines: DataFrame) -> DataFrame:
     """The lines whose four typed fields are all readable, parsed, with empty text as null."""
-    return parse(lines).dropna(subset=list(_PARSERS)).replace("", None, subset=_TEXT_FIELDS)
+    readable = where_computed(parse(lines), F.expr(not_null(_PARSERS)))
+    return readable.replace("", None, subset=_TEXT_FIELDS)
 
 
 def rejected(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.text import or_default
+from fleetmeter.functions.text import non_empty, or_default
 from fleetmeter.operators.costs.ledger import plain_task
 from fleetmeter.operators.costs.routing import task_routes
 
@@ -27,7 +27,7 @@ def list_cost() -> Column:
 def model_prices(providers: DataFrame) -> DataFrame:
     """One entry per model. Where several providers list a model, the first in the list wins."""
     first = F.min(F.struct("list_order", "provider", *_RATES)).alias("entry")
-    entries = providers.where("model != ''").groupBy("model").agg(first)
+    entries = providers.groupBy("model").agg(first)
     return entries.select("model", "entry.*").drop("list_order")
 
 
@@ -55,7 +55,7 @@ def replace_entries(providers: DataFrame, replacements: DataFrame) -> DataFrame:
 def reprice(costs: DataFrame, providers: DataFrame) -> DataFrame:
     """Calls, tokens and cost per provider if the logged calls were billed by this price list."""
     return (
-        price(_workload(costs, F.col("model")), providers)
+        price(_workload(costs, non_empty(F.col("model")).alias("model")), providers)
         .groupBy("provider")
         .agg(
             *(F.sum(column).alias(column) for column in ("calls", "in_tok", "out_tok")),

@@ -2,42 +2,51 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Made-up placeholders; a deployment passes its own list.
-BLOCKED_TERMS = ("grimvex", "ドクラマ")
+from fleetmeter.operators.basics import where_computed
+
+
+class Pattern(NamedTuple):
+    """A regular expression. Texts without the ``clue``, which every match holds, are skipped."""
+
+    regex: str
+    clue: str = ""
+
+    def count(self, text: Column) -> Column:
+        """The number of matches, left to right and not overlapping."""
+        return F.when(text.contains(self.clue), F.regexp_count(text, F.lit(self.regex))).otherwise(0)
+
 
 # Matching only the last character before the @ finds the same addresses as matching the whole
 # name, and keeps the search linear on long unbroken text.
-EMAIL = r"[A-Za-z0-9._+-]@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+EMAIL = Pattern(r"[A-Za-z0-9._+-]@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clue="@")
 
 # A Japanese phone number with hyphens.
-PHONE = r"0[0-9]{1,3}-[0-9]{2,4}-[0-9]{4}"
+PHONE = Pattern(r"0[0-9]{1,3}-[0-9]{2,4}-[0-9]{4}", clue="0")
+
+# Made-up placeholders; a deployment passes its own list.
+BLOCKED_TERMS = ("grimvex", "ドクラマ")
 
 
-def standard_patterns(blocked_terms: Sequence[str] = BLOCKED_TERMS) -> dict[str, str]:
+def standard_patterns(blocked_terms: Sequence[str] = BLOCKED_TERMS) -> dict[str, Pattern]:
     """Patterns for e-mail addresses, phone numbers and these terms in any ASCII case."""
     longest_first = sorted(filter(None, blocked_terms), key=len, reverse=True)
     any_term = "|".join(map(re.escape, longest_first)) or "(?!)"
-    return {"emails": EMAIL, "phones": PHONE, "blocked_terms": f"(?i){any_term}"}
+    return {"emails": EMAIL, "phones": PHONE, "blocked_terms": Pattern(f"(?i){any_term}")}
 
 
-def scan(payload: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def scan(payload: DataFrame, patterns: Mapping[str, Pattern]) -> DataFrame:
     """Count each named pattern in the whole text of every request and response.
 
     One row per request and ``side`` with a match. Only these counts are shuffled, never texts.
     """
-    counts = (F.regexp_count("text", F.lit(regex)).alias(name) for name, regex in patterns.items())
     sides = payload.selectExpr(
         "request_id", "stack(2, 'request', request_text, 'response', response_text) AS (side, text)"
     )
-
-    # Filtering inside an array searches each text once; a plain filter would be pushed below
-    # the projection and search again.
-    def any_match(found):
-        return sum(found[name] for name in patterns) > 0
-
-    hits = F.inline(F.filter(F.array(F.struct(*counts)), any_match))
-    return sides.select("request_id", "side", hits).distinct()
+    counts = (pattern.count(F.col("text")).alias(name) for name, pattern in patterns.items())
+    any_match = sum(F.col(name) for name in patterns) > 0
+    return where_computed(sides.select("request_id", "side", *counts), any_match).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.sketches import distinct_sketch
+from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
 from fleetmeter.functions.times import from_epoch_ms, period_start
 
 
@@ -48,13 +48,13 @@ def active_users(payload: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(date)
         .agg(distinct_sketch(F.col("client_user_id")).alias("users"))
     )
-    own_users = F.when(F.col("age") == 0, F.hll_sketch_estimate("users"))
+    own_users = F.when(F.col("age") == 0, distinct_estimate(F.col("users")))
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(F.date_add("active_date", "age").alias("date"))
         .agg(
             F.max(own_users).alias("daily_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias(f"users_{days}d"),
+            distinct_estimate(F.hll_union_agg("users")).alias(f"users_{days}d"),
         )
         .where("daily_users IS NOT NULL")
     )

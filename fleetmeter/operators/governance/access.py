@@ -16,6 +16,8 @@ from fleetmeter.operators.skew import fan_out_join
 from fleetmeter.sources.tables import load_records
 from fleetmeter.sources.workspace import materialize
 
+_USER_AND_OBJECT = ("user_name", "object_name")
+
 
 @dataclass(frozen=True)
 class Caller:
@@ -60,9 +62,10 @@ def readable_tables(log: DataFrame) -> DataFrame:
         .join(usable_schemas, ["user_name", "schema"], "left_semi")
         .select("user_name", "object_name", F.lit("table").alias("select_level"))
     )
+    whole_schemas = usable_schemas.dropna(subset="select_level")
     granted_above = (
-        fan_out_join(usable_schemas.dropna(subset="select_level"), existing, "schema")
-        .join(granted_singly, ["user_name", "object_name"], "left_anti")
+        fan_out_join(whole_schemas, existing, "schema", _USER_AND_OBJECT)
+        .join(granted_singly, list(_USER_AND_OBJECT), "left_anti")
         .drop("schema")
     )
     return granted_singly.unionByName(granted_above).withColumnRenamed("object_name", "table_name")
@@ -116,9 +119,9 @@ def _rights(log: DataFrame) -> DataFrame:
     )
     users_groups = memberships(log).where(_is_user("member"))
     users_groups = users_groups.selectExpr("member AS user_name", "group_name AS principal")
-    through_groups = fan_out_join(users_groups, grants, "principal").drop("principal")
+    through_groups = fan_out_join(users_groups, grants, "principal", _USER_AND_OBJECT)
     direct = grants.where(_is_user("principal")).withColumnRenamed("principal", "user_name")
-    held = direct.unionByName(through_groups).groupBy("user_name", "object_name")
+    held = direct.unionByName(through_groups.drop("principal")).groupBy(*_USER_AND_OBJECT)
     return held.agg(*(F.bool_or(flag).alias(flag) for flag in privileges))
 
 

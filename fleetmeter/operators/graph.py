@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.skew import broadcast_if_small
+from fleetmeter.operators.skew import broadcast_if_small, fan_out_join, is_small
 from fleetmeter.sources.workspace import materialize
 
 _PAIR = ["source", "target"]
@@ -34,7 +34,7 @@ def shortest_paths(edges: DataFrame, sources: Sequence[str] | None = None) -> Da
     while longest_count:
         doubling = sources is None and longest_count <= edge_count
         onward, depth = (paths, 2 * depth) if doubling else (edges, depth + 1)
-        reached = _extend(broadcast_if_small(longest, longest_count), onward)
+        reached = _extend(longest, longest_count, onward)
         found = materialize(reached.join(broadcast_if_small(paths, path_count), _PAIR, "left_anti"))
 
         at_depth = F.col("hops") == depth
@@ -44,8 +44,12 @@ def shortest_paths(edges: DataFrame, sources: Sequence[str] | None = None) -> Da
     return paths
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def _extend(paths: DataFrame, path_count: int, onward: DataFrame) -> DataFrame:
     heads = paths.selectExpr("source", "target AS via", "hops AS hops_before")
     tails = onward.selectExpr("source AS via", "target", "hops AS hops_after")
-    joined = heads.join(tails, "via").where("source != target")
-    return joined.groupBy(*_PAIR).agg(F.expr("min(hops_before + hops_after) AS hops"))
+    if is_small(path_count):
+        joined = F.broadcast(heads).join(tails, "via")
+    else:
+        joined = fan_out_join(heads, tails, "via", ("source", "target"))
+    pairs = joined.where("source != target").groupBy(*_PAIR)
+    return pairs.agg(F.expr("min(hops_before + hops_after) AS hops"))

@@ -6,7 +6,7 @@ They count one token per character.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.inference import Model, make_reply, python_model
+from fleetmeter.operators.inference import Model, PythonModel, make_reply
 from fleetmeter.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,4 +35,4 @@ def mirror_client(request: dict) -> dict:
 
 
 # Goes through Python workers just as a live model does.
-mirror = python_model(lambda: mirror_client)
+mirror = PythonModel(lambda: mirror_client, calls_per_task=500_000)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
 from fleetmeter.functions.numbers import finite_or_null
-from fleetmeter.functions.sketches import distinct_sketch
+from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
 
 # Rule name -> SQL condition that a good row meets. A condition that comes out null fails.
 type Rules = Mapping[str, str]
@@ -74,7 +74,7 @@ def _column_profile(field: StructField) -> Column:
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(value.isNull()).alias("null_count"),
-        F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_count"),
+        distinct_estimate(distinct_sketch(value)).alias("distinct_count"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )

@@ -17,9 +17,14 @@ MAX_BROADCAST_ROWS = 200_000
 _SAMPLED_PER_GROUP = 100
 
 
+def is_small(row_count: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted, narrow rows for broadcast if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(row_count) else rows
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
@@ -76,24 +81,46 @@ def _number_by_range(
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 1000) -> DataFrame:
-    """An inner join for when a key may have many rows on both sides.
+def tile(
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare two tables for meeting on a key that may have many rows on both sides.
 
-    Spark detects skew by input size and misses keys whose output is what explodes. Here a key's
-    right rows are cut into blocks, and its left rows meet each block in a different task.
+    Spark detects skew by input size and misses keys whose output is what explodes. Here each side
+    of a key is cut into blocks of about ``block_rows``, by its column in ``ids``, and each pair of
+    blocks gets its own ``_tile``. Every left row of a key shares exactly one tile with every right.
     """
-    blocks = right.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    own_block = F.pmod(F.xxhash64(*right.columns), "_blocks")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    right = right.join(blocks, key).withColumn("_block", own_block).drop("_blocks")
-    left = left.join(blocks, key).withColumn("_block", every_block).drop("_blocks")
-    return left.join(right, [key, "_block"]).drop("_block")
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias(f"_{side}_blocks"))
+
+    grid = blocks(left, "left").join(blocks(right, "right"), key)
+
+    def tiled(rows: DataFrame, row_id: str, side: str, other: str) -> DataFrame:
+        placed = rows.join(grid, key).selectExpr(
+            "*",
+            f"pmod(xxhash64(`{row_id}`), _{side}_blocks) AS _{side}",
+            f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}",
+        )
+        # Renaming gives the columns fresh identities, so both sides may come from one table.
+        numbered = placed.select(*rows.columns, F.expr("_left * _right_blocks + _right"))
+        return spread(numbered.toDF(*rows.columns, "_tile"), key, "_tile")
+
+    return tiled(left, ids[0], "left", "right"), tiled(right, ids[1], "right", "left")
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], block_rows: int = 2000
+) -> DataFrame:
+    """An inner join in which many tasks share the output of one key; see ``tile``."""
+    left, right = tile(left, right, key, ids, block_rows)
+    return left.join(right, [key, "_tile"]).drop("_tile")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out evenly by a unique key, ahead of work that is slow for each row.
+    """Shuffle rows by key over the whole cluster, however few bytes they take.
 
-    Spark sizes tasks by bytes, which leaves a few megabytes of model calls to a single task.
+    Spark would merge small partitions, which is wrong ahead of work that is heavy for each row.
     """
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.operators.assistant import answering, generated_sql
 from fleetmeter.operators.assistant.answering import Services
-from fleetmeter.operators.inference import Model
+from fleetmeter.operators.inference import Model, paced
 from fleetmeter.plans.resumable import compute_once
 from fleetmeter.sources.stored import StoredTable
 from fleetmeter.sources.tables import read_table
@@ -77,7 +77,10 @@ def text_to_sql_answers(
     """
     folder = work_folder(spark, work_dir)
     questions = _questions(spark, data_dir)
-    write = partial(answering.write_sql, model=sql_writer)
+
+    def write(new: DataFrame) -> DataFrame:
+        return answering.write_sql(paced(new, _KEY, [sql_writer]), sql_writer)
+
     written = stored_answers(questions, folder, "written_sql", write)
     written = written.select(*_KEY, "sql_text", "sql_error")
 

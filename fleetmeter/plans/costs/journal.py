@@ -61,7 +61,7 @@ class CallJournal:
             "posting": F.lit(posting),
             **{name: F.lit(None) for name in ("reply", "error") if name not in priced_calls.columns},
         }
-        self._table.append_as_computed(priced_calls.withColumns(added))
+        self._table.append(priced_calls.withColumns(added), gather=False)
 
         for posting in self._table.partitions():
             if not is_delivered(self._spark, self.ledger_dir, posting):

@@ -11,7 +11,6 @@ from fleetmeter.functions.numbers import MONEY
 from fleetmeter.operators import offline_models
 from fleetmeter.operators.costs import pricing, replies, routing
 from fleetmeter.operators.inference import MAX_TOKENS, Model, infer
-from fleetmeter.operators.skew import spread
 from fleetmeter.plans.costs.journal import CallJournal
 from fleetmeter.plans.resumable import compute_once
 from fleetmeter.sources.stored import publish
@@ -33,7 +32,7 @@ def batch_infer(
     prompts = read_table(spark, data_dir, "router_calls").select("call_id", "prompt")
 
     def send(new: DataFrame) -> DataFrame:
-        return infer(new, model, system=system, max_tokens=max_tokens).drop("prompt")
+        return infer(new, ["call_id"], model, system=system, max_tokens=max_tokens).drop("prompt")
 
     return compute_once(prompts, ["call_id"], send, work_folder(spark, work_dir), "model_replies")
 
@@ -50,7 +49,7 @@ def compare_providers(
     requests = routing.to_every_provider(calls.select("call_id", "prompt"), providers)
 
     def send(new: DataFrame) -> DataFrame:
-        return infer(new, model, routed=True).drop("prompt")
+        return infer(new, ["call_id", "provider"], model, routed=True).drop("prompt")
 
     results = compute_once(requests, ["call_id", "provider"], send, folder, "provider_replies")
     priced = pricing.price(results, providers, provider_column="listed_by")
@@ -74,7 +73,7 @@ def routed_inference_run(
 
     routed = routing.route(journal.unfinished(calls), providers)
     publish(routed.where("provider IS NULL").select(*calls.columns), folder, "unrouted_calls")
-    answered = infer(spread(routed.dropna(subset="provider"), "call_id"), model, routed=True)
+    answered = infer(routed.dropna(subset="provider"), ["call_id"], model, routed=True)
     journal.post(pricing.price(answered, providers))
 
     finished = journal.finished()

@@ -22,5 +22,5 @@ def usage_dashboard_refresh(
     folder = work_folder(spark, work_dir)
     requests = usage.enrich(read_table(spark, data_dir, "gateway_usage"))
     publish(quality.failing(requests, _RULES).distinct(), folder, "usage_rejected")
-    stored = publish(quality.passing(requests, _RULES).distinct(), folder, "usage", "date")
+    stored = publish(quality.passing(requests, _RULES).distinct(), folder, "usage")
     return publish(usage.dashboard_datasets(stored), folder, "usage_dashboard", "dataset")

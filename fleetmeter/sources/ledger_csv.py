@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.session import use_utc
 from fleetmeter.sources import files
 from fleetmeter.sources.schemas import TABLES, ddl
-from fleetmeter.sources.tables import MAX_BATCH_BYTES, load_records
+from fleetmeter.sources.tables import STREAM_OPTIONS, load_records
 
 LEDGER_COLUMNS = TABLES["cost_ledger"]
 
@@ -50,4 +50,4 @@ def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_ledger_files``, as a stream that takes each file once."""
     use_utc(spark)
     reader = spark.readStream.schema(ddl(LEDGER_COLUMNS)).options(**_READ_OPTIONS)
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).csv(folder)
+    return reader.options(**STREAM_OPTIONS).csv(folder)

@@ -6,16 +6,23 @@ A table has one writer at a time.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.session import session_setting
 from fleetmeter.sources import files
 from fleetmeter.sources.schemas import Columns, ddl
 from fleetmeter.sources.tables import load_records
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# With this option each task commits its own files. By default they would wait in a temporary
+# folder for the end of the job, and after a crash the next job would commit them with its own.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Opening a file takes longer than writing a few rows, so even small writes are shared out.
+_SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
 
 def publish(rows: DataFrame, folder: str, name: str, partition: str | None = None) -> DataFrame:
     """Replace the table ``name`` in a job's folder with these rows, and read it back."""
@@ -69,31 +76,31 @@ class StoredTable:
         touched = rows.select(self.partition).distinct().select(value).collect()
         return self.read_partitions([row[0] for row in touched])
 
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. A key must always fall in the same partition."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read_beside(rows).select(*key), list(key), "left_anti")
+    def missing(self, rows: DataFrame, key: Sequence[str], repeats: bool = False) -> DataFrame:
+        """The rows whose key is not stored yet; if there may be ``repeats``, one per key.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. To add each key once, pass what ``missing`` returns."""
-        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+        A key must always fall in the same partition.
+        """
+        wanted = rows.dropDuplicates(list(key)) if repeats else rows
+        if not self.exists():
+            return wanted
+        return wanted.join(self.read_beside(rows).select(*key), list(key), "left_anti")
 
-    def append_as_computed(self, rows: DataFrame) -> None:
-        """Add rows that cost money to compute, such as model replies.
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add rows. To add each key once, pass what ``missing`` returns.
 
-        Each task commits its own file straight away, so what it paid for is kept even if another
-        task fails the job.
+        What a task has written stays even if another task fails the job. Without ``gather``, rows
+        are written by the task that computed them instead of being shuffled to their partition.
         """
-        self._writer(rows).options(**_COMMIT_EACH_TASK).mode("append").parquet(self.path)
+        self._write(rows, "append", _COMMIT_EACH_TASK, gather)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(rows, "static")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into and leave the others untouched."""
-        self._overwrite(rows, "dynamic")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge changes into the partitions that they touch.
@@ -131,15 +138,13 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.columns)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers small partitions into few files and splits large ones among tasks.
-        return rows.hint("rebalance", self.partition) if self.partition else rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: dict, gather: bool = True) -> None:
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        writer = rows.selectExpr(*typed).write
-        return writer.partitionBy(self.partition) if self.partition else writer
-
-    def _overwrite(self, rows: DataFrame, extent: str) -> None:
-        writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", extent)
-        writer.mode("overwrite").parquet(self.path)
+        rows = rows.selectExpr(*typed)
+        if not (self.partition and gather):
+            rows.write.options(**options).parquet(self.path, mode, self.partition)
+            return
+        # Rebalancing gathers small partitions into few files and splits large ones among tasks.
+        writer = rows.hint("rebalance", self.partition).write.options(**options)
+        with session_setting(rows.sparkSession, *_SMALL_TASKS):
+            writer.parquet(self.path, mode, self.partition)

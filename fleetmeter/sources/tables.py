@@ -11,8 +11,9 @@ from fleetmeter.session import use_utc
 from fleetmeter.sources import files
 from fleetmeter.sources.schemas import TABLES, Columns, SchemaMismatch, ddl, schema_differences
 
-# A stream works off a backlog in micro-batches of this size, each committed on its own.
-MAX_BATCH_BYTES = 64 * 2**30
+# A stream works off a backlog in micro-batches of bounded size, each committed on its own. It
+# takes files of any age; by default it would skip those a week older than the newest.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,7 +61,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(ddl(TABLES[name]))
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return reader.options(**STREAM_OPTIONS).parquet(pattern)
 
 
 def load_records(

@@ -66,4 +66,4 @@ def rate_limit_stream(
 
 
 def _add_new(table: StoredTable, requests: DataFrame) -> None:
-    table.append(table.missing(requests, ["request_id"]).distinct())
+    table.append(table.missing(requests, ["request_id"], repeats=True))

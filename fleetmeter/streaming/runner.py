@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmeter.session import session_setting
 from fleetmeter.sources.stored import StoredTable, publish
-from fleetmeter.sources.tables import MAX_BATCH_BYTES
+from fleetmeter.sources.tables import STREAM_OPTIONS
 
 # Running totals are few, and each partition of their state costs files in every micro-batch.
 _STATE_PARTITIONS = 4
@@ -43,7 +43,7 @@ class Streams:
         path = f"{self.folder}/{name}"
         self._start(name, rows.writeStream.format("parquet").option("path", path))
         reader = rows.sparkSession.readStream.schema(rows.schema)
-        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+        return reader.options(**STREAM_OPTIONS).parquet(path)
 
     def each_batch(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``store``, which must not mind a replay."""

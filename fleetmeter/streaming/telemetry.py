@@ -18,7 +18,6 @@ SILVER_RULES = {"valid_battery": telemetry.VALID_BATTERY}
 MONITORED_RULES = SILVER_RULES | {"complete": quality.not_null(_READINGS)}
 
 _DROPS = {"rule": "string", "dropped": "bigint"}
-_GOLD = {"location": "string", "avg_battery": "double", "log_count": "bigint"}
 _VEHICLE_BUCKETS = 16
 
 
@@ -32,23 +31,27 @@ def telemetry_bronze_silver_gold(
     """Stream readings into ``bronze``, the valid ones into ``silver``, and summarise as ``gold``.
 
     ``silver_drops`` records how many rows each rule dropped. Each micro-batch owns one partition
-    of it and of ``silver``, which a replay replaces.
+    of it and of ``silver``, which a replay replaces. Gold is rebuilt from all of silver once the
+    backlog is done, or after each micro-batch while the job keeps running.
     """
     folder = work_folder(spark, work_dir)
     silver = StoredTable(spark, folder, "silver", _READINGS | {"batch": "bigint"}, "batch")
-    gold = StoredTable(spark, folder, "gold", _GOLD)
+
+    def rebuild_gold() -> DataFrame:
+        return publish(telemetry.battery_by_location(silver.read()), folder, "gold")
 
     def refine(readings: DataFrame, batch: int) -> None:
         failures = Observation()
         publish(quality.passing(readings, rules, failures), silver.path, f"batch={batch}")
         drops = load_records(spark, failures.get.items(), _DROPS)
         publish(drops, f"{folder}/silver_drops", f"batch={batch}")
-        gold.replace(telemetry.battery_by_location(silver.read()))
+        if every:
+            rebuild_gold()
 
     with Streams(folder, every) as streams:
         bronze = streams.append("bronze", stream_table(spark, data_dir, "vehicle_logs"))
         streams.each_batch("silver", bronze, refine)
-    return gold.read()
+    return rebuild_gold()
 
 
 def telemetry_expectation_stream(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.operators.assistant import evaluation, traces
 from fleetmeter.operators.assistant.evaluation import SCORERS, Judge, Scorer
-from fleetmeter.operators.skew import spread
 from fleetmeter.sources.stored import StoredTable
 from fleetmeter.sources.tables import stream_table
 from fleetmeter.sources.workspace import work_folder
@@ -42,7 +41,7 @@ def trace_scoring_stream(
 
     def score(runs: DataFrame, _: int) -> None:
         new = assessments.missing(evaluation.cases(runs.distinct(), scorers), _KEY)
-        assessments.append(judge(spread(new, *_KEY)))
+        assessments.append(judge(new))
 
     with Streams(folder, every) as streams:
         streams.each_batch(assessments.name, traces.finished_runs(spans), score)

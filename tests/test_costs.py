@@ -25,7 +25,7 @@ def listed(provider, model, *routes, has_key=True, rates=("0.001", "0.004")):
 
 
 def test_the_first_entry_for_a_model_sets_its_price(spark):
-    entries = [listed("z", "m", has_key=False), listed("a", "m", rates=("9", "9")), listed("e", "")]
+    entries = [listed("z", "m", has_key=False), listed("a", "m", rates=("9", "9"))]
     calls = load_records(
         spark,
         [(model, 1500, 500) for model in ("m", "x", "", None)],
@@ -40,6 +40,12 @@ def test_the_first_entry_for_a_model_sets_its_price(spark):
     ]
 
 
+def test_ledger_lines_without_a_model_match_no_entry(spark):
+    costs = ledger.parse(table(spark, "cost_ledger", [LINE | {"model": ""}, LINE]))
+    repriced = pricing.reprice(costs, table(spark, "providers", [listed("nameless", "")]))
+    assert rows(repriced) == [("unknown", 2, 2, 4, 0.0)]
+
+
 def test_a_replaced_entry_keeps_its_place_and_an_unknown_one_is_ignored(spark):
     providers = table(spark, "providers", [listed("a", "old"), listed("b", "new")])
     changes = table(spark, "providers", [listed("x", "y"), listed("a", "new", rates=("0", "0"))])

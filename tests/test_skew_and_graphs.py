@@ -84,7 +84,15 @@ def test_evenly_spread_keys_are_not_hot(spark):
 def test_fan_out_join_equals_a_plain_join(spark):
     left = spark.range(90).selectExpr("nullif(least(id, 20), 3) AS key", "id AS a")
     right = spark.range(5, 120).selectExpr("nullif(least(id, 20), 7) AS key", "id DIV 2 AS b")
-    assert rows(skew.fan_out_join(left, right, "key", block_rows=8)) == rows(left.join(right, "key"))
+    joined = skew.fan_out_join(left, right, "key", ("a", "b"), block_rows=8)
+    assert rows(joined) == rows(left.join(right, "key"))
+
+
+def test_tiles_stay_small_when_one_key_has_all_rows(spark):
+    side = spark.range(3000).selectExpr("id", "sign(id + 1) AS key")
+    for tiled in skew.tile(side, side, "key", ("id", "id"), block_rows=300):
+        sizes = [size for _, size in tiled.groupBy("_tile").count().collect()]
+        assert len(sizes) == 100 and max(sizes) < 400
 
 
 def test_copies_take_one_place_wherever_they_lie(spark):

@@ -49,6 +49,13 @@ def test_each_key_is_appended_once_even_in_the_null_partition(stored, make):
     assert rows(stored.read(), "key") == [(1,), (2,), (3,), (4,)]
 
 
+def test_files_that_a_killed_job_left_behind_are_not_committed_later(stored, make, work):
+    lost = make((1, 1, 0))
+    lost.drop("part").write.parquet(f"{work}/things/_temporary/0/task_1_0001_m_000000/part=0")
+    stored.append(stored.missing(lost, ["key"]))
+    assert rows(stored.read()) == [(1, 1, 0)]
+
+
 def test_only_the_touched_partitions_are_read(stored, make):
     stored.append(make((1, 1, 0), (2, 1, 1)))
     assert all("part=1" in path for path in stored.read_beside(make((9, 9, 1))).inputFiles())

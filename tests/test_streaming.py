@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, and across stops and replays."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -89,6 +90,7 @@ def test_a_late_upload_updates_its_day_once(spark, data, work):
     costs.cost_upload_stream(spark, data, work)
 
     (work / "uploads" / "late.csv").write_text(f"{LEDGER_HEADER}\n2026-01-01T09:00:00,,,,1,1,0.2\n")
+    os.utime(work / "uploads" / "late.csv", (0, 0))
     costs.cost_upload_stream(spark, data, work)
     forget_last_commits(work)
     assert rows(costs.cost_upload_stream(spark, data, work)) == [
@@ -97,6 +99,17 @@ def test_a_late_upload_updates_its_day_once(spark, data, work):
     ]
 
 
+def test_a_paid_judge_sees_each_sampled_run_once(spark, small_dir, data, work, spy):
+    model = spy('{"passed": true}')
+    options = {"judge": evaluation.model_judge(model.model), "sample_rate": 0.3}
+    for _ in range(2):
+        deliver(data, "agent_spans", pq.read_table(f"{small_dir}/agent_spans.parquet"))
+        scored = traces.trace_scoring_stream(spark, data, work, evaluation.SCORERS[:1], **options)
+
+    assert 0 < len(model.prompts) == scored.count() == scored.select("span_id").distinct().count()
+    assert set(rows(scored, "trace_id")) <= set(rows(trace_sample(spark, data, 0.3), "trace_id"))
+
+
 def test_a_job_with_an_interval_runs_until_a_stream_is_stopped(spark, data, work):
     def wait_for_batch(number):
         deadline = time.time() + 120
