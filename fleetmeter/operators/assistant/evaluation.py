@@ -45,14 +45,23 @@ JUDGE_INSTRUCTION = (
     'Reply with JSON only: {"passed": true or false, "rationale": "one sentence"}'
 )
 
+_SHORT_QUESTION_CHARS = 200
+
 # Takes cases with ``scorer``, ``guidelines``, ``question`` and ``answer``, and adds ``passed``
 # and ``rationale``. A null ``passed`` means that no verdict was reached.
 type Judge = Callable[[DataFrame], DataFrame]
 
 
 def shares_a_phrase(question: Column, answer: Column) -> Column:
-    """Whether some three consecutive characters of the question occur in the answer."""
-    return F.arrays_overlap(char_ngrams(question, 3), char_ngrams(answer, 3))
+    """Whether some three consecutive characters of the question occur in the answer.
+
+    Searching for each in turn is quickest for a short question, but quadratic for a long one.
+    """
+    length = F.length(question)
+    starts = F.sequence(F.lit(1), length - 2)
+    by_search = F.exists(starts, lambda start: answer.contains(question.substr(start, F.lit(3))))
+    by_hashing = F.arrays_overlap(char_ngrams(question, 3), char_ngrams(answer, 3))
+    return F.when(length.between(3, _SHORT_QUESTION_CHARS), by_search).otherwise(by_hashing)
 
 
 # Scorer -> what a passing answer does, and the mechanical test that stands in for its guidelines.

@@ -1,11 +1,12 @@
 """Running model-written SQL on Spark.
 
 The SQL is untrusted: it can carry whatever a question talked the model into. A statement runs only
-if it is a single query that calls listed functions, reads the offered tables and joins them on keys.
+if it is a single query that calls listed functions, reads nothing but the offered tables, and joins
+them on keys.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
@@ -20,8 +21,8 @@ from fleetmeter.functions.text import WHITE_SPACE, non_empty
 from fleetmeter.operators.assistant.answering import summarize
 from fleetmeter.operators.inference import MAX_ERROR_CHARS, Model, make_reply, paced
 from fleetmeter.sources.stored import StoredTable
-from fleetmeter.sources.tables import load_records
-from fleetmeter.sources.workspace import work_folder
+from fleetmeter.sources.tables import load_records, read_table
+from fleetmeter.sources.workspace import materialize, work_folder
 
 RESULT_COLUMNS = {
     "spelling": "string",
@@ -79,20 +80,16 @@ def _refusal(sql: Column) -> Column:
 
 
 class SqlSandbox:
-    """A session of its own in which statements see only the offered tables.
+    """A session of its own in which statements see only some of a data folder's raw tables."""
 
-    ``tables`` maps each name to a function that reads the table in a given session.
-    """
-
-    def __init__(
-        self, spark: SparkSession, tables: Mapping[str, Callable[[SparkSession], DataFrame]]
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Collection[str]):
         self._session = spark.newSession()
-        self._tables = {name.lower() for name in tables}
-        for key, value in _SANDBOX_SETTINGS.items():
+        self._tables = set(tables)
+        shuffle = "spark.sql.shuffle.partitions"
+        for key, value in (_SANDBOX_SETTINGS | {shuffle: spark.conf.get(shuffle)}).items():
             self._session.conf.set(key, value)
-        for name, read in tables.items():
-            read(self._session).createTempView(name)
+        for name in tables:
+            read_table(self._session, data_dir, name).createTempView(name)
 
     def run_all(self, prepared: DataFrame, concurrency: int = 8) -> DataFrame:
         """Run one prepared statement of each ``spelling`` and return the ``RESULT_COLUMNS``.
@@ -102,7 +99,7 @@ class SqlSandbox:
         """
         spark = prepared.sparkSession
         results = StoredTable(spark, work_folder(spark, None), "sql_results", RESULT_COLUMNS)
-        distinct = prepared.dropna(subset="spelling").groupBy("spelling").agg(F.min("statement"))
+        distinct = prepared.where("refusal IS NULL").groupBy("spelling").agg(F.min("statement"))
         with ThreadPoolExecutor(concurrency) as pool:
             for page in batched(distinct.toLocalIterator(), PAGE_STATEMENTS):
                 outcomes = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
@@ -122,40 +119,44 @@ class SqlSandbox:
 
     def _check_plan(self, statement: str) -> None:
         (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
-        read = {name.lower() for name in re.findall(r"UnresolvedRelation \[(.*?)\], \[", plan, re.S)}
-        if others := read - self._tables:
+        named = re.findall(r"UnresolvedRelation \[(.*?)\], \[", plan, re.DOTALL)
+        if others := {name.lower() for name in named} - self._tables:
             raise PermissionError(f"reads a table that is not offered: {min(others)}")
         if re.search("CartesianProduct|BroadcastNestedLoopJoin", plan):
             raise PermissionError("joins tables without a key")
 
 
+def outcomes(written: DataFrame, sandbox: SqlSandbox) -> DataFrame:
+    """Each distinct ``sql_text`` with a ``status``, and a ``context`` of rows or a ``problem``."""
+    prepared = materialize(prepare(written.select("sql_text").distinct()))
+    rows = F.slice("rows", 1, F.col("row_limit"))
+    status = (
+        F.when(F.isnotnull("refusal"), "refused")
+        .when(F.isnotnull("run_error"), "failed")
+        .when(F.array_size(rows) == 0, "no_rows")
+        .otherwise("answered")
+    )
+    return prepared.join(sandbox.run_all(prepared), "spelling", "left").select(
+        "sql_text",
+        status.alias("status"),
+        F.when(status == "answered", json_lines(F.col("columns"), rows)).alias("context"),
+        F.coalesce("refusal", "run_error").alias("problem"),
+    )
+
+
 def answer(written: DataFrame, sandbox: SqlSandbox, summarizer: Model) -> DataFrame:
     """Run the SQL that ``write_sql`` added; add ``status``, ``context``, ``answer`` and ``error``.
 
     If a summary comes back empty, the rendered rows are the answer.
     """
-    prepared = prepare(written)
-    ran = prepared.join(sandbox.run_all(prepared), "spelling", "left")
-
     context = F.col("context")
-    rows = F.slice("rows", 1, F.col("row_limit"))
-    summarized = (
-        paced(ran, ["question_id"], [summarizer])
-        .withColumn("context", non_empty(json_lines(F.col("columns"), rows)))
-        .withColumn("_summary", summarize(summarizer, context, only_if=context.isNotNull()))
-    )
-    status = (
-        F.when(F.isnotnull(F.coalesce("sql_error", "run_error")), "failed")
-        .when(F.isnotnull("refusal"), "refused")
-        .when(context.isNull(), "no_rows")
-        .otherwise("answered")
-    )
-    return summarized.select(
+    ran = paced(written.join(outcomes(written, sandbox), "sql_text"), ["question_id"], [summarizer])
+    return ran.withColumn("_summary", summarize(summarizer, context, context.isNotNull())).select(
         *written.columns,
-        status.alias("status"),
+        F.when(F.isnull("sql_error"), F.col("status")).otherwise("failed").alias("status"),
         "context",
         F.coalesce(non_empty(F.col("_summary.text")), context).alias("answer"),
-        F.coalesce("sql_error", "refusal", "run_error", "_summary.error").alias("error"),
+        F.coalesce("sql_error", "problem", "_summary.error").alias("error"),
     )
 
 

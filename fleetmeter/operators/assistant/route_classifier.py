@@ -1,7 +1,11 @@
-"""A classifier that routes questions without a model call, learnt from labelled questions."""
+"""A classifier that routes questions without a model call, learnt from labelled questions.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+It is naive Bayes over character n-grams, which need no word boundaries and so suit Japanese as well
+as English. Training is one pass of counting, so it gives the same model on any partitioning.
+"""
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +14,26 @@ from fleetmeter.functions.text import char_ngrams
 
 DATA, GENERAL = "DATA", "GENERAL"
 
-# Character n-grams need no word boundaries, which Japanese lacks. Hashing bounds the model's size.
 _NGRAM_LENGTHS = (2, 3)
-_FEATURES = 2**15
 
-_RIDGE = 1e-3
-_ITERATIONS = 15
+# N-grams are hashed into this many features, which bounds the size of the model.
+_FEATURES = 2**16
 
 
 def predict_routes(labelled: DataFrame, questions: DataFrame) -> DataFrame:
-    """Add ``p_data`` and ``predicted_route`` to ``questions``, judging by their text alone.
+    """Add the score ``p_data`` and ``predicted_route`` to ``questions``, by their text alone.
 
-    Learns from the rows of ``labelled`` whose ``route_label`` is DATA or GENERAL. With fewer than
-    two labels to learn from, every question gets the smoothed share of DATA.
+    Learns from the rows of ``labelled`` whose ``route_label`` is DATA or GENERAL. Unless both
+    labels occur there, every question gets the smoothed share of DATA.
     """
     examples = labelled.where(F.col("route_label").isin(DATA, GENERAL)).select(
         "question", (F.col("route_label") == DATA).cast("double").alias("label")
     )
     count, data_count = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < data_count < count:
-        learner = LogisticRegression(regParam=_RIDGE, maxIter=_ITERATIONS, standardization=False)
-        scored = learner.fit(_with_features(examples)).transform(_with_features(questions))
+        # Every task sends its own table of counts, so there is one task per core at most.
+        examples = examples.coalesce(labelled.sparkSession.sparkContext.defaultParallelism)
+        scored = NaiveBayes().fit(_with_features(examples)).transform(_with_features(questions))
         p_data = vector_to_array("probability")[1]
     else:
         scored, p_data = questions, F.lit((data_count + 1) / (count + 2))
@@ -42,6 +45,6 @@ def predict_routes(labelled: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _with_features(questions: DataFrame) -> DataFrame:
     text = F.regexp_replace("question", "[0-9]+", "0")
-    ngrams = questions.withColumn("ngrams", F.concat(*(char_ngrams(text, n) for n in _NGRAM_LENGTHS)))
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="ngrams", outputCol="present")
-    return Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(ngrams))
+    ngrams = F.concat(*(char_ngrams(text, n) for n in _NGRAM_LENGTHS))
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="ngrams", outputCol="features")
+    return hashing.transform(questions.withColumn("ngrams", ngrams))

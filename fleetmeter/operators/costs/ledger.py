@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import MONEY, USD_PER_TOKEN, parse_count, parse_money, token_cost
-from fleetmeter.functions.text import or_default
 from fleetmeter.functions.times import format_iso_time, parse_iso_time, period_start
 from fleetmeter.operators.basics import stack, where_computed
 from fleetmeter.operators.quality import not_null
@@ -64,7 +63,7 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 def ledger_task(task: Column, strategy: Column) -> Column:
     """A call's task as the ledger records it, marked if the call was routed cost-first."""
-    return F.concat(F.when(strategy == COST_FIRST, COST_FIRST_PREFIX).otherwise(""), or_default(task))
+    return F.concat_ws("", F.when(strategy == COST_FIRST, COST_FIRST_PREFIX), task)
 
 
 def strategy_of(task: Column) -> Column:
@@ -170,7 +169,7 @@ def newest(lines: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` newest lines with a readable time. The other fields stay text and break ties."""
     timed = lines.withColumn("ts", parse_iso_time(F.col("ts")))
     others = [field for field in lines.columns if field != "ts"]
-    return top_k(timed, k, [F.desc_nulls_last("ts"), *others]).dropna(subset="ts")
+    return top_k(timed, k, [F.desc_nulls_last("ts"), *others]).where("ts IS NOT NULL")
 
 
 def with_gateway_costs(
@@ -185,8 +184,8 @@ def with_gateway_costs(
     )
     spend = stack({"external": external, "gateway": gateway}, "source")
     # The tie-break lets the sort divide the rows of one time, or of none, among tasks.
-    tagged = spend.withColumn("_task", F.spark_partition_id())
-    return tagged.orderBy(F.desc_nulls_last("ts"), "_task").drop("_task")
+    tagged = spend.withColumn("_place", F.monotonically_increasing_id())
+    return tagged.orderBy(F.desc_nulls_last("ts"), "_place").drop("_place")
 
 
 def _spend(places: int) -> Column:

@@ -1,8 +1,4 @@
-"""Token prices from the provider list.
-
-No join here carries a broadcast hint: Spark broadcasts the price list while its measured size is
-under the session's threshold, and shuffles with skew handling beyond it.
-"""
+"""Token prices from the provider list."""
 
 from decimal import Decimal
 
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.text import non_empty, or_default
 from fleetmeter.operators.costs.ledger import plain_task
 from fleetmeter.operators.costs.routing import task_routes
+from fleetmeter.operators.skew import as_lookup
 
 UNKNOWN_PROVIDER = "unknown"
 
@@ -36,7 +33,7 @@ def price(calls: DataFrame, providers: DataFrame, provider_column: str = "provid
 
     An unlisted model is free and stands in for its own provider.
     """
-    prices = model_prices(providers).withColumnRenamed("provider", "_listed")
+    prices = as_lookup(model_prices(providers).withColumnRenamed("provider", "_listed"))
     billed_by = F.coalesce("_listed", or_default(F.col("model"), UNKNOWN_PROVIDER))
     return (
         calls.join(prices, "model", "left")
@@ -85,7 +82,7 @@ def run_totals(priced_calls: DataFrame) -> DataFrame:
 def _workload(costs: DataFrame, key: Column) -> DataFrame:
     # Prices are linear in tokens, so the ledger is summed first and only the sums are priced.
     return (
-        costs.dropna(subset=["in_tok", "out_tok"])
+        costs.where("in_tok IS NOT NULL AND out_tok IS NOT NULL")
         .groupBy(key)
         .agg(
             F.count("*").alias("calls"),

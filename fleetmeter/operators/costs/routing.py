@@ -1,20 +1,27 @@
 """Choice of a provider for each call. A provider is available if there is a key for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import has_text
+from fleetmeter.operators.skew import as_lookup
 
 # Beyond this, sending every prompt to every provider is taken for a broken provider list.
 MAX_COMPARED_PROVIDERS = 1000
 
+_NAMED_CANDIDATES = {
+    "override": "provider_override",
+    "primary": "primary_provider",
+    "fallback": "fallback_provider",
+}
+
 
 def task_routes(providers: DataFrame) -> DataFrame:
     """The best available provider, with its model and rates, per ``strategy`` and ``task``."""
     entry = ["provider", "model", "cost_per_1k_in", "cost_per_1k_out"]
     listed = providers.where("has_key").select("list_order", *entry, F.inline("routes"))
     return (
-        listed.dropna(subset=["strategy", "task", "preference"])
+        listed.where("strategy IS NOT NULL AND task IS NOT NULL AND preference IS NOT NULL")
         .groupBy("strategy", "task")
         .agg(F.min(F.struct("preference", "list_order", *entry)).alias("best"))
         .select("strategy", "task", *(f"best.{column}" for column in entry))
@@ -28,24 +35,18 @@ def route(calls: DataFrame, providers: DataFrame) -> DataFrame:
     list of the call's strategy and task, the primary, the fallback. If nobody is available, the
     reason is ``none``.
     """
+    offer = F.struct("provider", "model")
+    by_task = as_lookup(task_routes(providers).select("strategy", "task", offer.alias("_task")))
+    by_name = as_lookup(providers.where("has_key").select("provider", offer))
+    candidates = calls.join(by_task, ["strategy", "task"], "left")
+    for reason, column in _NAMED_CANDIDATES.items():
+        candidates = candidates.join(by_name.toDF(column, f"_{reason}"), column, "left")
 
-    def offers(entries: DataFrame, reason: str, *keys) -> DataFrame:
-        offer = F.struct("provider", "model", F.lit(reason).alias("reason"))
-        return entries.select(*keys, offer.alias(f"_{reason}"))
-
-    task_key = ["strategy", "task"]
-    candidates = calls.join(offers(task_routes(providers), "task", *task_key), task_key, "left")
-    named_in = {
-        "override": "provider_override",
-        "primary": "primary_provider",
-        "fallback": "fallback_provider",
-    }
-    for reason, column in named_in.items():
-        available = offers(providers.where("has_key"), reason, F.col("provider").alias(column))
-        candidates = candidates.join(available, column, "left")
+    def candidate(reason: str) -> Column:
+        return F.col(f"_{reason}").withField("reason", F.lit(reason))
 
-    by_rank = F.coalesce("_task", "_primary", "_fallback")
-    chosen = F.when(has_text(F.col("provider_override")), F.col("_override")).otherwise(by_rank)
+    by_rank = F.coalesce(*map(candidate, ("task", "primary", "fallback")))
+    chosen = F.when(has_text(F.col("provider_override")), candidate("override")).otherwise(by_rank)
     return candidates.select(
         *calls.columns,
         chosen["provider"].alias("provider"),

@@ -73,7 +73,8 @@ def most_efficient(trips: DataFrame, vehicles: DataFrame, by: str, k: int = 10)
     means = efficiency(trips, vehicles, by).selectExpr(
         f"`{by}` AS name", "mean_kwh_per_km AS kwh_per_km", "trips"
     )
-    return top_k(means.dropna(subset="name"), k, [F.round("kwh_per_km", _TIE_DECIMALS), "name"])
+    named = means.where("name IS NOT NULL")
+    return top_k(named, k, [F.round("kwh_per_km", _TIE_DECIMALS), "name"])
 
 
 def battery_temp_by_day(trips: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ class Pattern(NamedTuple):
 
     def count(self, text: Column) -> Column:
         """The number of matches, left to right and not overlapping."""
-        return F.when(text.contains(self.clue), F.regexp_count(text, F.lit(self.regex))).otherwise(0)
+        matches = F.regexp_count(text, F.lit(self.regex))
+        return F.when(text.contains(self.clue), matches).otherwise(0)
 
 
 # Matching only the last character before the @ finds the same addresses as matching the whole

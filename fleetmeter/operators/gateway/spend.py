@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import USD_PER_TOKEN, token_cost
 from fleetmeter.functions.times import from_epoch_ms
+from fleetmeter.sources.workspace import materialize
 
 # Dimension name -> SQL expression that gives a request's member of it.
 DIMENSIONS = {
@@ -52,7 +53,7 @@ def team_days(payload: DataFrame) -> DataFrame:
             F.to_date(from_epoch_ms(F.col("timestamp_ms"))).alias("date"),
             F.coalesce("total_tokens", F.lit(0)).alias("tokens"),
         )
-        .dropna()
+        .where("team IS NOT NULL AND date IS NOT NULL")
         .distinct()
         .groupBy("team", "date")
         .agg(F.sum("tokens").alias("tokens"))
@@ -102,11 +103,14 @@ def forecast(
     adds nothing to the sums that the fit needs, so no rows of zeros are filled in.
     """
     day = F.unix_date("date")
-    teams = days.groupBy("team").agg(
+    sums = days.groupBy("team").agg(
         F.sum("tokens").alias("tokens"),
         F.sum(F.col("tokens").cast("decimal(20,0)") * day).alias("day_weighted"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
     )
-    period = days.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    teams = materialize(sums)
+    period = teams.agg(F.expr("struct(min(first) AS first, max(last) AS last)")).scalar()
 
     tokens, first, last = F.col("tokens"), F.col("period.first"), F.col("period.last")
     n = (last - first + 1).cast("double")

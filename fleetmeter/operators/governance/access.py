@@ -62,7 +62,7 @@ def readable_tables(log: DataFrame) -> DataFrame:
         .join(usable_schemas, ["user_name", "schema"], "left_semi")
         .select("user_name", "object_name", F.lit("table").alias("select_level"))
     )
-    whole_schemas = usable_schemas.dropna(subset="select_level")
+    whole_schemas = usable_schemas.where("select_level IS NOT NULL")
     granted_above = (
         fan_out_join(whole_schemas, existing, "schema", _USER_AND_OBJECT)
         .join(granted_singly, list(_USER_AND_OBJECT), "left_anti")
@@ -110,12 +110,13 @@ def _needed_grants(table: str) -> dict[str, list[str]]:
 def _rights(log: DataFrame) -> DataFrame:
     """The privileges that each user holds on each object, directly or through groups."""
     privileges = {"use_catalog": "USE CATALOG", "use_schema": "USE SCHEMA", "can_select": "SELECT"}
+    flags = (F.bool_or(F.col("setting") == name).alias(flag) for flag, name in privileges.items())
     grants = (
         statements(log, "GRANT")
         .where(F.col("setting").isin(*privileges.values()))
-        .dropna(subset=["principal", "object_name"])
+        .where("principal IS NOT NULL AND object_name IS NOT NULL")
         .groupBy("principal", "object_name")
-        .agg(*(F.bool_or(F.col("setting") == name).alias(flag) for flag, name in privileges.items()))
+        .agg(*flags)
     )
     users_groups = memberships(log).where(_is_user("member"))
     users_groups = users_groups.selectExpr("member AS user_name", "group_name AS principal")

@@ -26,7 +26,7 @@ def statements(log: DataFrame, *verbs: str) -> DataFrame:
 def tag_statements(log: DataFrame) -> DataFrame:
     """Every setting of a tag. A null ``column_name`` means the whole table."""
     tags = _on_tables(log, ["SET_TAG"], "setting AS tag_name", "setting_value AS tag_value")
-    return tags.dropna(subset="tag_name")
+    return tags.where("tag_name IS NOT NULL")
 
 
 def current_tags(tags: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def row_filter_states(log: DataFrame) -> DataFrame:
 
 def pii_protection(log: DataFrame) -> DataFrame:
     """For each column tagged as personal data, whether a mask and a row filter are in force."""
-    tagged = current_tags(pii_tags(log).dropna(subset="column_name"))
+    tagged = current_tags(pii_tags(log).where("column_name IS NOT NULL"))
     return (
         tagged.select(*_COLUMN_KEY, F.col("tag_value").alias("pii_kind"))
         .join(mask_states(log), _COLUMN_KEY, "left")
@@ -85,6 +85,6 @@ def lineage(log: DataFrame) -> DataFrame:
 
 
 def _on_tables(log: DataFrame, verbs: list[str], *details: str) -> DataFrame:
-    named = statements(log, *verbs).dropna(subset="object_name")
+    named = statements(log, *verbs).where("object_name IS NOT NULL")
     target = ("object_name AS table_name", "object_column AS column_name")
     return named.selectExpr(*target, *details, "event_time AS set_at", "event_id")

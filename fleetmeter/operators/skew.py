@@ -1,4 +1,4 @@
-"""Exact replacements for the windows and joins that one hot key would pile onto one task."""
+"""Size-checked broadcasts, and exact forms of the windows and joins that a hot key would choke."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,7 @@ MAX_GROUP_ROWS = 1_000_000
 
 # Narrow rows, such as keys and counts, are broadcast up to this number.
 MAX_BROADCAST_ROWS = 200_000
+MAX_LOOKUP_ROWS = 10_000
 
 # How often a group of the largest allowed size is expected to occur in the sample that finds it.
 _SAMPLED_PER_GROUP = 100
@@ -27,6 +28,18 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if is_small(row_count) else rows
 
 
+def as_lookup(settings: DataFrame) -> DataFrame:
+    """A table of settings, such as prices, ready for joining on a key with few values.
+
+    Up to ``MAX_LOOKUP_ROWS`` it is read once and broadcast, so the large side is not shuffled by
+    that key. A longer one is returned as it is and joined like any other table.
+    """
+    few = settings.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if len(few) > MAX_LOOKUP_ROWS:
+        return settings
+    return F.broadcast(settings.sparkSession.createDataFrame(few, settings.schema))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys with roughly ``max_rows`` rows or more, or None if there are none.
 

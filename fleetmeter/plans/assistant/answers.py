@@ -84,10 +84,7 @@ def text_to_sql_answers(
     written = stored_answers(questions, folder, "written_sql", write)
     written = written.select(*_KEY, "sql_text", "sql_error")
 
-    tables = {
-        name: partial(read_table, data_dir=data_dir, name=name) for name in answering.QUESTION_TABLES
-    }
-    sandbox = generated_sql.SqlSandbox(spark, tables)
+    sandbox = generated_sql.SqlSandbox(spark, data_dir, answering.QUESTION_TABLES)
 
     def answer(new: DataFrame) -> DataFrame:
         return generated_sql.answer(new.join(written, _KEY), sandbox, summarizer)

@@ -19,6 +19,7 @@ WITH answered AS (
         END, false) AS ok
     FROM answered
 )
-SELECT scorer, source, count(*) AS answers, count(*) FILTER (ok) AS passed, avg(ok::INT) AS pass_rate
+SELECT scorer, source, count(*) AS answers, count(*) FILTER (ok) AS passed, avg(ok::INT)
+    AS pass_rate
 FROM verdicts
 GROUP BY scorer, source

@@ -4,7 +4,8 @@ WITH found AS (
         list_distinct(regexp_extract_all(summary_reply, '\d+(\.\d+)?')) AS stated,
         flatten([
             regexp_extract_all(text, '\d+(\.\d+)?')
-            FOR text IN list_concat([question, service_text, sql_output], flatten(service_rows[:10]))
+            FOR text IN
+                list_concat([question, service_text, sql_output], flatten(service_rows[:10]))
         ]) AS evidence
     FROM agent_questions
     WHERE summary_reply <> ''

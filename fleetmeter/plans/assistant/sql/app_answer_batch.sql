@@ -1,5 +1,6 @@
 WITH stripped AS (
-    SELECT *, regexp_replace(coalesce(sql_reply, ''), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS reply
+    SELECT *, regexp_replace(coalesce(sql_reply, ''),
+        '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS reply
     FROM agent_questions
 ), opened AS (
     SELECT *, substr(reply, instr(reply, chr(10)) + 1) AS body FROM stripped

@@ -5,7 +5,8 @@ WITH RECURSIVE spans AS (
     FROM spans WHERE parent_span_id IS NULL
     UNION ALL
     SELECT spans.span_id, spans.trace_id, root_span_id, depth + 1, path || '/' || span_name
-    FROM placed JOIN spans ON spans.parent_span_id = placed.span_id AND spans.trace_id = placed.trace_id
+    FROM placed JOIN spans ON spans.parent_span_id = placed.span_id
+        AND spans.trace_id = placed.trace_id
 )
 SELECT span_id, trace_id, root_span_id, depth, path
 FROM spans LEFT JOIN placed USING (span_id, trace_id)

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT *, (started_at, span_id) AS recency, date_diff('microsecond', started_at, ended_at) AS took
+    SELECT *, (started_at, span_id) AS recency, date_diff('microsecond', started_at, ended_at)
+        AS took
     FROM agent_spans
 )
 SELECT

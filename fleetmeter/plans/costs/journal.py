@@ -59,8 +59,9 @@ class CallJournal:
             "ts": F.col("called_at"),
             "task": ledger.ledger_task(F.col("task"), F.col("strategy")),
             "posting": F.lit(posting),
-            **{name: F.lit(None) for name in ("reply", "error") if name not in priced_calls.columns},
         }
+        for name in {"reply", "error"} - set(priced_calls.columns):
+            added[name] = F.lit(None)
         self._table.append(priced_calls.withColumns(added), gather=False)
 
         for posting in self._table.partitions():

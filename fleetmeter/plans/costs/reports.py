@@ -53,7 +53,7 @@ def reprice_ledger(
     cost_per_1k_in: Decimal = Decimal(0),
     cost_per_1k_out: Decimal = Decimal(0),
 ) -> DataFrame:
-    """Price the logged calls again with one provider's entry replaced, by default by a free model."""
+    """Price the logged calls again after swapping one provider's entry for a cheaper model."""
     entry = {
         "provider": provider,
         "model": model,

@@ -73,7 +73,7 @@ def routed_inference_run(
 
     routed = routing.route(journal.unfinished(calls), providers)
     publish(routed.where("provider IS NULL").select(*calls.columns), folder, "unrouted_calls")
-    answered = infer(routed.dropna(subset="provider"), ["call_id"], model, routed=True)
+    answered = infer(routed.where("provider IS NOT NULL"), ["call_id"], model, routed=True)
     journal.post(pricing.price(answered, providers))
 
     finished = journal.finished()

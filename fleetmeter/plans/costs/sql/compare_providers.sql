@@ -8,5 +8,6 @@ WITH prices AS (
 )
 SELECT call_id, requests.provider, providers.model, in_tok,
     in_tok + length(providers.model) AS out_tok,
-    coalesce(in_tok * prices.cost_per_1k_in + out_tok * prices.cost_per_1k_out, 0) / 1000 AS cost_usd
+    coalesce(in_tok * prices.cost_per_1k_in + out_tok * prices.cost_per_1k_out, 0) / 1000
+        AS cost_usd
 FROM requests JOIN providers USING (provider) LEFT JOIN prices USING (model)

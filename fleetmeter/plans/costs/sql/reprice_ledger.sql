@@ -10,7 +10,8 @@ WITH entries AS (
     SELECT
         model,
         CASE WHEN regexp_full_match(in_tok, '\d{1,9}') THEN try_cast(in_tok AS INT) END AS sent,
-        CASE WHEN regexp_full_match(out_tok, '\d{1,9}') THEN try_cast(out_tok AS INT) END AS received
+        CASE WHEN regexp_full_match(out_tok, '\d{1,9}') THEN try_cast(out_tok AS INT) END
+            AS received
     FROM cost_ledger
 )
 SELECT

@@ -6,7 +6,8 @@ WITH preferred AS (
     SELECT
         CASE WHEN task LIKE 'costfirst:%' THEN substr(task, 11) ELSE task END AS task,
         CASE WHEN regexp_full_match(in_tok, '\d{1,9}') THEN try_cast(in_tok AS INT) END AS sent,
-        CASE WHEN regexp_full_match(out_tok, '\d{1,9}') THEN try_cast(out_tok AS INT) END AS received
+        CASE WHEN regexp_full_match(out_tok, '\d{1,9}') THEN try_cast(out_tok AS INT) END
+            AS received
     FROM cost_ledger
 )
 SELECT strategy, task, provider, count(*) AS calls,

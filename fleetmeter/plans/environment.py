@@ -1,4 +1,4 @@
-"""Jobs for setting up an environment: what the raw tables hold, and sample data shaped like them."""
+"""Jobs for setting up an environment: counts of the raw tables, and sample data like theirs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -64,7 +64,7 @@ def fleet_tables_load(
 
 
 def telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and range of each telemetry column; logs departures from its schema."""
+    """Nulls, distinct values and range of each telemetry column; logs schema differences."""
     readings = read_as_stored(spark, data_dir, "vehicle_logs")
     for difference in schema_differences(readings.schema, TABLES["vehicle_logs"]):
         log.warning("vehicle_logs: %s", difference)

@@ -44,7 +44,8 @@ def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     trip_logs, vehicles = read_tables(spark, data_dir, "trip_logs", "vehicles")
     described = trips.with_vehicle(trips.with_efficiency(trip_logs), vehicles)
     vehicle = ["model", "model_year", "battery_kwh", "drivetrain"]
-    return described.select("trip_id", "vehicle_id", "trip_date", *vehicle, "kwh_per_km", "wh_per_km")
+    trip = ["trip_id", "vehicle_id", "trip_date"]
+    return described.select(*trip, *vehicle, "kwh_per_km", "wh_per_km")
 
 
 def distance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ from fleetmeter.sources.tables import read_table, read_tables
 
 TELEMETRY_TABLE = "prod.fleet.vehicle_logs"
 
+# The accounts whose views the jobs show unless they are given others.
+ADMIN = "admin@fleet.example"
+READER = "reader@fleet.example"
+ANALYST = "analyst@fleet.example"
+PRIVACY_OFFICER = "privacy@fleet.example"
+
 _SHOWN = ["log_id", "vehicle_id", "location", "battery_pct"]
 _AUDIENCES = (Caller("admins", frozenset({policies.ADMINS})), Caller("others"))
 
@@ -51,7 +57,7 @@ def column_mask_counts(
 def governed_telemetry_read(
     spark: SparkSession,
     data_dir: str,
-    callers: Sequence[str] = ("admin@fleet.example", "reader@fleet.example", "analyst@fleet.example"),
+    callers: Sequence[str] = (ADMIN, READER, ANALYST),
     row_filter: Policy = policies.TOKYO_ONLY,
     mask: Policy = policies.HIDE_VEHICLE_ID,
 ) -> DataFrame:
@@ -65,7 +71,8 @@ def governed_telemetry_read(
     table = GovernedTable(readings)
     if not statements.row_filter_states(on_table).where("row_filtered").isEmpty():
         table.set_row_filter("location", row_filter)
-    if not statements.mask_states(on_table).where("column_name = 'vehicle_id' AND masked").isEmpty():
+    on_vehicle_id = on_table.where("object_column = 'vehicle_id'")
+    if not statements.mask_states(on_vehicle_id).where("masked").isEmpty():
         table.set_mask("vehicle_id", mask)
 
     groups = {row_filter.exempt_group, mask.exempt_group}
@@ -77,9 +84,7 @@ def governed_telemetry_read(
 
 
 def mask_by_tag(
-    spark: SparkSession,
-    data_dir: str,
-    callers: Sequence[str] = ("privacy@fleet.example", "reader@fleet.example"),
+    spark: SparkSession, data_dir: str, callers: Sequence[str] = (PRIVACY_OFFICER, READER)
 ) -> DataFrame:
     """The telemetry with every column tagged as personal hidden from callers who aren't cleared."""
     readings, log = read_tables(spark, data_dir, "vehicle_logs", "governance_log")

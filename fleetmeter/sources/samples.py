@@ -28,7 +28,7 @@ def generate(
     owners: DataFrame, key: str, rows_each: int, rules: Mapping[str, ColumnRule], seed: int
 ) -> DataFrame:
     """``rows_each`` rows for every owner, with the owner's ``key`` and one column per rule."""
-    numbered = owners.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(rows_each - 1), F.lit(1))))
+    numbered = owners.withColumn("n", F.expr(f"explode(sequence(0, {rows_each - 1}, 1))"))
     values = (
         rule(draw(F.col(key), F.col("n"), F.lit(name), seed=seed)).alias(name)
         for name, rule in rules.items()

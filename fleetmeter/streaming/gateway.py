@@ -49,7 +49,7 @@ def rate_limit_stream(
     requests = (
         rate_limits.with_period(stream_table(spark, data_dir, "gateway_payload"), limit)
         .select("request_id", "client_user_id", "period_start", date)
-        .dropna()
+        .where("client_user_id IS NOT NULL AND period_start IS NOT NULL")
     )
     folder = work_folder(spark, work_dir)
     counted = StoredTable(spark, folder, "counted_requests", dict(requests.dtypes), "date")

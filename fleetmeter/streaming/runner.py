@@ -45,7 +45,9 @@ class Streams:
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return reader.options(**STREAM_OPTIONS).parquet(path)
 
-    def each_batch(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+    def each_batch(
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
+    ) -> None:
         """Hand each micro-batch and its number to ``store``, which must not mind a replay."""
         self._start(name, rows.writeStream.foreachBatch(store))
 

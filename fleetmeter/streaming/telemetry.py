@@ -64,9 +64,10 @@ def telemetry_expectation_stream(
     """Keep count of the readings that pass and fail each named rule, per day of arrival."""
     readings = stream_table(spark, data_dir, "vehicle_logs")
     dated = readings.withColumn("arrival_date", F.to_date("received_at"))
+    counts = quality.rule_counts(dated, rules, "arrival_date")
     with Streams(work_folder(spark, work_dir), every) as streams:
-        counts = streams.keep_totals("rule_counts", quality.rule_counts(dated, rules, "arrival_date"))
-    return counts.read()
+        stored = streams.keep_totals("rule_counts", counts)
+    return stored.read()
 
 
 def vehicle_latest_stream(

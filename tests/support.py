@@ -36,7 +36,7 @@ _REQUIRED = {
         call_id=n, run_id=1, called_at=NOON, strategy="default", primary_provider="a", prompt="hi"
     ),
     "reply_chunks": lambda n: dict(call_id=1, seq=n),
-    "agent_questions": lambda n: dict(question_id=n, asked_at=NOON, session_id="s", question="why?"),
+    "agent_questions": lambda n: dict(question_id=n, asked_at=NOON, session_id="s", question="?"),
     "agent_spans": lambda n: dict(
         span_id=n, trace_id=1, span_name="agent", span_type="CHAIN", started_at=NOON
     ),

@@ -3,14 +3,13 @@
 import random
 from decimal import Decimal
 
-import pytest
-
 from fleetmeter.operators.costs import ledger, pricing, replies, routing
 from fleetmeter.plans.costs import uploads
 from fleetmeter.sources.tables import load_records
 from tests.support import LEDGER_HEADER, deliver, rows, table
 
 LINE = {"ts": "2026-01-10T12:00:00", "in_tok": "1", "out_tok": "2", "cost_usd": "0.000050"}
+LATER_UPLOAD = f"{LEDGER_HEADER}\n2026-01-11T00:00:00,t,p,m,1,1,1\n"
 
 
 def listed(provider, model, *routes, has_key=True, rates=("0.001", "0.004")):
@@ -104,7 +103,7 @@ def test_the_cost_table_is_created_once_and_rejects_are_explained(spark, data, w
     deliver(data, "cost_ledger", [LINE | {"task": ""}, header, *faulty])
     uploads.cost_csv_load(spark, data, work, "cost_load")
 
-    (work / "uploads" / "more.csv").write_text(f"{LEDGER_HEADER}\n2026-01-11T00:00:00,t,p,m,1,1,1\n")
+    (work / "uploads" / "more.csv").write_text(LATER_UPLOAD)
     again = uploads.cost_csv_load(spark, data, work, "cost_load")
     assert rows(again, "task", "cost_usd") == [(None, Decimal("0.00005"))]
     assert rows(spark.table("cost_load.model_costs_rejected"), "reason") == [
@@ -120,5 +119,5 @@ def test_a_dashboard_refresh_shows_new_uploads(spark, data, work):
 
     deliver(data, "cost_ledger", [LINE])
     assert refresh() == [("strategy", 0.00005, 1), ("total", 0.0001, 1)]
-    (work / "uploads" / "more.csv").write_text(f"{LEDGER_HEADER}\n2026-01-11T00:00:00,t,p,m,1,1,1\n")
+    (work / "uploads" / "more.csv").write_text(LATER_UPLOAD)
     assert refresh() == [("strategy", 1.00005, 2), ("total", 1.0001, 2)]

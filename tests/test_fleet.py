@@ -25,7 +25,7 @@ def trip(km=None, kwh=None, temp=None, **others):
 
 def test_battery_means_skip_what_is_not_finite_and_come_lowest_first(spark):
     charges = {"a": [10.1, 10.2, math.nan, math.inf, None], "": [255.0], None: [-1.0], "z": [None]}
-    records = [{"location": place, "battery_pct": pct} for place in charges for pct in charges[place]]
+    records = [{"location": at, "battery_pct": pct} for at in charges for pct in charges[at]]
     report = telemetry.battery_by_location(table(spark, "vehicle_logs", records))
     assert report.collect() == [(None, -1.0, 1), ("a", 10.2, 5), ("", 255.0, 1), ("z", None, 1)]
 
@@ -48,7 +48,8 @@ def test_efficiency_needs_a_positive_distance(spark):
 def test_equal_daily_means_tie_and_the_earlier_day_wins(spark):
     first, second = date(2026, 1, 1), date(2026, 1, 2)
     logged = [trip(temp=t, trip_date=first) for t in ("0.1", "0.1", "0.1", None)]
-    hottest = trips.hottest_days(table(spark, "trip_logs", [*logged, trip(temp="0.1", trip_date=second)]))
+    logged.append(trip(temp="0.1", trip_date=second))
+    hottest = trips.hottest_days(table(spark, "trip_logs", logged))
     assert rows(hottest) == [(1, first, 0.1, 3), (2, second, 0.1, 1)]
 
 
@@ -82,7 +83,8 @@ def test_status_cards(spark, data):
         ("V3", None, None, None, 10.0, None),
         ("V4", None, None, None, None, None),
     ]
-    assert rows(reports.vehicle_status(spark, data, ["V2", "unregistered"]), "vehicle_id") == [("V2",)]
+    chosen = reports.vehicle_status(spark, data, ["V2", "unregistered"])
+    assert rows(chosen, "vehicle_id") == [("V2",)]
 
 
 def test_telemetry_load_replaces_documents_and_sets_rejects_aside(spark, data, work, caplog):
@@ -93,7 +95,9 @@ def test_telemetry_load_replaces_documents_and_sets_rejects_aside(spark, data, w
 
     assert rows(stored, "log_id") == [("L0001",)]
     rejected = spark.table("strict_load.vehicle_logs_rejected")
-    assert rows(rejected, "log_id", "reason") == [("L0002", "location_required, speed_kmh_required")]
+    assert rows(rejected, "log_id", "reason") == [
+        ("L0002", "location_required, speed_kmh_required")
+    ]
     assert spark.catalog.getTable("strict_load.vehicle_logs").description
     commented = [field.name for field in stored.schema if "comment" in field.metadata]
     assert commented == ["battery_pct", "speed_kmh", "temperature_c"]
@@ -120,10 +124,10 @@ def test_profile_is_exact_but_for_the_distinct_counts(spark, medium_dir):
     assert list(profile) == list(TABLES["vehicle_logs"])
     for name, kind in TABLES["vehicle_logs"].items():
         number = {"string": "NULL::DOUBLE", "timestamp": f"epoch({name})"}.get(kind, name)
-        extremes = ", ".join(f"{end}({number}) FILTER (isfinite({number}))" for end in ("min", "max"))
+        finite = f"({number}) FILTER (isfinite({number}))"
         counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
         [(total, nulls, distinct, *ends)] = sql_rows(
-            f"SELECT {counts}, {extremes} FROM vehicle_logs", medium_dir
+            f"SELECT {counts}, min{finite}, max{finite} FROM vehicle_logs", medium_dir
         )
         assert profile[name] == (name, total, nulls, pytest.approx(distinct, rel=0.03), *ends)
 
@@ -134,8 +138,8 @@ def test_profile_reports_departures_from_the_schema(spark, data, caplog):
         ("colour", 3, 0, 2, None, None),
         ("log_id", 3, 1, 1, 1.0, 1.0),
     ]
-    for finding in ("log_id is bigint, not string", "location is missing", "colour is not declared"):
-        assert finding in caplog.text
+    findings = ("log_id is bigint, not string", "location is missing", "colour is not declared")
+    assert all(finding in caplog.text for finding in findings)
 
 
 def test_a_daily_run_stops_at_eight_in_tokyo_and_later_ones_correct_old_days(spark, data, work):
@@ -163,8 +167,8 @@ def test_a_daily_run_stops_at_eight_in_tokyo_and_later_ones_correct_old_days(spa
     assert older and files_in(work / "prod" / "daily_summary" / "month=2025-12-01") == older
     assert run(10, "dev") == []
 
-    recorded = DailyRefresh(spark, work, "prod").runs.read()
-    assert rows(recorded, "run_date", "readings") == [(date(2026, 1, 11), 2), (date(2026, 1, 14), 1)]
+    recorded = rows(DailyRefresh(spark, work, "prod").runs.read(), "run_date", "readings")
+    assert recorded == [(date(2026, 1, 11), 2), (date(2026, 1, 14), 1)]
 
 
 def test_interrupted_daily_runs_leave_no_trace_in_the_summary(spark, small_dir, work, monkeypatch):
@@ -210,6 +214,7 @@ def test_energy_model_copes_with_little_history_and_never_peeks(spark, history):
     logged = [trip("10", kwh) for kwh in history]
     logged += [trip("10", "99", regen_kwh=Decimal(9), **future), trip("10", None, **future)]
     vehicles = table(spark, "vehicles", [{"battery_kwh": math.inf}])
-    found = energy_model.predict_energy(table(spark, "trip_logs", logged), vehicles, date(2026, 2, 1))
+    trip_logs = table(spark, "trip_logs", logged)
+    found = energy_model.predict_energy(trip_logs, vehicles, date(2026, 2, 1))
     [(first,), (second,)] = rows(found, "predicted_kwh")
     assert first == second and 1 <= first <= 3

@@ -4,7 +4,6 @@ import random
 from dataclasses import replace
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from fleetmeter.operators.governance import policies

@@ -84,8 +84,8 @@ def test_a_routed_run_bills_answered_calls_once_and_retries_failed_ones(spark, d
         return {"error": "busy"} if request["prompt"] == "two" else {"in_tok": 1, "out_tok": 1}
 
     deliver(data, "providers", PROVIDERS)
-    calls = [{"prompt": "one", "strategy": "cost-first"}, {"prompt": "two"}, {"primary_provider": "x"}]
-    deliver(data, "router_calls", calls)
+    calls = [{"prompt": "one", "strategy": "cost-first"}, {"prompt": "two"}]
+    deliver(data, "router_calls", [*calls, {"primary_provider": "unknown"}])
     first = runs.routed_inference_run(spark, data, work, spy(flaky).model)
     assert rows(first) == [(1, "costfirst:", "a", "ma", 1, 1, Decimal("0.000001"))]
     assert rows(journal.CallJournal(spark, work).failed(), "call_id", "error") == [(2, "busy")]
@@ -116,7 +116,8 @@ def test_a_crash_before_the_ledger_is_written_costs_nothing(spark, data, work, s
 
 def test_ledger_lines_are_plain_csv_and_are_only_ever_added_to(spark, data, work):
     deliver(data, "providers", PROVIDERS)
-    deliver(data, "router_calls", [{"task": 'a,"b"\nc', "called_at": datetime(2026, 1, 2, 3, 4, 5, 6)}])
+    called_at = datetime(2026, 1, 2, 3, 4, 5, 6)
+    deliver(data, "router_calls", [{"task": 'a,"b"\nc', "called_at": called_at}])
     deliver(data, "reply_chunks", [{"call_id": 2, "model": "ma", "input_tokens": 3 * 10**9}])
     runs.logged_replies_to_ledger(spark, data, work)
     earlier = files_in(work / "ledger")

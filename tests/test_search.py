@@ -6,7 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from fleetmeter.operators.inference import ask
 from fleetmeter.operators.search import approximate, exact, passages

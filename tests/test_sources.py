@@ -33,7 +33,7 @@ def newest(versions):
 
 def test_checked_reads_name_every_missing_or_mistyped_column(spark, data):
     deliver(data, "vehicles", pa.table({"vehicle_id": [1], "model": ["m"], "extra": [0]}))
-    with pytest.raises(SchemaMismatch, match="vehicle_id is bigint, not string; model_year is miss"):
+    with pytest.raises(SchemaMismatch, match="id is bigint, not string; model_year is missing"):
         read_checked(spark, data, "vehicles")
     assert rows(read_checked(spark, data, "vehicles", ["model"])) == [("m",)]
 
@@ -121,7 +121,7 @@ AWKWARD_FIELDS = [
 
 
 def test_ledger_files_keep_awkward_fields_intact(spark, work):
-    records = [{"ts": field, "model": field, "cost_usd": field} for field in [*AWKWARD_FIELDS, None]]
+    records = [{"ts": text, "model": text, "cost_usd": text} for text in [*AWKWARD_FIELDS, None]]
     lines = table(spark, "cost_ledger", records)
     ledger_csv.append_ledger_files(lines.repartition(3), str(work), "first")
     assert rows(ledger_csv.read_ledger_files(spark, str(work))) == rows(lines)

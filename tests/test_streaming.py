@@ -35,7 +35,7 @@ def forget_last_commits(work):
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_disorder_late_repeats_restarts_and_replays_change_nothing(spark, small_dir, data, work, job):
+def test_disorder_repeats_restarts_and_replays_change_nothing(spark, small_dir, data, work, job):
     source = pq.read_table(f"{small_dir}/{SOURCES[job]}.parquet")
     order = random.Random(10).sample(range(len(source)), len(source))
     deliver(data, "providers", pq.read_table(f"{small_dir}/providers.parquet"))
