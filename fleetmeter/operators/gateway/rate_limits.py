@@ -10,7 +10,7 @@ from fleetmeter.operators.skew import MAX_GROUP_ROWS, hot_keys, number_rows
 
 TOO_MANY_REQUESTS = 429
 
-_WINDOW = ["client_user_id", "period_start"]
+PERIOD_KEY = ["client_user_id", "period_start"]
 
 
 @dataclass(frozen=True)
@@ -40,21 +40,18 @@ def verdicts(
     of more than ``max_group_rows`` in one period is numbered by many tasks.
     """
     logged = payload.select("request_id", "client_user_id", "timestamp_ms", "status_code")
-    floods = hot_keys(with_period(logged, limit), _WINDOW, max_group_rows)
+    floods = hot_keys(with_period(logged, limit), PERIOD_KEY, max_group_rows)
     requests = with_period(logged.distinct(), limit)
-    numbered = number_rows(requests, _WINDOW, ["timestamp_ms", "request_id"], "call_number", floods)
+    order = ["timestamp_ms", "request_id"]
+    numbered = number_rows(requests, PERIOD_KEY, order, "call_number", floods)
 
     limited = F.coalesce(F.col("call_number") > limit.calls, F.lit(False))
     status = F.when(limited, TOO_MANY_REQUESTS).otherwise(F.col("status_code"))
-    return numbered.select(
-        "request_id", *_WINDOW, "call_number", limited.alias("limited"), status.alias("status_code")
-    )
-
-
-def period_counts(requests: DataFrame, limit: RateLimit) -> DataFrame:
-    """Allowed and rejected requests per user and period, from distinct ``with_period`` rows."""
-    total = F.count("*")
-    allowed = F.least(total, F.lit(limit.calls))
-    return requests.groupBy(*_WINDOW).agg(
-        total.alias("requests"), allowed.alias("allowed"), (total - allowed).alias("rejected")
-    )
+    verdict = [limited.alias("limited"), status.alias("status_code")]
+    return numbered.select("request_id", *PERIOD_KEY, "call_number", *verdict)
+
+
+def apply_quota(counts: DataFrame, limit: RateLimit) -> DataFrame:
+    """Split the ``requests`` of each user and period into ``allowed`` and ``rejected``."""
+    allowed = F.least("requests", F.lit(limit.calls))
+    return counts.withColumns({"allowed": allowed, "rejected": F.col("requests") - allowed})

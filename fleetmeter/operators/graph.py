@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.skew import broadcast_if_small, fan_out_join, is_small
+from fleetmeter.operators.skew import fan_out_join, is_small
 from fleetmeter.sources.workspace import materialize
 
 _PAIR = ["source", "target"]
@@ -26,21 +26,20 @@ def shortest_paths(edges: DataFrame, sources: Sequence[str] | None = None) -> Da
     edges = edges.where("source != target").select(*_PAIR, F.lit(1).alias("hops"))
     first = edges if sources is None else edges.where(F.col("source").isin(list(sources)))
     paths = longest = materialize(first.distinct())
-    path_count = longest_count = edge_count = paths.count()
+    longest_count = edge_count = paths.count()
     if sources is None:
         edges = paths
 
     depth = 1
     while longest_count:
         doubling = sources is None and longest_count <= edge_count
-        onward, depth = (paths, 2 * depth) if doubling else (edges, depth + 1)
-        reached = _extend(longest, longest_count, onward)
-        found = materialize(reached.join(broadcast_if_small(paths, path_count), _PAIR, "left_anti"))
-
-        at_depth = F.col("hops") == depth
-        found_count, longest_count = found.agg(F.count("*"), F.count_if(at_depth)).first()
-        paths, path_count = paths.unionByName(found), path_count + found_count
-        longest = found.where(at_depth)
+        extended = _extend(longest, longest_count, paths if doubling else edges)
+        shortest = paths.unionByName(extended).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
+        found = materialize(shortest.where(F.col("hops") > depth))
+
+        depth += depth if doubling else 1
+        paths, longest = paths.unionByName(found), found.where(F.col("hops") == depth)
+        longest_count = longest.count()
     return paths
 
 
@@ -51,5 +50,4 @@ def _extend(paths: DataFrame, path_count: int, onward: DataFrame) -> DataFrame:
         joined = F.broadcast(heads).join(tails, "via")
     else:
         joined = fan_out_join(heads, tails, "via", ("source", "target"))
-    pairs = joined.where("source != target").groupBy(*_PAIR)
-    return pairs.agg(F.expr("min(hops_before + hops_after) AS hops"))
+    return joined.where("source != target").selectExpr(*_PAIR, "hops_before + hops_after AS hops")

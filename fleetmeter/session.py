@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default encoding, this one lets filters on stored times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split skewed join partitions even when the step after the join must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # ICU's case tables take seconds to load in every executor; the JVM's own serve as well.

@@ -3,7 +3,7 @@
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from fleetmeter.sources.tables import load_records
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The keys of a batch are broadcast up to this number of rows.
+_FEW_ROWS = 1_000_000
+
 # With this option each task commits its own files. By default they would wait in a temporary
 # folder for the end of the job, and after a crash the next job would commit them with its own.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -53,6 +56,10 @@ class StoredTable:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
 
+    def is_complete(self) -> bool:
+        """Whether the last ``replace`` ran to its end."""
+        return files.is_complete(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
         return self._scan([self.path] if self.exists() else [])
@@ -63,18 +70,25 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         present = sorted(set(values) & set(self.partitions()))
         return self._scan([f"{self.path}/{self.partition}={value}" for value in present])
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; all if they don't say."""
+    def read_beside(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into; all if they don't say.
+
+        If the rows are few, stored rows whose ``key`` they don't share are dropped during the scan,
+        so that a small batch does not cause whole partitions to be shuffled.
+        """
         if self.partition not in rows.columns:
             return self.read()
         value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        touched = rows.select(self.partition).distinct().select(value).collect()
-        return self.read_partitions([row[0] for row in touched])
+        counts = dict(rows.groupBy(self.partition).count().select(value, "count").collect())
+        beside = self.read_partitions(counts)
+        if key and sum(counts.values()) <= _FEW_ROWS:
+            return beside.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+        return beside
 
     def missing(self, rows: DataFrame, key: Sequence[str], repeats: bool = False) -> DataFrame:
         """The rows whose key is not stored yet; if there may be ``repeats``, one per key.
@@ -84,7 +98,7 @@ class StoredTable:
         wanted = rows.dropDuplicates(list(key)) if repeats else rows
         if not self.exists():
             return wanted
-        return wanted.join(self.read_beside(rows).select(*key), list(key), "left_anti")
+        return wanted.join(self.read_beside(rows, key).select(*key), list(key), "left_anti")
 
     def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add rows. To add each key once, pass what ``missing`` returns.
@@ -96,7 +110,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        self._write(rows, "overwrite", files.MARK_COMPLETE | {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into and leave the others untouched."""

@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.gateway import payload, rate_limits
+from fleetmeter.operators.gateway.rate_limits import PERIOD_KEY
 from fleetmeter.sources.stored import StoredTable
 from fleetmeter.sources.tables import stream_table
 from fleetmeter.sources.workspace import work_folder
 from fleetmeter.streaming.runner import Streams
 
-_COUNTS = {
-    "client_user_id": "string",
-    "period_start": "timestamp",
-    "requests": "bigint",
-    "allowed": "bigint",
-    "rejected": "bigint",
-    "date": "date",
-}
+_COUNTS = {"client_user_id": "string", "period_start": "timestamp", "requests": "bigint"}
 
 
 def payload_tracking_stream(
@@ -43,7 +37,11 @@ def rate_limit_stream(
     period_seconds: int = 60,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep count of the allowed and rejected requests per user and minute, or other period."""
+    """Keep count of the allowed and rejected requests per user and minute, or other period.
+
+    Each micro-batch appends the new counts of just the periods that it touches to
+    ``request_counts``. Counts only grow, so a period's highest one is current.
+    """
     limit = rate_limits.RateLimit(calls, period_seconds)
     date = F.to_date("period_start").alias("date")
     requests = (
@@ -53,16 +51,18 @@ def rate_limit_stream(
     )
     folder = work_folder(spark, work_dir)
     counted = StoredTable(spark, folder, "counted_requests", dict(requests.dtypes), "date")
-    counts = StoredTable(spark, folder, "rate_limit_counts", _COUNTS, "date")
+    counts = StoredTable(spark, folder, "request_counts", _COUNTS)
 
     def count(batch: DataFrame, _: int) -> None:
         _add_new(counted, batch)
-        touched_days = rate_limits.period_counts(counted.read_beside(batch), limit)
-        counts.replace_partitions(touched_days.select("*", date))
+        touched = batch.select(*PERIOD_KEY).distinct()
+        so_far = counted.read_beside(batch, PERIOD_KEY).groupBy(*PERIOD_KEY).count()
+        counts.append(so_far.join(touched, PERIOD_KEY, "left_semi").toDF(*_COUNTS))
 
     with Streams(folder, every) as streams:
         streams.each_batch(counts.name, requests, count)
-    return counts.read().drop("date").withColumnRenamed("period_start", "minute_start")
+    current = counts.read().groupBy(*PERIOD_KEY).agg(F.max("requests").alias("requests"))
+    return rate_limits.apply_quota(current, limit).withColumnRenamed("period_start", "minute_start")
 
 
 def _add_new(table: StoredTable, requests: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """Vector search against brute force, and answers from documents. The documents are made up."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +10,7 @@ from fleetmeter.operators.inference import ask
 from fleetmeter.operators.search import approximate, exact, passages
 from fleetmeter.plans.search import documents, vectors
 from fleetmeter.sources.tables import load_records
-from tests.support import assert_same_rows, deliver, rows, table
+from tests.support import assert_same_rows, deliver, files_in, rows, table
 
 
 def vector_table(spark, matrix, side):
@@ -104,15 +103,20 @@ def test_passages_add_up_to_the_whole_text(spark):
 
 def test_the_index_follows_the_documents_and_embeds_each_text_once(spark, work, spy):
     service = spy(lambda request: {"vector": [1.0]}, reply="vector array<float>, error string")
-    embedder = replace(passages.HASHED_TRIGRAMS, embed=lambda t: ask(service.model, t)["vector"])
+    embedder = passages.Embedder("live", 1, lambda text: ask(service.model, text)["vector"], 100)
+    question = table(spark, "agent_questions", [{}])
 
     def sync(*texts):
         current = table(spark, "documents", [{"text": text} for text in texts])
-        return rows(documents.sync_index(current, work, embedder), "doc_id", "passage")
+        found = documents.sync_index(current, work, embedder).retrieve(question, k=9)
+        return rows(found.selectExpr("inline(passages)"), "doc_id", "passage")
 
     assert sync("kept", "old", "gone", "kept", " ", None) == [(1, "kept"), (2, "old"), (3, "gone")]
     assert sync("kept", "new") == [(1, "kept"), (2, "new")]
-    assert service.prompts == ["gone", "kept", "new", "old"]
+    filed = files_in(work)
+    assert sync("kept", "new", "added") == [(1, "kept"), (2, "new"), (3, "added")]
+    assert filed.items() < files_in(work).items()
+    assert service.prompts == ["?", "?", "?", "added", "gone", "kept", "new", "old"]
 
 
 def test_answers_come_from_the_passage_that_holds_the_fact(spark, data, work, small_dir, spy):
