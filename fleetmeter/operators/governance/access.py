@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.governance.statements import statements
-from fleetmeter.operators.graph import shortest_paths
+from fleetmeter.operators.graph import shortest_paths, shortest_paths_from
 from fleetmeter.operators.skew import fan_out_join
 from fleetmeter.sources.tables import load_records
 from fleetmeter.sources.workspace import materialize
@@ -31,7 +31,8 @@ class Caller:
 def memberships(log: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
     """Every group that a user or group belongs to, however deeply nested, and in how many hops."""
     direct = statements(log, "ADD_MEMBER").selectExpr("principal AS source", "setting AS target")
-    return shortest_paths(direct, members).toDF("member", "group_name", "hops")
+    paths = shortest_paths(direct) if members is None else shortest_paths_from(direct, members)
+    return paths.toDF("member", "group_name", "hops")
 
 
 def readable_tables(log: DataFrame) -> DataFrame:

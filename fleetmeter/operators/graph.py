@@ -13,36 +13,56 @@ from fleetmeter.sources.workspace import materialize
 
 _PAIR = ["source", "target"]
 
+# Depth is doubled while the longest paths outnumber the edges by no more than this factor.
+_THIN_FRONTIER = 4
 
-def shortest_paths(edges: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
-    """``(source, target, hops)`` for every node that a different node reaches, at any depth.
+# From chosen sources, paths are followed edge by edge to this depth. A graph that is deeper still
+# is closed as a whole, which takes far fewer passes.
+_MAX_SINGLE_STEPS = 12
 
-    With ``sources``, only the paths from those nodes are followed.
 
-    Each pass extends only the longest paths so far. While those are fewer than the edges, as in
-    chains and trees, they are extended by all known paths, which doubles the depth covered. In
-    a bushy graph that would find each pair many times over, so there they grow edge by edge.
-    """
-    edges = edges.where("source != target").select(*_PAIR, F.lit(1).alias("hops"))
-    first = edges if sources is None else edges.where(F.col("source").isin(list(sources)))
-    paths = longest = materialize(first.distinct())
-    longest_count = edge_count = paths.count()
-    if sources is None:
-        edges = paths
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``(source, target, hops)`` for every node that a different node reaches, at any depth.
 
+    Each pass extends only the longest paths so far. While those are few, as in chains and trees,
+    they are extended by all known paths, which doubles the depth covered. In a bushy graph that
+    would find each pair many times over, so there they grow by one edge.
+    """
+    paths = longest = edges = materialize(_single_hops(edges).distinct())
+    longest_count = edge_count = edges.count()
     depth = 1
     while longest_count:
-        doubling = sources is None and longest_count <= edge_count
-        extended = _extend(longest, longest_count, paths if doubling else edges)
-        shortest = paths.unionByName(extended).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
-        found = materialize(shortest.where(F.col("hops") > depth))
-
+        doubling = longest_count <= _THIN_FRONTIER * edge_count
+        found = _beyond(paths, depth, _extend(longest, longest_count, paths if doubling else edges))
         depth += depth if doubling else 1
         paths, longest = paths.unionByName(found), found.where(F.col("hops") == depth)
         longest_count = longest.count()
     return paths
 
 
+def shortest_paths_from(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The ``shortest_paths`` that start at a few nodes, without working out those of the others."""
+    from_sources = F.col("source").isin(list(sources))
+    edges = _single_hops(edges)
+    paths = longest = materialize(edges.where(from_sources).distinct())
+    for depth in range(1, _MAX_SINGLE_STEPS + 1):
+        if not (longest_count := longest.count()):
+            return paths
+        longest = _beyond(paths, depth, _extend(longest, longest_count, edges))
+        paths = paths.unionByName(longest)
+    return shortest_paths(edges).where(from_sources)
+
+
+def _single_hops(edges: DataFrame) -> DataFrame:
+    return edges.where("source != target").select(*_PAIR, F.lit(1).alias("hops"))
+
+
+def _beyond(paths: DataFrame, depth: int, extended: DataFrame) -> DataFrame:
+    """The shortest extended path of each pair that ``paths``, complete to ``depth``, lack."""
+    shortest = paths.unionByName(extended).groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
+    return materialize(shortest.where(F.col("hops") > depth))
+
+
 def _extend(paths: DataFrame, path_count: int, onward: DataFrame) -> DataFrame:
     heads = paths.selectExpr("source", "target AS via", "hops AS hops_before")
     tails = onward.selectExpr("source AS via", "target", "hops AS hops_after")

@@ -37,7 +37,9 @@ def top_k_per(
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns. Applying it twice changes nothing."""
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
+    # Spark sorts for this aggregate, and a hash sorts faster than ids that share a long prefix.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    latest = groups.agg(F.max(F.struct(*order, *others)).alias("latest"))
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetmeter.sources.workspace import materialize
 
-# A group up to this size is sorted by one task without trouble.
-MAX_GROUP_ROWS = 1_000_000
+# A key with more rows than this is shared among tasks.
+MAX_GROUP_ROWS = 50_000
 
 # Narrow rows, such as keys and counts, are broadcast up to this number.
 MAX_BROADCAST_ROWS = 200_000

@@ -82,14 +82,9 @@ def text_to_sql_answers(
         return answering.write_sql(paced(new, _KEY, [sql_writer]), sql_writer)
 
     written = stored_answers(questions, folder, "written_sql", write)
-    written = written.select(*_KEY, "sql_text", "sql_error")
-
     sandbox = generated_sql.SqlSandbox(spark, data_dir, answering.QUESTION_TABLES)
-
-    def answer(new: DataFrame) -> DataFrame:
-        return generated_sql.answer(new.join(written, _KEY), sandbox, summarizer)
-
-    answers = stored_answers(questions, folder, "sql_answers", answer)
+    answer = partial(generated_sql.answer, sandbox=sandbox, summarizer=summarizer)
+    answers = compute_once(written, _KEY, answer, folder, "sql_answers")
     return answers.select(*_KEY, "status", "sql_text", "context", "answer", "error")
 
 

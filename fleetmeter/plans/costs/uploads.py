@@ -1,4 +1,8 @@
-"""From uploaded cost files to the cost table and the cost dashboard."""
+"""From uploaded cost files to the cost table and the cost dashboard.
+
+The jobs read the CSV files below ``upload_dir``, such as the ledger of a routed run. Without that
+argument, they first upload the raw ledger table to a folder of their own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,18 +42,26 @@ def refresh_cost_dashboard(lines: DataFrame, target: CatalogSchema) -> DataFrame
 
 
 def cost_csv_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    schema: str | None = None,
+    upload_dir: str | None = None,
 ) -> DataFrame:
-    """Upload the ledger as CSV and load it into the cost table, if there is none yet."""
+    """Load the uploaded cost files into the cost table, if there is no such table yet."""
     folder = work_folder(spark, work_dir)
-    lines = read_ledger_files(spark, upload_ledger(spark, data_dir, folder))
+    lines = read_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
     return create_cost_table(lines, CatalogSchema.open(spark, folder, schema))
 
 
 def cost_dashboard_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    schema: str | None = None,
+    upload_dir: str | None = None,
 ) -> DataFrame:
-    """Upload the ledger as CSV and rebuild the cost dashboard's five tiles from all uploads."""
+    """Rebuild the cost table and the dashboard's five tiles from all uploaded cost files."""
     folder = work_folder(spark, work_dir)
-    lines = read_ledger_files(spark, upload_ledger(spark, data_dir, folder))
+    lines = read_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
     return refresh_cost_dashboard(lines, CatalogSchema.open(spark, folder, schema))

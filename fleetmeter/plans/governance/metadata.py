@@ -34,7 +34,7 @@ class TagTable:
         """Upsert the tag statements in a batch of the log. Batches may come in any order."""
         bucket = F.pmod(F.hash("table_name"), F.lit(_TAG_BUCKETS))
         changes = statements.tag_statements(log).withColumn("bucket", bucket)
-        self._table.upsert(changes, statements.current_tags)
+        self._table.upsert(changes, statements.TAG_KEY, statements.current_tags)
 
     def tags(self, schema: str | None = None, table: str | None = None) -> DataFrame:
         """All tags, or those in a ``catalog.schema``, or on a ``catalog.schema.table``."""

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Let Spark drop the checkpoints of iterative jobs once nothing reads them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one lets filters on stored times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split skewed join partitions even when the step after the join must shuffle again.

@@ -116,12 +116,14 @@ class StoredTable:
         """Replace the partitions that the rows fall into and leave the others untouched."""
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge changes into the partitions that they touch.
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Merge changes into the stored rows of the same key; other rows keep their values.
 
         ``combine`` reduces stored and new rows to one per key, and must not mind seeing a row
-        twice. The merged rows are staged before they replace anything, so that a run that dies
-        while swapping partitions is completed by the next.
+        twice. The touched partitions are staged before they replace anything, so that a run that
+        dies while swapping them is completed by the next.
         """
         changes = combine(changes).select(*self.columns)
         if not self.exists():
@@ -130,8 +132,11 @@ class StoredTable:
         self._publish_staged()
         changes.persist()
         try:
-            merged = combine(self.read_beside(changes).unionByName(changes))
-            merged.write.options(**files.MARK_COMPLETE).mode("overwrite").parquet(self._staged)
+            stored = self.read_beside(changes)
+            same_key = [stored[column].eqNullSafe(changes[column]) for column in key]
+            merged = combine(stored.join(changes, same_key, "left_semi").unionByName(changes))
+            staged = stored.join(changes, same_key, "left_anti").unionByName(merged)
+            staged.write.options(**files.MARK_COMPLETE).parquet(self._staged, "overwrite")
         finally:
             changes.unpersist()
         self._publish_staged()

@@ -1,5 +1,7 @@
 """Streams of cost uploads and of reply chunks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,48 +13,62 @@ from fleetmeter.sources.tables import read_table, stream_table
 from fleetmeter.sources.workspace import work_folder
 from fleetmeter.streaming.runner import Streams
 
+_METERED_CALLS = {
+    "call_id": "bigint",
+    "model": "string",
+    "provider": "string",
+    "in_tok": "bigint",
+    "out_tok": "bigint",
+    "cost_usd": "double",
+    **replies.METER_COLUMNS,
+    "bucket": "int",
+}
+
 # A million consecutive ids share one of 256 buckets. Calls in flight have neighbouring ids, so a
 # micro-batch rewrites few buckets, and their number stays bounded whatever the ids are.
 _CALL_BUCKET = "int(pmod(call_id DIV 1000000, 256))"
 
 
-def watch_uploads(
-    spark: SparkSession, upload_dir: str, folder: str, every: str | None = None
-) -> DataFrame:
-    """Add the CSV files that arrive in ``upload_dir`` to the spend per day and provider."""
-    costs = ledger.accepted(stream_ledger_files(spark, upload_dir))
-    with Streams(folder, every) as streams:
-        totals = streams.keep_totals("daily_spend", ledger.by_day_and_provider(costs))
-    return totals.read()
-
-
 def cost_upload_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    upload_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Upload the ledger as CSV, and keep daily spend per provider current as more files follow."""
+    """Keep daily spend per provider current as cost files arrive in ``upload_dir``.
+
+    Without that argument, the raw ledger table is first uploaded to a folder of the job's own.
+    """
     folder = work_folder(spark, work_dir)
-    return watch_uploads(spark, upload_ledger(spark, data_dir, folder), folder, every)
+    lines = stream_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
+    spend = ledger.by_day_and_provider(ledger.accepted(lines))
+    with Streams(folder, every) as streams:
+        stored = streams.keep_totals("daily_spend", spend)
+    return stored.read()
 
 
 def reply_metering_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each call's model, tokens and cost current while its chunks come in, in any order."""
-    providers = read_table(spark, data_dir, "providers")
-
-    def combine(meters: DataFrame) -> DataFrame:
-        priced = pricing.price(replies.read_meters(replies.merge_meters(meters)), providers)
-        return priced.select(
-            *("call_id", "model", "provider", "in_tok", "out_tok"),
-            F.col("cost_usd").cast("double"),
-            *replies.METER_COLUMNS,
-            F.expr(_CALL_BUCKET).alias("bucket"),
-        )
-
-    chunks = replies.chunk_meters(stream_table(spark, data_dir, "reply_chunks"))
-    meters = chunks.select("call_id", *replies.METER_COLUMNS)
+    """Keep each call's model, tokens and cost current while its chunks come in, in any order.
+
+    A call is priced by the list in force when its latest chunk arrives.
+    """
     folder = work_folder(spark, work_dir)
-    calls = StoredTable(spark, folder, "metered_calls", dict(combine(meters).dtypes), "bucket")
+    calls = StoredTable(spark, folder, "metered_calls", _METERED_CALLS, "bucket")
+
+    def meter(chunks: DataFrame, _: int) -> None:
+        combine = partial(_priced_meters, providers=read_table(spark, data_dir, "providers"))
+        calls.upsert(replies.chunk_meters(chunks), ["call_id"], combine)
+
+    chunks = stream_table(spark, data_dir, "reply_chunks").drop("content")
     with Streams(folder, every) as streams:
-        streams.each_batch(calls.name, meters, lambda batch, _: calls.upsert(batch, combine))
+        streams.each_batch(calls.name, chunks, meter)
     return calls.read().drop(*replies.METER_COLUMNS, "bucket")
+
+
+def _priced_meters(meters: DataFrame, providers: DataFrame) -> DataFrame:
+    priced = pricing.price(replies.read_meters(replies.merge_meters(meters)), providers)
+    cost = F.col("cost_usd").cast("double")
+    return priced.withColumns({"cost_usd": cost, "bucket": F.expr(_CALL_BUCKET)})

@@ -81,8 +81,10 @@ def vehicle_latest_stream(
 
     folder = work_folder(spark, work_dir)
     latest = StoredTable(spark, folder, "vehicle_latest", dict(readings.dtypes), "bucket")
+
+    def update(batch: DataFrame, _: int) -> None:
+        latest.upsert(batch, ["vehicle_id"], telemetry.latest_readings)
+
     with Streams(folder, every) as streams:
-        streams.each_batch(
-            latest.name, readings, lambda batch, _: latest.upsert(batch, telemetry.latest_readings)
-        )
+        streams.each_batch(latest.name, readings, update)
     return latest.read().drop("bucket")

@@ -1,6 +1,7 @@
-"""Every job against its SQL in DuckDB: on the sample tables, on a roughened copy, and on none."""
+"""Every job against its SQL in DuckDB: on sample, roughened, awkward and empty tables."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from fleetmeter.crosscheck import crosscheck_sql
 from fleetmeter.jobs import all_jobs
 from fleetmeter.sources.schemas import TABLES
+from tests.awkward import deliver_awkward_tables
 from tests.support import assert_matches_sql, complete, deliver
 
 WITH_SQL = [name for name, job in all_jobs().items() if crosscheck_sql(job)]
@@ -37,6 +39,13 @@ def rough_dir(small_dir, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    deliver_awkward_tables(folder, seed=3)
+    return folder
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("empty")
@@ -45,15 +54,35 @@ def empty_dir(tmp_path_factory) -> Path:
     return folder
 
 
+def check(spark, job, data_dir: str, has_rows: bool) -> list:
+    result = job(spark.newSession(), data_dir)
+    if crosscheck_sql(job):
+        assert_matches_sql(result, job, data_dir)
+    else:
+        assert result.collect() or not has_rows
+    return result.dtypes
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "rough_dir", "awkward_dir", "empty_dir"])
+def checks(spark, request):
+    """The check of every job on one set of tables. They run side by side, as each is tiny."""
+    data_dir, has_rows = str(request.getfixturevalue(request.param)), request.param != "empty_dir"
+    with ThreadPoolExecutor(6) as pool:
+        jobs = all_jobs().items()
+        return {name: pool.submit(check, spark, job, data_dir, has_rows) for name, job in jobs}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["medium_dir", "rough_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir, job = str(request.getfixturevalue(tables)), all_jobs()[name]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(checks, name):
+    checks[name].result()
+
+
+@pytest.fixture(scope="module")
+def first_columns() -> dict:
+    return {}
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_job_keeps_its_columns_on_rough_and_empty_tables(spark, rough_dir, empty_dir, name):
-    rough, empty = (all_jobs()[name](spark, str(folder)) for folder in (rough_dir, empty_dir))
-    assert rough.dtypes == empty.dtypes
-    assert len(rough.collect()) >= max(1, len(empty.collect()))
+def test_job_without_sql_gives_the_same_columns_on_all_tables(checks, first_columns, name):
+    columns = checks[name].result()
+    assert first_columns.setdefault(name, columns) == columns

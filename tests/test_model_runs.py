@@ -9,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from fleetmeter.plans.costs import journal, runs
+from fleetmeter.plans.costs import journal, runs, uploads
+from fleetmeter.streaming.costs import cost_upload_stream
 from tests.support import LEDGER_HEADER, deliver, files_in, rows
 
 PROVIDERS = [
@@ -128,3 +129,10 @@ def test_ledger_lines_are_plain_csv_and_are_only_ever_added_to(spark, data, work
     ledger = runs.logged_replies_to_ledger(spark, data, work)
     assert rows(ledger, "model", "in_tok", "cost_usd") == [("", 0, 0), ("ma", 3 * 10**9, 1500)]
     assert earlier.items() < files_in(work / "ledger").items()
+
+
+@pytest.mark.parametrize("job", [uploads.cost_csv_load, cost_upload_stream])
+def test_the_ledger_of_a_routed_run_feeds_the_cost_reports(spark, small_dir, work, job):
+    billed = runs.routed_inference_run(spark, small_dir, work).groupBy().sum("cost_usd")
+    reported = job(spark, small_dir, upload_dir=f"{work}/ledger").groupBy().sum("cost_usd")
+    assert float(reported.first()[0]) == pytest.approx(float(billed.first()[0]))

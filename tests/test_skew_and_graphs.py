@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmeter.operators import skew
-from fleetmeter.operators.graph import shortest_paths
+from fleetmeter.operators.graph import shortest_paths, shortest_paths_from
 from fleetmeter.operators.ranking import latest_per, top_k_distinct, top_k_per
 from fleetmeter.session import session_setting
 from fleetmeter.sources.tables import load_records
@@ -51,11 +51,17 @@ def test_shortest_paths_match_a_breadth_first_search(spark, shape):
     assert_same_rows(rows(found), breadth_first(GRAPHS[shape]))
 
 
-def test_paths_from_chosen_sources_without_any_broadcast(spark, monkeypatch):
+def test_shortest_paths_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    sources, edges = ["1", "2", "nobody"], GRAPHS["bushy"]
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        found = rows(shortest_paths(load_records(spark, edges, EDGES), sources))
+        found = rows(shortest_paths(load_records(spark, GRAPHS["bushy"], EDGES)))
+    assert_same_rows(found, breadth_first(GRAPHS["bushy"]))
+
+
+@pytest.mark.parametrize("shape", ["bushy", "long chain"])
+def test_paths_from_chosen_sources(spark, shape):
+    sources, edges = ["1", "2", "nobody"], GRAPHS[shape]
+    found = rows(shortest_paths_from(load_records(spark, edges, EDGES), sources))
     assert_same_rows(found, (path for path in breadth_first(edges) if path[0] in sources))
 
 

@@ -62,10 +62,10 @@ def test_only_the_touched_partitions_are_read(stored, make):
 
 
 def test_an_upsert_leaves_other_partitions_alone(stored, make, work):
-    stored.upsert(make((1, 1, 0), (2, 1, 1), (3, 5, 1)), newest)
+    stored.upsert(make((1, 1, 0), (2, 1, 1), (3, 5, 1)), ["key"], newest)
     untouched = files_in(work / "things" / "part=0")
     for _ in range(2):
-        stored.upsert(make((2, 2, 1), (3, 4, 1), (4, 1, 2)), newest)
+        stored.upsert(make((2, 2, 1), (3, 4, 1), (4, 1, 2)), ["key"], newest)
     assert rows(stored.read()) == [(1, 1, 0), (2, 2, 1), (3, 5, 1), (4, 1, 2)]
     assert files_in(work / "things" / "part=0") == untouched
 
@@ -75,13 +75,13 @@ def test_an_upsert_that_dies_while_swapping_partitions_loses_nothing(stored, mak
         publish(make().drop("part"), self.path, "part=1")
         raise RuntimeError("power cut")
 
-    stored.upsert(make((1, 1, 1), (2, 1, 1)), newest)
+    stored.upsert(make((1, 1, 1), (2, 1, 1)), ["key"], newest)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(StoredTable, "replace_partitions", empty_the_partition_and_die)
-        stored.upsert(make((2, 2, 1)), newest)
+        stored.upsert(make((2, 2, 1)), ["key"], newest)
     assert rows(stored.read()) == []
 
-    stored.upsert(make((2, 2, 1)), newest)
+    stored.upsert(make((2, 2, 1)), ["key"], newest)
     assert rows(stored.read()) == [(1, 1, 1), (2, 2, 1)]
 
 

@@ -84,6 +84,16 @@ def test_the_quota_and_its_period_are_parameters(spark, data, work):
     assert rows(counts) == [("a", NOON, 3, 2, 1)]
 
 
+def test_a_new_price_list_leaves_finished_calls_alone(spark, data, work):
+    chunk = {"model": "m", "input_tokens": 1000}
+    for call_id, rate in [(1, 5), (2, 7)]:
+        entry = {"provider": f"p{rate}", "model": "m", "list_order": -rate, "cost_per_1k_in": rate}
+        deliver(data, "providers", [entry])
+        deliver(data, "reply_chunks", [chunk | {"call_id": call_id}])
+        calls = costs.reply_metering_stream(spark, data, work)
+    assert rows(calls, "call_id", "provider", "cost_usd") == [(1, "p5", 5.0), (2, "p7", 7.0)]
+
+
 def test_a_late_upload_updates_its_day_once(spark, data, work):
     line = {"ts": "2026-01-01T00:00:00", "in_tok": "1", "out_tok": "1", "cost_usd": "0.1"}
     deliver(data, "cost_ledger", [line, line | {"ts": "2026-02-01T00:00:00"}])
