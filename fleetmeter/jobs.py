@@ -20,7 +20,7 @@ from fleetmeter.streaming import gateway as gateway_streams
 from fleetmeter.streaming import telemetry as telemetry_streams
 from fleetmeter.streaming import traces as trace_streams
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 SUBJECTS = {
     "Fleet": (fleet_reports, loads, daily_refresh, telemetry_streams),

@@ -49,7 +49,7 @@ _SHORT_QUESTION_CHARS = 200
 
 # Takes cases with ``scorer``, ``guidelines``, ``question`` and ``answer``, and adds ``passed``
 # and ``rationale``. A null ``passed`` means that no verdict was reached.
-type Judge = Callable[[DataFrame], DataFrame]
+Judge = Callable[[DataFrame], DataFrame]
 
 
 def shares_a_phrase(question: Column, answer: Column) -> Column:

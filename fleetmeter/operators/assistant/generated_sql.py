@@ -75,10 +75,14 @@ def _refusal(sql: Column) -> Column:
         F.when(~sql.rlike(r"(?i)\Aselect(?!\w)"), "not a SELECT statement")
         .when(sql.rlike(r";|--|/\*"), "holds a comment or a second statement")
         .when(sql.rlike(unlisted_call), "calls a function that is not allowed")
-        .when(sql.rlike(rf"(?iu)using(?!{_SPACE}*+\()"), "runs a script")
+        .when(sql.rlike(rf"(?iu)(?<![a-z])using(?!{_SPACE}*+\()"), "runs a script")
     )
 
 
+class StatementRejected(Exception):
+    """A statement has no plan, or one that is not allowed to run."""
+
+
 class SqlSandbox:
     """A session of its own in which statements see only some of a data folder's raw tables."""
 
@@ -102,8 +106,8 @@ class SqlSandbox:
         distinct = prepared.where("refusal IS NULL").groupBy("spelling").agg(F.min("statement"))
         with ThreadPoolExecutor(concurrency) as pool:
             for page in batched(distinct.toLocalIterator(), PAGE_STATEMENTS):
-                outcomes = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
-                results.append(load_records(spark, outcomes, RESULT_COLUMNS))
+                ran = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
+                results.append(load_records(spark, ran, RESULT_COLUMNS))
         return results.read()
 
     def _run(self, statement: str) -> dict:
@@ -114,16 +118,19 @@ class SqlSandbox:
             as_text = (f"CAST({column} AS STRING)" for column in by_position)
             rows = result.limit(CONTEXT_ROWS).toDF(*by_position).selectExpr(*as_text).collect()
             return {"columns": result.columns, "rows": [list(row) for row in rows]}
-        except (PySparkException, Py4JJavaError, PermissionError) as error:
+        except (PySparkException, Py4JJavaError, StatementRejected) as error:
             return {"run_error": str(error).strip()[:MAX_ERROR_CHARS]}
 
     def _check_plan(self, statement: str) -> None:
-        (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
+        explained = self._session.sql(f"EXPLAIN EXTENDED {statement}").collect()
+        plan = "\n".join(text for (text,) in explained)
+        if "== Physical Plan ==" not in plan:
+            raise StatementRejected(plan)
         named = re.findall(r"UnresolvedRelation \[(.*?)\], \[", plan, re.DOTALL)
         if others := {name.lower() for name in named} - self._tables:
-            raise PermissionError(f"reads a table that is not offered: {min(others)}")
+            raise StatementRejected(f"reads a table that is not offered: {min(others)}")
         if re.search("CartesianProduct|BroadcastNestedLoopJoin", plan):
-            raise PermissionError("joins tables without a key")
+            raise StatementRejected("joins tables without a key")
 
 
 def outcomes(written: DataFrame, sandbox: SqlSandbox) -> DataFrame:

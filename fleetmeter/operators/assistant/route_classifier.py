@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import char_ngrams
+from fleetmeter.operators.skew import in_few_tasks
 
 DATA, GENERAL = "DATA", "GENERAL"
 
@@ -31,9 +32,8 @@ def predict_routes(labelled: DataFrame, questions: DataFrame) -> DataFrame:
     )
     count, data_count = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < data_count < count:
-        # Every task sends its own table of counts, so there is one task per core at most.
-        examples = examples.coalesce(labelled.sparkSession.sparkContext.defaultParallelism)
-        scored = NaiveBayes().fit(_with_features(examples)).transform(_with_features(questions))
+        model = NaiveBayes().fit(_with_features(in_few_tasks(examples)))
+        scored = model.transform(_with_features(questions))
         p_data = vector_to_array("probability")[1]
     else:
         scored, p_data = questions, F.lit((data_count + 1) / (count + 2))

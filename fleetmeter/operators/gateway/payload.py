@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
 from fleetmeter.functions.times import from_epoch_ms, period_start
+from fleetmeter.operators.skew import in_few_tasks
 
 
 def tracking_rows(payload: DataFrame) -> DataFrame:
@@ -45,6 +46,7 @@ def active_users(payload: DataFrame, days: int = 30) -> DataFrame:
     date = F.to_date(from_epoch_ms(F.col("timestamp_ms"))).alias("active_date")
     sketches = (
         payload.where("client_user_id IS NOT NULL AND timestamp_ms IS NOT NULL")
+        .transform(in_few_tasks)
         .groupBy(date)
         .agg(distinct_sketch(F.col("client_user_id")).alias("users"))
     )

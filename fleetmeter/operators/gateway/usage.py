@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import USD_PER_TOKEN, token_cost
 from fleetmeter.functions.times import parse_log_time
+from fleetmeter.operators.skew import in_few_tasks
 
 # The usage dashboard's datasets and the column that each is grouped by.
 DASHBOARD_DATASETS = {
@@ -69,7 +70,7 @@ def status_share(usage: DataFrame) -> DataFrame:
     return status_counts(usage).withColumn("pct", _percent_of(usage, F.col("count")))
 
 
-def latency_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles(usage: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Median, 95th and 99th percentile latency of the successful requests per model.
 
     The ranks are off by at most 1 / ``accuracy`` of the model's requests.
@@ -77,7 +78,7 @@ def latency_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame:
     quantiles = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     named = (quantiles[i].alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"]))
     timed = usage.where((F.col("status_code") == _OK) & F.col("latency_ms").isNotNull())
-    return timed.groupBy("model").agg(F.count("*").alias("requests"), *named)
+    return in_few_tasks(timed).groupBy("model").agg(F.count("*").alias("requests"), *named)
 
 
 def dashboard_datasets(usage: DataFrame, usd_per_token: Decimal = USD_PER_TOKEN) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql.types import NumericType, StructField, TimestampNTZType, Timest
 
 from fleetmeter.functions.numbers import finite_or_null
 from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
+from fleetmeter.operators.skew import in_few_tasks
 
 # Rule name -> SQL condition that a good row meets. A condition that comes out null fails.
-type Rules = Mapping[str, str]
+Rules = Mapping[str, str]
 
 
 def not_null(columns: Iterable[str]) -> str:
@@ -59,7 +60,7 @@ def profile(rows: DataFrame) -> DataFrame:
     The range covers finite numbers, and times as epoch seconds; it is null for other types.
     """
     profiles = F.array(*(_column_profile(field) for field in rows.schema))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return in_few_tasks(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def _column_profile(field: StructField) -> Column:

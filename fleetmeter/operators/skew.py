@@ -17,15 +17,21 @@ MAX_LOOKUP_ROWS = 10_000
 # How often a group of the largest allowed size is expected to occur in the sample that finds it.
 _SAMPLED_PER_GROUP = 100
 
+_MAX_SKETCHES = 2000
+
 
 def is_small(row_count: int) -> bool:
     """Whether that many narrow rows may be broadcast."""
     return row_count <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted, narrow rows for broadcast if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if is_small(row_count) else rows
+def measured(narrow_rows: DataFrame) -> DataFrame:
+    """Compute and count one side of a join: it is broadcast if small, and merge-joined if not.
+
+    Left to itself, Spark would shuffle the large side before it learns the size of this one.
+    """
+    rows = materialize(narrow_rows)
+    return rows.hint("broadcast" if is_small(rows.count()) else "merge")
 
 
 def as_lookup(settings: DataFrame) -> DataFrame:
@@ -47,9 +53,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame |
     """
     fraction = min(1.0, _SAMPLED_PER_GROUP / max_rows)
     counts = rows.select(*keys).dropna().sample(fraction, seed=0).groupBy(*keys).count()
-    hot = materialize(counts.where(F.col("count") >= max_rows * fraction).select(*keys))
-    count = hot.count()
-    return broadcast_if_small(hot, count) if count else None
+    hot = measured(counts.where(F.col("count") >= max_rows * fraction).select(*keys))
+    return None if hot.isEmpty() else hot
 
 
 def number_rows(
@@ -107,7 +112,7 @@ def tile(
     def blocks(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias(f"_{side}_blocks"))
 
-    grid = blocks(left, "left").join(blocks(right, "right"), key)
+    grid = measured(blocks(left, "left").join(blocks(right, "right"), key))
 
     def tiled(rows: DataFrame, row_id: str, side: str, other: str) -> DataFrame:
         placed = rows.join(grid, key).selectExpr(
@@ -138,3 +143,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle, ahead of an aggregate with a large state.
+
+    Each task sends a whole sketch to the one that merges them. From the million splits of a very
+    large table, that would be more than the merging task can take.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SKETCHES))

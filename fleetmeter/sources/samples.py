@@ -14,7 +14,7 @@ from fleetmeter.functions.draws import choice, draw, uniform, whole_number
 
 # Turns a draw from [0, 1) into a column's value. It may also use the owner's columns and ``n``,
 # the row's number from 0 among its owner's rows.
-type ColumnRule = Callable[[Column], Column]
+ColumnRule = Callable[[Column], Column]
 
 SAMPLE_START = datetime(2025, 1, 1, tzinfo=UTC)
 

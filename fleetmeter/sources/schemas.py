@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql.types import StructType
 
-type Columns = Mapping[str, str]
+Columns = Mapping[str, str]
 
 TABLES: dict[str, Columns] = {
     "vehicle_logs": {

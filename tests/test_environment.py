@@ -1,6 +1,7 @@
 """Row counts, sample data and the command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +77,11 @@ def test_the_command_line_lists_every_job(capsys):
     assert listed == list(all_jobs())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_the_command_line_passes_typed_options_and_never_overwrites(spark, small_dir, work):
     options = ["--work-dir", str(work), "--environment", "staging", "--run-date", "2025-11-03"]
     command = ["telemetry_daily_refresh", small_dir, *options, "--output", f"{work}/out"]
