@@ -47,6 +47,10 @@ JUDGE_INSTRUCTION = (
 
 _SHORT_QUESTION_CHARS = 200
 
+# Two words in a row are asked for, as Japanese questions name vehicle models in Latin letters.
+_ENGLISH_WORDS = "[A-Za-z] [a-z]"
+_JAPANESE_LETTER = "[ぁ-ヿ一-鿿]"
+
 # Takes cases with ``scorer``, ``guidelines``, ``question`` and ``answer``, and adds ``passed``
 # and ``rationale``. A null ``passed`` means that no verdict was reached.
 Judge = Callable[[DataFrame], DataFrame]
@@ -137,6 +141,30 @@ def pass_rates(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def language_gaps(verdicts: DataFrame) -> DataFrame:
+    """Pass rates by the question's ``language``, each set against that of all other questions.
+
+    ``gap`` is the difference between the two rates, and ``z_score`` is that gap in standard errors.
+    Beyond about three, chance is no longer a plausible explanation.
+    """
+    question = F.col("question")
+    japanese, english = question.rlike(_JAPANESE_LETTER), question.rlike(_ENGLISH_WORDS)
+    language = (
+        F.when(japanese & english, "mixed")
+        .when(japanese, "japanese")
+        .when(english, "english")
+        .otherwise("unknown")
+    )
+    rates = pass_rates(verdicts.withColumn("language", language), ["language"])
+
+    scorer = Window.partitionBy("scorer")
+    answers, passed = F.sum("answers").over(scorer), F.sum("passed").over(scorer)
+    others = answers - F.col("answers")
+    gap = F.col("pass_rate") - F.try_divide(passed - F.col("passed"), others)
+    variance = F.try_divide(passed / answers * (answers - passed) / F.col("answers"), others)
+    return rates.withColumns({"gap": gap, "z_score": F.try_divide(gap, F.sqrt(variance))})
+
+
 def figure_check(questions: DataFrame) -> DataFrame:
     """Count the figures in each summary that occur nowhere in what the model was shown."""
     shown_rows = F.flatten(F.array_compact(F.slice("service_rows", 1, CONTEXT_ROWS)))

@@ -56,6 +56,12 @@ def answer_figure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.figure_check(read_table(spark, data_dir, "agent_questions"))
 
 
+def answer_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether traced answers pass the rules less often when asked in one language than another."""
+    runs = traces.finished_runs(read_table(spark, data_dir, "agent_spans")).distinct()
+    return evaluation.language_gaps(evaluation.rule_judge(evaluation.cases(runs)))
+
+
 def question_route_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's routing of questions against the hand-made labels."""
     return evaluation.route_agreement(read_table(spark, data_dir, "agent_questions"))

@@ -1,5 +1,5 @@
 WITH prices AS (
-    SELECT * FROM providers WHERE model <> ''
+    SELECT * FROM providers
     QUALIFY row_number() OVER (PARTITION BY model ORDER BY list_order) = 1
 ), requests AS (
     SELECT call_id, length(prompt) AS in_tok,

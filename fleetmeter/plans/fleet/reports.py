@@ -39,6 +39,12 @@ def telemetry_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return preview(readings, n, [F.desc("received_at"), F.desc("log_id")])
 
 
+def vehicle_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, model and year of every registered vehicle, for picking one to look at."""
+    vehicles = read_table(spark, data_dir, "vehicles")
+    return vehicles.select("vehicle_id", "model", F.col("model_year").alias("year"))
+
+
 def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of a registered vehicle, with the vehicle and the energy used per kilometre."""
     trip_logs, vehicles = read_tables(spark, data_dir, "trip_logs", "vehicles")
@@ -48,6 +54,11 @@ def trip_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*trip, *vehicle, "kwh_per_km", "wh_per_km")
 
 
+def fleet_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trips and their mean distance, over all vehicles."""
+    return trips.fleet_distance(read_table(spark, data_dir, "trip_logs"))
+
+
 def distance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip distance for each model, and for the whole fleet with unregistered vehicles."""
     trip_logs, vehicles = read_tables(spark, data_dir, "trip_logs", "vehicles")

@@ -12,7 +12,7 @@ from fleetmeter.operators.assistant.evaluation import Scorer
 from fleetmeter.plans.assistant import evaluation as jobs
 from fleetmeter.sources.tables import load_records
 from fleetmeter.streaming.traces import trace_scoring_stream
-from tests.support import NOON, deliver, rows, sql_rows, table
+from tests.support import NOON, assert_same_rows, deliver, rows, sql_rows, table
 
 BRIEF = Scorer("brief", ("One sentence.", "No lists."))
 
@@ -75,6 +75,16 @@ def test_the_offline_judge_agrees_with_the_rules_on_real_traces(spark, medium_di
     assert rows(verdicts) == sql_rows(crosscheck_sql(trace_scoring_stream), medium_dir)
 
 
+def test_a_language_that_is_served_worse_stands_out(spark):
+    verdicts = [("EV-Arokoの電費は？", n < 30) for n in range(100)]
+    verdicts += [("How far is it?", n < 70) for n in range(100)]
+    judged = load_records(spark, verdicts, {"question": "string", "passed": "boolean"})
+    gaps = evaluation.language_gaps(judged.selectExpr("*", "'relevance' AS scorer"))
+    z_score = 0.4 / (0.5 * 0.5 * (1 / 100 + 1 / 100)) ** 0.5
+    expected = [("english", 0.4, z_score), ("japanese", -0.4, -z_score)]
+    assert_same_rows(rows(gaps, "language", "gap", "z_score"), expected)
+
+
 def test_only_what_the_model_saw_supports_a_figure(spark):
     question = {
         "question": "top 3",

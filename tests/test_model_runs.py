@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from fleetmeter.plans.costs import journal, runs, uploads
 from fleetmeter.streaming.costs import cost_upload_stream
-from tests.support import LEDGER_HEADER, deliver, files_in, rows
+from tests.support import LEDGER_HEADER, assert_matches_sql, deliver, files_in, rows
 
 PROVIDERS = [
     {"provider": "a", "model": "ma", "cost_per_1k_in": Decimal("0.0005")},
@@ -80,6 +80,15 @@ def test_a_comparison_calls_each_provider_with_a_key_once(spark, data, work, spy
     assert sorted(request["provider"] for request in service.requests) == ["a", "b"]
 
 
+@pytest.mark.parametrize("job", [runs.compare_providers, runs.routed_inference_run])
+def test_a_provider_whose_model_has_no_name_still_charges(spark, data, job):
+    deliver(data, "providers", [{"provider": "a", "model": "", "cost_per_1k_in": 500}])
+    deliver(data, "router_calls", [{"prompt": "hi"}])
+    billed = job(spark, data)
+    assert rows(billed, "provider", "cost_usd") == [("a", 1)]
+    assert_matches_sql(billed, job, data)
+
+
 def test_a_routed_run_bills_answered_calls_once_and_retries_failed_ones(spark, data, work, spy):
     def flaky(request):
         return {"error": "busy"} if request["prompt"] == "two" else {"in_tok": 1, "out_tok": 1}
