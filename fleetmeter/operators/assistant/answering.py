@@ -91,7 +91,7 @@ def classify(questions: DataFrame, services: Services = Services()) -> DataFrame
     """Add the classifier's tidied label as ``route``, ``route_error`` and ``data_route``."""
     reply = ask(services.classifier, F.col("question"), system=CLASSIFY_INSTRUCTION, max_tokens=10)
     route = F.upper(strip(or_default(F.col("_label.text"))))
-    data_route = route.contains("DATA") & F.lit(services.query_service is not None)
+    data_route = asks_for_data(route) & F.lit(services.query_service is not None)
     added = {"route": route, "route_error": F.col("_label.error"), "data_route": data_route}
     return questions.withColumn("_label", reply).withColumns(added).drop("_label")
 

@@ -41,7 +41,7 @@ class Streams:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the rows to the table ``name``, exactly once, and return that as a stream."""
         path = f"{self.folder}/{name}"
-        self._start(name, rows.writeStream.format("parquet").option("path", path))
+        self._drain(self._start(name, rows.writeStream.format("parquet").option("path", path)))
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return reader.options(**STREAM_OPTIONS).parquet(path)
 
@@ -49,7 +49,7 @@ class Streams:
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand each micro-batch and its number to ``store``, which must not mind a replay."""
-        self._start(name, rows.writeStream.foreachBatch(store))
+        self._drain(self._start(name, rows.writeStream.foreachBatch(store)))
 
     def keep_totals(self, name: str, totals: DataFrame) -> StoredTable:
         """Keep the table ``name`` equal to a streaming aggregation with few groups."""
@@ -57,19 +57,16 @@ class Streams:
         writer = totals.writeStream.outputMode("complete")
         writer = writer.foreachBatch(lambda current, _: publish(current, self.folder, name))
         with session_setting(spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-            self._launch(name, writer)
-        self._drain()
+            query = self._start(name, writer)
+        self._drain(query)
         return StoredTable(spark, self.folder, name, dict(totals.dtypes))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        self._launch(name, writer)
-        self._drain()
-
-    def _launch(self, name: str, writer: DataStreamWriter) -> None:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
         self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        return self._queries[-1]
 
-    def _drain(self) -> None:
+    def _drain(self, query: StreamingQuery) -> None:
         if not self.every:
-            self._queries[-1].awaitTermination()
+            query.awaitTermination()

@@ -49,10 +49,12 @@ def test_a_restart_sends_only_calls_without_a_result(spark, data, work, spy):
 
 
 def test_replies_of_finished_tasks_survive_a_failed_job(spark, data, work, spy):
+    other_tasks = spark.sparkContext.defaultParallelism - 1
+
     def die_once_others_have_finished(request):
         if TaskContext.get().partitionId() == 0:
             deadline = time.time() + 60
-            while not list(work.glob("model_replies/part-*")) and time.time() < deadline:
+            while len(list(work.glob("*/part-*"))) < other_tasks and time.time() < deadline:
                 time.sleep(0.2)
             raise SystemExit("the machine is gone")
         return {"text": "ok"}
@@ -60,8 +62,6 @@ def test_replies_of_finished_tasks_survive_a_failed_job(spark, data, work, spy):
     deliver(data, "router_calls", [{"prompt": str(n)} for n in range(200)])
     with pytest.raises((Py4JJavaError, PySparkException)):
         runs.batch_infer(spark, data, work, spy(die_once_others_have_finished).model)
-    while spark.sparkContext.statusTracker().getActiveStageIds():
-        time.sleep(0.1)
     kept = spark.read.parquet(f"{work}/model_replies").count()
 
     healthy = spy()
