@@ -84,7 +84,8 @@ def _number_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Sort across tasks, number each slice of a key locally, and add the earlier slices' sizes."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = rows.repartitionByRange(_task_count(rows), *keys, *order)
+    in_order = ranges.sortWithinPartitions(*keys, *order)
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # Range bounds are sampled anew on every evaluation, so the slices have to be pinned down.
     sliced = materialize(in_order.withColumns(marks))
@@ -95,7 +96,7 @@ def _number_by_range(
     through_slice = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shift = through_slice - F.col("_rows") - F.col("_first") + 1
     shifts = sizes.select(*keys, "_slice", shift.alias("_shift"))
-    numbered = sliced.join(shifts, [*keys, "_slice"])
+    numbered = sliced.join(measured(shifts), [*keys, "_slice"])
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
@@ -122,7 +123,7 @@ def tile(
         )
         # Renaming gives the columns fresh identities, so both sides may come from one table.
         numbered = placed.select(*rows.columns, F.expr("_left * _right_blocks + _right"))
-        return spread(numbered.toDF(*rows.columns, "_tile"), key, "_tile")
+        return numbered.toDF(*rows.columns, "_tile").repartition(_task_count(rows), key, "_tile")
 
     return tiled(left, ids[0], "left", "right"), tiled(right, ids[1], "right", "left")
 
@@ -135,14 +136,11 @@ def fan_out_join(
     return left.join(right, [key, "_tile"]).drop("_tile")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows by key over the whole cluster, however few bytes they take.
-
-    Spark would merge small partitions, which is wrong ahead of work that is heavy for each row.
-    """
+def _task_count(rows: DataFrame) -> int:
+    """A width for shuffles whose small partitions Spark must not merge into a few heavy tasks."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
