@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.skew import fan_out_join, is_small
+from fleetmeter.operators.skew import fan_out_join, is_small, spread
 from fleetmeter.sources.workspace import materialize
 
 _PAIR = ["source", "target"]
+_FEW_PATHS = 2000
 
 # Depth is doubled while the longest paths outnumber the edges by no more than this factor.
 _THIN_FRONTIER = 4
@@ -67,6 +68,8 @@ def _extend(paths: DataFrame, path_count: int, onward: DataFrame) -> DataFrame:
     heads = paths.selectExpr("source", "target AS via", "hops AS hops_before")
     tails = onward.selectExpr("source AS via", "target", "hops AS hops_after")
     if is_small(path_count):
+        # Many paths into a hub multiply with its onward paths, so those must not share a task.
+        tails = spread(tails, "via", "target") if path_count > _FEW_PATHS else tails
         joined = F.broadcast(heads).join(tails, "via")
     else:
         joined = fan_out_join(heads, tails, "via", ("source", "target"))

@@ -123,7 +123,7 @@ def tile(
         )
         # Renaming gives the columns fresh identities, so both sides may come from one table.
         numbered = placed.select(*rows.columns, F.expr("_left * _right_blocks + _right"))
-        return numbered.toDF(*rows.columns, "_tile").repartition(_task_count(rows), key, "_tile")
+        return spread(numbered.toDF(*rows.columns, "_tile"), key, "_tile")
 
     return tiled(left, ids[0], "left", "right"), tiled(right, ids[1], "right", "left")
 
@@ -136,8 +136,15 @@ def fan_out_join(
     return left.join(right, [key, "_tile"]).drop("_tile")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key over the whole cluster, however few bytes they take.
+
+    Spark would merge small partitions, which is wrong ahead of work that is heavy for each row.
+    """
+    return rows.repartition(_task_count(rows), *keys)
+
+
 def _task_count(rows: DataFrame) -> int:
-    """A width for shuffles whose small partitions Spark must not merge into a few heavy tasks."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
