@@ -3,12 +3,14 @@
 A run stores the totals of what it took under the date of the last finished run. A retry therefore
 replaces the totals of a failed attempt instead of adding to them. The summary of the months that
 it touched is then added up again from all stored totals, and only then is the run recorded.
+
+The record also says which files the run has used up, so the next one reads only the newer files.
 """
 
 import logging
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.fleet import telemetry
@@ -23,7 +25,14 @@ ENVIRONMENTS = ("dev", "staging", "prod")
 _KEY = {"log_date": "date", "location": "string", "readings": "bigint"}
 _TOTALS = _KEY | {"battery_total": "double", "late_readings": "bigint", "after_run": "string"}
 _SUMMARY = _KEY | {"avg_battery": "double", "late_readings": "bigint", "month": "date"}
-_RUNS = {"run_date": "date", "after_run": "date", "readings": "bigint", "finished_at": "timestamp"}
+_RUNS = {
+    "run_date": "date",
+    "readings": "bigint",
+    "finished_at": "timestamp",
+    # Files last changed before this epoch millisecond are used up; their rows are counted too.
+    "used_up_before": "bigint",
+    "used_up_rows": "bigint",
+}
 
 
 class DailyRefresh:
@@ -42,24 +51,35 @@ class DailyRefresh:
         return self._summary.read().drop("month")
 
     def run(self, readings: DataFrame, run_date: date) -> None:
-        """Take what arrived between the last finished run and this date's cutoff."""
-        (last_run,) = self.runs.read().agg(F.max("run_date")).first()
+        """Take what arrived between the last finished run and this date's cutoff.
+
+        ``readings`` must come straight from files, as from ``read_table``.
+        """
+        last = self.runs.read().orderBy(F.desc("run_date")).first()
+        last_run = last and last.run_date
         if last_run and run_date <= last_run:
             log.info("Nothing to do for %s: the run of %s has finished", run_date, last_run)
             return
 
-        arrivals = readings.where(F.col("received_at") < telemetry.cutoff(run_date))
+        in_open_files = _without_used_up_files(readings, last)
+        in_time = F.col("received_at") < telemetry.cutoff(run_date)
+        arrivals = in_open_files.where(in_time)
         if last_run:
             arrivals = arrivals.where(F.col("received_at") >= telemetry.cutoff(last_run))
-        share = f"after_run={last_run or 'none'}"
-        taken = publish(telemetry.daily_totals(arrivals), self._totals.path, share)
+        taken = self._merge(telemetry.daily_totals(arrivals), last_run)
+
+        oldest_open = F.min(F.when(~in_time, _file_time()))
+        (before,) = in_open_files.agg(F.coalesce(oldest_open, F.max(_file_time()))).first()
+        record = (run_date, taken, datetime.now(UTC), before, _rows_before(readings, before))
+        self.runs.append(load_records(readings.sparkSession, [record], _RUNS))
 
-        per_month = dict(taken.groupBy(_month()).agg(F.sum("readings")).collect())
+    def _merge(self, totals: DataFrame, last_run: date | None) -> int:
+        """Store a run's totals and update the months they touch; returns the readings in them."""
+        totals = publish(totals, self._totals.path, f"after_run={last_run or 'none'}")
+        per_month = dict(totals.groupBy(_month()).agg(F.sum("readings")).collect())
         touched = self._totals.read().where(_month().isin(*per_month))
         self._summary.replace_partitions(telemetry.daily_summary(touched).select("*", _month()))
-
-        record = (run_date, last_run, sum(per_month.values()), datetime.now(UTC))
-        self.runs.append(load_records(readings.sparkSession, [record], _RUNS))
+        return sum(per_month.values())
 
 
 def telemetry_daily_refresh(
@@ -80,6 +100,23 @@ def telemetry_daily_refresh(
     return refresh.summary()
 
 
+def _without_used_up_files(readings: DataFrame, last: Row | None) -> DataFrame:
+    """Skip the files that earlier runs used up, unless one has since been slipped in among them."""
+    if not last or not last.used_up_rows:
+        return readings
+    unchanged = _rows_before(readings, last.used_up_before) == last.used_up_rows
+    return readings.where(_file_time() >= last.used_up_before) if unchanged else readings
+
+
+def _rows_before(readings: DataFrame, file_time: int | None) -> int:
+    """Count the rows of the older files, which takes only their footers."""
+    return readings.where(_file_time() < file_time).count()
+
+
+def _file_time() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 def _catch_up_dates(readings: DataFrame) -> list[date]:
     newest = F.from_utc_timestamp(F.max("received_at"), telemetry.FLEET_ZONE)
     last_cutoff_before = F.to_date(newest - timedelta(hours=telemetry.CUTOFF_HOUR))

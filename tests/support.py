@@ -56,8 +56,8 @@ def table(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFra
     return load_records(spark, complete(name, records), TABLES[name])
 
 
-def deliver(data_dir: Path, name: str, records: Iterable[Mapping] | pa.Table) -> None:
-    """Add one more file to a raw table on disk."""
+def deliver(data_dir: Path, name: str, records: Iterable[Mapping] | pa.Table) -> Path:
+    """Add one more file to a raw table on disk, and return its path."""
     if not isinstance(records, pa.Table):
         stored = ddl(TABLES[name]).replace("` timestamp", "` timestamp_ntz")
         schema = to_arrow_schema(StructType.fromDDL(stored))
@@ -66,7 +66,7 @@ def deliver(data_dir: Path, name: str, records: Iterable[Mapping] | pa.Table) ->
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is whole.
     pq.write_table(records, folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -185,6 +186,33 @@ def test_interrupted_daily_runs_leave_no_trace_in_the_summary(spark, small_dir,
     assert_matches_sql(summary, telemetry_daily_refresh, small_dir)
 
 
+def test_daily_runs_skip_used_up_files_but_notice_a_backdated_one(spark, data, work, monkeypatch):
+    def arrive(day, changed_at):
+        time = datetime(2026, 1, day)
+        reading = {"log_id": str(changed_at), "battery_pct": 1.0, "received_at": time}
+        os.utime(deliver(data, "vehicle_logs", [reading]), (changed_at, changed_at))
+
+    def run(day):
+        summary = telemetry_daily_refresh(spark, data, work, run_date=date(2026, 1, day))
+        return summary.first().readings, files_read[-1]
+
+    def count_files(arrivals, add_up=telemetry.daily_totals):
+        arrivals.collect()
+        scan = arrivals._jdf.queryExecution().executedPlan().collectLeaves().head()
+        files_read.append(scan.metrics().apply("numFiles").value())
+        return add_up(arrivals)
+
+    files_read = []
+    monkeypatch.setattr(telemetry, "daily_totals", count_files)
+    for day in (1, 2, 3, 4):
+        arrive(day, changed_at=day * 1000)
+    assert run(3) == (2, 4)
+    assert run(4) == (3, 2)
+    arrive(4, changed_at=5)
+    assert run(5) == (5, 5)
+    assert run(6) == (5, 1)
+
+
 def test_an_unknown_environment_is_refused(spark, work):
     with pytest.raises(ValueError, match="environment"):
         DailyRefresh(spark, work, "../prod")
