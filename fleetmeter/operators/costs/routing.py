@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import has_text
-from fleetmeter.operators.skew import as_lookup
+from fleetmeter.operators.skew import as_lookup, fan_out_join
 
-# Beyond this, sending every prompt to every provider is taken for a broken provider list.
-MAX_COMPARED_PROVIDERS = 1000
+# Up to this many providers are written into the plan as constants.
+MAX_INLINED_PROVIDERS = 100
 
 _NAMED_CANDIDATES = {
     "override": "provider_override",
@@ -58,8 +58,9 @@ def route(calls: DataFrame, providers: DataFrame) -> DataFrame:
 def to_every_provider(calls: DataFrame, providers: DataFrame) -> DataFrame:
     """Repeat each call for every available provider, adding ``provider`` and ``model``."""
     entries = providers.where("has_key").select("provider", "model")
-    available = entries.take(MAX_COMPARED_PROVIDERS + 1)
-    if len(available) > MAX_COMPARED_PROVIDERS:
-        raise ValueError(f"more than {MAX_COMPARED_PROVIDERS} providers have a key")
+    available = entries.take(MAX_INLINED_PROVIDERS + 1)
+    if len(available) > MAX_INLINED_PROVIDERS:
+        sides = (rows.withColumn("_all", F.lit(0)) for rows in (calls, entries))
+        return fan_out_join(*sides, "_all", ("call_id", "provider")).drop("_all")
     pairs = F.array(*(F.struct(F.lit(provider), F.lit(model)) for provider, model in available))
     return calls.select("*", F.inline(pairs.cast("array<struct<provider:string,model:string>>")))

@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+import pytest
+
 from fleetmeter.operators.costs import ledger, pricing, replies, routing
 from fleetmeter.plans.costs import uploads
 from fleetmeter.sources.tables import load_records
@@ -74,6 +76,15 @@ def test_routing_order(spark):
     assert rows(routed, "call_id", "provider", "reason") == expected
 
 
+@pytest.mark.parametrize("count", [0, 3, routing.MAX_INLINED_PROVIDERS + 1])
+def test_every_call_goes_to_every_provider_with_a_key(spark, count):
+    entries = [listed(f"p{n}", "m") for n in range(count)] + [listed("x", "m", has_key=False)]
+    calls, providers = table(spark, "router_calls", [{}, {}]), table(spark, "providers", entries)
+    expected = sorted((call, f"p{n}", "m") for call in (1, 2) for n in range(count))
+    requests = routing.to_every_provider(calls, providers)
+    assert rows(requests, "call_id", "provider", "model") == expected
+
+
 def test_the_last_reported_counts_win(spark):
     reported = [("first", 9, 1), ("second", 5, None), ("", 0, 0)]
     chunks = [{"model": m, "output_tokens": out, "input_tokens": sent} for m, out, sent in reported]
