@@ -12,7 +12,9 @@ import pytest
 
 from fleetmeter.operators.assistant import evaluation
 from fleetmeter.plans.assistant.traces import trace_sample
+from fleetmeter.sources.tables import STREAM_OPTIONS
 from fleetmeter.streaming import costs, gateway, telemetry, traces
+from tests.awkward import deliver_awkward_tables
 from tests.support import LEDGER_HEADER, NOON, NOON_MS, assert_matches_sql, deliver, rows
 
 SOURCES = {
@@ -46,6 +48,15 @@ def test_disorder_repeats_restarts_and_replays_change_nothing(spark, small_dir,
         forget_last_commits(work)
 
 
+@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
+def test_a_backlog_is_worked_off_in_several_batches(spark, data, work, monkeypatch, job):
+    monkeypatch.setitem(STREAM_OPTIONS, "maxBytesPerTrigger", 1)
+    deliver_awkward_tables(data, seed=11)
+    deliver(data, SOURCES[job], pq.read_table(data / f"{SOURCES[job]}.parquet").slice(100))
+    assert_matches_sql(job(spark, data, work), job, data)
+    assert {len(list(log.glob("[0-9]*"))) for log in work.glob("checkpoints/*/commits")} == {2}
+
+
 def test_the_layers_account_for_every_reading(spark, data, work):
     rules = telemetry.SILVER_RULES | {"moving": "speed_kmh > 0"}
     charges = (-0.1, 0.0, 100.0, 100.1, float("nan"), None)
