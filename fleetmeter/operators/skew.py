@@ -67,7 +67,7 @@ def number_rows(
     if hot is None:
         return _number_by_window(rows, keys, order, name)
     ordinary = _number_by_window(rows.join(hot, list(keys), "left_anti"), keys, order, name)
-    crowded = _number_by_range(rows.join(hot, list(keys), "left_semi"), keys, order, name)
+    crowded = number_by_range(rows.join(hot, list(keys), "left_semi"), keys, order, name)
     return ordinary.unionByName(crowded)
 
 
@@ -80,11 +80,14 @@ def _number_by_window(
     return rows.withColumn(name, F.when(~keyless, place.cast("long")))
 
 
-def _number_by_range(
+def number_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Sort across tasks, number each slice of a key locally, and add the earlier slices' sizes."""
-    ranges = rows.repartitionByRange(_task_count(rows), *keys, *order)
+    """Add ``name``: each row's place from 1 among the rows of its key, which must not be null.
+
+    Rows are sorted across tasks and numbered locally, then the earlier slices' sizes are added.
+    """
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
     in_order = ranges.sortWithinPartitions(*keys, *order)
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # Range bounds are sampled anew on every evaluation, so the slices have to be pinned down.
@@ -141,10 +144,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark would merge small partitions, which is wrong ahead of work that is heavy for each row.
     """
-    return rows.repartition(_task_count(rows), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks share a step that should keep the whole cluster busy."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks)

@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmeter.session import session_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free the disk of the shuffles behind the rows at once."""
+    with session_setting(rows.sparkSession, *_RELEASE_SHUFFLES):
+        # The setting is read when a DataFrame is made, so a new one is needed.
+        return materialize(rows.select("*"))
