@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.llm.decontamination import find_leaks
+from fleetmeter.llm.embedding_dedup import embedding_duplicates
+from fleetmeter.llm.extraction import extract_main_text
+from fleetmeter.llm.jaccard import jaccard_join
+from fleetmeter.llm.language import LanguageModel, fit_languages
 from fleetmeter.llm.licenses import scan_licenses
 from fleetmeter.llm.mixing import plan_mix, repeating_weights
 from fleetmeter.llm.sharding import assign_shards, shard_of
@@ -24,6 +29,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Marks the third of the documents that the language model never learns from."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """A model of the documents' own languages, fitted on those that are not held out."""
+    return fit_languages(docs.where(~is_held_out()))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", limit: int = 2048
 ) -> DataFrame:
@@ -33,11 +54,32 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it is too far from all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    verdict = language_model(docs).classify().alias("verdict")
+    judged = docs.select("doc_id", is_held_out().alias("held_out"), verdict)
+    return judged.select("doc_id", "held_out", "verdict.*")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.98) -> DataFrame:
+    """Groups of nearly equal embeddings within each label, and the one of each that is kept."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def jaccard_groups(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Each document's group of near copies, and the number of documents that it links with."""
+    joined = jaccard_join(read_corpus_table(spark, data_dir, "documents"), threshold, shingle_words)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def source_mix(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +93,12 @@ def source_mix(
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its site's template."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if one more were added."""
     content = F.coalesce("text", F.lit("")).cast("binary")
