@@ -7,7 +7,7 @@ picked out of what is left by the page's own markup.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from fleetmeter.operators.skew import is_small, measured
 from fleetmeter.sources.workspace import materialize_and_release
 
 _SLICE_BYTES = 2 << 20
+# A block whose text is links to more than this share is a menu.
+_MENU_SHARE = 0.8
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -121,21 +123,20 @@ def _sizes(page: PageTree, links_only: bool = False) -> Counter:
 
 def _article(page: PageTree) -> Element:
     """Delete what the markup gives away as frame, and return the element that holds the article."""
-    sizes = _sizes(page)
-    spine = _spine(page, sizes)
+    spine = _spine(page, _sizes(page))
     page.delete(lambda element: element.is_frame and element not in spine)
 
     sizes = _sizes(page)
     marked = [element for element in page.elements if element.in_article and sizes[element]]
-    articles = [element for element in marked if element.tag == "article"]
-    title = next((e for e in marked or page.elements if e.tag == "h1" and sizes[e]), None)
-    if articles:
-        return max(articles, key=lambda article: (bool(title and article.holds(title)), sizes[article]))
+    if articles := [element for element in marked if element.tag == "article"]:
+        return max(articles, key=lambda article: (article in spine, sizes[article]))
 
     links = _sizes(page, links_only=True)
-    page.delete(lambda e: e.is_block and e not in spine and e.tag != "p" and links[e] > 0.8 * sizes[e])
-    outermost = max(marked, key=sizes.get, default=page.root)
-    return _around_prose(page, title) if title else outermost
+    menus = {e for e in links if e.is_block and e.tag != "p" and links[e] > _MENU_SHARE * sizes[e]}
+    page.delete((menus - spine).__contains__)
+    sizes = _sizes(page)
+    title = next((e for e in marked or page.elements if e.tag == "h1" and sizes[e]), None)
+    return _around_prose(page, title, sizes) if title else max(marked or [page.root], key=sizes.__getitem__)
 
 
 def _spine(page: PageTree, sizes: Counter) -> set[Element]:
@@ -143,26 +144,29 @@ def _spine(page: PageTree, sizes: Counter) -> set[Element]:
 
     A class such as ``has-sidebar``, or a form around the whole page, must not take it along.
     """
-    half = sizes[page.root] / 2
 
-    def is_landmark(element: Element) -> bool:
-        return element.tag in ("body", "main", "h1") or element.tag == "article" and sizes[element] > half
+    def with_ancestors(elements: Iterable[Element]) -> set[Element]:
+        found = set()
+        for element in elements:
+            while element and element not in found:
+                found.add(element)
+                element = element.parent
+        return found
+
+    def tagged(*tags: str) -> set[Element]:
+        return {element for element in page.elements if element.tag in tags}
 
-    spine, visited = set(), set()
-    for element in filter(is_landmark, page.elements):
-        # A site's name is a heading too, so a heading vouches only for articles and large elements.
-        sure = element.tag != "h1"
-        while element and (element, sure) not in visited:
-            visited.add((element, sure))
-            sure = sure or element.tag == "article" or sizes[element] > half
-            spine.update([element] if sure or element.tag == "h1" and not element.is_frame else [])
-            element = element.parent
-    return spine
+    # A site's name is a heading too, so a heading vouches only for articles and large elements.
+    headings = {heading for heading in tagged("h1") if not heading.is_frame}
+    titled, articles = with_ancestors(headings), tagged("article")
+    large = {element for element, size in sizes.items() if 2 * size > sizes[page.root]}
+    landmarks = (articles & titled or articles & large) | titled & large | tagged("body", "main")
+    return with_ancestors(landmarks) | headings
 
 
-def _around_prose(page: PageTree, title: Element) -> Element:
+def _around_prose(page: PageTree, title: Element, sizes: Counter) -> Element:
     """The smallest element that holds the title and the longest series of blocks after it."""
-    sizes, prose = _sizes(page), Counter()
+    prose = Counter()
     for element in page.elements[title.after :]:
         if element.is_block:
             # A block's own text counts for its parent; that of blocks within it does not.

@@ -11,7 +11,6 @@ one pack with itself or with the part of another that it meets, and it reports o
 """
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +64,16 @@ def jaccard_join(
     sets = materialize_and_release(_with_prefixes(shared.join(sizes, "node"), limit, max_matches))
 
     members = _anchors(sets)
-    if count_links:
-        members = members.withColumn("leader", F.lit(_NO_LEADER).cast("long"))
-    else:
-        members = _follow_leaders(members, sets, limit, pack_sets)
+    followers = members.select("node", "leader").limit(0)
+    if not count_links:
+        followers = _followers(members.where(F.col("crowd") > pack_sets), sets, limit)
+    members = members.drop("leader").join(followers, "node", "left").fillna({"leader": _NO_LEADER})
+
     packed = sets.join(measured(_packs(members, pack_sets)), "node")
     tiles = spread(_visits(packed), "tile").groupBy("tile")
-    compare = partial(_compare, limit)
-    result = with_components(rows, "doc_id", tiles.applyInArrow(lambda t: compare(t), TILE_LINKS))
+    links = tiles.applyInArrow(lambda tile: _compare(limit, tile), TILE_LINKS)
+    follows = followers.selectExpr("explode(array(node, leader))", "leader", "1L")
+    result = with_components(rows, "doc_id", links.union(follows))
     return result if count_links else result.drop("n_links")
 
 
@@ -152,19 +153,18 @@ def _anchors(sets: DataFrame) -> DataFrame:
     return materialize_and_release(anchored.select("node", "places", "best.*"))
 
 
-def _follow_leaders(members: DataFrame, sets: DataFrame, limit: Fraction, crowd: int) -> DataFrame:
-    """Keep the ``leader`` only of those members of large crowds that are verified to link with it.
+def _followers(members: DataFrame, sets: DataFrame, limit: Fraction) -> DataFrame:
+    """``node, leader`` of those members that are verified to link with their leader.
 
     Two followers of one leader are connected through it, so they need not be compared.
     """
-    crowded = members.where(F.col("crowd") > crowd).select("node", "leader")
+    crowded = members.select("node", "leader")
     leaders = sets.selectExpr("node AS leader", "size AS led_size", "shingles AS led_shingles")
     leaders = leaders.join(measured(crowded.select("leader").distinct()), "leader", "left_semi")
-    pairs = sets.join(measured(crowded), "node").join(materialize(leaders).hint("merge"), "leader")
+    pairs = sets.join(measured(crowded), "node").join(leaders.hint("merge"), "leader")
     overlap = F.size(F.array_intersect("shingles", "led_shingles")).cast("long")
     following = pairs.where(_similar(overlap, F.col("size"), F.col("led_size"), limit))
-    followers = measured(following.select("node", "leader"))
-    return members.drop("leader").join(followers, "node", "left").fillna({"leader": _NO_LEADER})
+    return measured(following.select("node", "leader"))
 
 
 def _packs(members: DataFrame, pack_sets: int) -> DataFrame:
