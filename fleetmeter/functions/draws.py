@@ -4,9 +4,6 @@ A draw is a hash of a row's key, so unlike ``rand`` it does not depend on partit
 or task retries.
 """
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,20 +21,3 @@ def is_sampled(key: Column, rate: float, seed: int = 0) -> Column:
     if not 0 <= rate <= 1:
         raise ValueError(f"a sample rate lies between 0 and 1, got {rate}")
     return draw(key, seed=seed) < rate
-
-
-def uniform(fraction: Column, low: float, high: float) -> Column:
-    """Spread a draw over the range from ``low`` to ``high``."""
-    return fraction * (high - low) + low
-
-
-def whole_number(fraction: Column, low: int, high: int) -> Column:
-    """Turn a draw into an int from ``low`` to ``high``, both included."""
-    return (F.floor(fraction * (high - low + 1)) + low).cast("int")
-
-
-def choice(fraction: Column, weights: Mapping[object, float]) -> Column:
-    """Turn a draw into one of the keys of ``weights``, each as likely as its weight."""
-    point = fraction * sum(weights.values())
-    bounds = zip(weights, accumulate(weights.values()))
-    return F.coalesce(*(F.when(point < bound, F.lit(value)) for value, bound in bounds))

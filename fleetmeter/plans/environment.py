@@ -1,9 +1,8 @@
-"""Jobs for setting up an environment: counts of the raw tables, and sample data like theirs."""
+"""Jobs for setting up an environment: counts of the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.operators.basics import row_count, stack
-from fleetmeter.sources import samples
 from fleetmeter.sources.schemas import TABLES
 from fleetmeter.sources.tables import has_table, read_table
 
@@ -15,25 +14,3 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         raise FileNotFoundError(f"{data_dir} holds none of the known tables")
     counts = {name: row_count(read_table(spark, data_dir, name)) for name in present}
     return stack(counts, "table_name")
-
-
-def sample_readings(
-    spark: SparkSession, data_dir: str, rows_each: int = 100, seed: int = 42
-) -> DataFrame:
-    """Seeded sample telemetry for every registered vehicle."""
-    return samples.readings(read_table(spark, data_dir, "vehicles"), rows_each, seed=seed)
-
-
-def sample_trips(
-    spark: SparkSession, data_dir: str, rows_each: int = 20, seed: int = 42
-) -> DataFrame:
-    """Seeded sample trips for every registered vehicle."""
-    return samples.trips(read_table(spark, data_dir, "vehicles"), rows_each, seed=seed)
-
-
-def sample_usage(
-    spark: SparkSession, data_dir: str, rows_each: int = 12, seed: int = 42
-) -> DataFrame:
-    """Seeded sample gateway requests for every user in the usage log."""
-    users = read_table(spark, data_dir, "gateway_usage").select("user_name").dropna().distinct()
-    return samples.usage(users, rows_each, seed=seed)

@@ -1,6 +1,6 @@
-"""Row counts, sample data and the command line."""
+"""Row counts and the command line."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,34 +11,9 @@ from fleetmeter import cli
 from fleetmeter.jobs import all_jobs
 from fleetmeter.operators.basics import remainder_counts
 from fleetmeter.plans import environment
-from fleetmeter.sources import samples
 from fleetmeter.sources.schemas import TABLES
-from fleetmeter.sources.tables import read_table
 from tests.support import rows
 
-# For each generator: the table that it imitates, its id column, and the range of some columns.
-GENERATORS = {
-    environment.sample_readings: (
-        "vehicle_logs",
-        "log_id",
-        {
-            "battery_pct": (20, 95),
-            "speed_kmh": (0, 150),
-            "logged_at": (datetime(2025, 1, 1), datetime(2025, 1, 31)),
-        },
-    ),
-    environment.sample_trips: (
-        "trip_logs",
-        "trip_id",
-        {"distance_km": (10, 210), "trip_date": (date(2024, 12, 3), date(2025, 1, 1))},
-    ),
-    environment.sample_usage: (
-        "gateway_usage",
-        "request_id",
-        {"prompt_tokens": (8, 50), "status_code": (200, 429), "latency_ms": (200, 3000)},
-    ),
-}
-
 
 def test_remainders_of_a_million_ids(spark):
     counts = remainder_counts(spark.range(1_000_000)).collect()
@@ -50,27 +25,6 @@ def test_row_counts_match_the_file_footers(spark, small_dir):
     assert dict(rows(environment.table_row_counts(spark, small_dir))) == footers
 
 
-@pytest.mark.parametrize("job", GENERATORS, ids=lambda job: job.__name__)
-def test_sample_data_fits_its_table_and_fills_its_ranges(spark, medium_dir, job):
-    name, key, ranges = GENERATORS[job]
-    sample = job(spark, medium_dir)
-    assert set(sample.dtypes) <= set(TABLES[name].items())
-    generated = sample.collect()
-    assert len({row[key] for row in generated}) == len(generated) > 1000
-    for column, (low, high) in ranges.items():
-        values = [row[column] for row in generated]
-        assert low <= min(values) and max(values) <= high
-        assert (max(values) - min(values)) * 20 > (high - low) * 19
-
-
-def test_sample_data_depends_on_the_seed_and_not_on_partitioning(spark, small_dir):
-    vehicles = read_table(spark, small_dir, "vehicles")
-    trips = rows(samples.trips(vehicles, rows_each=3))
-    assert len(trips) == 3 * vehicles.count()
-    assert trips == rows(samples.trips(vehicles.repartition(5), rows_each=3))
-    assert trips != rows(samples.trips(vehicles, rows_each=3, seed=1))
-
-
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["list"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "]

@@ -132,16 +132,9 @@ def test_json_lines_agree_with_python_on_ragged_results(spark):
     assert [row[0] for row in found] == expected
 
 
-def test_draws_follow_their_weights_and_bounds(spark):
-    fraction = draws.draw(F.col("id"), seed=3)
-    drawn = spark.range(34_000).select(
-        draws.choice(fraction, {"often": 16, "seldom": 1}).alias("picked"),
-        draws.whole_number(fraction, 3, 5).alias("number"),
-    )
-    assert dict(drawn.groupBy("picked").count().collect()) == pytest.approx(
-        {"often": 32_000, "seldom": 2000}, abs=200
-    )
-    assert {row.number for row in drawn.select("number").distinct().collect()} == {3, 4, 5}
+def test_draws_are_even_between_zero_and_one(spark):
+    quarters = spark.range(40_000).groupBy(F.floor(4 * draws.draw(F.col("id"), seed=3))).count()
+    assert dict(quarters.collect()) == pytest.approx(dict.fromkeys(range(4), 10_000), abs=300)
 
 
 def test_a_sample_rate_is_a_share():
