@@ -59,9 +59,7 @@ def jaccard_join(
     if not 0 < limit <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows, shared = shared_shingles(docs, shingle_words, common_sets)
-    sizes = rows.where("node IS NOT NULL").groupBy("node")
-    sizes = sizes.agg(F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
-    sets = materialize_and_release(_with_prefixes(shared.join(sizes, "node"), limit, max_matches))
+    sets = materialize_and_release(_with_prefixes(shared, limit, max_matches))
 
     members = _anchors(sets)
     followers = members.select("node", "leader").limit(0)
@@ -116,20 +114,18 @@ def _with_prefixes(sets: DataFrame, limit: Fraction, max_matches: int) -> DataFr
     those can be a candidate, which costs the size of the set to verify.
     """
     needed = f"(size * {limit.numerator} + {limit.denominator - 1}) div {limit.denominator}"
-    ordered = sets.selectExpr(
-        "node", "size", "copies", "sort_array(shared) AS shared", f"int({needed}) AS needed",
-        f"int(size(shared) - {needed}) AS spare",
-    ).where("spare >= 0")
+    ordered = sets.selectExpr("*", f"int({needed}) AS needed", "size(shingles) - needed AS spare")
+    ordered = ordered.where("spare >= 0")
 
     def cost(matches: Column) -> Column:
-        prefix = F.slice("shared.sets", 1, F.col("spare") + matches)
+        prefix = F.slice("sets", 1, F.col("spare") + matches)
         postings = F.aggregate(prefix, F.lit(0.0), lambda total, sets: total + sets - 1)
         return F.struct(postings * (1 + F.col("size") / matches), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least("needed", F.lit(max_matches)))
     chosen = ordered.withColumn("matches", F.array_min(F.transform(choices, cost)).matches)
     return chosen.selectExpr(
-        "node", "size", "copies", "shared.shingles", "spare + matches AS prefix", "matches"
+        "node", "size", "copies", "shingles", "spare + matches AS prefix", "matches"
     )
 
 

@@ -1,7 +1,7 @@
 """Each document's set of word shingles, and how many different sets hold each shingle.
 
 The texts are read twice and never shuffled. Shingles travel as packed 64-bit hashes, and only those
-that a second set holds come back as rows, since no other can add to an intersection.
+that a second set holds go back to their set, since no other can add to an intersection.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +27,10 @@ _SHINGLES_PER_BUCKET = 1_000_000
 _RECURRING_IN_BLOCK = 4
 _MAX_COMMON = 1_000_000
 
+# A packed row holds a run of shingles for each of some sets.
+_PACKED = "bucket bigint, nodes binary, lengths binary, shingles binary"
+_TYPES = {"nodes": np.int64, "lengths": np.int32, "shingles": np.int64, "sets": np.int32}
+
 Shingler = Callable[[pa.Array], tuple[list[int | None], dict[int, np.ndarray]]]
 
 
@@ -34,9 +38,9 @@ def shared_shingles(docs: DataFrame, width: int, common_sets: int) -> tuple[Data
     """The documents, and the part of each distinct set that other sets share.
 
     The first result has ``doc_id, row_key, n_shingles, node`` for every row, where ``node`` is a
-    hash of its set, or null if that is empty. The second has ``node, shared``: a list of ``(sets,
-    shingles)``, each a shingle after the number of sets that hold it. That number is a lower bound,
-    the same in every list, for shingles in ``common_sets`` sets or more, and otherwise exact.
+    hash of its set, or null if that is empty. The second has ``node, size, copies``, the shared
+    ``shingles`` from rare to common, and the number of ``sets`` that hold each. That number is exact
+    below ``common_sets``; from there on it may be a lower bound, the same in every list.
     """
     shingler = partial(_distinct_sets, spaced_alphabet(), width)
     texts = docs.select(row_key().alias("row_key"), readable("text"))
@@ -53,21 +57,17 @@ def shared_shingles(docs: DataFrame, width: int, common_sets: int) -> tuple[Data
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(task_count(docs), total // _SHINGLES_PER_BUCKET)
-    packed = texts.select("text").mapInArrow(
-        partial(_pack, shingler, common, buckets),
-        "bucket bigint, nodes binary, lengths binary, shingles binary",
-    )
-    parts = packed.groupBy("bucket").applyInArrow(
-        lambda bucket: _count(common, bucket), "node bigint, sets array<bigint>, shingles array<bigint>"
+    sent = texts.select("text").mapInArrow(partial(_send, shingler, common, buckets), _PACKED)
+    counted = sent.groupBy("bucket").applyInArrow(
+        lambda bucket: _count(common, buckets, bucket), f"{_PACKED}, sets binary"
     )
-    # A set's parts come from different tasks, so there is nothing to combine before the shuffle.
-    gathered = parts.repartition("node").groupBy("node")
-    gathered = gathered.agg(F.collect_list(F.struct("sets", "shingles")).alias("parts"))
-    flat = gathered.selectExpr("node", "flatten(parts.sets) sets", "flatten(parts.shingles) shingles")
-    return (
-        described.select("row_key.doc_id", "row_key", "n_shingles", "node"),
-        flat.select("node", F.arrays_zip("sets", "shingles").alias("shared")),
+    sizes = described.where("node IS NOT NULL").groupBy("node")
+    sizes = sizes.agg(F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
+    homes = sizes.withColumn("home", F.pmod("node", F.lit(buckets))).groupBy("home")
+    gathered = homes.cogroup(counted.groupBy("bucket")).applyInArrow(
+        _gather, "node bigint, size bigint, copies bigint, sets array<int>, shingles array<bigint>"
     )
+    return described.select("row_key.doc_id", "row_key", "n_shingles", "node"), gathered
 
 
 def _distinct_sets(alphabet: np.ndarray, width: int, texts: pa.Array):
@@ -115,50 +115,61 @@ def _common_counts(common: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return np.where(listed[places] == shingles, counts[places], 0)
 
 
-def _pack(
+def _pack(buckets: np.ndarray, nodes: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """One row for each bucket, from entries in which those of one node stand together."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    blobs = {name: [] for name in ("nodes", "lengths", *values)}
+    for members in np.split(order, starts)[1:]:
+        owners = nodes[members]
+        runs = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+        row = {"nodes": owners[runs], "lengths": np.diff(runs, append=len(members))}
+        for name, column in (row | {name: own[members] for name, own in values.items()}).items():
+            blobs[name].append(column.astype(_TYPES[name], copy=False).tobytes())
+    columns = {name: pa.array(column, pa.binary()) for name, column in blobs.items()}
+    return pa.table({"bucket": buckets[order[starts]]} | columns)
+
+
+def _unpack(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), _TYPES[name]) for name in names]
+
+
+def _send(
     shingler: Shingler, common: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block and bucket, with a run of shingles for each set that has any there."""
+    """Address every shingle of every set to the bucket that counts it."""
     for block in sliced(batches, _BLOCK_BYTES):
         _, sets = shingler(block["text"])
-        if not sets:
-            continue
-        shingles = _joined(sets)
-        nodes = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
-        # A common shingle's count is known, so it can go wherever its set goes.
-        bucket = np.where(_common_counts(common, shingles), nodes, shingles) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        rows = []
-        for members in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            owners = nodes[members]
-            runs = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
-            rows.append(
-                {
-                    "bucket": bucket[members[0]],
-                    "nodes": owners[runs].tobytes(),
-                    "lengths": np.diff(runs, append=len(members)).astype(np.int32).tobytes(),
-                    "shingles": shingles[members].tobytes(),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _count(common: np.ndarray, bucket: pa.Table) -> pa.Table:
-    """For each set in a bucket, those of its shingles there that are in another set too."""
-
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-
-    nodes, lengths = unpacked("nodes", np.int64), unpacked("lengths", np.int32)
+        if sets:
+            shingles = _joined(sets)
+            nodes = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
+            # A common shingle's count is known, so it can go wherever its set goes.
+            addresses = np.where(_common_counts(common, shingles), nodes, shingles) % buckets
+            yield from _pack(addresses, nodes, shingles=shingles).to_batches()
+
+
+def _count(common: np.ndarray, buckets: int, bucket: pa.Table) -> pa.Table:
+    """Count a bucket's shingles, and address those that are in two sets back to their sets."""
+    nodes, lengths, shingles = _unpack(bucket, "nodes", "lengths", "shingles")
     # Copies in different blocks have each sent the same run.
     is_first = np.zeros(len(nodes), bool)
     is_first[np.unique(nodes, return_index=True)[1]] = True
-    shingles = unpacked("shingles", np.int64)[np.repeat(is_first, lengths)]
+    shingles = shingles[np.repeat(is_first, lengths)]
 
     distinct, places, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    known = _common_counts(common, distinct)
+    known = _common_counts(common, distinct).clip(max=2**31 - 1)
     sets = np.where(known, known, counts)[places]
     shared = sets > 1
-    bounds = bounds_of(shared)[bounds_of(lengths[is_first])]
-    runs = {"sets": as_lists(sets[shared], bounds), "shingles": as_lists(shingles[shared], bounds)}
-    return pa.table({"node": nodes[is_first]} | runs).filter(np.diff(bounds) > 0)
+    owners = np.repeat(nodes[is_first], lengths[is_first])[shared]
+    return _pack(owners % buckets, owners, shingles=shingles[shared], sets=sets[shared])
+
+
+def _gather(sizes: pa.Table, counted: pa.Table) -> pa.Table:
+    """Add their shared shingles, by count and then by hash, to those sets that have any."""
+    nodes, lengths, shingles, sets = _unpack(counted, "nodes", "lengths", "shingles", "sets")
+    sizes = sizes.drop_columns("home").sort_by("node")
+    rows = np.repeat(np.searchsorted(sizes["node"].to_numpy(), nodes), lengths)
+    order, bounds = np.lexsort((shingles, sets, rows)), bounds_of(np.bincount(rows, minlength=len(sizes)))
+    for name, values in ("sets", sets), ("shingles", shingles):
+        sizes = sizes.append_column(name, as_lists(values[order], bounds))
+    return sizes.filter(np.diff(bounds) > 0)
