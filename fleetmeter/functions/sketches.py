@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # 2**14 registers take 16 kB and give a standard error of about 0.8%.
 _LOG2_REGISTERS = 14
 
+_TASK_GROUPS = 1000
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values.
@@ -22,3 +24,8 @@ def distinct_estimate(sketch: Column) -> Column:
     Merging it with itself rules that one out.
     """
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def task_group() -> Column:
+    """A key for merging sketches in two levels, so that no task gets one from every file split."""
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")

@@ -12,6 +12,9 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
+# The file, group, record and unit separators, which Python counts as white space too.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 _FENCE = "```"
 
 
@@ -30,21 +33,21 @@ def or_default(text: Column, default: str = "") -> Column:
     return F.coalesce(non_empty(text) if default else text, F.lit(default))
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column, blanks: str = WHITE_SPACE) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(blanks))
 
 
-def strip_code_fence(reply: Column) -> Column:
+def strip_code_fence(reply: Column, blanks: str = WHITE_SPACE) -> Column:
     """A model's reply without white space and the Markdown code fence around it.
 
     A reply that opens with a fence loses its first line, if it has more than one, and everything
     from its last fence onward. Null gives empty text.
     """
-    text = strip(or_default(reply))
+    text = strip(or_default(reply), blanks)
     body = F.regexp_replace(text, r"\A[^\n]*+\n", "")
     inside = F.regexp_replace(body, rf"(?s)\A(.*){_FENCE}.*", "$1")
-    return F.when(text.startswith(_FENCE), strip(inside)).otherwise(text)
+    return F.when(text.startswith(_FENCE), strip(inside, blanks)).otherwise(text)
 
 
 def char_ngrams(text: Column, n: int) -> Column:
@@ -52,6 +55,11 @@ def char_ngrams(text: Column, n: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
 
 
+def digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text of any length."""
+    return F.unhex(F.sha2(text, 256)).substr(1, 16)
+
+
 def figures(text: Column) -> Column:
     """The numbers in a text as written: ASCII digits, optionally with a point and more digits."""
     return F.regexp_extract_all(text, F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0)

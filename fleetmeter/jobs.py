@@ -14,6 +14,7 @@ from fleetmeter.plans.fleet import reports as fleet_reports
 from fleetmeter.plans.gateway import dashboard
 from fleetmeter.plans.gateway import reports as gateway_reports
 from fleetmeter.plans.governance import access, metadata
+from fleetmeter.plans.governance import reports as governed_reports
 from fleetmeter.plans.search import documents, vectors
 from fleetmeter.streaming import costs as cost_streams
 from fleetmeter.streaming import gateway as gateway_streams
@@ -26,7 +27,7 @@ SUBJECTS = {
     "Fleet": (fleet_reports, loads, daily_refresh, telemetry_streams),
     "Gateway": (gateway_reports, dashboard, gateway_streams),
     "Costs": (cost_reports, uploads, calls, runs, cost_streams),
-    "Governance": (access, metadata),
+    "Governance": (access, governed_reports, metadata),
     "Assistant": (answers, evaluation, traces, trace_streams),
     "Search": (vectors, documents),
     "Environment": (environment,),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.records import CONTEXT_ROWS, json_lines
 from fleetmeter.functions.text import (
+    WHITE_SPACE,
     has_text,
     non_empty,
     or_default,
@@ -18,7 +19,7 @@ from fleetmeter.functions.text import (
     strip,
     strip_code_fence,
 )
-from fleetmeter.operators.inference import Model, ask, paced
+from fleetmeter.operators.inference import Model, ask, paced, timed
 from fleetmeter.operators.offline_models import recorded
 from fleetmeter.sources.schemas import TABLES, ddl
 
@@ -28,7 +29,7 @@ NO_ANSWER = "no answer"
 # How much of the service's result stands in for a summary that came back empty.
 CONTEXT_AS_ANSWER_CHARS = 300
 
-# The reply of a text-to-SQL service; pass it to ``PythonModel`` as ``reply``.
+# The reply of a text-to-SQL service or a SQL runner; pass it to ``PythonModel`` as ``reply``.
 SERVICE_REPLY = (
     "text string, sql string, columns array<string>, rows array<array<string>>, error string"
 )
@@ -56,17 +57,24 @@ def recorded_query_service(request: Column) -> Column:
     return F.struct(*(F.col(f"service_{field}").alias(field) for field in fields))
 
 
+def recorded_sql_runner(request: Column) -> Column:
+    """A SQL runner that replays the result recorded beside each question, already rendered."""
+    nothing = F.from_json(F.lit("{}"), SERVICE_REPLY)
+    return nothing.withField("text", F.col("sql_output"))
+
+
 class Services(NamedTuple):
     """The outside services behind the assistant. By default each replays its recorded replies.
 
     ``query_service`` turns a question into SQL and runs it, and may be None if there is no such
-    service. ``sql_runner`` is sent SQL as its prompt and replies with the rendered result.
+    service. ``sql_runner`` is sent SQL as its prompt and replies with ``columns`` and ``rows``,
+    of which the first ten are shown, or with a ``text`` that is shown as it is.
     """
 
     classifier: Model = recorded("classifier_reply")
     query_service: Model | None = recorded_query_service
     sql_writer: Model = recorded("sql_reply")
-    sql_runner: Model = recorded("sql_output")
+    sql_runner: Model = recorded_sql_runner
     summarizer: Model = recorded("summary_reply")
     plain_model: Model = recorded("plain_reply")
 
@@ -87,21 +95,25 @@ def summarize(model: Model, context: Column, only_if: Column) -> Column:
     return ask(model, prompt, system=SUMMARY_INSTRUCTION, only_if=only_if)
 
 
-def classify(questions: DataFrame, services: Services = Services()) -> DataFrame:
+def classify(questions: DataFrame, services: Services = Services(), traced: bool = False) -> DataFrame:
     """Add the classifier's tidied label as ``route``, ``route_error`` and ``data_route``."""
     reply = ask(services.classifier, F.col("question"), system=CLASSIFY_INSTRUCTION, max_tokens=10)
     route = F.upper(strip(or_default(F.col("_label.text"))))
     data_route = asks_for_data(route) & F.lit(services.query_service is not None)
     added = {"route": route, "route_error": F.col("_label.error"), "data_route": data_route}
+    if traced:
+        added["classify_step"] = F.struct("_label.started_at", "_label.ended_at", "_label.error")
     return questions.withColumn("_label", reply).withColumns(added).drop("_label")
 
 
-def write_sql(questions: DataFrame, model: Model, only_if: Column | None = None) -> DataFrame:
+def write_sql(
+    questions: DataFrame, model: Model, only_if: Column | None = None, blanks: str = WHITE_SPACE
+) -> DataFrame:
     """Add the model's SQL, unfenced, as ``sql_text``, with ``accepted`` and ``sql_error``."""
     reply = ask(model, F.col("question"), system=SQL_INSTRUCTION, max_tokens=300, only_if=only_if)
     return (
         questions.withColumn("_written", reply)
-        .withColumn("sql_text", strip_code_fence(F.col("_written.text")))
+        .withColumn("sql_text", strip_code_fence(F.col("_written.text"), blanks))
         .withColumn("accepted", is_select(F.col("sql_text")))
         .withColumn("sql_error", F.col("_written.error"))
         .drop("_written")
@@ -118,13 +130,20 @@ def result_contexts(questions: DataFrame, limit: int = CONTEXT_ROWS) -> DataFram
     )
 
 
-def answer_by_route(questions: DataFrame, services: Services = Services()) -> DataFrame:
+def answer_by_route(
+    questions: DataFrame, services: Services = Services(), traced: bool = False
+) -> DataFrame:
     """Classify each question, then answer it from fleet data or with the plain model.
 
     Adds ``route``, ``source``, ``context_kind``, ``answer``, ``sql_text`` and ``error``. The
     source is ``service`` if the query service gave text, rows or at least SQL to run,
-    ``fallback`` if it gave none of them, and ``model`` off the data route.
+    ``fallback`` if it gave none of them, and ``model`` off the data route. ``answered`` is false
+    if the classifier or the answering model failed. If ``traced``, the times and the error of each
+    step are kept in ``classify_step``, ``query_step`` and ``answer_step``.
     """
+    _refuse_stale_recordings(services, live_sql=services.query_service not in (None, recorded_query_service))
+    if traced:
+        services = Services(*(service and timed(service) for service in services))
     sql, kind = F.col("_service.sql"), F.col("context_kind")
     from_data = kind.isNotNull()
     first_given = (
@@ -132,10 +151,10 @@ def answer_by_route(questions: DataFrame, services: Services = Services()) -> Da
         .when(F.array_size("_service.rows") > 0, "rows")
         .when(has_text(sql), "sql")
     )
-    context = F.coalesce(_service_context(), F.col("_run.error"), _run_context())
+    context = F.coalesce(_context("_service"), F.col("_run.error"), _context("_run"))
     asked = (
         paced(questions, ["question_id"], services)
-        .transform(classify, services)
+        .transform(classify, services, traced)
         .withColumn("_service", _query(services, only_if=F.col("data_route")))
         .withColumn("context_kind", first_given)
         .withColumn("_run", ask(services.sql_runner, sql, only_if=kind == "sql"))
@@ -152,25 +171,30 @@ def answer_by_route(questions: DataFrame, services: Services = Services()) -> Da
         F.coalesce("_summary.text", "_plain.text").alias("answer"),
         or_default(F.when(from_data, sql), NO_SQL).alias("sql_text"),
         F.coalesce(*errors).alias("error"),
+        F.coalesce("_summary.error", "_plain.error", "route_error").isNull().alias("answered"),
+        *(_steps() if traced else ()),
     )
 
 
 def answer_by_fallback(questions: DataFrame, services: Services = Services()) -> DataFrame:
     """Answer without classifying: by the query service, model-written SQL or the plain model.
 
-    Adds ``source`` (``service``, ``direct_sql`` or ``model``), ``answer``, ``sql_text`` and
-    ``error``. If a summary comes back empty, the data itself is the answer.
+    Adds ``source`` (``service``, ``direct_sql`` or ``model``), ``answer``, ``sql_text``, ``error``
+    and ``answered``, which is false if the answering model failed. If a summary comes back empty,
+    the data itself is the answer.
     """
-    by_service, by_sql = F.col("_by_service"), has_text(F.col("_run.text"))
+    _refuse_stale_recordings(services, live_sql=services.sql_writer is not Services().sql_writer)
+    by_service, by_sql = F.col("_by_service"), has_text(F.col("_result"))
     has_result = has_text(F.col("_service.text")) | (F.array_size("_service.rows") > 0)
     succeeded = F.coalesce(has_result & ~has_text(F.col("_service.error")), F.lit(False))
-    context = F.when(by_service, _service_context()).otherwise(_run_context())
+    context = F.when(by_service, _context("_service")).otherwise(F.col("_result"))
     asked = (
         paced(questions, ["question_id"], services)
         .withColumn("_service", _query(services))
         .withColumn("_by_service", succeeded)
         .transform(write_sql, services.sql_writer, only_if=~by_service)
         .withColumn("_run", ask(services.sql_runner, F.col("sql_text"), only_if=F.col("accepted")))
+        .withColumn("_result", _context("_run"))
         .withColumn("_summary", summarize(services.summarizer, context, by_service | by_sql))
         .withColumn("_plain", _plain_answer(services, only_if=~by_service & ~by_sql))
     )
@@ -179,7 +203,7 @@ def answer_by_fallback(questions: DataFrame, services: Services = Services()) ->
         return F.when(by_service, service).when(by_sql, direct_sql).otherwise(model)
 
     reply = non_empty(F.coalesce("_summary.text", "_plain.text"))
-    stand_in = by_source(context.substr(1, CONTEXT_AS_ANSWER_CHARS), F.col("_run.text"), NO_ANSWER)
+    stand_in = by_source(context.substr(1, CONTEXT_AS_ANSWER_CHARS), F.col("_result"), NO_ANSWER)
     errors = ("_summary.error", "_plain.error", "_run.error", "sql_error", "_service.error")
     return asked.select(
         *questions.columns,
@@ -187,12 +211,13 @@ def answer_by_fallback(questions: DataFrame, services: Services = Services()) ->
         F.coalesce(reply, stand_in).alias("answer"),
         by_source(F.col("_service.sql"), F.col("sql_text"), None).alias("sql_text"),
         F.coalesce(*errors).alias("error"),
+        F.coalesce("_summary.error", "_plain.error").isNull().alias("answered"),
     )
 
 
 def _query(services: Services, only_if: Column | None = None) -> Column:
     if services.query_service is None:
-        return F.lit(None).cast(f"struct<{SERVICE_REPLY}>")
+        return F.lit(None).cast(f"struct<{SERVICE_REPLY}, started_at timestamp, ended_at timestamp>")
     return ask(services.query_service, F.col("question"), only_if=only_if)
 
 
@@ -200,11 +225,24 @@ def _plain_answer(services: Services, only_if: Column) -> Column:
     return ask(services.plain_model, F.col("question"), system=PLAIN_INSTRUCTION, only_if=only_if)
 
 
-def _service_context() -> Column:
-    rendered = json_lines(F.col("_service.columns"), F.col("_service.rows"))
-    has_rows = F.array_size("_service.rows") > 0
-    return F.coalesce(non_empty(F.col("_service.text")), F.when(has_rows, rendered))
+def _context(reply: str) -> Column:
+    rendered = json_lines(F.col(f"{reply}.columns"), F.col(f"{reply}.rows"))
+    has_rows = F.array_size(f"{reply}.rows") > 0
+    return F.coalesce(non_empty(F.col(f"{reply}.text")), F.when(has_rows, rendered))
+
+
+def _steps() -> list[Column]:
+    def step(*replies: str) -> Column:
+        fields = ("started_at", "ended_at", "error")
+        return F.struct(*(F.coalesce(*(f"{r}.{name}" for r in replies)).alias(name) for name in fields))
+
+    return [
+        F.col("classify_step"),
+        step("_service", "_run").alias("query_step"),
+        step("_summary", "_plain").alias("answer_step"),
+    ]
 
 
-def _run_context() -> Column:
-    return F.substring_index("_run.text", "\n", CONTEXT_ROWS)
+def _refuse_stale_recordings(services: Services, live_sql: bool) -> None:
+    if live_sql and services.sql_runner is recorded_sql_runner:
+        raise ValueError("live SQL needs a live sql_runner: the recorded results are of other SQL")

@@ -134,10 +134,13 @@ def _with_verdict(rows: DataFrame, verdict: Column) -> DataFrame:
 
 
 def pass_rates(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Answers, passes and their ratio per scorer and ``by``."""
-    answers, passed = F.count("*"), F.count_if("passed")
+    """Answers and passes per scorer and ``by``. The rate leaves out the ``unjudged`` answers."""
+    passed = F.count_if("passed")
     return verdicts.groupBy("scorer", *by).agg(
-        answers.alias("answers"), passed.alias("passed"), (passed / answers).alias("pass_rate")
+        F.count("*").alias("answers"),
+        passed.alias("passed"),
+        F.try_divide(passed, F.count("passed")).alias("pass_rate"),
+        F.count_if(F.isnull("passed")).alias("unjudged"),
     )
 
 
@@ -155,7 +158,7 @@ def language_gaps(verdicts: DataFrame) -> DataFrame:
         .when(english, "english")
         .otherwise("unknown")
     )
-    rates = pass_rates(verdicts.withColumn("language", language), ["language"])
+    rates = pass_rates(verdicts.withColumn("language", language), ["language"]).drop("unjudged")
 
     scorer = Window.partitionBy("scorer")
     answers, passed = F.sum("answers").over(scorer), F.sum("passed").over(scorer)

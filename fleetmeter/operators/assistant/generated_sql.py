@@ -2,17 +2,20 @@
 
 The SQL is untrusted: it can carry whatever a question talked the model into. A statement runs only
 if it is a single query that calls listed functions, reads nothing but the offered tables, and joins
-them on keys.
+them on keys or with a single row. One that takes too long all the same is cancelled.
 """
 
+import hashlib
 import re
+import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from string import ascii_lowercase, ascii_uppercase
+from threading import Event, Thread
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,32 +23,51 @@ from fleetmeter.functions.records import CONTEXT_ROWS, json_lines
 from fleetmeter.functions.text import WHITE_SPACE, non_empty
 from fleetmeter.operators.assistant.answering import summarize
 from fleetmeter.operators.inference import MAX_ERROR_CHARS, Model, make_reply, paced
+from fleetmeter.operators.ranking import latest_per
 from fleetmeter.sources.stored import StoredTable
-from fleetmeter.sources.tables import load_records, read_table
-from fleetmeter.sources.workspace import materialize, work_folder
+from fleetmeter.sources.tables import load_records, read_table, table_files
+from fleetmeter.sources.workspace import materialize
 
 RESULT_COLUMNS = {
     "spelling": "string",
     "columns": "array<string>",
     "rows": "array<array<string>>",
     "run_error": "string",
+    # False if the cluster failed rather than the statement, so that another try may succeed.
+    "lasting": "boolean",
 }
 
+TIMEOUT_SECONDS = 300.0
+
 # The words that may stand before an opening parenthesis: SQL keywords, then functions.
 CALLABLE_WORDS = """
-    all and as between by case distinct else except exists filter from having in intersect join not
-    on or over select then union using when where
-    abs approx_count_distinct approx_percentile avg cast ceil coalesce concat corr count count_if
-    current_date date date_add date_format date_sub date_trunc datediff day dayofweek decimal
-    dense_rank extract floor greatest if lag lead least length lower max max_by median min min_by
-    month nullif percentile percentile_approx rank round row_number sqrt stddev substring sum
-    to_date trim trunc try_cast try_divide upper weekofyear year
+    all and any as between by case cube distinct else except exists filter from having ilike in
+    intersect join like not on or over rollup select sets then union using when where with
+    abs add_months any_value approx_count_distinct approx_percentile avg bool_and bool_or bround cast
+    cbrt ceil ceiling char_length coalesce concat concat_ws contains corr count count_if covar_pop
+    covar_samp cume_dist current_date current_timestamp date date_add date_diff date_format date_part
+    date_sub date_trunc dateadd datediff day dayofmonth dayofweek dayofyear decimal dense_rank double
+    endswith exp extract first first_value floor format_number greatest group grouping grouping_id
+    hour if ifnull initcap instr int isnotnull isnull lag last last_day last_value lead least left
+    length ln log log10 lower ltrim make_date max max_by mean median min min_by minute mod mode month
+    months_between now nth_value ntile nullif numeric nvl nvl2 percent_rank percentile
+    percentile_approx percentile_cont percentile_disc pow power quarter rank replace right round
+    row_number rtrim sign split_part sqrt startswith stddev stddev_pop stddev_samp string substr
+    substring sum to_date to_timestamp trim trunc try_cast try_divide upper var_pop var_samp varchar
+    variance weekday weekofyear width_bucket year
 """.split()
 
 # Results are written out in pages of this many statements, which bounds the memory they take.
 PAGE_STATEMENTS = 256
 
 _SPACE = r"\p{IsWhite_Space}"
+_STRING_LITERAL = "(`[^`]*+`)|'[^']*+'|\"[^\"]*+\""
+# In a physical plan: the broadcast side of a join without keys, where that is a grand total.
+_ONE_ROW_BROADCAST = (
+    r"IdentityBroadcastMode.*\n(?:[ :+-]*(?:Project|Filter) .*\n)*[ :+-]*\w*Aggregate\(keys?=\[\]"
+)
+# SQLSTATE classes of errors that lie in the statement or the data.
+_LASTING_ERRORS = ("0A", "21", "22", "42")
 _FINAL_LIMIT = r"(?i)\slimit\s+([0-9]{1,9})\z"
 _SANDBOX_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 
@@ -68,7 +90,10 @@ def prepare(written: DataFrame) -> DataFrame:
     )
 
 
-def _refusal(sql: Column) -> Column:
+def _refusal(statement: Column) -> Column:
+    # Quoted text is blanked first. With a backslash about, it is unclear where that text ends.
+    blanked = F.regexp_replace(F.regexp_replace(statement, _STRING_LITERAL, "''$1"), "`[^`]*+`", "``")
+    sql = F.when(statement.contains("\\"), statement).otherwise(blanked)
     listed = "|".join(CALLABLE_WORDS)
     unlisted_call = rf"(?i)(?:`|(?<!\w)(?!(?:{listed})(?!\w))\w++){_SPACE}*+\("
     return (
@@ -86,9 +111,21 @@ class StatementRejected(Exception):
 class SqlSandbox:
     """A session of its own in which statements see only some of a data folder's raw tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, tables: Collection[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Collection[str],
+        folder: str,
+        timeout_seconds: float = TIMEOUT_SECONDS,
+    ):
         self._session = spark.newSession()
-        self._tables = set(tables)
+        self._tables, self._timeout = set(tables), timeout_seconds
+        # A stored result holds only for the files that it was computed from.
+        version = F.bit_xor(F.xxhash64("file"))
+        versions = [table_files(spark, data_dir, name).agg(version).first()[0] for name in tables]
+        digest = hashlib.sha256(repr((versions, timeout_seconds)).encode()).hexdigest()[:16]
+        self._results = StoredTable(spark, f"{folder}/sql_results", digest, RESULT_COLUMNS)
         shuffle = "spark.sql.shuffle.partitions"
         for key, value in (_SANDBOX_SETTINGS | {shuffle: spark.conf.get(shuffle)}).items():
             self._session.conf.set(key, value)
@@ -101,25 +138,45 @@ class SqlSandbox:
         Every statement is a Spark job over the whole tables, ``concurrency`` of them at a time.
         Only the first rows of each result, all that a model is shown, are fetched.
         """
-        spark = prepared.sparkSession
-        results = StoredTable(spark, work_folder(spark, None), "sql_results", RESULT_COLUMNS)
+        spark, results = prepared.sparkSession, self._results
         distinct = prepared.where("refusal IS NULL").groupBy("spelling").agg(F.min("statement"))
-        with ThreadPoolExecutor(concurrency) as pool:
-            for page in batched(distinct.toLocalIterator(), PAGE_STATEMENTS):
-                ran = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
-                results.append(load_records(spark, ran, RESULT_COLUMNS))
-        return results.read()
+        new = materialize(distinct.join(results.read().where("lasting"), "spelling", "left_anti"))
+        tables = [self._session.table(name).persist() for name in self._tables]
+        try:
+            with ThreadPoolExecutor(concurrency) as pool:
+                for page in batched(new.toLocalIterator(), PAGE_STATEMENTS):
+                    ran = pool.map(lambda row: {"spelling": row[0]} | self._run(row[1]), page)
+                    results.append(load_records(spark, ran, RESULT_COLUMNS))
+        finally:
+            for table in tables:
+                table.unpersist()
+        return latest_per(results.read(), ["spelling"], ["lasting"])
 
     def _run(self, statement: str) -> dict:
+        context, tag, done, late = self._session.sparkContext, uuid.uuid4().hex, Event(), Event()
+
+        def cancel_when_late() -> None:
+            # A statement is several jobs, so cancelling goes on until it has ended.
+            while not done.wait(0.1 if late.is_set() else self._timeout):
+                late.set()
+                context.cancelJobsWithTag(tag)
+
+        context.addJobTag(tag)
+        Thread(target=cancel_when_late, daemon=True).start()
         try:
             self._check_plan(statement)
             result = self._session.sql(statement)
             by_position = [f"c{i}" for i in range(len(result.columns))]
             as_text = (f"CAST({column} AS STRING)" for column in by_position)
             rows = result.limit(CONTEXT_ROWS).toDF(*by_position).selectExpr(*as_text).collect()
-            return {"columns": result.columns, "rows": [list(row) for row in rows]}
+            return {"columns": result.columns, "rows": [list(row) for row in rows], "lasting": True}
         except (PySparkException, Py4JJavaError, StatementRejected) as error:
-            return {"run_error": str(error).strip()[:MAX_ERROR_CHARS]}
+            if late.is_set():
+                return {"run_error": f"cancelled after {self._timeout:g} seconds", "lasting": True}
+            return {"run_error": str(error).strip()[:MAX_ERROR_CHARS], "lasting": _is_lasting(error)}
+        finally:
+            done.set()
+            context.removeJobTag(tag)
 
     def _check_plan(self, statement: str) -> None:
         explained = self._session.sql(f"EXPLAIN EXTENDED {statement}").collect()
@@ -129,10 +186,18 @@ class SqlSandbox:
         named = re.findall(r"UnresolvedRelation \[(.*?)\], \[", plan, re.DOTALL)
         if others := {name.lower() for name in named} - self._tables:
             raise StatementRejected(f"reads a table that is not offered: {min(others)}")
-        if re.search("CartesianProduct|BroadcastNestedLoopJoin", plan):
+        keyless = re.findall("CartesianProduct|BroadcastNestedLoopJoin", plan)
+        if len(keyless) > len(re.findall(_ONE_ROW_BROADCAST, plan)):
             raise StatementRejected("joins tables without a key")
 
 
+def _is_lasting(error: Exception) -> bool:
+    if isinstance(error, StatementRejected | AnalysisException):
+        return True
+    state = error.getSqlState() if isinstance(error, PySparkException) else None
+    return (state or "").startswith(_LASTING_ERRORS)
+
+
 def outcomes(written: DataFrame, sandbox: SqlSandbox) -> DataFrame:
     """Each distinct ``sql_text`` with a ``status``, and a ``context`` of rows or a ``problem``."""
     prepared = materialize(prepare(written.select("sql_text").distinct()))
@@ -148,13 +213,15 @@ def outcomes(written: DataFrame, sandbox: SqlSandbox) -> DataFrame:
         status.alias("status"),
         F.when(status == "answered", json_lines(F.col("columns"), rows)).alias("context"),
         F.coalesce("refusal", "run_error").alias("problem"),
+        F.expr("lasting IS NOT FALSE AS lasting"),
     )
 
 
 def answer(written: DataFrame, sandbox: SqlSandbox, summarizer: Model) -> DataFrame:
     """Run the SQL that ``write_sql`` added; add ``status``, ``context``, ``answer`` and ``error``.
 
-    If a summary comes back empty, the rendered rows are the answer.
+    If a summary comes back empty, the rendered rows are the answer. ``answered`` is false if a
+    model or the cluster failed, rather than the statement.
     """
     context = F.col("context")
     ran = paced(written.join(outcomes(written, sandbox), "sql_text"), ["question_id"], [summarizer])
@@ -164,6 +231,7 @@ def answer(written: DataFrame, sandbox: SqlSandbox, summarizer: Model) -> DataFr
         "context",
         F.coalesce(non_empty(F.col("_summary.text")), context).alias("answer"),
         F.coalesce("sql_error", "problem", "_summary.error").alias("error"),
+        (F.coalesce("sql_error", "_summary.error").isNull() & F.col("lasting")).alias("answered"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import char_ngrams
-from fleetmeter.operators.skew import in_few_tasks
+from fleetmeter.operators.skew import task_count
 
 DATA, GENERAL = "DATA", "GENERAL"
 
@@ -20,6 +20,10 @@ _NGRAM_LENGTHS = (2, 3)
 # N-grams are hashed into this many features, which bounds the size of the model.
 _FEATURES = 2**16
 
+# Each counting task sends all its counts to one other, so their number is bounded. Reading and
+# hashing the questions is not.
+_MAX_COUNTING_TASKS = 2000
+
 
 def predict_routes(labelled: DataFrame, questions: DataFrame) -> DataFrame:
     """Add the score ``p_data`` and ``predicted_route`` to ``questions``, by their text alone.
@@ -32,7 +36,8 @@ def predict_routes(labelled: DataFrame, questions: DataFrame) -> DataFrame:
     )
     count, data_count = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < data_count < count:
-        model = NaiveBayes().fit(_with_features(in_few_tasks(examples)))
+        hashed = _with_features(examples).select("label", "features")
+        model = NaiveBayes().fit(hashed.repartition(min(task_count(hashed), _MAX_COUNTING_TASKS)))
         scored = model.transform(_with_features(questions))
         p_data = vector_to_array("probability")[1]
     else:

@@ -6,12 +6,56 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.draws import is_sampled
 from fleetmeter.functions.text import or_default, strip
 from fleetmeter.functions.times import micros_between
-from fleetmeter.operators.assistant.answering import NO_SQL
+from fleetmeter.operators.assistant.answering import NO_SQL, QUESTION_TABLES
 from fleetmeter.operators.ranking import last_value
 
 _MICROS_PER_SECOND = 1_000_000
 
 
+def spans_of(answers: DataFrame, model_name: str) -> DataFrame:
+    """The spans of answers that ``answer_by_route`` has traced. A trace has its question's id.
+
+    The query service's span lasts until its result has been turned into an answer.
+    """
+    classify, query, reply = map(F.col, ("classify_step", "query_step", "answer_step"))
+    queried, from_data = F.col("source") != "model", F.col("source") == "service"
+    question, answer, model = F.col("question"), F.col("answer"), F.lit(model_name)
+
+    def span_id(step: str) -> Column:
+        return F.xxhash64("question_id", F.lit(step))
+
+    def span(step, parent, name, kind, timing: Column, output: Column, **details) -> Column:
+        return F.struct(
+            span_id(step).alias("span_id"),
+            F.col("question_id").alias("trace_id"),
+            F.lit(parent).cast("bigint").alias("parent_span_id"),
+            F.lit(name).alias("span_name"),
+            F.lit(kind).alias("span_type"),
+            *(timing[time].alias(time) for time in ("started_at", "ended_at")),
+            F.when(timing["error"].isNull(), "OK").otherwise("ERROR").alias("span_status"),
+            question.alias("input_text"),
+            output.alias("output_text"),
+            F.map_from_arrays(F.lit(list(details)), F.array(*details.values())).alias("metadata"),
+        )
+
+    whole = reply.withField("started_at", classify["started_at"])
+    whole = whole.withField("error", F.coalesce(reply["error"], classify["error"]))
+    seconds = micros_between(classify["started_at"], reply["ended_at"]) / _MICROS_PER_SECOND
+    about = {"user": "user_id", "session": "session_id", "route": "route", "source": "source"}
+    about["response_sec"] = F.format_string("%.2f", seconds)
+    about["source_tables"] = F.lit(",".join(QUESTION_TABLES))
+    root, lookup = span_id("agent"), query.withField("ended_at", reply["ended_at"])
+    asker = F.when(queried, span_id("query")).otherwise(root)
+    last = F.when(from_data, "summarize").otherwise("plain_answer")
+    spans = F.array(
+        span("agent", None, "agent", "CHAIN", whole, answer, **about),
+        span("classify", root, "classify", "LLM", classify, F.col("route"), model=model),
+        F.when(queried, span("query", root, "query_service", "TOOL", lookup, answer, sql="sql_text")),
+        span("answer", asker, last, "LLM", reply, answer, model=model),
+    )
+    return answers.select(F.inline(F.array_compact(spans)))
+
+
 def sample_traces(spans: DataFrame, rate: float, seed: int = 0) -> DataFrame:
     """The spans of about ``rate`` of the traces. The choice depends on the trace id alone."""
     return spans.where(is_sampled(F.col("trace_id"), rate, seed))
@@ -23,6 +67,7 @@ def finished_runs(spans: DataFrame) -> DataFrame:
         "span_id",
         "trace_id",
         "to_date(started_at) AS run_date",
+        "unix_millis(started_at) AS started_ms",
         "input_text AS question",
         "output_text AS answer",
     )

@@ -42,8 +42,9 @@ def parse(lines: DataFrame) -> DataFrame:
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The lines whose four typed fields are all readable, parsed, with empty text as null."""
-    readable = where_computed(parse(lines), F.expr(not_null(_PARSERS)))
+    """The uploaded lines without a ``fault`` or an unreadable field, parsed; empty text is null."""
+    sound = lines.where("fault IS NULL").drop("fault")
+    readable = where_computed(parse(sound), F.expr(not_null(_PARSERS)))
     return readable.replace("", None, subset=_TEXT_FIELDS)
 
 
@@ -57,8 +58,8 @@ def rejected(lines: DataFrame) -> DataFrame:
         for field, parser in _PARSERS.items()
     )
     is_header = " AND ".join(f"{field} <=> '{field}'" for field in (*_PARSERS, *_TEXT_FIELDS))
-    with_reason = lines.withColumn("reason", F.concat_ws(", ", *faults))
-    return with_reason.where(f"reason != '' AND NOT ({is_header})")
+    with_reason = lines.withColumn("reason", F.coalesce("fault", F.concat_ws(", ", *faults)))
+    return with_reason.where(f"reason != '' AND NOT ({is_header})").drop("fault")
 
 
 def ledger_task(task: Column, strategy: Column) -> Column:
@@ -121,10 +122,15 @@ def by_day(costs: DataFrame) -> DataFrame:
     return days.agg(_spend(6).alias("daily_cost"), F.count("*").alias("requests")).orderBy("date")
 
 
-def by_day_and_provider(costs: DataFrame) -> DataFrame:
-    """Requests and spend per UTC date and provider; works on a stream too."""
-    groups = costs.groupBy(F.to_date("ts").alias("date"), "provider")
-    return groups.agg(F.count("*").alias("requests"), _spend(6).alias("cost_usd"))
+def as_daily_spend(costs: DataFrame) -> DataFrame:
+    """Each cost as the spend of one request on its UTC date, for ``add_daily_spend``."""
+    return costs.selectExpr("to_date(ts) AS date", "provider", "1L AS requests", "cost_usd")
+
+
+def add_daily_spend(spend: DataFrame) -> DataFrame:
+    """Requests and exact spend per date and provider."""
+    total = F.sum("cost_usd").cast("decimal(38,6)").alias("cost_usd")
+    return spend.groupBy("date", "provider").agg(F.sum("requests").alias("requests"), total)
 
 
 def by_strategy(costs: DataFrame) -> DataFrame:
@@ -188,5 +194,26 @@ def with_gateway_costs(
     return tagged.orderBy(F.desc_nulls_last("ts"), "_place").drop("_place")
 
 
+def all_spend_by_day(
+    costs: DataFrame, payload: DataFrame, usd_per_token: Decimal = USD_PER_TOKEN
+) -> DataFrame:
+    """Exact totals of what ``with_gateway_costs`` lists, per day, source and provider."""
+
+    def day(time: Column) -> Column:
+        return F.date_format(time, "yyyy-MM-dd").alias("period")
+
+    requests, tokens = F.count("*").alias("requests"), F.sum("total_tokens")
+    external = costs.groupBy(day(F.col("ts")), "provider").agg(
+        requests, F.lit(None).alias("total_tokens"), _spend(6).alias("cost")
+    )
+    gateway = payload.groupBy(day(period_start(F.col("timestamp_ms"), 1))).agg(
+        F.lit("gateway").alias("provider"),
+        requests,
+        tokens.alias("total_tokens"),
+        token_cost(tokens, usd_per_token).alias("cost"),
+    )
+    return stack({"external": external, "gateway": gateway}, "source")
+
+
 def _spend(places: int) -> Column:
     return F.round(F.sum("cost_usd"), places).cast("double")

@@ -1,5 +1,6 @@
 """Token prices from the provider list."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -21,23 +22,32 @@ def list_cost() -> Column:
     return at_rates * F.lit(Decimal("0.001"))
 
 
-def model_prices(providers: DataFrame) -> DataFrame:
+def model_prices(providers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One entry per model. Where several providers list a model, the first in the list wins."""
     first = F.min(F.struct("list_order", "provider", *_RATES)).alias("entry")
-    entries = providers.groupBy("model").agg(first)
-    return entries.select("model", "entry.*").drop("list_order")
+    entries = providers.groupBy("model", *by).agg(first)
+    return entries.select("model", *by, "entry.*").drop("list_order")
 
 
-def price(calls: DataFrame, providers: DataFrame, provider_column: str = "provider") -> DataFrame:
+def price(
+    calls: DataFrame,
+    providers: DataFrame,
+    provider_column: str = "provider",
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Add the billing provider and the unrounded ``cost_usd`` by ``model`` and token counts.
 
-    An unlisted model is free and stands in for its own provider.
+    An unlisted model is free and stands in for its own provider. A call with an ``error`` has no
+    cost at all. If there are several price lists, the columns ``by`` say which one applies.
     """
-    prices = as_lookup(model_prices(providers).withColumnRenamed("provider", "_listed"))
+    prices = as_lookup(model_prices(providers, by).withColumnRenamed("provider", "_listed"))
     billed_by = F.coalesce("_listed", or_default(F.col("model"), UNKNOWN_PROVIDER))
+    cost = F.coalesce(list_cost(), F.lit(0))
+    if "error" in calls.columns:
+        cost = F.when(F.isnull("error"), cost)
     return (
-        calls.join(prices, "model", "left")
-        .withColumns({provider_column: billed_by, "cost_usd": F.coalesce(list_cost(), F.lit(0))})
+        calls.join(prices, ["model", *by], "left")
+        .withColumns({provider_column: billed_by, "cost_usd": cost})
         .drop("_listed", *_RATES)
     )
 

@@ -34,9 +34,9 @@ def chunk_meters(chunks: DataFrame) -> DataFrame:
     )
 
 
-def merge_meters(meters: DataFrame) -> DataFrame:
+def merge_meters(meters: DataFrame, *more: Column) -> DataFrame:
     """One meter per call. Order and repeats don't matter, so meters can be merged in any parts."""
-    return meters.groupBy("call_id").agg(*_merged())
+    return meters.groupBy("call_id").agg(*_merged(), *more)
 
 
 def read_meters(meters: DataFrame) -> DataFrame:

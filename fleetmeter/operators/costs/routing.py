@@ -55,6 +55,25 @@ def route(calls: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
+def with_candidates(calls: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add all ``candidates`` in the order in which ``route`` considers them, each once.
+
+    A candidate has ``provider``, ``model`` and ``list_order``.
+    """
+    available, offer = providers.where("has_key"), F.struct("provider", "model", "list_order")
+    listed = available.select(offer.alias("offer"), F.inline("routes")).dropna()
+    ranked = F.sort_array(F.collect_list(F.struct("preference", "offer.list_order", "offer")))
+    by_task = as_lookup(listed.groupBy("strategy", "task").agg(ranked["offer"].alias("_task")))
+    by_name = as_lookup(available.select("provider", offer))
+    joined = calls.join(by_task, ["strategy", "task"], "left")
+    for reason, column in _NAMED_CANDIDATES.items():
+        joined = joined.join(by_name.toDF(column, f"_{reason}"), column, "left")
+
+    by_rank = F.concat(F.coalesce("_task", F.array()), F.array("_primary", "_fallback"))
+    chosen = F.when(has_text(F.col("provider_override")), F.array("_override")).otherwise(by_rank)
+    return joined.select(*calls.columns, F.array_distinct(F.array_compact(chosen)).alias("candidates"))
+
+
 def to_every_provider(calls: DataFrame, providers: DataFrame) -> DataFrame:
     """Repeat each call for every available provider, adding ``provider`` and ``model``."""
     entries = providers.where("has_key").select("provider", "model")

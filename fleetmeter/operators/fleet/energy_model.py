@@ -1,11 +1,11 @@
 """A regression of a trip's energy on its distance, speed, temperature and vehicle.
 
-These influences multiply: a heavy model uses a fixed share more at any speed. So the model is
-linear in the logarithm of kWh per kilometre, which also keeps every prediction positive. It is
-solved from the normal equations, in one distributed pass and without iterating.
+Consumption in kWh per kilometre is first fitted over the measures, from the normal equations in one
+distributed pass. A heavy model then uses a fixed share more at any speed, so each drivetrain and
+each model gets a factor: the median of its trips' true over their fitted energy, which a failed
+sensor does not drag down.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.fleet.trips import kwh_per_km
+from fleetmeter.operators.skew import measured
 from fleetmeter.sources.workspace import materialize
 
 # Consumption is fitted as a broken line over each measure, bending at these points and flat
@@ -26,12 +27,11 @@ _BENDS = {
     "model_year": (1990, 2060),
 }
 
-# The commonest values of these columns get an effect of their own. Vehicles of rarer models are
-# described by their battery size alone.
-_CATEGORIES = ("model", "drivetrain")
-_MAX_CATEGORY_VALUES = 200
+# Every value of these columns gets a factor, drawn towards 1 as if by this many ordinary trips.
+_CATEGORIES = ("drivetrain", "model")
+_PRIOR_TRIPS = 2
 
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 
 # Used while there is no trip to learn from.
 _TYPICAL_KWH_PER_KM = 0.18
@@ -41,39 +41,51 @@ def predict_energy(trips: DataFrame, vehicles: DataFrame, since: date) -> DataFr
     """Learn from the trips before ``since`` and add ``predicted_kwh`` to the later ones.
 
     Each trip with a positive distance counts once. Missing measures and unregistered vehicles
-    are allowed for. No prediction lies outside the range of consumptions seen in training.
+    are allowed for. Trips that used no energy teach like any other; no prediction is negative.
     """
     moving = trips.where("distance_km > 0").drop("regen_kwh").distinct()
     described = materialize(moving.join(vehicles, "vehicle_id", "left"))
-    later = described.where(F.col("trip_date") >= since)
-    training = described.where((F.col("trip_date") < since) & (F.col("energy_kwh") > 0))
-    training = training.withColumn("label", F.log(kwh_per_km()))
+    is_training = (F.col("trip_date") < since) & F.col("energy_kwh").isNotNull()
+    predicted = _fit_measures(described, is_training)
+    for category in _CATEGORIES:
+        predicted = _scale_by(category, predicted, is_training)
+    return predicted.where(F.col("trip_date") >= since).select(*described.columns, "predicted_kwh")
 
+
+def _fit_measures(trips: DataFrame, is_training: Column) -> DataFrame:
+    """Add ``predicted_kwh`` by the measures alone. Longer trips count for more."""
+    trips = trips.withColumn("features", _features())
+    training = trips.where(is_training).withColumn("label", kwh_per_km())
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest is None:
-        rate = F.lit(_TYPICAL_KWH_PER_KM)
-    elif lowest == highest:
-        rate = F.exp(F.lit(lowest))
+    if lowest == highest:
+        rate = F.lit(_TYPICAL_KWH_PER_KM if lowest is None else lowest)
     else:
-        features = _features(_common_values(training))
-        learner = LinearRegression(solver="normal", regParam=_RIDGE)
-        model = learner.fit(training.withColumn("features", features))
-        later = model.transform(later.withColumn("features", features))
-        rate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
-    return later.select(*described.columns, (rate * F.col("distance_km")).alias("predicted_kwh"))
-
-
-def _common_values(training: DataFrame) -> list[tuple[str, str]]:
-    values = training.unpivot([], list(_CATEGORIES), "column", "value").dropna()
-    counts = values.groupBy("column", "value").count().orderBy(F.desc("count"), "column", "value")
-    return [(column, value) for column, value, _ in counts.take(_MAX_CATEGORY_VALUES)]
-
-
-def _features(common_values: Sequence[tuple[str, str]]) -> Column:
+        learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="distance_km")
+        trips = learner.fit(training).transform(trips)
+        rate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return trips.withColumn("predicted_kwh", F.greatest(rate, F.lit(0.0)) * F.col("distance_km"))
+
+
+def _scale_by(category: str, trips: DataFrame, is_training: Column) -> DataFrame:
+    # Rounded ratios keep the median's histogram small. Trips weigh by their fitted energy.
+    ratio = F.expr(
+        """expm1(percentile(
+            round(log1p(try_divide(greatest(energy_kwh, 0), predicted_kwh)), 3),
+            0.5,
+            bigint(100 * predicted_kwh)
+        ))"""
+    )
+    factor = (F.count("*") * ratio + _PRIOR_TRIPS) / (F.count("*") + _PRIOR_TRIPS)
+    factors = trips.where(is_training).groupBy(category).agg(factor.alias("factor"))
+    scaled = F.col("predicted_kwh") * F.coalesce("factor", F.lit(1.0))
+    joined = trips.join(measured(factors), category, "left")
+    return joined.withColumn("predicted_kwh", scaled).drop("factor")
+
+
+def _features() -> Column:
     terms = []
     for measure, bends in _BENDS.items():
         value = f"nanvl(double({measure}), NULL)"
         terms.append(f"double({value} IS NULL)")
         terms += [f"least(greatest({value}, {low}), {high})" for low, high in zip(bends, bends[1:])]
-    indicators = (F.col(column).eqNullSafe(value).cast("double") for column, value in common_values)
-    return array_to_vector(F.array(*map(F.expr, terms), *indicators))
+    return array_to_vector(F.array(*map(F.expr, terms)))

@@ -1,9 +1,9 @@
 """Reports on telemetry readings. A reading that was delivered twice counts twice unless noted."""
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import finite_or_null, round_half_up
@@ -27,6 +27,25 @@ def battery_by_location(readings: DataFrame) -> DataFrame:
     )
 
 
+def charge_totals(readings: DataFrame) -> DataFrame:
+    """Each reading as totals of its location, which ``add_charge_totals`` can combine."""
+    charge = finite_or_null(F.col("battery_pct"))
+    counts = charge.isNotNull().cast("long").alias("charges"), F.expr("1L AS log_count")
+    return readings.select("location", charge.alias("charge_total"), *counts)
+
+
+def add_charge_totals(totals: DataFrame) -> DataFrame:
+    """One row of ``charge_totals`` per location."""
+    sums = (F.sum(name).alias(name) for name in ("charge_total", "charges", "log_count"))
+    return totals.groupBy("location").agg(*sums)
+
+
+def battery_from_totals(totals: DataFrame) -> DataFrame:
+    """The rows of ``battery_by_location``, from each location's ``charge_totals``."""
+    mean_charge = round_half_up(F.try_divide("charge_total", "charges"), 1)
+    return totals.select("location", mean_charge.alias("avg_battery"), "log_count")
+
+
 def count_by_location(readings: DataFrame) -> DataFrame:
     """Readings per location."""
     return readings.groupBy("location").agg(F.count("*").alias("cnt"))
@@ -68,25 +87,25 @@ def cutoff(day: date) -> datetime:
     return datetime.combine(day, time(CUTOFF_HOUR), ZoneInfo(FLEET_ZONE))
 
 
-def daily_totals(readings: DataFrame) -> DataFrame:
-    """Totals of the valid readings, each counted once, per local day and location.
+def due_date(received_at: Column) -> Column:
+    """The date of the first daily run whose cutoff lies after an arrival."""
+    local = F.from_utc_timestamp(received_at, FLEET_ZONE)
+    return F.to_date(local + timedelta(hours=24 - CUTOFF_HOUR))
 
-    A reading is late if it missed the cutoff of the following morning. Totals of different
-    arrival periods add up, because all copies of a reading carry the same arrival time.
-    """
-    log_date = F.to_date(F.from_utc_timestamp("logged_at", FLEET_ZONE))
-    next_morning = log_date.cast("timestamp") + F.expr(f"INTERVAL {24 + CUTOFF_HOUR} HOURS")
-    late = F.from_utc_timestamp("received_at", FLEET_ZONE) >= next_morning
-    return (
-        readings.where(VALID_BATTERY)
-        .select("log_id", log_date.alias("log_date"), "location", "battery_pct", late.alias("late"))
-        .distinct()
-        .groupBy("log_date", "location")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("battery_pct").alias("battery_total"),
-            F.count_if("late").alias("late_readings"),
-        )
+
+def dated_readings(readings: DataFrame) -> DataFrame:
+    """The valid readings with their local ``log_date`` and their ``due_date``."""
+    log_date = F.to_date(F.from_utc_timestamp("logged_at", FLEET_ZONE)).alias("log_date")
+    due = due_date(F.col("received_at")).alias("due_date")
+    return readings.where(VALID_BATTERY).select("log_id", log_date, "location", "battery_pct", due)
+
+
+def daily_totals(dated: DataFrame) -> DataFrame:
+    """Totals of ``dated_readings``. One is late if it missed the next morning's cutoff."""
+    return dated.groupBy("log_date", "location", "due_date").agg(
+        F.count("*").alias("readings"),
+        F.sum("battery_pct").alias("battery_total"),
+        F.count_if(F.col("due_date") > F.date_add("log_date", 1)).alias("late_readings"),
     )
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
+from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch, task_group
 from fleetmeter.functions.times import from_epoch_ms, period_start
-from fleetmeter.operators.skew import in_few_tasks
 
 
 def tracking_rows(payload: DataFrame) -> DataFrame:
@@ -18,6 +17,7 @@ def tracking_rows(payload: DataFrame) -> DataFrame:
         F.to_date(time).alias("request_date"),
         "status_code",
         "total_tokens",
+        "timestamp_ms",
     )
 
 
@@ -46,9 +46,11 @@ def active_users(payload: DataFrame, days: int = 30) -> DataFrame:
     date = F.to_date(from_epoch_ms(F.col("timestamp_ms"))).alias("active_date")
     sketches = (
         payload.where("client_user_id IS NOT NULL AND timestamp_ms IS NOT NULL")
-        .transform(in_few_tasks)
-        .groupBy(date)
+        .select(date, task_group(), "client_user_id")
+        .groupBy("active_date", "task_group")
         .agg(distinct_sketch(F.col("client_user_id")).alias("users"))
+        .groupBy("active_date")
+        .agg(F.hll_union_agg("users").alias("users"))
     )
     own_users = F.when(F.col("age") == 0, distinct_estimate(F.col("users")))
     return (

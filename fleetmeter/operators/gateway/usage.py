@@ -2,12 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numbers import USD_PER_TOKEN, token_cost
 from fleetmeter.functions.times import parse_log_time
-from fleetmeter.operators.skew import in_few_tasks
 
 # The usage dashboard's datasets and the column that each is grouped by.
 DASHBOARD_DATASETS = {
@@ -70,15 +69,19 @@ def status_share(usage: DataFrame) -> DataFrame:
     return status_counts(usage).withColumn("pct", _percent_of(usage, F.col("count")))
 
 
-def latency_percentiles(usage: DataFrame, accuracy: int = 5000) -> DataFrame:
+def latency_percentiles(usage: DataFrame) -> DataFrame:
     """Median, 95th and 99th percentile latency of the successful requests per model.
 
-    The ranks are off by at most 1 / ``accuracy`` of the model's requests.
+    Latencies are whole milliseconds, so the log shrinks to a small histogram that gives exact ranks.
     """
-    quantiles = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
-    named = (quantiles[i].alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"]))
     timed = usage.where((F.col("status_code") == _OK) & F.col("latency_ms").isNotNull())
-    return in_few_tasks(timed).groupBy("model").agg(F.count("*").alias("requests"), *named)
+    model, count = Window.partitionBy("model"), F.sum("count")
+    histogram = timed.groupBy("model", "latency_ms").count().withColumn(
+        "percent", 100 * count.over(model.orderBy("latency_ms")) / count.over(model)
+    )
+    reached = {p: F.when(F.col("percent") >= p, F.col("latency_ms")) for p in (50, 95, 99)}
+    named = (F.min(latency).alias(f"p{p}_ms") for p, latency in reached.items())
+    return histogram.groupBy("model").agg(count.alias("requests"), *named)
 
 
 def dashboard_datasets(usage: DataFrame, usd_per_token: Decimal = USD_PER_TOKEN) -> DataFrame:

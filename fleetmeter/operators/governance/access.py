@@ -6,6 +6,7 @@ table or on either parent. Each may come through a different group.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +76,14 @@ def readable_tables(log: DataFrame) -> DataFrame:
 def resolve_callers(
     log: DataFrame, names: Sequence[str], groups: Collection[str], table: str | None = None
 ) -> list[Caller]:
-    """Look up which of ``groups`` some callers are in and, if given, whether they may read a table.
+    """Look up which of ``groups`` some callers are in and, if given, whether they may read a table."""
+    return [access[table] for access in resolve_access(log, names, groups, [table])]
+
+
+def resolve_access(
+    log: DataFrame, names: Sequence[str], groups: Collection[str], tables: Sequence[str | None]
+) -> list[dict[str | None, Caller]]:
+    """For each of some callers, who they are to each of some tables.
 
     One row per caller is collected, however many groups and grants there are.
     """
@@ -83,20 +91,24 @@ def resolve_callers(
         log.sparkSession, zip(names, names), {"member": "string", "principal": "string"}
     )
     acting_as = own_names.union(memberships(log, names).select("member", "group_name"))
-    needed = _needed_grants(table) if table else {}
+    needed = {table: _needed_grants(table) if table else {} for table in tables}
     suffices = F.lit(False)
-    for privilege, objects in needed.items():
+    for privilege, objects in chain.from_iterable(grants.items() for grants in needed.values()):
         suffices |= (F.col("setting") == privilege) & F.col("object_name").isin(objects)
 
     principal = F.col("principal")
-    found = (
-        acting_as.join(statements(log, "GRANT").where(suffices), "principal", "left")
-        .groupBy("member")
-        .agg(F.collect_set(F.when(principal.isin(*groups), principal)), F.collect_set("setting"))
+    found = acting_as.join(statements(log, "GRANT").where(suffices), "principal", "left")
+    found = found.groupBy("member").agg(
+        F.collect_set(F.when(principal.isin(*groups), principal)),
+        F.collect_set(F.struct("setting", "object_name")),
     )
+
+    def may_read(table: str | None, held: list) -> bool:
+        return all(any((right, on) in held for on in objects) for right, objects in needed[table].items())
+
     callers = {
-        name: Caller(name, frozenset(in_groups), set(privileges) == set(needed))
-        for name, in_groups, privileges in found.collect()
+        name: {table: Caller(name, frozenset(in_groups), may_read(table, held)) for table in tables}
+        for name, in_groups, held in found.collect()
     }
     return [callers[name] for name in names]
 

@@ -106,6 +106,24 @@ class GovernedTable:
             self.serve(caller, view)
 
 
+def with_fleet_policies(rows: DataFrame, filtered: bool, masked: Collection[str]) -> GovernedTable:
+    """Any table under the fleet's row filter, and with some of its columns masked.
+
+    The filter shows nothing of a table without a location. A mask stars out text and hides the rest.
+    """
+    table = GovernedTable(rows)
+    if filtered and "location" in rows.columns:
+        table.set_row_filter("location", TOKYO_ONLY)
+    elif filtered:
+        column, kind = rows.dtypes[0]
+        table.set_row_filter(column, Policy(view_name("no_rows", kind), "exempt", "BOOLEAN", kind))
+    for column, kind in rows.dtypes:
+        if column in masked:
+            hidden = Policy(view_name("hide", kind), "IF(exempt, value, NULL)", kind, kind)
+            table.set_mask(column, HIDE_VEHICLE_ID if kind == "string" else hidden)
+    return table
+
+
 def view_name(table: str, caller: str) -> str:
     """A view name that is the caller's alone, though Spark ignores the case of names."""
     digest = hashlib.sha256(caller.encode()).hexdigest()[:12]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.skew import fan_out_join, is_small, spread
+from fleetmeter.sources.tables import load_records
 from fleetmeter.sources.workspace import materialize
 
 _PAIR = ["source", "target"]
@@ -17,19 +18,59 @@ _FEW_PATHS = 2000
 # Depth is doubled while the longest paths outnumber the edges by no more than this factor.
 _THIN_FRONTIER = 4
 
-# From chosen sources, paths are followed edge by edge to this depth. A graph that is deeper still
-# is closed as a whole, which takes far fewer passes.
-_MAX_SINGLE_STEPS = 12
+# Up to this many paths from chosen sources are followed by plain lookups, without any shuffle.
+_MAX_LOOKED_UP_PATHS = 10_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every node that a different node reaches, at any depth.
 
-    Each pass extends only the longest paths so far. While those are few, as in chains and trees,
-    they are extended by all known paths, which doubles the depth covered. In a bushy graph that
-    would find each pair many times over, so there they grow by one edge.
+    Nodes that no edge leads to, such as the users among groups, are usually most of a graph. They
+    are left out while the rest is closed, and joined with it once.
     """
-    paths = longest = edges = materialize(_single_hops(edges).distinct())
+    edges = materialize(_single_hops(edges).distinct())
+    reached = edges.selectExpr("target AS source")
+    inner = _closure(materialize(edges.join(reached.distinct(), "source", "left_semi")))
+    paths = edges.unionByName(_extend(edges, edges.count(), inner))
+    return paths.groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
+
+
+def shortest_paths_from(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The ``shortest_paths`` that start at a few nodes, without working out those of the others."""
+    edges = materialize(_single_hops(edges))
+    if (few := _look_up_paths(edges, sources)) is not None:
+        return load_records(edges.sparkSession, few, dict(edges.dtypes))
+    paths = longest = materialize(edges.where(F.col("source").isin(list(sources))).distinct())
+    depth = 1
+    while longest_count := longest.count():
+        longest = _beyond(paths, depth, _extend(longest, longest_count, edges))
+        paths, depth = paths.unionByName(longest), depth + 1
+    return paths
+
+
+def _look_up_paths(edges: DataFrame, sources: Sequence[str]) -> list[tuple] | None:
+    """Walk the frontier by one filter per step; None as soon as the paths outgrow their bound."""
+    hops = {(source, source): 0 for source in sources}
+    frontier, depth = set(hops), 0
+    while frontier:
+        ends = F.col("source").isin(list({end for _, end in frontier}))
+        steps, depth = edges.where(ends).limit(_MAX_LOOKED_UP_PATHS + 1).collect(), depth + 1
+        if len(hops) + len(steps) > _MAX_LOOKED_UP_PATHS:
+            return None
+        onward = {(s, step.target) for step in steps for s in sources if (s, step.source) in frontier}
+        frontier = onward - hops.keys()
+        hops |= dict.fromkeys(frontier, depth)
+    return [(*pair, count) for pair, count in hops.items() if count]
+
+
+def _closure(edges: DataFrame) -> DataFrame:
+    """All shortest paths over distinct edges. Each pass extends only the longest paths so far.
+
+    While those are few, as in chains and trees, they are extended by all known paths, which doubles
+    the depth covered. In a bushy graph that would find each pair many times over, so there they
+    grow by one edge.
+    """
+    paths = longest = edges
     longest_count = edge_count = edges.count()
     depth = 1
     while longest_count:
@@ -41,19 +82,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def shortest_paths_from(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """The ``shortest_paths`` that start at a few nodes, without working out those of the others."""
-    from_sources = F.col("source").isin(list(sources))
-    edges = _single_hops(edges)
-    paths = longest = materialize(edges.where(from_sources).distinct())
-    for depth in range(1, _MAX_SINGLE_STEPS + 1):
-        if not (longest_count := longest.count()):
-            return paths
-        longest = _beyond(paths, depth, _extend(longest, longest_count, edges))
-        paths = paths.unionByName(longest)
-    return shortest_paths(edges).where(from_sources)
-
-
 def _single_hops(edges: DataFrame) -> DataFrame:
     return edges.where("source != target").select(*_PAIR, F.lit(1).alias("hops"))
 

@@ -25,6 +25,13 @@ def echo(request: Column) -> Column:
     return make_reply(text, F.length(request["prompt"]), F.length(text))
 
 
+def echo_with_outages(request: Column) -> Column:
+    """``echo`` for a failover drill: each provider is down every third hour, by its list order."""
+    is_down = (F.col("list_order").cast("long") + F.hour("called_at")) % 3 == 0
+    outage = make_reply(F.lit(None).cast("string")).withField("error", F.lit("provider is down"))
+    return F.when(is_down, outage).otherwise(echo(request))
+
+
 def mirror_client(request: dict) -> dict:
     """Answer with the prompt backwards, and fail like a real model on one that is too long."""
     prompt = request["prompt"]

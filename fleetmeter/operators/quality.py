@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
 from fleetmeter.functions.numbers import finite_or_null
-from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch
-from fleetmeter.operators.skew import in_few_tasks
+from fleetmeter.functions.sketches import distinct_estimate, distinct_sketch, task_group
 
 # Rule name -> SQL condition that a good row meets. A condition that comes out null fails.
 Rules = Mapping[str, str]
@@ -59,12 +58,25 @@ def profile(rows: DataFrame) -> DataFrame:
 
     The range covers finite numbers, and times as epoch seconds; it is null for other types.
     """
-    profiles = F.array(*(_column_profile(field) for field in rows.schema))
-    return in_few_tasks(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    grouped = rows.select(F.struct("*").alias("row"), task_group()).groupBy("task_group")
+    parts = grouped.agg(F.array(*map(_part_profile, rows.schema)).alias("parts"))
+    merged = (_merged_profile(name, F.col("parts")[n]) for n, name in enumerate(rows.columns))
+    return parts.agg(F.array(*merged).alias("profiles")).select(F.inline("profiles"))
 
 
-def _column_profile(field: StructField) -> Column:
-    value = F.col(field.name)
+def _merged_profile(name: str, part: Column) -> Column:
+    counts = (F.zeroifnull(F.sum(part[count])).alias(count) for count in ("row_count", "null_count"))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        *counts,
+        distinct_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_count"),
+        F.min(part["min_value"]).alias("min_value"),
+        F.max(part["max_value"]).alias("max_value"),
+    )
+
+
+def _part_profile(field: StructField) -> Column:
+    value = F.col("row")[field.name]
     if isinstance(field.dataType, NumericType):
         number = finite_or_null(value.cast("double"))
     elif isinstance(field.dataType, TimestampType | TimestampNTZType):
@@ -72,10 +84,9 @@ def _column_profile(field: StructField) -> Column:
     else:
         number = F.lit(None).cast("double")
     return F.struct(
-        F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(value.isNull()).alias("null_count"),
-        distinct_estimate(distinct_sketch(value)).alias("distinct_count"),
+        distinct_sketch(value).alias("sketch"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )

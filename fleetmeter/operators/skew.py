@@ -17,8 +17,6 @@ MAX_LOOKUP_ROWS = 10_000
 # How often a group of the largest allowed size is expected to occur in the sample that finds it.
 _SAMPLED_PER_GROUP = 100
 
-_MAX_SKETCHES = 2000
-
 
 def is_small(row_count: int) -> bool:
     """Whether that many narrow rows may be broadcast."""
@@ -152,12 +150,3 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks)
-
-
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks, without a shuffle, ahead of an aggregate with a large state.
-
-    Each task sends a whole sketch to the one that merges them. From the million splits of a very
-    large table, that would be more than the merging task can take.
-    """
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SKETCHES))

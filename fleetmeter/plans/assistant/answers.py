@@ -1,7 +1,7 @@
 """Jobs that answer a table of questions, and the steps of answering on their own.
 
 Answers are stored by question. Started again with the same ``work_dir``, a job handles only the
-questions that have no answer yet.
+questions that have no answer yet, which includes those on which a model failed.
 """
 
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmeter.functions.text import SEPARATORS, WHITE_SPACE
 from fleetmeter.operators.assistant import answering, generated_sql
 from fleetmeter.operators.assistant.answering import Services
 from fleetmeter.operators.inference import Model, paced
@@ -21,7 +22,11 @@ _KEY = ["question_id"]
 
 
 def stored_answers(
-    questions: DataFrame, folder: str, name: str, answer: Callable[[DataFrame], DataFrame]
+    questions: DataFrame,
+    folder: str,
+    name: str,
+    answer: Callable[[DataFrame], DataFrame],
+    finished: str = "answered",
 ) -> DataFrame:
     """Answer the questions that the table ``name`` lacks, and return the whole table.
 
@@ -29,7 +34,9 @@ def stored_answers(
     """
     asked = [*_KEY, "user_id", "session_id", "question"]
     recordings = [column for column in questions.columns if column not in asked]
-    return compute_once(questions, _KEY, lambda new: answer(new).drop(*recordings), folder, name)
+    return compute_once(
+        questions, _KEY, lambda new: answer(new).drop(*recordings), folder, name, finished
+    )
 
 
 def agent_answer_batch(
@@ -70,10 +77,12 @@ def text_to_sql_answers(
     work_dir: str | None = None,
     sql_writer: Model = Services().sql_writer,
     summarizer: Model = generated_sql.first_row_model,
+    timeout_seconds: float = generated_sql.TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Have a model write SQL for each question, run it on the fleet tables and summarise the rows.
 
-    ``status`` is ``answered``, ``no_rows``, ``refused`` or ``failed``; ``error`` says why.
+    ``status`` is ``answered``, ``no_rows``, ``refused`` or ``failed``; ``error`` says why. A
+    statement is cancelled after ``timeout_seconds``, and none that has finished is run again.
     """
     folder = work_folder(spark, work_dir)
     questions = _questions(spark, data_dir)
@@ -81,10 +90,11 @@ def text_to_sql_answers(
     def write(new: DataFrame) -> DataFrame:
         return answering.write_sql(paced(new, _KEY, [sql_writer]), sql_writer)
 
-    written = stored_answers(questions, folder, "written_sql", write)
-    sandbox = generated_sql.SqlSandbox(spark, data_dir, answering.QUESTION_TABLES)
+    written = stored_answers(questions, folder, "written_sql", write, "sql_error IS NULL")
+    tables = answering.QUESTION_TABLES
+    sandbox = generated_sql.SqlSandbox(spark, data_dir, tables, folder, timeout_seconds)
     answer = partial(generated_sql.answer, sandbox=sandbox, summarizer=summarizer)
-    answers = compute_once(written, _KEY, answer, folder, "sql_answers")
+    answers = compute_once(written.drop("is_final"), _KEY, answer, folder, "sql_answers", "answered")
     return answers.select(*_KEY, "status", "sql_text", "context", "answer", "error")
 
 
@@ -95,7 +105,8 @@ def question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded model-written SQL without its code fence, and whether it starts with SELECT."""
-    written = answering.write_sql(_questions(spark, data_dir), Services().sql_writer)
+    questions, blanks = _questions(spark, data_dir), WHITE_SPACE + SEPARATORS
+    written = answering.write_sql(questions, Services().sql_writer, blanks=blanks)
     return written.select(*_KEY, "sql_text", "accepted")
 
 

@@ -1,5 +1,6 @@
 """Jobs that measure how well the assistant answers and routes."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,8 @@ from fleetmeter.sources.stored import publish
 from fleetmeter.sources.tables import read_table
 from fleetmeter.sources.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
 
 def agent_evaluation_run(
     spark: SparkSession,
@@ -24,17 +27,27 @@ def agent_evaluation_run(
     services: Services = Services(),
     scorers: Sequence[Scorer] = SCORERS,
     judge: Judge = evaluation.rule_judge,
+    judge_name: str | None = None,
 ) -> DataFrame:
     """Answer every question once, store a verdict per question and scorer, and report pass rates.
 
     The rates tell answers from the query ``service`` apart from those of the plain ``model``.
+    A question that an outage left unanswered or unjudged counts in no rate, is reported as
+    ``unjudged`` in ``pass_rates``, and is tried again by the next start. A verdict stands as long as
+    the answer, the guidelines and the judge do; ``judge_name`` tells judges of one kind apart.
     """
     folder = work_folder(spark, work_dir)
     answers = routed_answers(read_table(spark, data_dir, "agent_questions"), folder, services)
-    answers = answers.select("question_id", "source", "question", "answer")
     answers = answers.replace("fallback", "model", subset="source")
-    verdicts = _stored_verdicts(answers, "question_id", scorers, judge, folder, "answer_verdicts")
-    return publish(evaluation.pass_rates(verdicts, ["source"]), folder, "pass_rates")
+    answered = answers.where("answered").select("question_id", "source", "question", "answer")
+    cases = _cases(answered, scorers, judge_name or getattr(judge, "__qualname__", "judge"))
+    verdicts = _stored_verdicts(cases, "question_id", judge, folder, "answer_verdicts")
+    unanswered = evaluation.cases(answers.where("NOT answered").select("source"), scorers)
+    rates = evaluation.pass_rates(verdicts.unionByName(unanswered, True), ["source"])
+    rates = publish(rates, folder, "pass_rates")
+    if unjudged := rates.agg(F.sum("unjudged")).first()[0]:
+        log.warning("%d verdicts are missing; the next start tries them again", unjudged)
+    return rates.drop("unjudged")
 
 
 def model_judged_evaluation(
@@ -43,11 +56,17 @@ def model_judged_evaluation(
     work_dir: str | None = None,
     model: Model = evaluation.offline_judge_model,
     scorers: Sequence[Scorer] = SCORERS,
+    judge_name: str | None = None,
 ) -> DataFrame:
-    """Have a model judge every traced answer against each scorer's guidelines, with a rationale."""
+    """Have a model judge every traced answer against each scorer's guidelines, with a rationale.
+
+    The next start asks again where no verdict was reached, and for new guidelines or a new judge.
+    ``judge_name`` tells live models apart.
+    """
     runs = traces.finished_runs(read_table(spark, data_dir, "agent_spans")).distinct()
     judge, folder = evaluation.model_judge(model), work_folder(spark, work_dir)
-    verdicts = _stored_verdicts(runs, "span_id", scorers, judge, folder, "trace_verdicts")
+    cases = _cases(runs, scorers, judge_name or getattr(model, "__qualname__", "live model"))
+    verdicts = _stored_verdicts(cases, "span_id", judge, folder, "trace_verdicts")
     return verdicts.select("span_id", "scorer", "trace_id", "passed", "rationale")
 
 
@@ -78,11 +97,16 @@ def question_route_classifier(
     return routed.select("question_id", "predicted_route", "p_data")
 
 
-def _stored_verdicts(
-    answers: DataFrame, key: str, scorers: Sequence[Scorer], judge: Judge, folder: str, name: str
-) -> DataFrame:
+def _cases(answers: DataFrame, scorers: Sequence[Scorer], judge_name: str) -> DataFrame:
+    """The cases, each with its ``judge`` and a ``digest`` of all that its verdict rests on."""
+    digest = F.xxhash64(F.lit(judge_name), "guidelines", "question", "answer")
+    return evaluation.cases(answers, scorers).withColumns({"judge": F.lit(judge_name), "digest": digest})
+
+
+def _stored_verdicts(cases: DataFrame, row_id: str, judge: Judge, folder: str, name: str) -> DataFrame:
     def decide(new: DataFrame) -> DataFrame:
         return judge(new).drop("guidelines", "question", "answer")
 
-    stored = compute_once(evaluation.cases(answers, scorers), [key, "scorer"], decide, folder, name)
-    return stored.where(F.col("scorer").isin([scorer.name for scorer in scorers]))
+    key = [row_id, "scorer", "digest"]
+    stored = compute_once(cases, key, decide, folder, name, finished="passed IS NOT NULL")
+    return stored.join(cases, key, "left_semi")

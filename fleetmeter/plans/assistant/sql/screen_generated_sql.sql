@@ -1,6 +1,6 @@
 WITH stripped AS (
     SELECT *, regexp_replace(coalesce(sql_reply, ''),
-        '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS reply
+        '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS reply
     FROM agent_questions
 ), opened AS (
     SELECT *, substr(reply, instr(reply, chr(10)) + 1) AS body FROM stripped
@@ -10,7 +10,7 @@ WITH stripped AS (
     FROM opened
 ), cleaned AS (
     SELECT question_id, CASE WHEN starts_with(reply, '```')
-        THEN regexp_replace(inside, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+        THEN regexp_replace(inside, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
         ELSE reply END AS sql_text
     FROM closed
 )

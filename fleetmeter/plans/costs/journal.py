@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.operators.costs import ledger
 from fleetmeter.sources.ledger_csv import append_ledger_files, is_delivered, read_ledger_files
+from fleetmeter.sources.schemas import Columns
 from fleetmeter.sources.stored import StoredTable
 
 _COLUMNS = {
@@ -33,13 +34,18 @@ _SUCCEEDED = "error IS NULL"
 
 
 class CallJournal:
-    """The journal and the ledger in a job's folder."""
+    """The journal and the ledger in a job's folder. The journal may keep ``more`` columns."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, more: Columns | None = None):
         self._spark = spark
-        self._table = StoredTable(spark, folder, "call_journal", _COLUMNS, "posting")
+        columns = {**(more or {}), **_COLUMNS}
+        self._table = StoredTable(spark, folder, "call_journal", columns, "posting")
         self.ledger_dir = f"{folder}/ledger"
 
+    def attempts(self) -> DataFrame:
+        """Everything that was ever posted."""
+        return self._table.read()
+
     def finished(self) -> DataFrame:
         """The calls that were answered, with their unrounded cost."""
         return self._table.read().where(_SUCCEEDED)
@@ -71,4 +77,4 @@ class CallJournal:
 
     def read_ledger(self) -> DataFrame:
         """The ledger's lines, read back from its CSV files and typed."""
-        return ledger.from_lines(read_ledger_files(self._spark, self.ledger_dir))
+        return ledger.from_lines(read_ledger_files(self._spark, self.ledger_dir).drop("fault"))

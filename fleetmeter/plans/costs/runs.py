@@ -4,6 +4,8 @@ Replies are stored before anything else is done with them, and a job that is sta
 same ``work_dir`` leaves out what it has finished. So no reply is paid for twice.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from fleetmeter.plans.costs.journal import CallJournal
 from fleetmeter.plans.resumable import compute_once
 from fleetmeter.sources.stored import publish
 from fleetmeter.sources.tables import read_table, read_tables
-from fleetmeter.sources.workspace import work_folder
+from fleetmeter.sources.workspace import materialize, work_folder
 
 _BILLED = ["provider", "model", "in_tok", "out_tok"]
+_ATTEMPT = {"started_at": "timestamp", "attempt": "int", "called": "string"}
 
 
 def batch_infer(
@@ -43,7 +46,10 @@ def compare_providers(
     work_dir: str | None = None,
     model: Model = offline_models.echo,
 ) -> DataFrame:
-    """Send every prompt to every provider that has a key, and list tokens and cost side by side."""
+    """Send every prompt to every provider that has a key, and list tokens and cost side by side.
+
+    A failed call has no cost. It is listed in ``failed_calls`` and sent again by the next start.
+    """
     folder = work_folder(spark, work_dir)
     calls, providers = read_tables(spark, data_dir, "router_calls", "providers")
     requests = routing.to_every_provider(calls.select("call_id", "prompt"), providers)
@@ -51,7 +57,9 @@ def compare_providers(
     def send(new: DataFrame) -> DataFrame:
         return infer(new, ["call_id", "provider"], model, routed=True).drop("prompt")
 
-    results = compute_once(requests, ["call_id", "provider"], send, folder, "provider_replies")
+    key = ["call_id", "provider"]
+    results = compute_once(requests, key, send, folder, "provider_replies", "error IS NULL")
+    publish(results.where("error IS NOT NULL").select(*key, "error"), folder, "failed_calls")
     priced = pricing.price(results, providers, provider_column="listed_by")
     return priced.select("call_id", *_BILLED, F.col("cost_usd").cast("double"))
 
@@ -81,6 +89,44 @@ def routed_inference_run(
     return finished.select("call_id", "task", *_BILLED, F.col("cost_usd").cast(MONEY))
 
 
+def provider_failover_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    model: Model = offline_models.echo_with_outages,
+) -> DataFrame:
+    """Pass each call from provider to provider until one answers, and bill only the answers.
+
+    Returns the attempts of each call's latest start; the journal keeps all, with their errors.
+    Calls without a candidate go to ``unrouted_calls``. Those that nobody answered go to
+    ``unanswered_calls``, and the next start tries them again from their first candidate.
+    """
+    folder, now = work_folder(spark, work_dir), F.lit(datetime.now(UTC))
+    journal = CallJournal(spark, folder, _ATTEMPT)
+    calls, providers = read_tables(spark, data_dir, "router_calls", "providers")
+    waiting = materialize(routing.with_candidates(journal.unfinished(calls), providers))
+    publish(waiting.where("size(candidates) = 0").drop("candidates"), folder, "unrouted_calls")
+
+    pending = routable = waiting.where("size(candidates) > 0")
+    attempt = 1
+    while not pending.isEmpty():
+        turn = pending.select("*", F.inline(F.slice("candidates", attempt, 1)))
+        marks = {"started_at": now, "attempt": F.lit(attempt), "called": F.col("provider")}
+        sent = infer(turn.withColumns(marks), ["call_id"], model, routed=True)
+        journal.post(pricing.price(sent, providers))
+        failed = journal.failed().where((F.col("started_at") == now) & (F.col("attempt") == attempt))
+        pending = routable.where(F.size("candidates") > attempt).join(failed, "call_id", "left_semi")
+        attempt += 1
+    publish(journal.unfinished(routable).drop("candidates"), folder, "unanswered_calls")
+
+    start = ["call_id", "started_at"]
+    earlier = journal.attempts().where(F.col("started_at") != now)
+    earlier = earlier.join(journal.finished().select(*start), start, "left_semi")
+    latest = journal.attempts().where(F.col("started_at") == now).unionByName(earlier)
+    outcome = "error IS NULL AS answered", f"CAST(cost_usd AS {MONEY}) AS cost_usd"
+    return latest.selectExpr("call_id", "attempt", "called AS provider", "model", *outcome)
+
+
 def logged_replies_to_ledger(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

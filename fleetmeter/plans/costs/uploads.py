@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.operators.costs import ledger
 from fleetmeter.sources.catalog import CatalogSchema
 from fleetmeter.sources.ledger_csv import append_ledger_files, read_ledger_files
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.tables import stream_table
 from fleetmeter.sources.workspace import work_folder
+from fleetmeter.streaming.runner import Streams
 
 COST_TABLE = "model_costs"
 REJECTED_TABLE = "model_costs_rejected"
@@ -18,12 +19,17 @@ TILES_TABLE = "cost_dashboard"
 
 
 def upload_ledger(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Deliver the raw ledger, once and unchanged, to a job's upload folder, and return that.
+    """Deliver each file of the raw ledger, once and unchanged, to a job's upload folder.
 
-    Any other CSV file that is put there is picked up along with it.
+    Returns that folder. Any other CSV file that is put there is picked up too.
     """
     uploads = f"{folder}/uploads"
-    append_ledger_files(read_table(spark, data_dir, "cost_ledger"), uploads, "raw-ledger")
+
+    def deliver(lines: DataFrame, batch: int) -> None:
+        append_ledger_files(lines, uploads, f"ledger-{batch}")
+
+    with Streams(folder) as streams:
+        streams.each_batch("uploads", stream_table(spark, data_dir, "cost_ledger"), deliver)
     return uploads
 
 

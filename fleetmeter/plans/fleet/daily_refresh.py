@@ -1,38 +1,38 @@
 """The daily production job: fold newly arrived readings into a summary by day and location.
 
-A run stores the totals of what it took under the date of the last finished run. A retry therefore
-replaces the totals of a failed attempt instead of adding to them. The summary of the months that
-it touched is then added up again from all stored totals, and only then is the run recorded.
-
-The record also says which files the run has used up, so the next one reads only the newer files.
+Progress is kept per file: up to which cutoff its rows were taken, and whether any are left. So a
+file that lands late is taken in full, whatever times its rows carry, and a used-up file is never
+opened again. Each reading is stored once, beside the others that were due in the same run. The
+totals of those arrival days and the summary of their months are then worked out anew, and only then
+is the progress recorded. Every step can therefore be repeated after a failure.
 """
 
 import logging
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.fleet import telemetry
-from fleetmeter.sources.stored import StoredTable, publish
-from fleetmeter.sources.tables import load_records, read_table
-from fleetmeter.sources.workspace import work_folder
+from fleetmeter.operators.ranking import latest_per
+from fleetmeter.sources.stored import StoredTable
+from fleetmeter.sources.tables import file_version, load_records, read_files, table_files
+from fleetmeter.sources.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
 ENVIRONMENTS = ("dev", "staging", "prod")
 
-_KEY = {"log_date": "date", "location": "string", "readings": "bigint"}
-_TOTALS = _KEY | {"battery_total": "double", "late_readings": "bigint", "after_run": "string"}
-_SUMMARY = _KEY | {"avg_battery": "double", "late_readings": "bigint", "month": "date"}
-_RUNS = {
-    "run_date": "date",
-    "readings": "bigint",
-    "finished_at": "timestamp",
-    # Files last changed before this epoch millisecond are used up; their rows are counted too.
-    "used_up_before": "bigint",
-    "used_up_rows": "bigint",
-}
+_SOURCE = "vehicle_logs"
+_KEY = {"log_date": "date", "location": "string"}
+_TAKEN = {"log_id": "string", **_KEY, "battery_pct": "double", "due_date": "date"}
+_COUNTED = _KEY | {"readings": "bigint"}
+_TOTALS = _COUNTED | {"battery_total": "double", "late_readings": "bigint", "due_date": "date"}
+_SUMMARY = _COUNTED | {"avg_battery": "double", "late_readings": "bigint", "month": "date"}
+_RUNS = {"run_date": "date", "readings": "bigint", "finished_at": "timestamp"}
+# The last run that took rows from a file, and the run in which its newest row is due.
+_PROGRESS = {"file": "string", "taken_until": "date", "last_due": "date"}
 
 
 class DailyRefresh:
@@ -41,43 +41,64 @@ class DailyRefresh:
     def __init__(self, spark: SparkSession, work_dir: str, environment: str):
         if environment not in ENVIRONMENTS:
             raise ValueError(f"the environment is one of {ENVIRONMENTS}, not {environment!r}")
-        folder = f"{work_dir}/{environment}"
+        self._spark, folder = spark, f"{work_dir}/{environment}"
         self.runs = StoredTable(spark, folder, "refresh_runs", _RUNS)
-        self._totals = StoredTable(spark, folder, "daily_totals", _TOTALS, "after_run")
+        self._progress = StoredTable(spark, folder, "source_files", _PROGRESS)
+        self._taken = StoredTable(spark, folder, "taken_readings", _TAKEN, "due_date")
+        self._totals = StoredTable(spark, folder, "arrival_totals", _TOTALS)
         self._summary = StoredTable(spark, folder, "daily_summary", _SUMMARY, "month")
 
     def summary(self) -> DataFrame:
         """Readings, mean charge and late readings per local day and location."""
         return self._summary.read().drop("month")
 
-    def run(self, readings: DataFrame, run_date: date) -> None:
-        """Take what arrived between the last finished run and this date's cutoff.
-
-        ``readings`` must come straight from files, as from ``read_table``.
-        """
-        last = self.runs.read().orderBy(F.desc("run_date")).first()
-        last_run = last and last.run_date
-        if last_run and run_date <= last_run:
-            log.info("Nothing to do for %s: the run of %s has finished", run_date, last_run)
+    def catch_up(self, data_dir: str) -> None:
+        """Take everything: one run for the backlog, and one for the newest day's arrivals."""
+        if last_due := self._open_files(data_dir).agg(F.max("last_due")).first()[0]:
+            self.run(data_dir, last_due - timedelta(days=1))
+            self.run(data_dir, last_due)
+
+    def run(self, data_dir: str, run_date: date) -> None:
+        """Take the readings that arrived before this date's cutoff and that no run has taken."""
+        files = self._open_files(data_dir).where(~(F.col("taken_until") >= run_date).eqNullSafe(True))
+        # Spark lists the files of any scan in one place, so these lists are no larger than its own.
+        by_progress = files.groupBy("taken_until").agg(F.collect_list("path")).collect()
+        if not by_progress and not self.runs.read().where(F.col("run_date") >= run_date).isEmpty():
+            log.info("Nothing to do for %s", run_date)
             return
-
-        in_open_files = _without_used_up_files(readings, last)
-        in_time = F.col("received_at") < telemetry.cutoff(run_date)
-        arrivals = in_open_files.where(in_time)
-        if last_run:
-            arrivals = arrivals.where(F.col("received_at") >= telemetry.cutoff(last_run))
-        taken = self._merge(telemetry.daily_totals(arrivals), last_run)
-
-        oldest_open = F.min(F.when(~in_time, _file_time()))
-        (before,) = in_open_files.agg(F.coalesce(oldest_open, F.max(_file_time()))).first()
-        record = (run_date, taken, datetime.now(UTC), before, _rows_before(readings, before))
-        self.runs.append(load_records(readings.sparkSession, [record], _RUNS))
-
-    def _merge(self, totals: DataFrame, last_run: date | None) -> int:
-        """Store a run's totals and update the months they touch; returns the readings in them."""
-        totals = publish(totals, self._totals.path, f"after_run={last_run or 'none'}")
-        per_month = dict(totals.groupBy(_month()).agg(F.sum("readings")).collect())
+        parts = [self._arrivals(paths, since, run_date) for since, paths in by_progress]
+        taken = self._merge(reduce(DataFrame.union, parts)) if parts else 0
+        self.runs.append(load_records(self._spark, [(run_date, taken, datetime.now(UTC))], _RUNS))
+        self._progress.append(files.withColumn("taken_until", F.lit(run_date)))
+
+    def _open_files(self, data_dir: str) -> DataFrame:
+        """The ``path`` and the progress of each file that may hold rows that no run has taken."""
+        latest = (F.max(column).alias(column) for column in ("taken_until", "last_due"))
+        progress = self._progress.read().groupBy("file").agg(*latest)
+        files = table_files(self._spark, data_dir, _SOURCE).join(progress, "file", "left")
+        files = materialize(files.where("taken_until IS NULL OR taken_until < last_due"))
+        new = [row.path for row in files.where("taken_until IS NULL").collect()]
+        if not new:
+            return files
+        newest = telemetry.due_date(F.max("received_at")).alias("newest")
+        ends = read_files(self._spark, _SOURCE, new).groupBy(file_version()).agg(newest)
+        files = files.join(ends, "file", "left")
+        return materialize(files.withColumn("last_due", F.coalesce("last_due", "newest")))
+
+    def _arrivals(self, paths: list[str], since: date | None, until: date) -> DataFrame:
+        received = F.col("received_at")
+        readings = read_files(self._spark, _SOURCE, paths).where(received < telemetry.cutoff(until))
+        return readings.where(received >= telemetry.cutoff(since)) if since else readings
+
+    def _merge(self, arrivals: DataFrame) -> int:
+        """Store the new readings and update what they touch; returns how many were valid."""
+        dated = materialize(telemetry.dated_readings(arrivals).distinct())
+        self._taken.append(self._taken.missing(dated, ["log_id"]))
+        self._totals.append(telemetry.daily_totals(self._taken.read_beside(dated)))
+        per_month = dict(dated.groupBy(_month()).count().collect())
         touched = self._totals.read().where(_month().isin(*per_month))
+        # An arrival day only ever gains readings, so its highest totals are the current ones.
+        touched = latest_per(touched, [*_KEY, "due_date"], ["readings"])
         self._summary.replace_partitions(telemetry.daily_summary(touched).select("*", _month()))
         return sum(per_month.values())
 
@@ -93,36 +114,13 @@ def telemetry_daily_refresh(
 
     Without a date it catches up: one run for the backlog, and one for the newest day's arrivals.
     """
-    readings = read_table(spark, data_dir, "vehicle_logs")
     refresh = DailyRefresh(spark, work_folder(spark, work_dir), environment)
-    for day in [run_date] if run_date else _catch_up_dates(readings):
-        refresh.run(readings, day)
+    if run_date:
+        refresh.run(data_dir, run_date)
+    else:
+        refresh.catch_up(data_dir)
     return refresh.summary()
 
 
-def _without_used_up_files(readings: DataFrame, last: Row | None) -> DataFrame:
-    """Skip the files that earlier runs used up, unless one has since been slipped in among them."""
-    if not last or not last.used_up_rows:
-        return readings
-    unchanged = _rows_before(readings, last.used_up_before) == last.used_up_rows
-    return readings.where(_file_time() >= last.used_up_before) if unchanged else readings
-
-
-def _rows_before(readings: DataFrame, file_time: int | None) -> int:
-    """Count the rows of the older files, which takes only their footers."""
-    return readings.where(_file_time() < file_time).count()
-
-
-def _file_time() -> Column:
-    return F.unix_millis("_metadata.file_modification_time")
-
-
-def _catch_up_dates(readings: DataFrame) -> list[date]:
-    newest = F.from_utc_timestamp(F.max("received_at"), telemetry.FLEET_ZONE)
-    last_cutoff_before = F.to_date(newest - timedelta(hours=telemetry.CUTOFF_HOUR))
-    (day,) = readings.agg(last_cutoff_before).first()
-    return [day, day + timedelta(days=1)] if day else []
-
-
 def _month() -> Column:
     return F.trunc("log_date", "month").alias("month")

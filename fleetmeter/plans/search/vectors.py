@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.search import approximate, exact
+from fleetmeter.operators.search.approximate import IndexSettings
 from fleetmeter.sources.tables import read_table
 
 DIMENSIONS = 64
@@ -20,8 +21,9 @@ def vector_neighbors_approx(
     data_dir: str,
     k: int = 5,
     max_shortfall: float = approximate.MAX_SHORTFALL,
+    settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
     """Near neighbours of every document vector, by cosine."""
     items = searchable(read_table(spark, data_dir, "embeddings"))
-    found = approximate.neighbors(items, k, max_shortfall)
+    found = approximate.neighbors(items, k, max_shortfall, settings)
     return found.selectExpr("query_id AS vec_id", "position", "item_id AS neighbor_id", "cosine")

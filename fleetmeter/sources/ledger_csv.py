@@ -1,11 +1,13 @@
 """The cost ledger's exchange format: CSV files with a header and seven text fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmeter.session import use_utc
 from fleetmeter.sources import files
 from fleetmeter.sources.schemas import TABLES, ddl
 from fleetmeter.sources.tables import STREAM_OPTIONS, load_records
+from fleetmeter.sources.workspace import materialize
 
 LEDGER_COLUMNS = TABLES["cost_ledger"]
 
@@ -19,7 +21,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = _DIALECT | {"multiLine": True, "recursiveFileLookup": True}
+_READ_OPTIONS = _DIALECT | {
+    # Spark would skip the first line unseen; ``checked_lines`` reads it instead.
+    "header": False,
+    "multiLine": True,
+    # Left to detect CRLF line ends, Spark would also rewrite those within quotes.
+    "lineSep": "\n",
+    "columnNameOfCorruptRecord": "malformed",
+    "recursiveFileLookup": True,
+}
+_RECORD = ddl(LEDGER_COLUMNS | {"malformed": "string"})
 
 
 def is_delivered(spark: SparkSession, folder: str, delivery: str) -> bool:
@@ -39,15 +50,55 @@ def append_ledger_files(lines: DataFrame, folder: str, delivery: str) -> None:
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all CSV files below a folder, as text. Empty fields are null."""
+    """The ``checked_lines`` of all CSV files below a folder."""
     use_utc(spark)
     if not files.exists(spark, folder):
-        return load_records(spark, [], LEDGER_COLUMNS)
-    return spark.read.schema(ddl(LEDGER_COLUMNS)).options(**_READ_OPTIONS).csv(folder)
+        return load_records(spark, [], LEDGER_COLUMNS | {"fault": "string"})
+    return checked_lines(_with_file(spark.read.schema(_RECORD).options(**_READ_OPTIONS).csv(folder)))
 
 
 def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_ledger_files``, as a stream that takes each file once."""
+    """A stream that takes each file once. Pass each micro-batch to ``checked_lines``."""
     use_utc(spark)
-    reader = spark.readStream.schema(ddl(LEDGER_COLUMNS)).options(**_READ_OPTIONS)
-    return reader.options(**STREAM_OPTIONS).csv(folder)
+    reader = spark.readStream.schema(_RECORD).options(**_READ_OPTIONS, **STREAM_OPTIONS)
+    return _with_file(reader.csv(folder))
+
+
+def checked_lines(records: DataFrame) -> DataFrame:
+    """The data lines of whole files as text, each field under the name that its header gives it.
+
+    Empty fields are null. ``fault`` says what is wrong if a line has too many or too few fields,
+    or if its file does not begin with the seven names, in any order. Files are parsed once, and
+    everything after that is shared among tasks however large a file is.
+    """
+    # Numbering first keeps the order; parsing every column is what reveals a wrong width.
+    placed = records.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(placed.hint("rebalance", "file", "place"))
+    fields = F.array(*LEDGER_COLUMNS)
+    headers = placed.groupBy("file").agg(F.min_by(fields, "place").alias("names"), F.min("place"))
+    names = F.transform("names", lambda name: F.btrim(name, F.lit("\ufeff\r")))
+    headers = headers.select(
+        "file",
+        F.col("min(place)").alias("first"),
+        F.when(F.sort_array(names) == F.lit(sorted(LEDGER_COLUMNS)), names).alias("names"),
+        F.element_at("names", -1).endswith("\r").alias("crlf"),
+    )
+    *others, last = map(F.col, LEDGER_COLUMNS)
+    bare = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    values = F.array(*others, F.when(F.col("crlf"), bare).otherwise(last))
+
+    def field(name: str) -> Column:
+        by_header = F.element_at("values", F.array_position("names", name).cast("int"))
+        return F.when(F.isnull("names"), F.col(name)).otherwise(by_header).alias(name)
+
+    line = F.btrim("malformed", F.lit("\r\n"))
+    fault = F.when(F.isnull("names"), "file without the header").otherwise(
+        F.concat(F.lit("wrong number of fields: "), line)
+    )
+    data = placed.join(headers, "file").where("names IS NULL OR place != first")
+    data = data.where(~line.eqNullSafe("")).withColumn("values", values)
+    return data.select(*map(field, LEDGER_COLUMNS), fault.alias("fault"))
+
+
+def _with_file(records: DataFrame) -> DataFrame:
+    return records.select("*", F.xxhash64("_metadata.file_path").alias("file"))

@@ -5,8 +5,9 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.session import session_setting
@@ -19,6 +20,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The keys of a batch are broadcast up to this number of rows.
 _FEW_ROWS = 1_000_000
 
+# A lookup is narrowed to at most so many stretches of the sort order, made of steps of a minute.
+_MAX_STRETCHES = 64
+_STEP = 60_000
+_MAX_STEPS = 50_000
+
 # With this option each task commits its own files. By default they would wait in a temporary
 # folder for the end of the job, and after a crash the next job would commit them with its own.
 _COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -38,7 +44,8 @@ def publish(rows: DataFrame, folder: str, name: str, partition: str | None = Non
 class StoredTable:
     """The table ``name`` in a job's folder, optionally partitioned by one of its columns.
 
-    The partition column holds few, plain values: days, months or bucket numbers.
+    The partition column holds few, plain values: days, months or bucket numbers. Files may be
+    sorted by a bigint column ``order``, such as epoch milliseconds, to let lookups skip most rows.
     """
 
     spark: SparkSession
@@ -46,6 +53,7 @@ class StoredTable:
     name: str
     columns: Columns
     partition: str | None = None
+    order: str | None = None
 
     @property
     def path(self) -> str:
@@ -78,6 +86,7 @@ class StoredTable:
     def read_beside(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; all if they don't say.
 
+        With an ``order``, only the stretches of it in which the rows lie are read.
         If the rows are few, stored rows whose ``key`` they don't share are dropped during the scan,
         so that a small batch does not cause whole partitions to be shuffled.
         """
@@ -86,6 +95,8 @@ class StoredTable:
         value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
         counts = dict(rows.groupBy(self.partition).count().select(value, "count").collect())
         beside = self.read_partitions(counts)
+        if self.order:
+            beside = beside.where(_covering(rows, self.order))
         if key and sum(counts.values()) <= _FEW_ROWS:
             return beside.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
         return beside
@@ -93,7 +104,7 @@ class StoredTable:
     def missing(self, rows: DataFrame, key: Sequence[str], repeats: bool = False) -> DataFrame:
         """The rows whose key is not stored yet; if there may be ``repeats``, one per key.
 
-        A key must always fall in the same partition.
+        A key must always have the same partition and the same ``order``.
         """
         wanted = rows.dropDuplicates(list(key)) if repeats else rows
         if not self.exists():
@@ -164,6 +175,20 @@ class StoredTable:
             rows.write.options(**options).parquet(self.path, mode, self.partition)
             return
         # Rebalancing gathers small partitions into few files and splits large ones among tasks.
-        writer = rows.hint("rebalance", self.partition).write.options(**options)
+        rows = rows.hint("rebalance", self.partition)
+        rows = rows.sortWithinPartitions(self.partition, self.order) if self.order else rows
+        writer = rows.write.options(**options)
         with session_setting(rows.sparkSession, *_SMALL_TASKS):
             writer.parquet(self.path, mode, self.partition)
+
+
+def _covering(rows: DataFrame, column: str) -> Column:
+    """A few ranges, fit for pushing into a scan, that hold all the rows' values of a column."""
+    steps = rows.groupBy(F.expr(f"`{column}` DIV {_STEP}")).agg(F.min(column), F.max(column))
+    found = sorted(step[1:] for step in steps.take(_MAX_STEPS + 1))
+    if not 0 < len(found) <= _MAX_STEPS:
+        return F.lit(True)
+    widest_gaps = sorted(range(1, len(found)), key=lambda n: found[n - 1][1] - found[n][0])
+    cuts = [0, *sorted(widest_gaps[: _MAX_STRETCHES - 1]), len(found)]
+    ranges = (f"`{column}` BETWEEN {found[a][0]} AND {found[b - 1][1]}" for a, b in pairwise(cuts))
+    return F.expr(" OR ".join(ranges))

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,8 +30,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema. Columns that a file lacks are read as null."""
-    use_utc(spark)
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return read_files(spark, name, [table_path(data_dir, name)])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,6 +38,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_version() -> Column:
+    """Names the file that a row was read from. A file that is written anew gets a new name."""
+    changed = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file")
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` and the ``file_version`` of each file of a raw table. None is opened."""
+    listing = spark.read.load(table_path(data_dir, name), "binaryFile")
+    return listing.select("path", file_version())
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some files of a raw table, as ``read_table`` would give their rows."""
+    use_utc(spark)
+    return spark.read.schema(ddl(TABLES[name])).parquet(*paths)
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with the columns that its files really hold, merged over all their footers."""
     use_utc(spark)

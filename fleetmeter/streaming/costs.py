@@ -1,32 +1,21 @@
 """Streams of cost uploads and of reply chunks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.costs import ledger, pricing, replies
 from fleetmeter.plans.costs.uploads import upload_ledger
-from fleetmeter.sources.ledger_csv import stream_ledger_files
-from fleetmeter.sources.stored import StoredTable
+from fleetmeter.sources.ledger_csv import checked_lines, stream_ledger_files
+from fleetmeter.sources.schemas import TABLES
+from fleetmeter.sources.stored import StoredTable, publish
 from fleetmeter.sources.tables import read_table, stream_table
 from fleetmeter.sources.workspace import work_folder
 from fleetmeter.streaming.runner import Streams
+from fleetmeter.streaming.running import RunningTable
 
-_METERED_CALLS = {
-    "call_id": "bigint",
-    "model": "string",
-    "provider": "string",
-    "in_tok": "bigint",
-    "out_tok": "bigint",
-    "cost_usd": "double",
-    **replies.METER_COLUMNS,
-    "bucket": "int",
-}
-
-# A million consecutive ids share one of 256 buckets. Calls in flight have neighbouring ids, so a
-# micro-batch rewrites few buckets, and their number stays bounded whatever the ids are.
-_CALL_BUCKET = "int(pmod(call_id DIV 1000000, 256))"
+_SPEND = {"date": "date", "provider": "string", "requests": "bigint", "cost_usd": "decimal(38,6)"}
+_METERS = {"call_id": "bigint", **replies.METER_COLUMNS, "batch": "bigint"}
+_PRICE_LISTS = TABLES["providers"] | {"batch": "bigint"}
 
 
 def cost_upload_stream(
@@ -39,13 +28,22 @@ def cost_upload_stream(
     """Keep daily spend per provider current as cost files arrive in ``upload_dir``.
 
     Without that argument, the raw ledger table is first uploaded to a folder of the job's own.
+    Lines that don't count go to ``rejected_lines``, with the reason.
     """
     folder = work_folder(spark, work_dir)
-    lines = stream_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
-    spend = ledger.by_day_and_provider(ledger.accepted(lines))
+    records = stream_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
+    totals = RunningTable(StoredTable(spark, folder, "spend_totals", _SPEND), ledger.add_daily_spend)
+    spend = StoredTable(spark, folder, "daily_spend", _SPEND | {"cost_usd": "double"})
+
+    def add_up(uploaded: DataFrame, batch: int) -> None:
+        lines = checked_lines(uploaded)
+        publish(ledger.rejected(lines), f"{folder}/rejected_lines", f"batch={batch}")
+        totals.add(ledger.as_daily_spend(ledger.accepted(lines)), batch)
+        spend.replace(totals.read())
+
     with Streams(folder, every) as streams:
-        stored = streams.keep_totals("daily_spend", spend)
-    return stored.read()
+        streams.each_batch(spend.name, records, add_up)
+    return spend.read()
 
 
 def reply_metering_stream(
@@ -56,19 +54,20 @@ def reply_metering_stream(
     A call is priced by the list in force when its latest chunk arrives.
     """
     folder = work_folder(spark, work_dir)
-    calls = StoredTable(spark, folder, "metered_calls", _METERED_CALLS, "bucket")
+    meters = RunningTable(StoredTable(spark, folder, "metered_calls", _METERS), _latest_meters)
+    prices = RunningTable(StoredTable(spark, folder, "price_lists", _PRICE_LISTS), lambda rows: rows)
 
-    def meter(chunks: DataFrame, _: int) -> None:
-        combine = partial(_priced_meters, providers=read_table(spark, data_dir, "providers"))
-        calls.upsert(replies.chunk_meters(chunks), ["call_id"], combine)
+    def meter(chunks: DataFrame, batch: int) -> None:
+        prices.add(read_table(spark, data_dir, "providers").withColumn("batch", F.lit(batch)), batch)
+        meters.add(replies.chunk_meters(chunks).withColumn("batch", F.lit(batch)), batch)
 
     chunks = stream_table(spark, data_dir, "reply_chunks").drop("content")
     with Streams(folder, every) as streams:
-        streams.each_batch(calls.name, chunks, meter)
-    return calls.read().drop(*replies.METER_COLUMNS, "bucket")
+        streams.each_batch(meters.table.name, chunks, meter)
+    priced = pricing.price(replies.read_meters(meters.read()), prices.read(), by=["batch"])
+    cost = F.col("cost_usd").cast("double")
+    return priced.select("call_id", "model", "provider", "in_tok", "out_tok", cost)
 
 
-def _priced_meters(meters: DataFrame, providers: DataFrame) -> DataFrame:
-    priced = pricing.price(replies.read_meters(replies.merge_meters(meters)), providers)
-    cost = F.col("cost_usd").cast("double")
-    return priced.withColumns({"cost_usd": cost, "bucket": F.expr(_CALL_BUCKET)})
+def _latest_meters(meters: DataFrame) -> DataFrame:
+    return replies.merge_meters(meters, F.max("batch").alias("batch"))

@@ -1,20 +1,48 @@
 """Streams of gateway requests.
 
 A repeated request carries the time of the original. So it is recognised, however late it comes,
-by looking only at the stored requests of its own day.
+by looking only at the stored requests of its own minute.
 """
 
+import logging
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.functions.numbers import USD_PER_TOKEN, token_cost
+from fleetmeter.operators.basics import stack
+from fleetmeter.operators.costs import ledger
 from fleetmeter.operators.gateway import payload, rate_limits
 from fleetmeter.operators.gateway.rate_limits import PERIOD_KEY
-from fleetmeter.sources.stored import StoredTable
-from fleetmeter.sources.tables import stream_table
-from fleetmeter.sources.workspace import work_folder
+from fleetmeter.sources.stored import StoredTable, publish
+from fleetmeter.sources.tables import has_table, read_table, stream_table
+from fleetmeter.sources.workspace import materialize, work_folder
 from fleetmeter.streaming.runner import Streams
+from fleetmeter.streaming.running import RunningTable
+
+log = logging.getLogger(__name__)
+
+UNIFIED_VIEW = "unified_model_costs"
 
 _COUNTS = {"client_user_id": "string", "period_start": "timestamp", "requests": "bigint"}
+_COUNTED = {"request_id": "bigint", "timestamp_ms": "bigint", "batch": "bigint", "date": "date"}
+_TRACKED = {
+    "request_id": "bigint",
+    "client_user_id": "string",
+    "request_time": "timestamp",
+    "request_date": "date",
+    "status_code": "int",
+    "total_tokens": "bigint",
+    "timestamp_ms": "bigint",
+    # What a repeat is looked up by: the time, or the id of a request that has none.
+    "locator": "bigint",
+}
+
+
+def tracking_table(spark: SparkSession, work_dir: str) -> StoredTable:
+    """The tracked requests of a work folder. Reports on the payload log can read it instead."""
+    return StoredTable(spark, work_dir, "tracked_requests", _TRACKED, "request_date", "locator")
 
 
 def payload_tracking_stream(
@@ -22,11 +50,47 @@ def payload_tracking_stream(
 ) -> DataFrame:
     """Append each request's user, time, status and tokens to the tracking table, once."""
     requests = payload.tracking_rows(stream_table(spark, data_dir, "gateway_payload"))
+    requests = requests.withColumn("locator", F.coalesce("timestamp_ms", "request_id"))
+    tracked = tracking_table(spark, work_folder(spark, work_dir))
+
+    def add_new(batch: DataFrame, _: int) -> None:
+        tracked.append(tracked.missing(batch, ["request_id"], repeats=True))
+
+    with Streams(tracked.folder, every) as streams:
+        streams.each_batch(tracked.name, requests, add_new)
+    return tracked.read().drop("timestamp_ms", "locator")
+
+
+def tracking_reports_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    usd_per_token: Decimal = USD_PER_TOKEN,
+) -> DataFrame:
+    """Track the new requests, then publish the minute report and all model spend by day.
+
+    The view ``unified_model_costs`` offers one row per tracked request and per ledger line.
+    """
     folder = work_folder(spark, work_dir)
-    tracked = StoredTable(spark, folder, "tracked_requests", dict(requests.dtypes), "request_date")
-    with Streams(folder, every) as streams:
-        streams.each_batch(tracked.name, requests, lambda batch, _: _add_new(tracked, batch))
-    return tracked.read()
+    if has_table(spark, data_dir, "gateway_payload"):
+        payload_tracking_stream(spark, data_dir, folder)
+    costs = ledger.parse(read_table(spark, data_dir, "cost_ledger"))
+    tracked = tracking_table(spark, folder).read()
+    if tracked.isEmpty():
+        log.warning("No gateway request has been tracked yet")
+    ledger.with_gateway_costs(costs, tracked, usd_per_token).createOrReplaceTempView(UNIFIED_VIEW)
+
+    minutes = payload.latest_activity(tracked).select(
+        F.col("time_bucket").alias("period"),
+        *(F.lit("gateway").alias(name) for name in ("source", "provider")),
+        "status_code",
+        F.col("request_count").alias("requests"),
+        "total_tokens",
+        token_cost(F.col("total_tokens"), usd_per_token).alias("cost"),
+    )
+    days = ledger.all_spend_by_day(costs, tracked, usd_per_token)
+    reports = {"minute": minutes, "spend": days.withColumn("status_code", F.lit(None))}
+    return publish(stack(reports, "report"), folder, "tracking_reports")
 
 
 def rate_limit_stream(
@@ -39,31 +103,31 @@ def rate_limit_stream(
 ) -> DataFrame:
     """Keep count of the allowed and rejected requests per user and minute, or other period.
 
-    Each micro-batch appends the new counts of just the periods that it touches to
-    ``request_counts``. Counts only grow, so a period's highest one is current.
+    Each micro-batch adds the requests that no earlier one had to the running ``request_counts``.
     """
     limit = rate_limits.RateLimit(calls, period_seconds)
     date = F.to_date("period_start").alias("date")
     requests = (
         rate_limits.with_period(stream_table(spark, data_dir, "gateway_payload"), limit)
-        .select("request_id", "client_user_id", "period_start", date)
+        .select("request_id", "timestamp_ms", *PERIOD_KEY, date)
         .where("client_user_id IS NOT NULL AND period_start IS NOT NULL")
     )
     folder = work_folder(spark, work_dir)
-    counted = StoredTable(spark, folder, "counted_requests", dict(requests.dtypes), "date")
-    counts = StoredTable(spark, folder, "request_counts", _COUNTS)
+    counted = StoredTable(spark, folder, "counted_requests", _COUNTED, "date", "timestamp_ms")
+    counts = RunningTable(StoredTable(spark, folder, "request_counts", _COUNTS), _add_counts)
 
-    def count(batch: DataFrame, _: int) -> None:
-        _add_new(counted, batch)
-        touched = batch.select(*PERIOD_KEY).distinct()
-        so_far = counted.read_beside(batch, PERIOD_KEY).groupBy(*PERIOD_KEY).count()
-        counts.append(so_far.join(touched, PERIOD_KEY, "left_semi").toDF(*_COUNTS))
+    def count(arrived: DataFrame, batch: int) -> None:
+        # A replay has to count its requests again, so it ignores what it has stored itself.
+        earlier = counted.read_beside(arrived, ["request_id"]).where(F.col("batch") < batch)
+        new = materialize(arrived.distinct().join(earlier, "request_id", "left_anti"))
+        counted.append(new.withColumn("batch", F.lit(batch)))
+        counts.add(new.withColumn("requests", F.lit(1)), batch)
 
     with Streams(folder, every) as streams:
-        streams.each_batch(counts.name, requests, count)
-    current = counts.read().groupBy(*PERIOD_KEY).agg(F.max("requests").alias("requests"))
-    return rate_limits.apply_quota(current, limit).withColumnRenamed("period_start", "minute_start")
+        streams.each_batch(counts.table.name, requests, count)
+    current = rate_limits.apply_quota(counts.read(), limit)
+    return current.withColumnRenamed("period_start", "minute_start")
 
 
-def _add_new(table: StoredTable, requests: DataFrame) -> None:
-    table.append(table.missing(requests, ["request_id"], repeats=True))
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PERIOD_KEY).agg(F.sum("requests").alias("requests"))

@@ -11,6 +11,7 @@ from fleetmeter.sources.stored import StoredTable, publish
 from fleetmeter.sources.tables import load_records, stream_table
 from fleetmeter.sources.workspace import work_folder
 from fleetmeter.streaming.runner import Streams
+from fleetmeter.streaming.running import RunningTable
 
 _READINGS = TABLES["vehicle_logs"]
 
@@ -18,7 +19,6 @@ SILVER_RULES = {"valid_battery": telemetry.VALID_BATTERY}
 MONITORED_RULES = SILVER_RULES | {"complete": quality.not_null(_READINGS)}
 
 _DROPS = {"rule": "string", "dropped": "bigint"}
-_VEHICLE_BUCKETS = 16
 
 
 def telemetry_bronze_silver_gold(
@@ -31,26 +31,30 @@ def telemetry_bronze_silver_gold(
     """Stream readings into ``bronze``, the valid ones into ``silver``, and summarise as ``gold``.
 
     ``silver_drops`` records how many rows each rule dropped. Each micro-batch owns one partition
-    of it and of ``silver``, which a replay replaces. Gold is rebuilt from all of silver once the
-    backlog is done, or after each micro-batch while the job keeps running.
+    of it and of ``silver``, which a replay replaces. Gold is rebuilt from the running totals of
+    all of silver, once the backlog is done or after each micro-batch while the job keeps running.
     """
     folder = work_folder(spark, work_dir)
-    silver = StoredTable(spark, folder, "silver", _READINGS | {"batch": "bigint"}, "batch")
+    source = stream_table(spark, data_dir, "vehicle_logs")
+    columns = dict(telemetry.charge_totals(source).dtypes)
+    stored_totals = StoredTable(spark, folder, "silver_totals", columns)
+    totals = RunningTable(stored_totals, telemetry.add_charge_totals)
 
     def rebuild_gold() -> DataFrame:
-        return publish(telemetry.battery_by_location(silver.read()), folder, "gold")
+        return publish(telemetry.battery_from_totals(totals.read()), folder, "gold")
 
     def refine(readings: DataFrame, batch: int) -> None:
         failures = Observation()
-        publish(quality.passing(readings, rules, failures), silver.path, f"batch={batch}")
+        valid = quality.passing(readings, rules, failures)
+        silver = publish(valid, f"{folder}/silver", f"batch={batch}")
+        totals.add(telemetry.charge_totals(silver), batch)
         drops = load_records(spark, failures.get.items(), _DROPS)
         publish(drops, f"{folder}/silver_drops", f"batch={batch}")
         if every:
             rebuild_gold()
 
     with Streams(folder, every) as streams:
-        bronze = streams.append("bronze", stream_table(spark, data_dir, "vehicle_logs"))
-        streams.each_batch("silver", bronze, refine)
+        streams.each_batch("silver", streams.append("bronze", source), refine)
     return rebuild_gold()
 
 
@@ -74,17 +78,13 @@ def vehicle_latest_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each vehicle's latest valid reading; late older ones don't replace it."""
-    bucket = F.pmod(F.hash("vehicle_id"), F.lit(_VEHICLE_BUCKETS)).alias("bucket")
     measures = ["battery_pct", "speed_kmh", "temperature_c"]
     readings = stream_table(spark, data_dir, "vehicle_logs")
-    readings = readings.select("vehicle_id", "log_id", "logged_at", "location", *measures, bucket)
+    readings = readings.select("vehicle_id", "log_id", "logged_at", "location", *measures)
 
     folder = work_folder(spark, work_dir)
-    latest = StoredTable(spark, folder, "vehicle_latest", dict(readings.dtypes), "bucket")
-
-    def update(batch: DataFrame, _: int) -> None:
-        latest.upsert(batch, ["vehicle_id"], telemetry.latest_readings)
-
+    stored = StoredTable(spark, folder, "vehicle_latest", dict(readings.dtypes))
+    latest = RunningTable(stored, telemetry.latest_readings)
     with Streams(folder, every) as streams:
-        streams.each_batch(latest.name, readings, update)
-    return latest.read().drop("bucket")
+        streams.each_batch(stored.name, readings, latest.add)
+    return latest.read()

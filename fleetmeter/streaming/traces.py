@@ -1,14 +1,19 @@
 """The stream that monitors the assistant in production."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetmeter.operators.assistant import evaluation, traces
+from fleetmeter.operators.assistant import answering, evaluation, span_trees, traces
+from fleetmeter.operators.assistant.answering import Services
 from fleetmeter.operators.assistant.evaluation import SCORERS, Judge, Scorer
-from fleetmeter.sources.stored import StoredTable
-from fleetmeter.sources.tables import stream_table
-from fleetmeter.sources.workspace import work_folder
+from fleetmeter.plans.assistant.answers import stored_answers
+from fleetmeter.sources.schemas import TABLES
+from fleetmeter.sources.stored import StoredTable, publish
+from fleetmeter.sources.tables import read_table, stream_table
+from fleetmeter.sources.workspace import materialize, work_folder
 from fleetmeter.streaming.runner import Streams
 
 _KEY = ["span_id", "scorer"]
@@ -18,8 +23,10 @@ _ASSESSMENTS = {
     "trace_id": "bigint",
     "passed": "boolean",
     "rationale": "string",
+    "started_ms": "bigint",
     "run_date": "date",
 }
+_UNJUDGED = _ASSESSMENTS | dict.fromkeys(["guidelines", "question", "answer"], "string")
 
 
 def trace_scoring_stream(
@@ -34,15 +41,65 @@ def trace_scoring_stream(
     """Score the finished runs of a share of the traces as they arrive, and append the verdicts.
 
     Runs that were scored before are left out ahead of the judge, which may be a paid model.
+    Cases on which it reaches no verdict wait in ``unjudged_cases``, and each start tries them
+    again. Until then their ``passed`` is null.
     """
     spans = traces.sample_traces(stream_table(spark, data_dir, "agent_spans"), sample_rate)
     folder = work_folder(spark, work_dir)
-    assessments = StoredTable(spark, folder, "assessments", _ASSESSMENTS, "run_date")
+    assessments = StoredTable(spark, folder, "assessments", _ASSESSMENTS, "run_date", "started_ms")
+    unjudged = StoredTable(spark, folder, "unjudged_cases", _UNJUDGED)
 
-    def score(runs: DataFrame, _: int) -> None:
-        new = assessments.missing(evaluation.cases(runs.distinct(), scorers), _KEY)
-        assessments.append(judge(new))
+    def score(cases: DataFrame) -> None:
+        verdicts = materialize(judge(cases))
+        assessments.append(verdicts.where("passed IS NOT NULL"))
+        if not (failures := verdicts.where("passed IS NULL")).isEmpty():
+            unjudged.append(failures)
 
+    def score_new(runs: DataFrame, _: int) -> None:
+        score(assessments.missing(evaluation.cases(runs.distinct(), scorers), _KEY))
+
+    if unjudged.exists():
+        score(assessments.missing(unjudged.read().drop("passed", "rationale"), _KEY, repeats=True))
     with Streams(folder, every) as streams:
-        streams.each_batch(assessments.name, traces.finished_runs(spans), score)
-    return assessments.read().drop("rationale", "run_date")
+        streams.each_batch(assessments.name, traces.finished_runs(spans), score_new)
+    shown = [*_KEY, "trace_id", "passed"]
+    scored = assessments.read().select(*shown)
+    if not unjudged.exists():
+        return scored
+    return scored.union(assessments.missing(unjudged.read(), _KEY, repeats=True).select(*shown))
+
+
+def traced_assistant_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    services: Services = Services(),
+    model_name: str = "recorded",
+    scorers: Sequence[Scorer] = SCORERS,
+    judge: Judge = evaluation.rule_judge,
+) -> DataFrame:
+    """Answer the questions with tracing, then audit, report on and score the stored traces.
+
+    The spans are kept as ``agent_spans.parquet``, so the work folder serves as the data folder of
+    every other job on traces. The traces of questions on which a model failed are provisional: they
+    wait in ``failed_spans``, unscored, until a later start answers those questions.
+    """
+    folder, columns = work_folder(spark, work_dir), TABLES["agent_spans"]
+    questions = read_table(spark, data_dir, "agent_questions")
+    answer = partial(answering.answer_by_route, services=services, traced=True)
+    answers = stored_answers(questions, folder, "traced_answers", answer)
+
+    stored = StoredTable(spark, folder, "agent_spans.parquet", columns)
+    stored.append(stored.missing(traces.spans_of(answers.where("answered"), model_name), ["span_id"]))
+    failed = traces.spans_of(answers.where("NOT answered"), model_name)
+    spans = stored.read().unionByName(publish(failed, folder, "failed_spans"))
+
+    audit = publish(traces.audit_records(spans), folder, "trace_audit")
+    publish(traces.daily_report(spans), folder, "daily_report")
+    scores = trace_scoring_stream(spark, folder, folder, scorers, judge).groupBy("trace_id")
+    scores = scores.pivot("scorer", [scorer.name for scorer in scorers]).agg(F.max("passed"))
+    paths = span_trees.span_paths(spans).where("depth > 0 AND path != 'agent/classify'")
+    paths = paths.groupBy("trace_id").agg(F.max_by("path", "depth").alias("answer_path"))
+    records = audit.select("trace_id", "user_id", "session_id", "route", "source", "sql_text", "span_count")
+    joined = records.join(paths, "trace_id").join(scores, "trace_id", "left")
+    return joined.withColumnRenamed("trace_id", "question_id")

@@ -1,10 +1,14 @@
 """The assistant with live services. Every question and reply here is made up."""
 
+import time
+
 import pytest
 
 from fleetmeter.operators.assistant import answering
 from fleetmeter.operators.assistant.answering import Services
 from fleetmeter.plans.assistant import answers
+from fleetmeter.plans.assistant.traces import trace_audit_records
+from fleetmeter.streaming.traces import traced_assistant_run
 from tests.support import deliver, rows, table
 
 
@@ -26,6 +30,9 @@ def live(spy):
     def write_sql(request):
         return {"text": "DROP TABLE t" if "chat" in request["prompt"] else "```sql\nselect 3\n```"}
 
+    def run_sql(request):
+        return {"columns": ["note"], "rows": [[f"line\n{n}"] for n in range(50)]}
+
     def summarize(request):
         if "ttt" in request["prompt"]:
             raise RuntimeError("overloaded")
@@ -35,7 +42,7 @@ def live(spy):
         "classifier": spy(classify),
         "query_service": spy(query, reply=answering.SERVICE_REPLY),
         "sql_writer": spy(write_sql),
-        "sql_runner": spy("\n".join(f"line {n}" for n in range(50))),
+        "sql_runner": spy(run_sql, reply=answering.SERVICE_REPLY),
         "summarizer": spy(summarize),
         "plain_model": spy("plain"),
     }
@@ -51,8 +58,7 @@ QUESTIONS = [{"question": text} for text in ("text", "rows", "sql", "unknown", "
 
 def test_each_service_sees_only_the_questions_routed_to_it(spark, data, work, live, services):
     deliver(data, "agent_questions", QUESTIONS)
-    for _ in range(2):
-        answered = answers.agent_answer_batch(spark, data, work, services)
+    answered = answers.agent_answer_batch(spark, data, work, services)
 
     assert rows(answered) == [
         (1, "NO DATA", "service", "text", None, "SELECT 1"),
@@ -66,7 +72,7 @@ def test_each_service_sees_only_the_questions_routed_to_it(spark, data, work, li
     assert live["sql_runner"].prompts == ["SELECT 2"]
     assert live["plain_model"].prompts == ["chat", "unknown"]
     from_rows, from_sql, _ = live["summarizer"].prompts
-    assert from_rows.endswith('{"n":"9"}') and from_sql.endswith("line 9")
+    assert from_rows.endswith('{"n":"9"}') and from_sql.endswith('{"note":"line\\n9"}')
 
     audit = rows(spark.read.parquet(f"{work}/agent_audit"))
     assert len(audit) == 5 and audit[2] == (3, None, "s", "NO DATA", "service", "SELECT 2")
@@ -84,7 +90,8 @@ def test_only_unresolved_chat_questions_move_on(spark, data, work, live, service
         (4, "direct_sql", "summary", "select 3"),
         (5, "model", "plain", None),
     ]
-    assert live["classifier"].prompts == [] and len(live["query_service"].prompts) == 5
+    assert live["classifier"].prompts == [] and len(live["query_service"].prompts) == 6
+    assert live["query_service"].prompts.count("text") == 2
     assert live["sql_writer"].prompts == ["chat", "sql", "unknown"]
     assert live["sql_runner"].prompts == ["select 3"] * 2
     assert live["plain_model"].prompts == ["chat"]
@@ -117,3 +124,46 @@ def test_the_screen_looks_only_at_the_first_word(spark):
     questions = table(spark, "agent_questions", [{"sql_reply": reply} for reply in replies])
     written = answering.write_sql(questions, Services().sql_writer)
     assert dict(rows(written, "sql_reply", "accepted")) == replies
+
+
+def test_the_screen_also_strips_separator_characters(spark, data):
+    deliver(data, "agent_questions", [{"sql_reply": "\x1c ```\n\x1fselect 1\x1d```"}])
+    assert rows(answers.screen_generated_sql(spark, data)) == [(1, "select 1", True)]
+
+
+@pytest.mark.parametrize("job", [answers.agent_answer_batch, answers.app_answer_batch])
+def test_only_the_questions_that_an_outage_hit_are_asked_again(spark, data, work, spy, job):
+    outage, healthy = spy(lambda request: {"text": {"a": "first"}[request["prompt"]]}), spy("second")
+    deliver(data, "agent_questions", [{"question": "a"}, {"question": "b"}])
+    for model in (outage, healthy):
+        answered = job(spark, data, work, Services(plain_model=model.model))
+    assert rows(answered, "question_id", "answer") == [(1, "first"), (2, "second")]
+    assert healthy.prompts == ["b"]
+
+
+def test_live_sql_is_never_given_recorded_results(spark, spy):
+    questions = table(spark, "agent_questions", [{}])
+    with pytest.raises(ValueError, match="live sql_runner"):
+        answering.answer_by_fallback(questions, Services(sql_writer=spy().model))
+    with pytest.raises(ValueError, match="live sql_runner"):
+        answering.answer_by_route(questions, Services(query_service=spy().model))
+
+
+def test_a_traced_run_measures_its_steps_and_feeds_the_trace_jobs(spark, data, work, spy):
+    def slow(request):
+        time.sleep(0.3)
+        return {"text": "[source: model] why not"}
+
+    recorded = {"classifier_reply": "DATA", "service_sql": "SELECT 1", "summary_reply": "a@b"}
+    deliver(data, "agent_questions", [recorded, {"question": "why", "user_id": "u"}])
+    for model, passed in (spy(lambda request: {"error": "503"}), None), (spy(slow), True):
+        traced = traced_assistant_run(spark, data, work, Services(plain_model=model.model), "m")
+        assert rows(traced, "question_id", "span_count", "answer_path", "safety") == [
+            (1, 4, "agent/query_service/summarize", False),
+            (2, 3, "agent/plain_answer", passed),
+        ]
+    assert spark.read.parquet(f"{work}/agent_spans.parquet").count() == 7
+    assert spark.read.parquet(f"{work}/assessments").count() == 6
+    first, second = sorted(trace_audit_records(spark, work).collect())
+    assert (first.sql_text, second.user_id, second.model) == ("SELECT 1", "u", "m")
+    assert first.response_sec >= 0 and second.response_sec >= 0.3

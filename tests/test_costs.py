@@ -8,6 +8,7 @@ import pytest
 from fleetmeter.operators.costs import ledger, pricing, replies, routing
 from fleetmeter.plans.costs import uploads
 from fleetmeter.sources.tables import load_records
+from fleetmeter.streaming.costs import cost_upload_stream
 from tests.support import LEDGER_HEADER, deliver, rows, table
 
 LINE = {"ts": "2026-01-10T12:00:00", "in_tok": "1", "out_tok": "2", "cost_usd": "0.000050"}
@@ -132,3 +133,33 @@ def test_a_dashboard_refresh_shows_new_uploads(spark, data, work):
     assert refresh() == [("strategy", 0.00005, 1), ("total", 0.0001, 1)]
     (work / "uploads" / "more.csv").write_text(LATER_UPLOAD)
     assert refresh() == [("strategy", 1.00005, 2), ("total", 1.0001, 2)]
+
+
+def test_headers_are_obeyed_and_misshapen_uploads_are_set_aside(spark, data, work):
+    # Deliberately broken files, made up for the test.
+    line = "2026-01-01T00:00:00,t,p,m"
+    files = {
+        "surplus": f"{LEDGER_HEADER}\n{line},1,024,500,0.01\n{line},1,2\n{line},1,2,3,\n",
+        "swapped": f"ts,task,provider,model,out_tok,in_tok,cost_usd\n{line},7,5,0.5\n",
+        "headless": f"{line},1,1,100\n{line},1,1,200\n",
+        "windows": f'{LEDGER_HEADER}\r\n2026-01-01T00:00:00,t,"a\r\nb",m,1,2,0.25\r\n',
+    }
+    data.mkdir()
+    for name, text in files.items():
+        (data / f"{name}.csv").write_bytes(text.encode())
+
+    loaded = uploads.cost_csv_load(spark, data, work, "strict", upload_dir=str(data))
+    assert rows(loaded, "provider", "in_tok", "out_tok") == [("a\r\nb", 1, 2), ("p", 5, 7)]
+    streamed = cost_upload_stream(spark, data, work, upload_dir=str(data))
+    assert rows(streamed, "provider", "cost_usd") == [("a\r\nb", 0.25), ("p", 0.5)]
+    for rejects in (f"{work}/strict.db/model_costs_rejected", f"{work}/rejected_lines"):
+        reasons = [reason.split(":")[0] for (reason,) in rows(spark.read.parquet(rejects), "reason")]
+        assert reasons == ["file without the header"] * 2 + ["wrong number of fields"] * 3
+
+
+def test_new_files_of_the_raw_ledger_show_after_a_restart(spark, data, work):
+    for expected in (1, 2):
+        deliver(data, "cost_ledger", [LINE])
+        tiles = uploads.cost_dashboard_refresh(spark, data, work / "batch").where("tile = 'total'")
+        spend = cost_upload_stream(spark, data, work / "stream")
+        assert rows(tiles, "requests") == rows(spend, "requests") == [(expected,)]

@@ -49,7 +49,7 @@ def test_a_run_answers_once_and_judges_only_what_is_new(spark, data, work, spy):
         )
 
     assert rows(rates) == [("brief", "model", 2, 2, 1.0), ("relevance", "model", 2, 2, 1.0)]
-    assert rows(spark.read.parquet(f"{work}/pass_rates")) == rows(rates)
+    assert rows(spark.read.parquet(f"{work}/pass_rates")) == [(*row, 0) for row in rows(rates)]
     assert len(assistant.prompts) == 2
     assert len(judge.prompts) == spark.read.parquet(f"{work}/answer_verdicts").count() == 6
     assert "One sentence.\nNo lists." in [json.loads(case)["guidelines"] for case in judge.prompts]
@@ -120,3 +120,20 @@ def test_routes_depend_on_the_text_alone_however_little_was_learnt(spark, data,
     deliver(data, "agent_questions", questions)
     first, second, blank = rows(jobs.question_route_classifier(spark, data))
     assert first[1:] == second[1:] and first[1] == "DATA" and 0 <= blank[2] <= 1
+
+
+def test_an_outage_is_no_failure_and_new_guidelines_get_new_verdicts(spark, data, work, spy):
+    def rate(model, scorer=BRIEF, **options):
+        judge = evaluation.model_judge(model.model)
+        rates = jobs.agent_evaluation_run(spark, data, work, Services(), [scorer], judge, **options)
+        return rates.first().pass_rate, spark.read.parquet(f"{work}/pass_rates").first().unjudged
+
+    def flaky(request):
+        return {"error": "503"} if "later" in request["prompt"] else {"text": '{"passed": true}'}
+
+    deliver(data, "agent_questions", [{"plain_reply": "now"}, {"plain_reply": "later"}])
+    strict = spy('{"passed": false}')
+    assert rate(spy(flaky)) == (1.0, 1)
+    assert rate(strict) == (0.5, 0) and len(strict.prompts) == 1
+    assert rate(strict, Scorer("brief", ("One word.",))) == (0.0, 0)
+    assert rate(strict, judge_name="second opinion") == (0.0, 0) and len(strict.prompts) == 5

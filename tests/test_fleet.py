@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from fleetmeter.operators.fleet import energy_model, telemetry, trips
-from fleetmeter.plans.fleet import loads, reports
+from fleetmeter.plans.fleet import daily_refresh, loads, reports
 from fleetmeter.plans.fleet.daily_refresh import DailyRefresh, telemetry_daily_refresh
 from fleetmeter.sources.schemas import TABLES, SchemaMismatch
 from fleetmeter.sources.stored import StoredTable
@@ -173,8 +173,10 @@ def test_a_daily_run_stops_at_eight_in_tokyo_and_later_ones_correct_old_days(spa
 
 
 def test_interrupted_daily_runs_leave_no_trace_in_the_summary(spark, small_dir, work, monkeypatch):
-    def die(self, record):
-        raise RuntimeError("power cut before the run is recorded")
+    def die(self, record, append=StoredTable.append):
+        if self.name == "refresh_runs":
+            raise RuntimeError("power cut before the run is recorded")
+        append(self, record)
 
     telemetry_daily_refresh(spark, small_dir, work, run_date=date(2025, 12, 1))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -194,23 +196,35 @@ def test_daily_runs_skip_used_up_files_but_notice_a_backdated_one(spark, data, w
 
     def run(day):
         summary = telemetry_daily_refresh(spark, data, work, run_date=date(2026, 1, day))
-        return summary.first().readings, files_read[-1]
+        opened, files_read[:] = len(set(files_read)), []
+        return summary.first().readings, opened
 
-    def count_files(arrivals, add_up=telemetry.daily_totals):
-        arrivals.collect()
-        scan = arrivals._jdf.queryExecution().executedPlan().collectLeaves().head()
-        files_read.append(scan.metrics().apply("numFiles").value())
-        return add_up(arrivals)
+    def note_files(session, name, paths, read=daily_refresh.read_files):
+        files_read.extend(paths)
+        return read(session, name, paths)
 
     files_read = []
-    monkeypatch.setattr(telemetry, "daily_totals", count_files)
+    monkeypatch.setattr(daily_refresh, "read_files", note_files)
     for day in (1, 2, 3, 4):
         arrive(day, changed_at=day * 1000)
     assert run(3) == (2, 4)
     assert run(4) == (3, 2)
     arrive(4, changed_at=5)
-    assert run(5) == (5, 5)
-    assert run(6) == (5, 1)
+    assert run(5) == (5, 2)
+    assert run(6) == (5, 0)
+
+
+@pytest.mark.parametrize("run_date", [None, date(2026, 1, 13)])
+def test_readings_that_land_after_their_run_count_once(spark, data, work, run_date):
+    def reading(day, hour):
+        time = datetime(2026, 1, day, hour)
+        return {"log_id": str(time), "battery_pct": hour, "logged_at": time, "received_at": time}
+
+    for arrived in ([reading(10, 1)], [reading(10, 5), reading(12, 2), reading(10, 1)]):
+        deliver(data, "vehicle_logs", arrived)
+        summary = telemetry_daily_refresh(spark, data, work, run_date=run_date)
+    assert rows(summary, "readings", "avg_battery") == [(1, 2.0), (2, 3.0)]
+    assert_matches_sql(summary, telemetry_daily_refresh, data)
 
 
 def test_an_unknown_environment_is_refused(spark, work):
@@ -246,3 +260,26 @@ def test_energy_model_copes_with_little_history_and_never_peeks(spark, history):
     found = energy_model.predict_energy(trip_logs, vehicles, date(2026, 2, 1))
     [(first,), (second,)] = rows(found, "predicted_kwh")
     assert first == second and 1 <= first <= 3
+
+
+@pytest.mark.parametrize(
+    "kwh_per_km", ["if(avg_speed_kmh < 50, 0, 0.2)", "0.1 + pmod(hash(vehicle_id), 20) / 100"]
+)
+def test_energy_model_learns_from_zeros_and_from_hundreds_of_models(spark, kwh_per_km):
+    logged = spark.range(4200).selectExpr(
+        "id AS trip_id",
+        "id % 300 AS vehicle_id",
+        "date'2026-01-31' + int(id >= 3600) AS trip_date",
+        "50 + id % 7 AS distance_km",
+        "10 + id % 83 AS avg_speed_kmh",
+        "20 AS battery_temp_c",
+        f"distance_km * ({kwh_per_km}) AS energy_kwh",
+    )
+    vehicles = spark.range(300).selectExpr(
+        "id vehicle_id", "string(id) model", "2024 model_year", "60 battery_kwh", "'AWD' drivetrain"
+    )
+    later = energy_model.predict_energy(logged, vehicles, date(2026, 2, 1))
+    [(energy, distance)] = logged.where("trip_id < 3600").groupBy().sum("energy_kwh", "distance_km").collect()
+    errors = (f"avg(abs({kwh} - energy_kwh))" for kwh in ("predicted_kwh", f"distance_km * {energy / distance}"))
+    model_error, baseline_error = map(float, later.selectExpr(*errors).first())
+    assert model_error < 0.3 * baseline_error

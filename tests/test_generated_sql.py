@@ -64,6 +64,8 @@ def test_hostile_statements_are_not_run(spark, ask, data, tmp_path, spy):
         "SELECT java_method/**/('java.lang.System', 'getProperty', 'user.dir')",
         f"SELECT TRANSFORM(model) USING 'touch {marker}' FROM vehicles",
         f"SELECT * FROM (MAP model USING 'touch {marker}' FROM vehicles)",
+        "SELECT '\\'', reflect('java.lang.System', 'getProperty', 'user.dir'), ''",
+        "SELECT 1 AS `'`, reflect('java.lang.System', 'getProperty', 'user.dir') AS `'`",
         "SELECT * FROM range(1000000000000)",
         "SELECT count(*) FROM trip_logs a, trip_logs b",
     ]
@@ -92,3 +94,29 @@ def test_recorded_statements_give_the_figures_that_duckdb_gives(spark, small_dir
         found = [float(list(json.loads(line).values())[1]) for line in context.split("\n")]
         expected = sorted((float(row[1]) for row in sql_rows(statement, small_dir)), reverse=True)
         assert found == pytest.approx(expected[:10], abs=1e-5)
+
+
+def test_ordinary_sql_is_not_mistaken_for_an_attack(ask):
+    results = ask(
+        [
+            "SELECT quarter(trip_date), ifnull(energy_kwh, 0) FROM trip_logs",
+            "SELECT model, count(*) FROM vehicles GROUP BY ROLLUP (model)",
+            "SELECT count(*) FROM vehicles WHERE model = 'Mk (I); -- using'",
+            "SELECT distance_km AS `distance (km)` FROM trip_logs",
+            "SELECT distance_km / km FROM trip_logs, (SELECT sum(distance_km) km FROM trip_logs)",
+        ]
+    )
+    assert [(result.status, result.error) for result in results] == [("answered", None)] * 5
+
+
+def test_a_runaway_join_is_cancelled(ask):
+    joins = " ".join(f"JOIN trip_logs {name} USING (vehicle_id)" for name in "bcdef")
+    [result] = ask([f"SELECT count(*) FROM trip_logs a {joins}"], timeout_seconds=0.2)
+    assert (result.status, result.error) == ("failed", "cancelled after 0.2 seconds")
+
+
+def test_after_an_outage_no_finished_statement_runs_again(spark, ask, data, work, spy, monkeypatch):
+    [first] = ask([BY_DISTANCE], summarizer=spy(lambda request: {"error": "503"}).model)
+    monkeypatch.delattr(generated_sql.SqlSandbox, "_run")
+    [again] = text_to_sql_answers(spark, data, work, summarizer=spy("fine").model).collect()
+    assert (first.error, again.error, again.answer) == ("503", None, "fine")

@@ -8,7 +8,7 @@ import pytest
 
 from fleetmeter.operators.governance import policies
 from fleetmeter.operators.governance.access import Caller, readable_tables, resolve_callers
-from fleetmeter.plans.governance import access, metadata
+from fleetmeter.plans.governance import access, metadata, reports
 from fleetmeter.plans.governance.access import TELEMETRY_TABLE
 from fleetmeter.sources.schemas import TABLES
 from tests.support import assert_matches_sql, deliver, plan_of, rows, table
@@ -183,3 +183,27 @@ def test_the_dictionary_lists_columns_in_order_with_their_latest_comments(spark,
     commented = rows(listing.dropna(subset="comment"), "position", "data_type", "comment")
     assert commented == [(0, None, "Readings"), (3, "string", "it's 東京")]
     assert not list(work.rglob("*.parquet"))
+
+
+def test_reports_obey_the_policies_of_every_table_that_they_read(spark, data, caplog):
+    def on(verb, name, **details):
+        return {"verb": verb, "object_name": f"prod.fleet.{name}"} | details
+
+    def distances():
+        return rows(reports.governed_fleet_reports(spark, data, ["a@x"]).drop("caller", "report"))
+
+    rights = {"prod": "USE CATALOG", "prod.fleet": "USE SCHEMA"}
+    rights |= dict.fromkeys(["prod.fleet.trip_logs", "prod.fleet.vehicles"], "SELECT")
+    log = [{"verb": "GRANT", "principal": "a@x", "object_name": o, "setting": r} for o, r in rights.items()]
+    log += [on("SET_MASK", name, object_column="vehicle_id") for name in ("trip_logs", "vehicles")]
+    deliver(data, "governance_log", log)
+    deliver(data, "vehicle_logs", [{}])
+    deliver(data, "vehicles", [{"model": "m"}, {"model": "m"}])
+    deliver(data, "trip_logs", [{"distance_km": 10}, {"distance_km": 20}, {"vehicle_id": "other"}])
+    assert distances() == [("m", 6, 15.0)]
+    assert "a@x is denied speed_by_vehicle" in caplog.text
+
+    deliver(data, "governance_log", [on("SET_MASK", "trip_logs", object_column="distance_km", event_id=20)])
+    assert distances() == [("m", 6, None)]
+    deliver(data, "governance_log", [on("SET_ROW_FILTER", "vehicles", event_id=21)])
+    assert distances() == []

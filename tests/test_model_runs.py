@@ -145,3 +145,43 @@ def test_the_ledger_of_a_routed_run_feeds_the_cost_reports(spark, small_dir, wor
     billed = runs.routed_inference_run(spark, small_dir, work).groupBy().sum("cost_usd")
     reported = job(spark, small_dir, upload_dir=f"{work}/ledger").groupBy().sum("cost_usd")
     assert float(reported.first()[0]) == pytest.approx(float(billed.first()[0]))
+
+
+def down(*providers):
+    """A service at which some providers fail."""
+
+    def respond(request):
+        return {"error": "503"} if request["provider"] in providers else {"in_tok": 2, "out_tok": 0}
+
+    return respond
+
+
+def test_a_provider_that_is_down_has_no_cost_and_is_asked_again(spark, data, work, spy):
+    deliver(data, "providers", PROVIDERS)
+    deliver(data, "router_calls", [{}])
+    compared = runs.compare_providers(spark, data, work, spy(down("a")).model)
+    assert rows(compared, "provider", "cost_usd") == [("a", None), ("b", 1e-6)]
+    assert rows(spark.read.parquet(f"{work}/failed_calls")) == [(1, "a", "503")]
+
+    healthy = spy(down())
+    compared = runs.compare_providers(spark, data, work, healthy.model)
+    assert rows(compared, "provider", "cost_usd") == [("a", 1e-6), ("b", 1e-6)]
+    assert [request["provider"] for request in healthy.requests] == ["a"]
+
+
+def test_failover_moves_on_only_after_a_failure_and_bills_once(spark, data, work, spy):
+    deliver(data, "providers", PROVIDERS)
+    calls = [{"fallback_provider": "b"}, {"primary_provider": "b", "fallback_provider": "a"}]
+    deliver(data, "router_calls", [*calls, {"fallback_provider": "a"}, {"provider_override": "keyless"}])
+    outage, healthy, cost = spy(down("a")), spy(down()), Decimal("0.000001")
+    settled = [(1, 1, "a", False, None), (1, 2, "b", True, cost), (2, 1, "b", True, cost)]
+
+    attempts = runs.provider_failover_run(spark, data, work, outage.model)
+    assert rows(attempts.drop("model")) == [*settled, (3, 1, "a", False, None)]
+    for name, call_id in ("unanswered_calls", 3), ("unrouted_calls", 4):
+        assert rows(spark.read.parquet(f"{work}/{name}"), "call_id") == [(call_id,)]
+
+    attempts = runs.provider_failover_run(spark, data, work, healthy.model)
+    assert rows(attempts.drop("model")) == [*settled, (3, 1, "a", True, cost)]
+    assert (len(outage.requests), len(healthy.requests)) == (4, 1)
+    assert journal.CallJournal(spark, work).read_ledger().count() == 3

@@ -77,25 +77,26 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(spark, count):
     assert_near_neighbours(found, matrix)
 
 
-def test_clustered_vectors_are_sent_to_few_cells(spark, monkeypatch):
+def test_clustered_vectors_are_compared_with_few_others(spark, monkeypatch):
     chance = np.random.default_rng(3)
     matrix = chance.normal(size=(40, 32)).repeat(50, axis=0) + chance.normal(size=(2000, 32)) / 4
     search, probes = exact.nearest_in_cells, []
 
-    def count_probes(queries, *others):
-        probes.append(queries.count() / len(matrix))
-        return search(queries, *others)
+    def count_probes(queries, items, *others):
+        compared = queries.selectExpr("explode(cells) AS cell").join(items, "cell")
+        probes.append(compared.count() / len(matrix))
+        return search(queries, items, *others)
 
     monkeypatch.setattr(exact, "nearest_in_cells", count_probes)
     found = rows(approximate.neighbors(vector_table(spark, matrix, "item"), 5))
     assert_near_neighbours(found, matrix)
-    assert probes[0] <= 2
+    assert probes[0] <= len(matrix) / 8
 
 
 def test_passages_add_up_to_the_whole_text(spark):
     texts = ["short", "some words\n" * 300, "東京🚗" * 200, "a" * 40, " " * 41]
     columns = {"doc_id": "int", "text": "string"}
-    pieces = rows(passages.split(load_records(spark, enumerate(texts), columns), chars=40))
+    pieces = rows(passages.split(load_records(spark, enumerate(texts), columns), chars=40).drop("n_passages"))
     assert ["".join(p for doc, _, p in pieces if doc == n) for n in range(len(texts))] == texts
     assert max(len(passage) for *_, passage in pieces) == 40
     assert all(passage[-1].isspace() for doc, _, passage in pieces if doc == 1)
@@ -113,7 +114,9 @@ def test_the_index_follows_the_documents_and_embeds_each_text_once(spark, work,
 
     assert sync("kept", "old", "gone", "kept", " ", None) == [(1, "kept"), (2, "old"), (3, "gone")]
     assert sync("kept", "new") == [(1, "kept"), (2, "new")]
-    filed = files_in(work)
+    stored = spark.read.parquet(f"{work}/index_live/passages")
+    assert rows(stored, "passage") == [("kept",), ("new",)]
+    filed = {path: at for path, at in files_in(work).items() if "failed_" not in path.parent.name}
     assert sync("kept", "new", "added") == [(1, "kept"), (2, "new"), (3, "added")]
     assert filed.items() < files_in(work).items()
     assert service.prompts == ["?", "?", "?", "added", "gone", "kept", "new", "old"]
@@ -139,3 +142,14 @@ def test_answers_come_from_the_passage_that_holds_the_fact(spark, data, work, sm
     model = spy()
     assert documents.document_grounded_answers(spark, data, work, model=model.model).count() == 4
     assert model.prompts == []
+
+
+def test_a_passage_that_could_not_be_embedded_is_indexed_by_the_next_start(spark, work, spy):
+    def sync(respond):
+        service = spy(respond, reply="vector array<float>, error string")
+        embedder = passages.Embedder("live", 1, lambda text: ask(service.model, text)["vector"])
+        index = documents.sync_index(table(spark, "documents", [{"text": "a" * 1000 + "b"}]), work, embedder)
+        return index.vectors.items.count(), service.prompts
+
+    assert sync(lambda request: {"vector": None if request["prompt"] == "b" else [1.0]})[0] == 1
+    assert sync(lambda request: {"vector": [1.0]}) == (2, ["b"])

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmeter.operators import skew
+from fleetmeter.operators import graph, skew
 from fleetmeter.operators.graph import shortest_paths, shortest_paths_from
 from fleetmeter.operators.ranking import latest_per, top_k_distinct, top_k_per
 from fleetmeter.session import session_setting
@@ -58,8 +58,9 @@ def test_shortest_paths_without_any_broadcast(spark, monkeypatch):
     assert_same_rows(found, breadth_first(GRAPHS["bushy"]))
 
 
-@pytest.mark.parametrize("shape", ["bushy", "long chain"])
-def test_paths_from_chosen_sources(spark, shape):
+@pytest.mark.parametrize("shape, bound", [("bushy", 10_000), ("bushy", 20), ("long chain", 10_000)])
+def test_paths_from_chosen_sources(spark, monkeypatch, shape, bound):
+    monkeypatch.setattr(graph, "_MAX_LOOKED_UP_PATHS", bound)
     sources, edges = ["1", "2", "nobody"], GRAPHS[shape]
     found = rows(shortest_paths_from(load_records(spark, edges, EDGES), sources))
     assert_same_rows(found, (path for path in breadth_first(edges) if path[0] in sources))

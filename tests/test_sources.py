@@ -12,7 +12,7 @@ from fleetmeter.sources.catalog import CatalogSchema
 from fleetmeter.sources.schemas import SchemaMismatch
 from fleetmeter.sources.stored import StoredTable, publish
 from fleetmeter.sources.tables import load_records, read_checked
-from tests.support import deliver, files_in, rows, table
+from tests.support import assert_same_rows, deliver, files_in, rows, table
 
 COLUMNS = {"key": "int", "version": "int", "part": "int"}
 
@@ -124,15 +124,16 @@ def test_ledger_files_keep_awkward_fields_intact(spark, work):
     records = [{"ts": text, "model": text, "cost_usd": text} for text in [*AWKWARD_FIELDS, None]]
     lines = table(spark, "cost_ledger", records)
     ledger_csv.append_ledger_files(lines.repartition(3), str(work), "first")
-    assert rows(ledger_csv.read_ledger_files(spark, str(work))) == rows(lines)
+    assert rows(ledger_csv.read_ledger_files(spark, str(work))) == [(*r, None) for r in rows(lines)]
 
 
 def test_ledger_files_from_other_tools_are_read(spark, work):
-    fields = [field for field in AWKWARD_FIELDS if "\r" not in field]
+    lines = [(*[field] * 6, cost) for field in AWKWARD_FIELDS for cost in ("0.1", f"{field}.", None)]
     work.mkdir()
-    with (work / "upload.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([list(ledger_csv.LEDGER_COLUMNS), *([f] * 7 for f in fields)])
-    assert rows(ledger_csv.read_ledger_files(spark, str(work))) == sorted((f,) * 7 for f in fields)
+    with (work / "upload.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([list(ledger_csv.LEDGER_COLUMNS), *lines, []])
+    found = rows(ledger_csv.read_ledger_files(spark, str(work)))
+    assert_same_rows(found, [(*line, None) for line in lines])
 
 
 def test_a_delivery_is_added_once_and_in_small_files(spark, work, monkeypatch):

@@ -4,7 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -150,3 +150,70 @@ def test_a_job_with_an_interval_runs_until_a_stream_is_stopped(spark, data, work
             spark.streams.active[0].stop()
     assert rows(running.result()) == [(None, 15.0, 2)]
     assert spark.streams.active == []
+
+
+def test_runs_that_an_outage_left_unjudged_are_judged_by_the_next_start(spark, data, work, spy):
+    def flaky(request):
+        return {"error": "503"} if "second" in request["prompt"] else {"text": '{"passed": true}'}
+
+    deliver(data, "agent_spans", [{"output_text": t, "ended_at": NOON} for t in ("first", "second")])
+    healthy = spy('{"passed": false}')
+    for model, second in (spy(flaky), None), (healthy, False), (healthy, False):
+        judge = evaluation.model_judge(model.model)
+        scored = traces.trace_scoring_stream(spark, data, work, evaluation.SCORERS[:1], judge)
+        assert rows(scored, "span_id", "passed") == [(1, True), (2, second)]
+    assert len(healthy.prompts) == 1
+
+
+def numbered_rows(source, numbers):
+    """One row of a source for each number, with its own key, that many seconds after noon."""
+    for n in numbers:
+        at = NOON + timedelta(seconds=n)
+        yield {
+            "vehicle_logs": {"log_id": str(n), "vehicle_id": str(n), "battery_pct": 1.0},
+            "gateway_payload": {
+                "request_id": n,
+                "client_user_id": str(n),
+                "timestamp_ms": NOON_MS + 1000 * n if n % 5 else None,
+            },
+            "reply_chunks": {"call_id": n},
+            "agent_spans": {"span_id": n, "started_at": at, "ended_at": at},
+        }[source]
+
+
+def rows_moved(spark):
+    """By stage, the rows that Spark has read from files and written to them."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(80)
+    stages = map(newest.apply, range(newest.size()))
+    return {stage.stageId(): stage.inputRecords() + stage.outputRecords() for stage in stages}
+
+
+@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, job):
+    def cost_after(history):
+        data, work = tmp_path / f"data{history}", tmp_path / f"work{history}"
+        deliver(data, "providers", [{"provider": "p", "model": "m"}])
+        for numbers in (range(history), [30_000], range(40_000, 40_020)):
+            deliver(data, SOURCES[job], numbered_rows(SOURCES[job], numbers))
+            last_stage = max(rows_moved(spark), default=-1)
+            job(spark, data, work)
+        return sum(moved for stage, moved in rows_moved(spark).items() if stage > last_stage)
+
+    assert 0 < cost_after(10_000) <= 1.2 * cost_after(1000)
+
+
+def test_the_reports_read_the_tracking_table_once_it_is_there(spark, data, work, caplog):
+    deliver(data, "cost_ledger", [{"provider": "p", "cost_usd": "2"}])
+    assert gateway.tracking_reports_refresh(spark, data, work).count() == 1
+    assert "No gateway request" in caplog.text
+
+    deliver(data, "gateway_payload", [{"request_id": 1, "timestamp_ms": NOON_MS, "total_tokens": 50}] * 2)
+    assert rows(gateway.tracking_reports_refresh(spark, data, work)) == [
+        ("minute", "2026-01-10 12:00", "gateway", "gateway", None, 1, 50, 0.005),
+        ("spend", None, "external", "p", None, 1, None, 2.0),
+        ("spend", "2026-01-10", "gateway", "gateway", None, 1, 50, 0.005),
+    ]
+    assert rows(spark.table(gateway.UNIFIED_VIEW), "cost") == [(0.005,), (2.0,)]
