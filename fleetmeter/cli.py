@@ -12,46 +12,46 @@ from decimal import Decimal
 from types import UnionType
 from typing import get_args, get_origin
 
-from fleetmeter.jobs import SUBJECTS, Job, all_jobs, jobs_of
+from fleetmeter.jobs import SUBJECTS, Job, Subjects, all_jobs, jobs_of
 from fleetmeter.session import build_session
 
 _CONVERTERS = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
     """Run one job and show or store its result, or list the jobs."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(subjects).parse_args(arguments))
     command = options.pop("command")
     if command == "list":
-        print(job_list())
+        print(job_list(subjects))
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fleetmeter").setLevel(logging.INFO)
     output, show = options.pop("output"), options.pop("show")
-    result = all_jobs()[command](build_session(), **options)
+    result = all_jobs(subjects)[command](build_session(), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(show, truncate=60)
 
 
-def job_list() -> str:
+def job_list(subjects: Subjects) -> str:
     """Every job with its purpose, by subject."""
     lines = []
-    for subject in SUBJECTS:
+    for subject, modules in subjects.items():
         lines.append(subject)
-        lines += [f"  {name:30}{_purpose(job)}" for name, job in jobs_of(subject).items()]
+        lines += [f"  {name:30}{_purpose(job)}" for name, job in jobs_of(modules).items()]
     return "\n".join(lines)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(subjects: Subjects) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetmeter")
     commands = parser.add_subparsers(
         dest="command", required=True, metavar="JOB", help="a job's name, or 'list' to see them all"
     )
     commands.add_parser("list")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(subjects).items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of the raw tables")
         command.add_argument("--output", help="write the result as Parquet to this new folder")

@@ -1,7 +1,8 @@
 """The list of jobs that the command line offers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ from fleetmeter.streaming import telemetry as telemetry_streams
 from fleetmeter.streaming import traces as trace_streams
 
 Job = Callable[..., DataFrame]
+Subjects = Mapping[str, Sequence[ModuleType]]
 
 SUBJECTS = {
     "Fleet": (fleet_reports, loads, daily_refresh, telemetry_streams),
@@ -34,19 +36,19 @@ SUBJECTS = {
 }
 
 
-def jobs_of(subject: str) -> dict[str, Job]:
+def jobs_of(modules: Sequence[ModuleType]) -> dict[str, Job]:
     """A subject's jobs by name: its public functions that need only ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in SUBJECTS[subject]
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
     }
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(subjects: Subjects = SUBJECTS) -> dict[str, Job]:
     """Every job by name."""
-    return {name: job for subject in SUBJECTS for name, job in jobs_of(subject).items()}
+    return {name: job for modules in subjects.values() for name, job in jobs_of(modules).items()}
 
 
 def _is_job(function: Callable) -> bool:

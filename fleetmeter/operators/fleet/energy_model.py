@@ -31,6 +31,8 @@ _BENDS = {
 _CATEGORIES = ("drivetrain", "model")
 _PRIOR_TRIPS = 2
 
+# Influences multiply, so consumption is fitted on a log scale, shifted by this much to admit zero.
+_SHIFT_KWH_PER_KM = 0.05
 _RIDGE = 1e-4
 
 # Used while there is no trip to learn from.
@@ -53,17 +55,17 @@ def predict_energy(trips: DataFrame, vehicles: DataFrame, since: date) -> DataFr
 
 
 def _fit_measures(trips: DataFrame, is_training: Column) -> DataFrame:
-    """Add ``predicted_kwh`` by the measures alone. Longer trips count for more."""
+    """Add ``predicted_kwh`` by the measures alone."""
     trips = trips.withColumn("features", _features())
-    training = trips.where(is_training).withColumn("label", kwh_per_km())
+    label = F.log1p(F.greatest(kwh_per_km(), F.lit(0.0)) / _SHIFT_KWH_PER_KM)
+    training = trips.where(is_training).withColumn("label", label)
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        rate = F.lit(_TYPICAL_KWH_PER_KM if lowest is None else lowest)
-    else:
-        learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="distance_km")
-        trips = learner.fit(training).transform(trips)
-        rate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return trips.withColumn("predicted_kwh", F.greatest(rate, F.lit(0.0)) * F.col("distance_km"))
+    fitted = F.lit(lowest).cast("double")
+    if lowest != highest:
+        trips = LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(trips)
+        fitted = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    rate = F.coalesce(F.expm1(fitted) * _SHIFT_KWH_PER_KM, F.lit(_TYPICAL_KWH_PER_KM))
+    return trips.withColumn("predicted_kwh", rate * F.col("distance_km"))
 
 
 def _scale_by(category: str, trips: DataFrame, is_training: Column) -> DataFrame:
