@@ -95,13 +95,13 @@ def _subtrees(html: str) -> tuple[int, list[int], list[int]]:
     """A hash of the page's apparent content, and of the subtrees around and within its article."""
     page = PageTree(html)
     article = _article(page)
-    unframed = _sizes(page)
+    unframed = page.sizes()
     around, within = set(), set()
     for element in page.elements:
         if element.is_block and element.content:
             overlaps = unframed[element] and (article.holds(element) or element.holds(article))
             (within if overlaps else around).add(element.key)
-    content = xxh3_64_intdigest(page.text(page.root).encode()) >> 1
+    content = xxh3_64_intdigest("".join(page.runs).replace("\0", "").encode()) >> 1
     return content, sorted(around - within), sorted(within)
 
 
@@ -111,35 +111,25 @@ def _main_text(html: str, template: set[int]) -> str:
     return page.text(_article(page))
 
 
-def _sizes(page: PageTree, links_only: bool = False) -> Counter:
-    """How much text is left in each subtree."""
-    sizes = Counter()
-    for owner, length in page.words():
-        sizes[owner] += length if owner.in_link or not links_only else 0
-    for element in page.elements[:0:-1]:
-        sizes[element.parent] += sizes[element]
-    return sizes
-
-
 def _article(page: PageTree) -> Element:
     """Delete what the markup gives away as frame, and return the element that holds the article."""
-    spine = _spine(page, _sizes(page))
+    spine = _spine(page, page.sizes())
     page.delete(lambda element: element.is_frame and element not in spine)
 
-    sizes = _sizes(page)
+    sizes = page.sizes()
     marked = [element for element in page.elements if element.in_article and sizes[element]]
     if articles := [element for element in marked if element.tag == "article"]:
         return max(articles, key=lambda article: (article in spine, sizes[article]))
 
-    links = _sizes(page, links_only=True)
+    links = page.sizes(links_only=True)
     menus = {e for e in links if e.is_block and e.tag != "p" and links[e] > _MENU_SHARE * sizes[e]}
     page.delete((menus - spine).__contains__)
-    sizes = _sizes(page)
+    sizes = page.sizes()
     title = next((e for e in marked or page.elements if e.tag == "h1" and sizes[e]), None)
     return _around_prose(page, title, sizes) if title else max(marked or [page.root], key=sizes.__getitem__)
 
 
-def _spine(page: PageTree, sizes: Counter) -> set[Element]:
+def _spine(page: PageTree, sizes: dict[Element, int]) -> set[Element]:
     """The elements that lead to the article, which are no frame whatever they are called.
 
     A class such as ``has-sidebar``, or a form around the whole page, must not take it along.
@@ -164,7 +154,7 @@ def _spine(page: PageTree, sizes: Counter) -> set[Element]:
     return with_ancestors(landmarks) | headings
 
 
-def _around_prose(page: PageTree, title: Element, sizes: Counter) -> Element:
+def _around_prose(page: PageTree, title: Element, sizes: dict[Element, int]) -> Element:
     """The smallest element that holds the title and the longest series of blocks after it."""
     prose = Counter()
     for element in page.elements[title.after :]:

@@ -1,10 +1,10 @@
 """A web page as a list of elements over its text, with a hash for every subtree."""
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
@@ -42,8 +42,23 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BREAK = "\0"
 
+# A comment, a tag, or any other declaration. What is never closed runs to the end, as in a browser,
+# so nothing is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+        | (/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+        | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Elements whose content is not markup, and what ends each.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 
-@dataclass(eq=False)
+
+@dataclass(eq=False, slots=True)
 class Element:
     """An element, which covers the page's ``runs[start:stop]`` and ``elements[number:after]``."""
 
@@ -53,127 +68,136 @@ class Element:
     start: int
     # A hash of the tags that lead here, and once the element has ended, of its content too.
     key: int = 0
+    # A block stands on lines of its own, so deleting it cannot break a sentence.
+    is_block: bool = False
     stop: int = 0
     after: int = 0
+    # The length of the text that is left directly in it.
+    own_size: int = 0
     in_article: bool = False
     is_frame: bool = False
     is_unseen: bool = False
     in_link: bool = False
     content: list = field(default_factory=list)
 
-    @property
-    def is_block(self) -> bool:
-        """Whether it stands on lines of its own, so that deleting it cannot break a sentence."""
-        return self.tag in _BLOCKS
-
     def holds(self, other: "Element") -> bool:
         """Whether ``other`` is this element or lies within it."""
         return self.number <= other.number < self.after
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """Parses any text as HTML. Missing end tags are implied and stray ones ignored."""
 
     def __init__(self, html: str):
-        super().__init__()
-        self.root = Element("", None, 0, 0)
-        self.elements, self.runs = [self.root], []
-        # The element in which each run of text stands.
-        self.owners: list[Element] = []
-        self._current, self._open = self.root, Counter()
-        # Like a browser, take marked sections for comments; the parser raises on unknown ones.
-        self.feed(html.replace(_BREAK, "").replace("<![", "<!?["))
-        self.close()
+        self.root = self._current = Element("", None, 0, 0)
+        self.elements, self.runs, self._open = [self.root], [], defaultdict(int)
+        html, position = html.replace(_BREAK, ""), 0
+        while markup := _MARKUP.search(html, position):
+            if markup.start() > position:
+                self._add_text(html[position : markup.start()])
+            position = markup.end()
+            is_end, tag, attributes = markup.groups("")
+            tag = tag.lower()
+            if is_end:
+                self._end_tag(tag)
+            elif tag in _UNSEEN and attributes.endswith("/"):
+                continue
+            elif tag in _RAW_TEXT_ENDS:
+                end = _RAW_TEXT_ENDS[tag].search(html, position)
+                position = end.end() if end else len(html)
+            elif tag:
+                self._start_tag(tag, attributes)
+        self._add_text(html[position:])
         while self._current:
             self._end_current()
 
     def delete(self, unwanted: Callable[[Element], bool]) -> None:
         """Remove the text of the subtrees whose root is unwanted."""
-        number = 1
-        while number < len(self.elements):
-            element = self.elements[number]
-            number += 1
-            if unwanted(element):
-                for place in range(element.start, element.stop):
-                    self.runs[place] = _BREAK if self.runs[place] == _BREAK else ""
-                number = element.after
+        deleted_until = 1
+        for element in self.elements[1:]:
+            if element.number >= deleted_until and unwanted(element):
+                own = slice(element.start, element.stop)
+                self.runs[own] = [run if run == _BREAK else "" for run in self.runs[own]]
+                deleted_until = element.after
+            if element.number < deleted_until:
+                element.own_size = 0
 
     def text(self, element: Element) -> str:
         """What is left of an element's blocks, one per line, with single spaces within them."""
         blocks = "".join(self.runs[element.start : element.stop]).split(_BREAK)
-        return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
-
-    def words(self) -> Iterator[tuple[Element, int]]:
-        """For each run of text that is left, the element in which it stands and its length."""
-        for run, owner in zip(self.runs, self.owners):
-            if run and run != _BREAK and not run.isspace():
-                yield owner, len(run)
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS and self._open["p"]:
-            self.handle_endtag("p")
+        return "\n".join(filter(None, (" ".join(block.split()) for block in blocks if block)))
+
+    def sizes(self, links_only: bool = False) -> dict[Element, int]:
+        """How much text is left in each subtree."""
+        sizes = {e: e.own_size if e.in_link or not links_only else 0 for e in self.elements}
+        for element in self.elements[:0:-1]:
+            sizes[element.parent] += sizes[element]
+        return sizes
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        is_block = tag in _BLOCKS
+        if is_block and self._open["p"]:
+            self._end_tag("p")
         if tag in _IMPLIED_ENDS:
             self._end_sibling(*_IMPLIED_ENDS[tag])
-        if tag in _BLOCKS or tag == "br":
-            self._add_run(_BREAK)
-        if tag in _VOID:
-            return
         parent = self._current
-        path = xxh3_64_intdigest(tag.encode(), parent.key)
-        element = Element(tag, parent, len(self.elements), len(self.runs), path)
-        _read_markup(element, dict(attrs))
-        self.elements.append(element)
-        self._current = element
-        self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
-            return
+        if (is_block or tag == "br") and not parent.is_unseen:
+            self.runs.append(_BREAK)
+        if tag not in _VOID:
+            path = xxh3_64_intdigest(tag.encode(), parent.key)
+            self._current = Element(tag, parent, len(self.elements), len(self.runs), path, is_block)
+            _read_markup(self._current, attributes)
+            self.elements.append(self._current)
+            self._open[tag] += 1
+
+    def _end_tag(self, tag: str) -> None:
         # The end tag of an inline element cannot end a block that began within it.
-        while tag in _BLOCKS or tag in _UNSEEN or not self._current.is_block:
+        while self._open[tag] and (tag in _BLOCKS or tag in _UNSEEN or not self._current.is_block):
             if self._end_current() == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        self._add_run(data)
-        if not (self._current.is_unseen or data.isspace()):
-            self._current.content.append(data.strip())
-
-    def _add_run(self, text: str) -> None:
-        if not self._current.is_unseen:
-            self.runs.append(text)
-            self.owners.append(self._current)
+    def _add_text(self, text: str) -> None:
+        element = self._current
+        if not element.is_unseen:
+            self.runs.append(unescape(text))
+            if words := text.strip():
+                element.content.append(words)
+                element.own_size += len(words)
 
     def _end_sibling(self, ended: set[str], shields: set[str]) -> None:
-        if any(self._open[tag] for tag in ended):
+        if any(map(self._open.get, ended)):
             element = self._current
             while element.tag not in ended and element.tag not in shields:
                 element = element.parent
             if element.tag in ended:
-                self.handle_endtag(element.tag)
+                self._end_tag(element.tag)
 
     def _end_current(self) -> str:
         element = self._current
-        if element.is_block:
-            self._add_run(_BREAK)
+        if element.is_block and not element.is_unseen:
+            self.runs.append(_BREAK)
         element.stop, element.after = len(self.runs), len(self.elements)
-        element.key = xxh3_64_intdigest(_BREAK.join(element.content).encode(), element.key) >> 1
         if element.content and element.parent:
+            element.key = xxh3_64_intdigest(_BREAK.join(element.content).encode(), element.key) >> 1
             element.parent.content.append(str(element.key))
         self._current = element.parent
         self._open[element.tag] -= 1
         return element.tag
 
 
-def _read_markup(element: Element, attrs: dict) -> None:
+def _read_markup(element: Element, attributes: str) -> None:
     """Note what an element's tag, attributes and ancestors say about it."""
     tag, parent = element.tag, element.parent
-    names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
-    marks = {word.lower() for word in _NAME_WORDS.findall(names)} & _FRAME_WORDS
-    marks |= {tag} & _FRAME_TAGS
-    element.in_article = parent.in_article or bool({tag, attrs.get("role")} & {"article", "main"})
-    element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
+    element.in_article = parent.in_article or tag in ("article", "main")
+    element.in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+    element.is_unseen = parent.is_unseen or tag in _UNSEEN
+    marks = {tag} & _FRAME_TAGS
+    if attributes:
+        attrs = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
+        marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & _FRAME_WORDS
+        element.in_article |= attrs.get("role") in ("article", "main")
+        hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", ""))
+        element.is_unseen |= bool(hidden and tag != "body")
     # An article's own header holds its title.
     element.is_frame = bool(marks - {"header"} if parent.in_article else marks)
-    hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or "")
-    element.is_unseen = parent.is_unseen or tag in _UNSEEN or bool(hidden and tag != "body")
