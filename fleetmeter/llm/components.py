@@ -48,7 +48,9 @@ def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFr
     """
     links = materialize_and_release(links)
     roots = connected_roots(links.select("node", "reaches"))
-    own = rows.where("node IS NOT NULL").selectExpr("node", f"{id_column} AS first", "1L AS n_links")
+    own = rows.where("node IS NOT NULL").selectExpr(
+        "node", f"{id_column} AS first", "1L AS n_links"
+    )
     facts = own.unionByName(links.drop("reaches"), True).unionByName(roots, True)
     nodes = facts.groupBy("node").agg(
         F.min("first").alias("first"),

@@ -37,7 +37,9 @@ class LeakSearch:
     block_words: int = 100_000
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """For each row of ``(doc_id, text)``, whether it holds an item of ``(item_id, text)``.
 
     Returns ``doc_id, contaminated, n_items``, and of the most similar item ``similarity, item_id``
@@ -138,7 +140,8 @@ def _weighted_items(benchmark: DataFrame, alphabet: np.ndarray, width: int) -> D
 
     items = benchmark.select("item_id", hashed(readable("text")).alias("item"))
     items = materialize(items.groupBy("item").agg(F.min("item_id").alias("item_id")))
-    items = items.selectExpr("item_id", "item.*", "xxhash64(item.words) AS item").where("size(words) > 0")
+    items = items.selectExpr("item_id", "item.*", "xxhash64(item.words) AS item")
+    items = items.where("size(words) > 0")
     held = items.select("item", F.explode("shingles").alias("shingle"))
     total = items.count()
     weight = F.log1p(total / F.col("count")) / F.log1p(F.lit(total))
@@ -164,7 +167,9 @@ class _LeakFinder:
             slabs = (window_fingerprints(words, [size]) for words, size in zip(self._words, sizes))
             prints = np.concatenate([prints for item in slabs for _, _, prints in item])
             windows = np.array([len(words) for words in self._words]) - sizes + 1
-            self._items, self._shifts = np.repeat(np.arange(len(sizes)), windows), ranges(0, windows)
+            self._items, self._shifts = np.repeat(
+                np.arange(len(sizes)), windows
+            ), ranges(0, windows)
             kinds = np.searchsorted(self._sizes, sizes)[self._items]
             self._index = HammingIndex(prints, kinds, search.radius)
 

@@ -61,8 +61,8 @@ def embedding_duplicates(
     )
     node = F.when(usable, F.xxhash64("label", "embedding")).alias("node")
     scope = F.xxhash64("label", F.size("embedding")).alias("scope")
-    distinct = vectors.where(usable).groupBy(node, scope, "embedding").agg(F.count("*").alias("copies"))
-    distinct = materialize_and_release(spread(distinct, "node"))
+    distinct = vectors.where(usable).groupBy(node, scope, "embedding")
+    distinct = materialize_and_release(spread(distinct.agg(F.count("*").alias("copies")), "node"))
 
     links = distinct.selectExpr("node", "node AS reaches", "0L AS n_links")
     if total := distinct.count():
@@ -142,8 +142,8 @@ def _measured_recall(
                 pairs[-1] += linked.sum()
         yield pa.record_batch({"rank": np.arange(depth + 1), "pairs": pairs})
 
-    counts = distinct.mapInArrow(count_by_rank, "rank bigint, pairs bigint").groupBy("rank").sum("pairs")
-    *found, true = (pairs for _, pairs in sorted(counts.collect()))
+    counts = distinct.mapInArrow(count_by_rank, "rank bigint, pairs bigint")
+    *found, true = (pairs for _, pairs in sorted(counts.groupBy("rank").sum("pairs").collect()))
     return np.cumsum(found) / true if true else np.ones(depth)
 
 

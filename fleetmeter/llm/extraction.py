@@ -50,13 +50,19 @@ def site_templates(
     distinct = materialize_and_release(distinct.select("host", "page.around", "page.within"))
 
     sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
-    places = distinct.select("host", F.posexplode(F.array("around", "within")).alias("within", "keys"))
+    places = distinct.select(
+        "host", F.posexplode(F.array("around", "within")).alias("within", "keys")
+    )
     counts = places.select("host", "within", F.explode("keys").alias("key")).groupBy("host", "key")
     counts = counts.agg(F.count("*").alias("pages"), F.max("within").alias("within"))
     share = F.when(F.col("within") == 1, article_share).otherwise(min_share)
     recurring = counts.where(F.col("pages") >= min_pages).join(measured(sizes), "host")
-    recurring = recurring.where(F.col("pages") - min_pages >= share * (F.col("host_pages") - min_pages))
-    return materialize_and_release(recurring.groupBy("host").agg(F.collect_list("key").alias("template")))
+    recurring = recurring.where(
+        F.col("pages") - min_pages >= share * (F.col("host_pages") - min_pages)
+    )
+    return materialize_and_release(
+        recurring.groupBy("host").agg(F.collect_list("key").alias("template"))
+    )
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -126,7 +132,9 @@ def _article(page: PageTree) -> Element:
     page.delete((menus - spine).__contains__)
     sizes = page.sizes()
     title = next((e for e in marked or page.elements if e.tag == "h1" and sizes[e]), None)
-    return _around_prose(page, title, sizes) if title else max(marked or [page.root], key=sizes.__getitem__)
+    if title:
+        return _around_prose(page, title, sizes)
+    return max(marked or [page.root], key=sizes.__getitem__)
 
 
 def _spine(page: PageTree, sizes: dict[Element, int]) -> set[Element]:

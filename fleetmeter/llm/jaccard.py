@@ -6,8 +6,9 @@ both prefixes by ``k`` guarantees ``k`` more shared shingles (Wang, Li and Feng,
 takes the length with the lowest estimated cost, and a pair is verified only if its prefixes have
 as many matches as the shorter extension guarantees.
 
-No pair is ever a row. Sets that share a prefix shingle form *packs* of bounded size, a task compares
-one pack with itself or with the part of another that it meets, and it reports one row per set.
+No pair is ever a row. Sets that share a prefix shingle form *packs* of bounded size, a task
+compares one pack with itself or with the part of another that it meets, and it reports one row per
+set.
 """
 
 from fractions import Fraction
@@ -75,7 +76,9 @@ def jaccard_join(
     return result if count_links else result.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, with all its columns.
 
     That is the row with the smallest id, null last; of rows with the same id and text, any one.
@@ -84,7 +87,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     rows = jaccard_join(docs, threshold, shingle_words, count_links=False).where("n_shingles > 0")
     keys = materialize(rows.groupBy("node", "row_key").count())
     rank = F.struct(F.isnull("row_key.doc_id"), "row_key")
-    groups = keys.groupBy("node").agg(F.min(rank).row_key.alias("stays"), F.sum("count").alias("rows"))
+    groups = keys.groupBy("node").agg(
+        F.min(rank).row_key.alias("stays"), F.sum("count").alias("rows")
+    )
     judged = materialize(keys.join(measured(groups.where("rows > 1")), "node"))
 
     surplus = judged.where("row_key != stays OR count > 1").select("row_key")

@@ -121,14 +121,15 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
     """The texts with the lowest hashes. About twice as many as needed are shuffled to find them."""
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    drawn = drawn.join(measured(rows.groupBy("lang").count()), "lang")
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("count"))
+    drawn = drawn.join(measured(sizes), "lang")
     few = drawn.where((F.col("draw") <= 2 * most / F.col("count")) & F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return few.dropDuplicates(["lang", "draw"]).withColumn("place", place).where(f"place <= {most}")
 
 
 def _gram_counts(texts: list[str], alphabet: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hashed n-grams of each text's words and word edges, their counts, and the texts' bounds."""
+    """The hashed n-grams of the texts' words and word edges, their counts, and the bounds."""
     keys, counts = [], []
     for codes, owners in slabs([folded(text) for text in texts], alphabet):
         is_letter = codes != 0

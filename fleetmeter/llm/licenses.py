@@ -86,7 +86,9 @@ def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list:
     """The templates' bigrams, made by the same expression as those of the documents."""
     table = load_records(spark, templates, {"license": "string", "text": "string"})
     letters = _bigrams(F.col("text"), lambda first, second: F.length(first) + F.length(second))
-    rows = table.select("license", _bigrams(F.col("text")).alias("bigrams"), letters.alias("letters"))
+    rows = table.select(
+        "license", _bigrams(F.col("text")).alias("bigrams"), letters.alias("letters")
+    )
     return [row for row in rows.collect() if row.bigrams]
 
 

@@ -79,7 +79,9 @@ def mix(
     )
     # Repeats of the row at the boundary share its key: one of them stands for all.
     boundary = marked.where(_draw(seed) == at.last.draw).dropDuplicates(["source"])
-    last = boundary.withColumn(left, F.explode(F.sequence(at.last.words, F.lit(1), -at.last["size"])))
+    last = boundary.withColumn(
+        left, F.explode(F.sequence(at.last.words, F.lit(1), -at.last["size"]))
+    )
     shortened = F.when(F.col(left) < at.last["size"], _first_words(F.col("text"), F.col(left)))
     last = last.withColumn("text", shortened.otherwise(F.col("text")))
     return whole.union(last).drop(cut, left)
@@ -98,7 +100,9 @@ def _targets(sources: DataFrame, weights: DataFrame, share: float, max_epochs: f
     positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     weighed = joined_on(sources, F.col("source"), positive, "left")
     weighed = materialize(weighed.withColumn("cap", F.col("source_size") * float(max_epochs)))
-    words, weight = (total or 0 for total in weighed.agg(F.sum("source_size"), F.sum("weight")).first())
+    words, weight = (
+        total or 0 for total in weighed.agg(F.sum("source_size"), F.sum("weight")).first()
+    )
 
     filling = weighed.where("weight > 0").withColumn("full_at", F.col("cap") / F.col("weight"))
     filling = with_sums_before(filling, None, ["full_at", "source"], ["cap", "weight"])

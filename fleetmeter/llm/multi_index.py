@@ -1,4 +1,4 @@
-"""An inverted multi-index (Babenko and Lempitsky, 2012): a grid of two codebooks on vector halves."""
+"""An inverted multi-index (Babenko and Lempitsky, 2012): a codebook for each vector half."""
 
 from dataclasses import dataclass
 

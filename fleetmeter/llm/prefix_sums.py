@@ -30,7 +30,9 @@ def with_sums_before(
 
     piece = ["_group", "_slice"]
     totals = pinned.groupBy(*piece).agg(*(F.sum(value).alias(value) for value in values))
-    shifts = totals.select(*piece, *(before(v, ["_group"], ["_slice"]).alias(f"_{v}") for v in values))
+    shifts = totals.select(
+        *piece, *(before(v, ["_group"], ["_slice"]).alias(f"_{v}") for v in values)
+    )
     return pinned.join(measured(shifts), piece).select(
         *rows.columns,
         *((F.col(f"_{v}") + before(v, piece, order)).alias(f"{v}_before") for v in values),

@@ -39,8 +39,8 @@ def shared_shingles(docs: DataFrame, width: int, common_sets: int) -> tuple[Data
 
     The first result has ``doc_id, row_key, n_shingles, node`` for every row, where ``node`` is a
     hash of its set, or null if that is empty. The second has ``node, size, copies``, the shared
-    ``shingles`` from rare to common, and the number of ``sets`` that hold each. That number is exact
-    below ``common_sets``; from there on it may be a lower bound, the same in every list.
+    ``shingles`` from rare to common, and the number of ``sets`` that hold each. That number is
+    exact below ``common_sets``; from there on it may be a lower bound, the same in every list.
     """
     shingler = partial(_distinct_sets, spaced_alphabet(), width)
     texts = docs.select(row_key().alias("row_key"), readable("text"))
@@ -95,7 +95,9 @@ def _describe(shingler: Shingler, batches: Iterator[pa.RecordBatch]) -> Iterator
         nodes, sets = shingler(block["text"])
         shingles, counts = np.unique(_joined(sets), return_counts=True)
         often = counts >= _RECURRING_IN_BLOCK
-        recurring = pa.StructArray.from_arrays([shingles[often], counts[often]], ["shingle", "sets"])
+        recurring = pa.StructArray.from_arrays(
+            [shingles[often], counts[often]], ["shingle", "sets"]
+        )
         yield pa.record_batch(
             {
                 "row_key": block["row_key"],
@@ -169,7 +171,9 @@ def _gather(sizes: pa.Table, counted: pa.Table) -> pa.Table:
     nodes, lengths, shingles, sets = _unpack(counted, "nodes", "lengths", "shingles", "sets")
     sizes = sizes.drop_columns("home").sort_by("node")
     rows = np.repeat(np.searchsorted(sizes["node"].to_numpy(), nodes), lengths)
-    order, bounds = np.lexsort((shingles, sets, rows)), bounds_of(np.bincount(rows, minlength=len(sizes)))
+    order, bounds = np.lexsort((shingles, sets, rows)), bounds_of(
+        np.bincount(rows, minlength=len(sizes))
+    )
     for name, values in ("sets", sets), ("shingles", shingles):
         sizes = sizes.append_column(name, as_lists(values[order], bounds))
     return sizes.filter(np.diff(bounds) > 0)

@@ -39,7 +39,9 @@ ODD_TEXTS = [
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     """So many words, the same for the same seed."""
     draw = random.Random(f"{seed} {lang}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -36,7 +36,9 @@ def test_fingerprints_are_the_majority_of_each_window(sizes):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     draw = np.random.default_rng(0)
     stored, kinds = draw.integers(0, 2**64, 200, np.uint64), np.arange(200) % 2 * 8
-    queries = np.repeat(stored, 20) ^ np.packbits(draw.random((4000, 64)) < draw.random((4000, 1)) / 4).view(np.uint64)
+    queries = np.repeat(stored, 20) ^ np.packbits(
+        draw.random((4000, 64)) < draw.random((4000, 1)) / 4
+    ).view(np.uint64)
     found = set(zip(*HammingIndex(stored, kinds, radius).search(queries, 8)))
     near = (np.bitwise_count(queries[:, None] ^ stored) <= radius) & (kinds == 8)
     assert found == set(zip(*np.nonzero(near))) and found
@@ -48,13 +50,19 @@ def test_windows_are_nearly_as_long_as_their_items():
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_words=500)])
 def test_every_literal_copy_is_found_and_nothing_else(spark, search):
-    leaking = [(n, amid(item.upper().replace(" ", ",\n"), n, n * 500)) for n, item in enumerate(ITEMS)]
+    leaking = [
+        (n, amid(item.upper().replace(" ", ",\n"), n, n * 500)) for n, item in enumerate(ITEMS)
+    ]
     halves = ITEMS[5].split()[:11], ITEMS[5].split()[11:]
-    clean = [prose(n, 200, "cc") for n in range(30)] + ODD_TEXTS + [" ".join(half) for half in halves]
+    clean = [prose(n, 200, "cc") for n in range(30)] + ODD_TEXTS + [
+        " ".join(half) for half in halves
+    ]
     clean += [" ".join(ITEMS[9].split()[::-1])]
     records = [*leaking, *enumerate(clean, 100), leaking[3], (None, ITEMS[4])]
     docs = with_clashes(documents(spark, records))
-    items = with_clashes(benchmark(spark, [*enumerate(ITEMS), (77, ITEMS[2]), (78, None), (79, "?!")]))
+    items = with_clashes(
+        benchmark(spark, [*enumerate(ITEMS), (77, ITEMS[2]), (78, None), (79, "?!")])
+    )
 
     expected = [(n, True, 1, 1.0, n, n * 500) for n in [*range(len(ITEMS)), 3]]
     expected += [(None, True, 1, 1.0, 4, 0)]
@@ -76,10 +84,14 @@ def test_wording_that_all_items_share_is_no_leak(spark):
     items = [f"{preamble} {prose(seed, 8, 'cc')}" for seed in range(200)]
     texts = [amid(preamble, 1), amid(items[3], 2), "前置き。東京の電気自動車は何台ですか?答え"]
     table = benchmark(spark, [*enumerate(items), (None, "東京の電気自動車は何台ですか")])
-    found = rows(find_leaks(documents(spark, enumerate(texts)), table), "doc_id", "contaminated", "item_id")
+    found = rows(
+        find_leaks(documents(spark, enumerate(texts)), table), "doc_id", "contaminated", "item_id"
+    )
     assert found == [(0, False, None), (1, True, 3), (2, True, None)]
 
 
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, enumerate(ITEMS))).count() == 0
-    assert decontaminate(documents(spark, enumerate(ITEMS)), benchmark(spark, [])).count() == len(ITEMS)
+    assert decontaminate(
+        documents(spark, enumerate(ITEMS)), benchmark(spark, [])
+    ).count() == len(ITEMS)

@@ -61,8 +61,12 @@ def test_odd_rows(spark):
     records = [(n, vector, 1) for n, vector in enumerate(loners * 2)]
     records += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2)]
     records += [(23, [1.0, 2.0, 0.0], 1), (24, [5.0], 1)]
-    group = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [2.0, 4.1], 1)]
+    group = [
+        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [2.0, 4.1], 1)
+    ]
     found = embedding_duplicates(with_clashes(load_records(spark, records + group, COLUMNS)))
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in records]
-    assert rows(found) == [(None, 3, 30, False), *alone, *[(30, 3, 30, True)] * 2, (31, 3, 30, False)]
+    assert rows(found) == [
+        (None, 3, 30, False), *alone, *[(30, 3, 30, True)] * 2, (31, 3, 30, False)
+    ]
     assert embedding_duplicates(load_records(spark, [], COLUMNS)).count() == 0

@@ -50,17 +50,26 @@ def test_templates_of_one_crawl_clean_the_next(spark):
 
 
 def test_markup_gives_away_what_never_recurs(spark):
-    story = "<h1>Title</h1><p>First &amp; <a href=x>linked</a>\n  words.<div class='ad-slot'>Buy</div><p>Second long part"
+    story = "<h1>Title</h1><p>First &amp; <a href=x>linked</a>\n  words."
+    story += "<div class='ad-slot'>Buy</div><p>Second long part"
     frames = [
-        "<header><h1>Site</h1></header><nav>Menu</nav><main><article>{}</article><article>Teaser</article></main><footer>End",
-        "<body class='has-sidebar'><form><div id=cookieBar>Cookies</div><div class='post with-comments'>{}</div></form>",
-        "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div>{}</div><div><div><p>Nice!</div><div><p>No.</div></div>",
+        "<header><h1>Site</h1></header><nav>Menu</nav><main><article>{}</article>"
+        "<article>Teaser</article></main><footer>End",
+        "<body class='has-sidebar'><form><div id=cookieBar>Cookies</div>"
+        "<div class='post with-comments'>{}</div></form>",
+        "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div>{}</div>"
+        "<div><div><p>Nice!</div><div><p>No.</div></div>",
         "<table><tr><td><a href=/>Home</a><td>{}<tr><td>Imprint</table><script>x='<p>no</p>'</script>",
-        "<article>{}<section id=comments><article>A very long reader comment that outweighs the whole story, by far</article></section><p hidden>x</article>",
-        "<div class=top><h1><a href=/>Site</a></h1></div><div>{}</div><div><span>Sale today</span></div>",
+        "<article>{}<section id=comments><article>"
+        "A very long reader comment that outweighs the whole story, by far"
+        "</article></section><p hidden>x</article>",
+        "<div class=top><h1><a href=/>Site</a></h1></div><div>{}</div>"
+        "<div><span>Sale today</span></div>",
     ]
     pages = [(f"http://{n}.example", frame.format(story)) for n, frame in enumerate(frames)]
-    assert extracted(spark, pages) == ["Title\nFirst & linked words.\nSecond long part"] * len(frames)
+    assert extracted(spark, pages) == [
+        "Title\nFirst & linked words.\nSecond long part"
+    ] * len(frames)
 
 
 def test_odd_pages(spark):

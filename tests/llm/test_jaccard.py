@@ -9,7 +9,15 @@ from fleetmeter.llm.components import connected_roots
 from fleetmeter.llm.jaccard import drop_near_duplicates, jaccard_join
 from fleetmeter.llm.jobs import jaccard_groups
 from fleetmeter.sources.tables import load_records
-from tests.llm.corpus import ODD_TEXTS, documents, edited, linked_groups, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    linked_groups,
+    prose,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
 
@@ -20,7 +28,9 @@ def shingles(text, width):
 
 
 def brute_force(records, percent=80, width=5):
-    ids, sets = [record[0] for record in records], [shingles(record[1], width) for record in records]
+    ids, sets = [record[0] for record in records], [
+        shingles(record[1], width) for record in records
+    ]
 
     def links(one, other):
         shared = len(sets[one] & sets[other])
@@ -36,7 +46,9 @@ def records():
     texts += [f"{passage} {prose(seed, seed % 12)}" for seed in range(100, 140)]
     texts += [" ".join(prose(4, 400).split()[start : start + 100]) for start in range(0, 300, 9)]
     texts += [prose(seed, seed % 30) for seed in range(200, 240)]
-    texts += [long, edited(long, 0, 300), original.upper(), "Ä b", "ä b", "a\tB", "A\nb", *ODD_TEXTS * 2]
+    texts += [
+        long, edited(long, 0, 300), original.upper(), "Ä b", "ä b", "a\tB", "A\nb", *ODD_TEXTS * 2
+    ]
     ids = random.Random(0).sample(range(-50, 5000), len(texts))
     odd_ids = [(None, original), (None, "only nulls"), (None, "only nulls"), (7, "one"), (7, "two")]
     return [*zip(ids, texts), *odd_ids, (9000, "twice"), (9000, "twice")]
@@ -68,12 +80,17 @@ def test_the_threshold_itself_links(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     records = [(5, text), (3, edited(text, 0, 1)), (None, text), (3, edited(text, 0, 1))]
-    records += [(5, "shares an id"), (None, "no id"), (None, "NO ID"), (8, None), (8, None), (9, "")]
+    records += [
+        (5, "shares an id"), (None, "no id"), (None, "NO ID"), (8, None), (8, None), (9, "")
+    ]
     docs = with_clashes(documents(spark, records))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept.select("doc_id", F.lower("text"))) == [
-        (None, "no id"), (3, edited(text, 0, 1)), (5, "shares an id"), (8, None), (8, None), (9, ""),
+        (None, "no id"),
+        (3, edited(text, 0, 1)),
+        (5, "shares an id"),
+        *records[-3:],
     ]
 
 

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, plan_of, rows
 def test_every_template_is_found_alone_and_amid_prose(spark):
     records = []
     for number, template in enumerate(TEMPLATES):
-        amid = f"{prose(number, 80)}.\nCopyright 2020 Nobody\n{template.text.upper()}\n{prose(1, 50)}"
+        notice = f"Copyright 2020 Nobody\n{template.text.upper()}"
+        amid = f"{prose(number, 80)}.\n{notice}\n{prose(1, 50)}"
         records += [(number, template.text), (number, amid)]
     found = rows(scan_licenses(documents(spark, records)), "doc_id", "license", "dice")
     assert found == [(number, TEMPLATES[number].license, 1.0) for number, _ in records]
@@ -33,18 +34,23 @@ def test_pruning_loses_no_match_that_brute_force_finds(spark, threshold):
 
     best = [max(dice(text, template.text) for template in templates) for text in texts]
     found = scan_licenses(documents(spark, enumerate(texts)), templates, threshold)
-    expected = [(number, score if score >= threshold else None) for number, score in enumerate(best)]
+    expected = [
+        (number, score if score >= threshold else None) for number, score in enumerate(best)
+    ]
     assert_same_rows(rows(found, "doc_id", "dice"), expected)
 
 
 def test_notices_within_a_line_and_several_in_one_text(spark):
-    text = f"{prose(0, 30_000)}. Released under the MIT licence. Photos by Nobody. All rights reserved."
+    text = f"{prose(0, 30_000)}. Released under the MIT licence. "
+    text += "Photos by Nobody. All rights reserved."
     found = rows(scan_licenses(documents(spark, [(1, text)])))
     assert found == [(1, "MIT", 1.0, ["All-Rights-Reserved", "MIT"])]
 
 
 def test_odd_rows_and_mere_mentions_have_no_licence(spark):
-    records = [*enumerate([*ODD_TEXTS, "The MIT campus is licensed under city law"]), (None, "a"), (3, "x")]
+    records = [
+        *enumerate([*ODD_TEXTS, "The MIT campus is licensed under city law"]), (None, "a"), (3, "x")
+    ]
     found = scan_licenses(with_clashes(documents(spark, records)))
     assert_same_rows(rows(found), [(doc_id, None, None, []) for doc_id, _ in records])
     assert "Python" not in plan_of(found)

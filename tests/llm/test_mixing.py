@@ -46,11 +46,15 @@ def test_each_source_gets_its_exact_target(spark, records):
     order = sorted(sizes, key=lambda source: (source is None, source))
     targets = reshared(sizes, dict(zip(order, [5, 2, 1] * 9)), 1.5 * sizes.total())
 
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words_of(r[1]))) for r in records)
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter(
+        (r[0], len(words_of(r[1]))) for r in records
+    )
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         assert all(row.target == pytest.approx(target) for row in own)
-        assert all(row.source_size == sizes[source] and 0 <= row.taken <= 2 * row.size for row in own)
+        assert all(
+            row.source_size == sizes[source] and 0 <= row.taken <= 2 * row.size for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 1
 

@@ -40,7 +40,9 @@ def test_a_new_shard_takes_a_fair_share_and_nothing_else_moves(spark):
 
 
 def test_slots_are_gapless_and_all_columns_stay(spark):
-    records = [*enumerate(ODD_TEXTS * 10), *[(7, "same")] * 60, (None, "a"), (None, prose(0, 50_000))]
+    records = [
+        *enumerate(ODD_TEXTS * 10), *[(7, "same")] * 60, (None, "a"), (None, prose(0, 50_000))
+    ]
     docs = with_clashes(documents(spark, records))
     sharded = assign_shards(docs, 4)
     assert sorted(sharded.columns) == sorted(docs.columns) and "Python" not in plan_of(sharded)

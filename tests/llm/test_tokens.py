@@ -23,7 +23,9 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def encode(path, texts):
-    encoded = TokenizerFile(path).load().encode_batch([t or "" for t in texts], add_special_tokens=False)
+    encoded = TokenizerFile(path).load().encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
     return [tokens.ids for tokens in encoded]
 
 
