@@ -95,7 +95,9 @@ def summarize(model: Model, context: Column, only_if: Column) -> Column:
     return ask(model, prompt, system=SUMMARY_INSTRUCTION, only_if=only_if)
 
 
-def classify(questions: DataFrame, services: Services = Services(), traced: bool = False) -> DataFrame:
+def classify(
+    questions: DataFrame, services: Services = Services(), traced: bool = False
+) -> DataFrame:
     """Add the classifier's tidied label as ``route``, ``route_error`` and ``data_route``."""
     reply = ask(services.classifier, F.col("question"), system=CLASSIFY_INSTRUCTION, max_tokens=10)
     route = F.upper(strip(or_default(F.col("_label.text"))))
@@ -141,7 +143,9 @@ def answer_by_route(
     if the classifier or the answering model failed. If ``traced``, the times and the error of each
     step are kept in ``classify_step``, ``query_step`` and ``answer_step``.
     """
-    _refuse_stale_recordings(services, live_sql=services.query_service not in (None, recorded_query_service))
+    _refuse_stale_recordings(
+        services, live_sql=services.query_service not in (None, recorded_query_service)
+    )
     if traced:
         services = Services(*(service and timed(service) for service in services))
     sql, kind = F.col("_service.sql"), F.col("context_kind")
@@ -217,7 +221,9 @@ def answer_by_fallback(questions: DataFrame, services: Services = Services()) ->
 
 def _query(services: Services, only_if: Column | None = None) -> Column:
     if services.query_service is None:
-        return F.lit(None).cast(f"struct<{SERVICE_REPLY}, started_at timestamp, ended_at timestamp>")
+        return F.lit(None).cast(
+            f"struct<{SERVICE_REPLY}, started_at timestamp, ended_at timestamp>"
+        )
     return ask(services.query_service, F.col("question"), only_if=only_if)
 
 
@@ -234,7 +240,9 @@ def _context(reply: str) -> Column:
 def _steps() -> list[Column]:
     def step(*replies: str) -> Column:
         fields = ("started_at", "ended_at", "error")
-        return F.struct(*(F.coalesce(*(f"{r}.{name}" for r in replies)).alias(name) for name in fields))
+        return F.struct(
+            *(F.coalesce(*(f"{r}.{name}" for r in replies)).alias(name) for name in fields)
+        )
 
     return [
         F.col("classify_step"),

@@ -43,18 +43,18 @@ TIMEOUT_SECONDS = 300.0
 CALLABLE_WORDS = """
     all and any as between by case cube distinct else except exists filter from having ilike in
     intersect join like not on or over rollup select sets then union using when where with
-    abs add_months any_value approx_count_distinct approx_percentile avg bool_and bool_or bround cast
-    cbrt ceil ceiling char_length coalesce concat concat_ws contains corr count count_if covar_pop
-    covar_samp cume_dist current_date current_timestamp date date_add date_diff date_format date_part
-    date_sub date_trunc dateadd datediff day dayofmonth dayofweek dayofyear decimal dense_rank double
-    endswith exp extract first first_value floor format_number greatest group grouping grouping_id
-    hour if ifnull initcap instr int isnotnull isnull lag last last_day last_value lead least left
-    length ln log log10 lower ltrim make_date max max_by mean median min min_by minute mod mode month
-    months_between now nth_value ntile nullif numeric nvl nvl2 percent_rank percentile
-    percentile_approx percentile_cont percentile_disc pow power quarter rank replace right round
-    row_number rtrim sign split_part sqrt startswith stddev stddev_pop stddev_samp string substr
-    substring sum to_date to_timestamp trim trunc try_cast try_divide upper var_pop var_samp varchar
-    variance weekday weekofyear width_bucket year
+    abs add_months any_value approx_count_distinct approx_percentile avg bool_and bool_or bround
+    cast cbrt ceil ceiling char_length coalesce concat concat_ws contains corr count count_if
+    covar_pop covar_samp cume_dist current_date current_timestamp date date_add date_diff
+    date_format date_part date_sub date_trunc dateadd datediff day dayofmonth dayofweek dayofyear
+    decimal dense_rank double endswith exp extract first first_value floor format_number greatest
+    group grouping grouping_id hour if ifnull initcap instr int isnotnull isnull lag last last_day
+    last_value lead least left length ln log log10 lower ltrim make_date max max_by mean median min
+    min_by minute mod mode month months_between now nth_value ntile nullif numeric nvl nvl2
+    percent_rank percentile percentile_approx percentile_cont percentile_disc pow power quarter rank
+    replace right round row_number rtrim sign split_part sqrt startswith stddev stddev_pop
+    stddev_samp string substr substring sum to_date to_timestamp trim trunc try_cast try_divide
+    upper var_pop var_samp varchar variance weekday weekofyear width_bucket year
 """.split()
 
 # Results are written out in pages of this many statements, which bounds the memory they take.
@@ -92,7 +92,9 @@ def prepare(written: DataFrame) -> DataFrame:
 
 def _refusal(statement: Column) -> Column:
     # Quoted text is blanked first. With a backslash about, it is unclear where that text ends.
-    blanked = F.regexp_replace(F.regexp_replace(statement, _STRING_LITERAL, "''$1"), "`[^`]*+`", "``")
+    blanked = F.regexp_replace(
+        F.regexp_replace(statement, _STRING_LITERAL, "''$1"), "`[^`]*+`", "``"
+    )
     sql = F.when(statement.contains("\\"), statement).otherwise(blanked)
     listed = "|".join(CALLABLE_WORDS)
     unlisted_call = rf"(?i)(?:`|(?<!\w)(?!(?:{listed})(?!\w))\w++){_SPACE}*+\("
@@ -173,7 +175,9 @@ class SqlSandbox:
         except (PySparkException, Py4JJavaError, StatementRejected) as error:
             if late.is_set():
                 return {"run_error": f"cancelled after {self._timeout:g} seconds", "lasting": True}
-            return {"run_error": str(error).strip()[:MAX_ERROR_CHARS], "lasting": _is_lasting(error)}
+            return {
+                "run_error": str(error).strip()[:MAX_ERROR_CHARS], "lasting": _is_lasting(error)
+            }
         finally:
             done.set()
             context.removeJobTag(tag)

@@ -50,7 +50,9 @@ def spans_of(answers: DataFrame, model_name: str) -> DataFrame:
     spans = F.array(
         span("agent", None, "agent", "CHAIN", whole, answer, **about),
         span("classify", root, "classify", "LLM", classify, F.col("route"), model=model),
-        F.when(queried, span("query", root, "query_service", "TOOL", lookup, answer, sql="sql_text")),
+        F.when(
+            queried, span("query", root, "query_service", "TOOL", lookup, answer, sql="sql_text")
+        ),
         span("answer", asker, last, "LLM", reply, answer, model=model),
     )
     return answers.select(F.inline(F.array_compact(spans)))

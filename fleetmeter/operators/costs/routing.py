@@ -71,7 +71,9 @@ def with_candidates(calls: DataFrame, providers: DataFrame) -> DataFrame:
 
     by_rank = F.concat(F.coalesce("_task", F.array()), F.array("_primary", "_fallback"))
     chosen = F.when(has_text(F.col("provider_override")), F.array("_override")).otherwise(by_rank)
-    return joined.select(*calls.columns, F.array_distinct(F.array_compact(chosen)).alias("candidates"))
+    return joined.select(
+        *calls.columns, F.array_distinct(F.array_compact(chosen)).alias("candidates")
+    )
 
 
 def to_every_provider(calls: DataFrame, providers: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def status_share(usage: DataFrame) -> DataFrame:
 def latency_percentiles(usage: DataFrame) -> DataFrame:
     """Median, 95th and 99th percentile latency of the successful requests per model.
 
-    Latencies are whole milliseconds, so the log shrinks to a small histogram that gives exact ranks.
+    Latencies are whole milliseconds, so the log shrinks to a small histogram that gives exact
+    ranks.
     """
     timed = usage.where((F.col("status_code") == _OK) & F.col("latency_ms").isNotNull())
     model, count = Window.partitionBy("model"), F.sum("count")

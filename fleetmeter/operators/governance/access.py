@@ -76,7 +76,7 @@ def readable_tables(log: DataFrame) -> DataFrame:
 def resolve_callers(
     log: DataFrame, names: Sequence[str], groups: Collection[str], table: str | None = None
 ) -> list[Caller]:
-    """Look up which of ``groups`` some callers are in and, if given, whether they may read a table."""
+    """Which of ``groups`` some callers are in and, if given, whether they may read a table."""
     return [access[table] for access in resolve_access(log, names, groups, [table])]
 
 
@@ -104,7 +104,9 @@ def resolve_access(
     )
 
     def may_read(table: str | None, held: list) -> bool:
-        return all(any((right, on) in held for on in objects) for right, objects in needed[table].items())
+        return all(
+            any((right, on) in held for on in objects) for right, objects in needed[table].items()
+        )
 
     callers = {
         name: {table: Caller(name, frozenset(in_groups), may_read(table, held)) for table in tables}

@@ -109,7 +109,8 @@ class GovernedTable:
 def with_fleet_policies(rows: DataFrame, filtered: bool, masked: Collection[str]) -> GovernedTable:
     """Any table under the fleet's row filter, and with some of its columns masked.
 
-    The filter shows nothing of a table without a location. A mask stars out text and hides the rest.
+    The filter shows nothing of a table without a location. A mask stars out text and hides the
+    rest.
     """
     table = GovernedTable(rows)
     if filtered and "location" in rows.columns:

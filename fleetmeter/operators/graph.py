@@ -57,7 +57,9 @@ def _look_up_paths(edges: DataFrame, sources: Sequence[str]) -> list[tuple] | No
         steps, depth = edges.where(ends).limit(_MAX_LOOKED_UP_PATHS + 1).collect(), depth + 1
         if len(hops) + len(steps) > _MAX_LOOKED_UP_PATHS:
             return None
-        onward = {(s, step.target) for step in steps for s in sources if (s, step.source) in frontier}
+        onward = {
+            (s, step.target) for step in steps for s in sources if (s, step.source) in frontier
+        }
         frontier = onward - hops.keys()
         hops |= dict.fromkeys(frontier, depth)
     return [(*pair, count) for pair, count in hops.items() if count]

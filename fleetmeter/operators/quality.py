@@ -65,7 +65,9 @@ def profile(rows: DataFrame) -> DataFrame:
 
 
 def _merged_profile(name: str, part: Column) -> Column:
-    counts = (F.zeroifnull(F.sum(part[count])).alias(count) for count in ("row_count", "null_count"))
+    counts = (
+        F.zeroifnull(F.sum(part[count])).alias(count) for count in ("row_count", "null_count")
+    )
     return F.struct(
         F.lit(name).alias("column_name"),
         *counts,

@@ -94,7 +94,9 @@ def text_to_sql_answers(
     tables = answering.QUESTION_TABLES
     sandbox = generated_sql.SqlSandbox(spark, data_dir, tables, folder, timeout_seconds)
     answer = partial(generated_sql.answer, sandbox=sandbox, summarizer=summarizer)
-    answers = compute_once(written.drop("is_final"), _KEY, answer, folder, "sql_answers", "answered")
+    answers = compute_once(
+        written.drop("is_final"), _KEY, answer, folder, "sql_answers", "answered"
+    )
     return answers.select(*_KEY, "status", "sql_text", "context", "answer", "error")
 
 

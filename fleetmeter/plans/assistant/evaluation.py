@@ -33,8 +33,8 @@ def agent_evaluation_run(
 
     The rates tell answers from the query ``service`` apart from those of the plain ``model``.
     A question that an outage left unanswered or unjudged counts in no rate, is reported as
-    ``unjudged`` in ``pass_rates``, and is tried again by the next start. A verdict stands as long as
-    the answer, the guidelines and the judge do; ``judge_name`` tells judges of one kind apart.
+    ``unjudged`` in ``pass_rates``, and is tried again by the next start. A verdict stands as long
+    as the answer, the guidelines and the judge do; ``judge_name`` tells judges of one kind apart.
     """
     folder = work_folder(spark, work_dir)
     answers = routed_answers(read_table(spark, data_dir, "agent_questions"), folder, services)
@@ -100,10 +100,14 @@ def question_route_classifier(
 def _cases(answers: DataFrame, scorers: Sequence[Scorer], judge_name: str) -> DataFrame:
     """The cases, each with its ``judge`` and a ``digest`` of all that its verdict rests on."""
     digest = F.xxhash64(F.lit(judge_name), "guidelines", "question", "answer")
-    return evaluation.cases(answers, scorers).withColumns({"judge": F.lit(judge_name), "digest": digest})
+    return evaluation.cases(answers, scorers).withColumns(
+        {"judge": F.lit(judge_name), "digest": digest}
+    )
 
 
-def _stored_verdicts(cases: DataFrame, row_id: str, judge: Judge, folder: str, name: str) -> DataFrame:
+def _stored_verdicts(
+    cases: DataFrame, row_id: str, judge: Judge, folder: str, name: str
+) -> DataFrame:
     def decide(new: DataFrame) -> DataFrame:
         return judge(new).drop("guidelines", "question", "answer")
 

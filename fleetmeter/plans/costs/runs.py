@@ -114,8 +114,12 @@ def provider_failover_run(
         marks = {"started_at": now, "attempt": F.lit(attempt), "called": F.col("provider")}
         sent = infer(turn.withColumns(marks), ["call_id"], model, routed=True)
         journal.post(pricing.price(sent, providers))
-        failed = journal.failed().where((F.col("started_at") == now) & (F.col("attempt") == attempt))
-        pending = routable.where(F.size("candidates") > attempt).join(failed, "call_id", "left_semi")
+        failed = journal.failed().where(
+            (F.col("started_at") == now) & (F.col("attempt") == attempt)
+        )
+        pending = routable.where(F.size("candidates") > attempt).join(
+            failed, "call_id", "left_semi"
+        )
         attempt += 1
     publish(journal.unfinished(routable).drop("candidates"), folder, "unanswered_calls")
 

@@ -60,7 +60,9 @@ class DailyRefresh:
 
     def run(self, data_dir: str, run_date: date) -> None:
         """Take the readings that arrived before this date's cutoff and that no run has taken."""
-        files = self._open_files(data_dir).where(~(F.col("taken_until") >= run_date).eqNullSafe(True))
+        files = self._open_files(data_dir).where(
+            ~(F.col("taken_until") >= run_date).eqNullSafe(True)
+        )
         # Spark lists the files of any scan in one place, so these lists are no larger than its own.
         by_progress = files.groupBy("taken_until").agg(F.collect_list("path")).collect()
         if not by_progress and not self.runs.read().where(F.col("run_date") >= run_date).isEmpty():

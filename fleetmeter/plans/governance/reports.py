@@ -23,7 +23,9 @@ Report = Callable[..., DataFrame]
 
 
 def _battery_by_location(vehicle_logs: DataFrame) -> DataFrame:
-    return telemetry.battery_by_location(vehicle_logs).select("location", "log_count", "avg_battery")
+    return telemetry.battery_by_location(vehicle_logs).select(
+        "location", "log_count", "avg_battery"
+    )
 
 
 def _speed_by_vehicle(vehicle_logs: DataFrame) -> DataFrame:
@@ -62,7 +64,11 @@ def run_as(
     reads = {name: list(inspect.signature(report).parameters) for name, report in reports.items()}
     full_names = {table: f"{FLEET_SCHEMA}.{table}" for tables in reads.values() for table in tables}
     relevant = governance.where(F.col("object_name").isin(*full_names.values()))
-    filtered = {row.table_name for row in statements.row_filter_states(relevant).collect() if row.row_filtered}
+    filtered = {
+        row.table_name
+        for row in statements.row_filter_states(relevant).collect()
+        if row.row_filtered
+    }
     masks = statements.mask_states(relevant).where("masked").collect()
     governed = {
         table: policies.with_fleet_policies(
@@ -80,7 +86,9 @@ def run_as(
         rows = reports[name](*(governed[table].read(own[table]) for table in own))
         return rows.where(F.lit(not denied))
 
-    standings = access.resolve_access(governance, callers, [policies.ADMINS], list(full_names.values()))
+    standings = access.resolve_access(
+        governance, callers, [policies.ADMINS], list(full_names.values())
+    )
     return {
         caller: {name: run(name, caller, standing) for name in reports}
         for caller, standing in zip(callers, standings)

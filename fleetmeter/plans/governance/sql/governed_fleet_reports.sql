@@ -5,7 +5,8 @@ WITH RECURSIVE acting(caller, principal) AS (
     SELECT caller, setting FROM acting JOIN governance_log USING (principal)
     WHERE verb = 'ADD_MEMBER'
 ), readers AS (
-    SELECT caller, name, caller IN (SELECT caller FROM acting WHERE principal = 'admins') AS is_admin
+    SELECT caller, name,
+        caller IN (SELECT caller FROM acting WHERE principal = 'admins') AS is_admin
     FROM acting JOIN governance_log USING (principal),
         unnest(['prod.fleet.vehicle_logs', 'prod.fleet.trip_logs', 'prod.fleet.vehicles']) t(name)
     WHERE verb = 'GRANT'

@@ -54,7 +54,9 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     if not files.exists(spark, folder):
         return load_records(spark, [], LEDGER_COLUMNS | {"fault": "string"})
-    return checked_lines(_with_file(spark.read.schema(_RECORD).options(**_READ_OPTIONS).csv(folder)))
+    return checked_lines(
+        _with_file(spark.read.schema(_RECORD).options(**_READ_OPTIONS).csv(folder))
+    )
 
 
 def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:

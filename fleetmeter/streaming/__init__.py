@@ -3,7 +3,8 @@
 A call takes the files that have arrived since the last call with that ``work_dir``, stops, and
 returns the job's table. With ``every`` set to an interval such as ``"1 minute"`` it keeps running.
 
-No job uses a watermark, so a row counts however late it comes. The cost of a micro-batch follows its
-own size all the same. Totals and latest values are appended as changes and compacted on a schedule
-(``running``). Repeats are looked up only in the stored minutes that the batch itself touches.
+No job uses a watermark, so a row counts however late it comes. The cost of a micro-batch follows
+its own size all the same. Totals and latest values are appended as changes and compacted on a
+schedule (``running``). Repeats are looked up only in the stored minutes that the batch itself
+touches.
 """

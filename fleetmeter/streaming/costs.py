@@ -32,7 +32,9 @@ def cost_upload_stream(
     """
     folder = work_folder(spark, work_dir)
     records = stream_ledger_files(spark, upload_dir or upload_ledger(spark, data_dir, folder))
-    totals = RunningTable(StoredTable(spark, folder, "spend_totals", _SPEND), ledger.add_daily_spend)
+    totals = RunningTable(
+        StoredTable(spark, folder, "spend_totals", _SPEND), ledger.add_daily_spend
+    )
     spend = StoredTable(spark, folder, "daily_spend", _SPEND | {"cost_usd": "double"})
 
     def add_up(uploaded: DataFrame, batch: int) -> None:
@@ -55,10 +57,14 @@ def reply_metering_stream(
     """
     folder = work_folder(spark, work_dir)
     meters = RunningTable(StoredTable(spark, folder, "metered_calls", _METERS), _latest_meters)
-    prices = RunningTable(StoredTable(spark, folder, "price_lists", _PRICE_LISTS), lambda rows: rows)
+    prices = RunningTable(
+        StoredTable(spark, folder, "price_lists", _PRICE_LISTS), lambda rows: rows
+    )
 
     def meter(chunks: DataFrame, batch: int) -> None:
-        prices.add(read_table(spark, data_dir, "providers").withColumn("batch", F.lit(batch)), batch)
+        prices.add(
+            read_table(spark, data_dir, "providers").withColumn("batch", F.lit(batch)), batch
+        )
         meters.add(replies.chunk_meters(chunks).withColumn("batch", F.lit(batch)), batch)
 
     chunks = stream_table(spark, data_dir, "reply_chunks").drop("content")

@@ -90,7 +90,9 @@ def traced_assistant_run(
     answers = stored_answers(questions, folder, "traced_answers", answer)
 
     stored = StoredTable(spark, folder, "agent_spans.parquet", columns)
-    stored.append(stored.missing(traces.spans_of(answers.where("answered"), model_name), ["span_id"]))
+    stored.append(
+        stored.missing(traces.spans_of(answers.where("answered"), model_name), ["span_id"])
+    )
     failed = traces.spans_of(answers.where("NOT answered"), model_name)
     spans = stored.read().unionByName(publish(failed, folder, "failed_spans"))
 
@@ -100,6 +102,8 @@ def traced_assistant_run(
     scores = scores.pivot("scorer", [scorer.name for scorer in scorers]).agg(F.max("passed"))
     paths = span_trees.span_paths(spans).where("depth > 0 AND path != 'agent/classify'")
     paths = paths.groupBy("trace_id").agg(F.max_by("path", "depth").alias("answer_path"))
-    records = audit.select("trace_id", "user_id", "session_id", "route", "source", "sql_text", "span_count")
+    records = audit.select(
+        "trace_id", "user_id", "session_id", "route", "source", "sql_text", "span_count"
+    )
     joined = records.join(paths, "trace_id").join(scores, "trace_id", "left")
     return joined.withColumnRenamed("trace_id", "question_id")

@@ -133,7 +133,9 @@ def test_the_screen_also_strips_separator_characters(spark, data):
 
 @pytest.mark.parametrize("job", [answers.agent_answer_batch, answers.app_answer_batch])
 def test_only_the_questions_that_an_outage_hit_are_asked_again(spark, data, work, spy, job):
-    outage, healthy = spy(lambda request: {"text": {"a": "first"}[request["prompt"]]}), spy("second")
+    outage, healthy = spy(
+        lambda request: {"text": {"a": "first"}[request["prompt"]]}
+    ), spy("second")
     deliver(data, "agent_questions", [{"question": "a"}, {"question": "b"}])
     for model in (outage, healthy):
         answered = job(spark, data, work, Services(plain_model=model.model))

@@ -153,7 +153,9 @@ def test_headers_are_obeyed_and_misshapen_uploads_are_set_aside(spark, data, wor
     streamed = cost_upload_stream(spark, data, work, upload_dir=str(data))
     assert rows(streamed, "provider", "cost_usd") == [("a\r\nb", 0.25), ("p", 0.5)]
     for rejects in (f"{work}/strict.db/model_costs_rejected", f"{work}/rejected_lines"):
-        reasons = [reason.split(":")[0] for (reason,) in rows(spark.read.parquet(rejects), "reason")]
+        reasons = [
+            reason.split(":")[0] for (reason,) in rows(spark.read.parquet(rejects), "reason")
+        ]
         assert reasons == ["file without the header"] * 2 + ["wrong number of fields"] * 3
 
 

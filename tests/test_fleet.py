@@ -279,7 +279,11 @@ def test_energy_model_learns_from_zeros_and_from_hundreds_of_models(spark, kwh_p
         "id vehicle_id", "string(id) model", "2024 model_year", "60 battery_kwh", "'AWD' drivetrain"
     )
     later = energy_model.predict_energy(logged, vehicles, date(2026, 2, 1))
-    [(energy, distance)] = logged.where("trip_id < 3600").groupBy().sum("energy_kwh", "distance_km").collect()
-    errors = (f"avg(abs({kwh} - energy_kwh))" for kwh in ("predicted_kwh", f"distance_km * {energy / distance}"))
+    earlier = logged.where("trip_id < 3600").groupBy()
+    energy, distance = earlier.sum("energy_kwh", "distance_km").first()
+    errors = (
+        f"avg(abs({kwh} - energy_kwh))"
+        for kwh in ("predicted_kwh", f"distance_km * {energy / distance}")
+    )
     model_error, baseline_error = map(float, later.selectExpr(*errors).first())
     assert model_error < 0.3 * baseline_error

@@ -194,7 +194,10 @@ def test_reports_obey_the_policies_of_every_table_that_they_read(spark, data, ca
 
     rights = {"prod": "USE CATALOG", "prod.fleet": "USE SCHEMA"}
     rights |= dict.fromkeys(["prod.fleet.trip_logs", "prod.fleet.vehicles"], "SELECT")
-    log = [{"verb": "GRANT", "principal": "a@x", "object_name": o, "setting": r} for o, r in rights.items()]
+    log = [
+        {"verb": "GRANT", "principal": "a@x", "object_name": o, "setting": r}
+        for o, r in rights.items()
+    ]
     log += [on("SET_MASK", name, object_column="vehicle_id") for name in ("trip_logs", "vehicles")]
     deliver(data, "governance_log", log)
     deliver(data, "vehicle_logs", [{}])
@@ -203,7 +206,11 @@ def test_reports_obey_the_policies_of_every_table_that_they_read(spark, data, ca
     assert distances() == [("m", 6, 15.0)]
     assert "a@x is denied speed_by_vehicle" in caplog.text
 
-    deliver(data, "governance_log", [on("SET_MASK", "trip_logs", object_column="distance_km", event_id=20)])
+    deliver(
+        data,
+        "governance_log",
+        [on("SET_MASK", "trip_logs", object_column="distance_km", event_id=20)],
+    )
     assert distances() == [("m", 6, None)]
     deliver(data, "governance_log", [on("SET_ROW_FILTER", "vehicles", event_id=21)])
     assert distances() == []

@@ -172,7 +172,9 @@ def test_a_provider_that_is_down_has_no_cost_and_is_asked_again(spark, data, wor
 def test_failover_moves_on_only_after_a_failure_and_bills_once(spark, data, work, spy):
     deliver(data, "providers", PROVIDERS)
     calls = [{"fallback_provider": "b"}, {"primary_provider": "b", "fallback_provider": "a"}]
-    deliver(data, "router_calls", [*calls, {"fallback_provider": "a"}, {"provider_override": "keyless"}])
+    deliver(
+        data, "router_calls", [*calls, {"fallback_provider": "a"}, {"provider_override": "keyless"}]
+    )
     outage, healthy, cost = spy(down("a")), spy(down()), Decimal("0.000001")
     settled = [(1, 1, "a", False, None), (1, 2, "b", True, cost), (2, 1, "b", True, cost)]
 

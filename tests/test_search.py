@@ -96,7 +96,9 @@ def test_clustered_vectors_are_compared_with_few_others(spark, monkeypatch):
 def test_passages_add_up_to_the_whole_text(spark):
     texts = ["short", "some words\n" * 300, "東京🚗" * 200, "a" * 40, " " * 41]
     columns = {"doc_id": "int", "text": "string"}
-    pieces = rows(passages.split(load_records(spark, enumerate(texts), columns), chars=40).drop("n_passages"))
+    pieces = rows(
+        passages.split(load_records(spark, enumerate(texts), columns), chars=40).drop("n_passages")
+    )
     assert ["".join(p for doc, _, p in pieces if doc == n) for n in range(len(texts))] == texts
     assert max(len(passage) for *_, passage in pieces) == 40
     assert all(passage[-1].isspace() for doc, _, passage in pieces if doc == 1)
@@ -148,7 +150,9 @@ def test_a_passage_that_could_not_be_embedded_is_indexed_by_the_next_start(spark
     def sync(respond):
         service = spy(respond, reply="vector array<float>, error string")
         embedder = passages.Embedder("live", 1, lambda text: ask(service.model, text)["vector"])
-        index = documents.sync_index(table(spark, "documents", [{"text": "a" * 1000 + "b"}]), work, embedder)
+        index = documents.sync_index(
+            table(spark, "documents", [{"text": "a" * 1000 + "b"}]), work, embedder
+        )
         return index.vectors.items.count(), service.prompts
 
     assert sync(lambda request: {"vector": None if request["prompt"] == "b" else [1.0]})[0] == 1

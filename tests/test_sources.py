@@ -128,7 +128,9 @@ def test_ledger_files_keep_awkward_fields_intact(spark, work):
 
 
 def test_ledger_files_from_other_tools_are_read(spark, work):
-    lines = [(*[field] * 6, cost) for field in AWKWARD_FIELDS for cost in ("0.1", f"{field}.", None)]
+    lines = [
+        (*[field] * 6, cost) for field in AWKWARD_FIELDS for cost in ("0.1", f"{field}.", None)
+    ]
     work.mkdir()
     with (work / "upload.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([list(ledger_csv.LEDGER_COLUMNS), *lines, []])

@@ -156,7 +156,9 @@ def test_runs_that_an_outage_left_unjudged_are_judged_by_the_next_start(spark, d
     def flaky(request):
         return {"error": "503"} if "second" in request["prompt"] else {"text": '{"passed": true}'}
 
-    deliver(data, "agent_spans", [{"output_text": t, "ended_at": NOON} for t in ("first", "second")])
+    deliver(
+        data, "agent_spans", [{"output_text": t, "ended_at": NOON} for t in ("first", "second")]
+    )
     healthy = spy('{"passed": false}')
     for model, second in (spy(flaky), None), (healthy, False), (healthy, False):
         judge = evaluation.model_judge(model.model)
@@ -210,7 +212,11 @@ def test_the_reports_read_the_tracking_table_once_it_is_there(spark, data, work,
     assert gateway.tracking_reports_refresh(spark, data, work).count() == 1
     assert "No gateway request" in caplog.text
 
-    deliver(data, "gateway_payload", [{"request_id": 1, "timestamp_ms": NOON_MS, "total_tokens": 50}] * 2)
+    deliver(
+        data,
+        "gateway_payload",
+        [{"request_id": 1, "timestamp_ms": NOON_MS, "total_tokens": 50}] * 2,
+    )
     assert rows(gateway.tracking_reports_refresh(spark, data, work)) == [
         ("minute", "2026-01-10 12:00", "gateway", "gateway", None, 1, 50, 0.005),
         ("spend", None, "external", "p", None, 1, None, 2.0),

@@ -28,7 +28,10 @@ TABLES = {
     "gateway_usage": (
         "request_id request_time user_name prompt_tokens completion_tokens latency_ms",
         [(1, "2026-01-10 12:00:00", "ann", 10, 5, 100)] * 2
-        + [(2, "2026-01-11 03:00:00", "Ann", 40, 1, 2), (3, "2026-01-11 03:59:59", "Ann", 7, None, 3)]
+        + [
+            (2, "2026-01-11 03:00:00", "Ann", 40, 1, 2),
+            (3, "2026-01-11 03:59:59", "Ann", 7, None, 3),
+        ]
         + [(4, "2026-02-30 00:00:00", None, 1, 1, None)],
     ),
     "gateway_payload": (
@@ -41,7 +44,10 @@ TABLES = {
         "ts task provider in_tok out_tok cost_usd",
         [("2026-01-10T08:00:00", "report", "a", "1000", "10", "0.000025")] * 2
         + [("2026-01-11T08:00:00", "costfirst:report", "b", "2000", "0", "2")]
-        + [("2026-01-11T08:00:00", None, "b", "1,024", "5", "nan"), ("never", "", None, None, None, "1")],
+        + [
+            ("2026-01-11T08:00:00", None, "b", "1,024", "5", "nan"),
+            ("never", "", None, None, None, "1"),
+        ],
     ),
     "providers": (
         "provider model cost_per_1k_in cost_per_1k_out has_key routes",
@@ -53,7 +59,13 @@ TABLES = {
     "router_calls": ("call_id run_id", [(1, 1), (2, 1), (3, 2)]),
     "reply_chunks": (
         "call_id seq model input_tokens output_tokens",
-        [(1, 2, "", 0, 20), (1, 1, "m", 500, 30), (1, 1, "m", 500, 30), (3, 1, None, 7, None), (8, 1, "m", 1, 1)],
+        [
+            (1, 2, "", 0, 20),
+            (1, 1, "m", 500, 30),
+            (1, 1, "m", 500, 30),
+            (3, 1, None, 7, None),
+            (8, 1, "m", 1, 1),
+        ],
     ),
     "agent_spans": (
         "span_id parent_span_id ended_at span_status metadata",
@@ -69,16 +81,28 @@ TABLES = {
         "verb object_name object_column setting setting_value",
         [("SET_TAG", "t", "c", "pii", "name"), ("SET_TAG", "t", "c", "pii", None)]
         + [("SET_TAG", "u", "d", "pii", "address"), ("SET_TAG", "v", "e", "PII", "name")]
-        + [("SET_MASK", "t", "c"), ("SET_MASK", "u", "d"), ("DROP_MASK", "u", "d"), ("SET_ROW_FILTER", "u")]
-        + [("READS_FROM", built, None, source) for built, source in ["vt", "vt", "tu", "ut", ("u", None)]],
+        + [
+            ("SET_MASK", "t", "c"),
+            ("SET_MASK", "u", "d"),
+            ("DROP_MASK", "u", "d"),
+            ("SET_ROW_FILTER", "u"),
+        ]
+        + [
+            ("READS_FROM", built, None, source)
+            for built, source in ["vt", "vt", "tu", "ut", ("u", None)]
+        ],
     ),
 }
 
 IN_ORDER = {
     "speed_by_hour": [(12, 20.0, 4), (23, None, 1)],
     "logs_by_month": [("2025-12", 1), ("2026-01", 4)],
-    "top_distance_vehicles": [(1, "V9", 100.0, 1), (2, "V1", 60.0, 3), (3, "V2", 60.0, 1), (4, "V3", 20.0, 1)],
-    "usage_daily": [(None, 1, 2, 0.0002), ("2026-01-10", 2, 30, 0.003), ("2026-01-11", 2, 41, 0.0041)],
+    "top_distance_vehicles": [
+        (1, "V9", 100.0, 1), (2, "V1", 60.0, 3), (3, "V2", 60.0, 1), (4, "V3", 20.0, 1)
+    ],
+    "usage_daily": [
+        (None, 1, 2, 0.0002), ("2026-01-10", 2, 30, 0.003), ("2026-01-11", 2, 41, 0.0041)
+    ],
     "usage_by_user": [("Ann", 2, 41, 3.0), ("ann", 2, 30, 100.0), (None, 1, 2, None)],
     "usage_by_hour": [(None, 1, None), (3, 2, 3.0), (12, 2, 100.0)],
     "payload_by_minute": [
@@ -89,7 +113,9 @@ IN_ORDER = {
     ],
     "cost_total": [(3.0001, 5)],
     "cost_by_provider": [("b", 2.0, 2000, 5), (None, 1.0, None, None), ("a", 0.0001, 2000, 20)],
-    "cost_by_task": [("costfirst:report", "b", 2.0), ("", None, 1.0), ("report", "a", 0.00005), (None, "b", None)],
+    "cost_by_task": [
+        ("costfirst:report", "b", 2.0), ("", None, 1.0), ("report", "a", 0.00005), (None, "b", None)
+    ],
     "cost_daily": [(None, 1.0, 1), (DAY, 0.00005, 2), (NEXT_DAY, 2.0, 2)],
     "recent_costs": [
         (1, LATE, None, "b", None, "1,024", "5", "nan"),
@@ -125,17 +151,26 @@ IN_ANY_ORDER = {
         ("model", 2, "B", 0.2, 1),
     ],
     "cost_by_run": [(1, 2, 500, 20, 2.5), (2, 1, 7, 0, 0.0)],
-    "gateway_log_reconcile": [(2, "tokens_differ", 41, 40), (4, "usage_only", 2, None), (9, "payload_only", None, None)],
+    "gateway_log_reconcile": [
+        (2, "tokens_differ", 41, 40), (4, "usage_only", 2, None), (9, "payload_only", None, None)
+    ],
     "cost_allocation": [
         ("team", "x", 1, 15, 0.0015),
         ("team", None, 3, 45, 0.0045),
-        *((dimension, None, 4, 60, 0.006) for dimension in ("project", "workspace", "sku", "total")),
+        *(
+            (dimension, None, 4, 60, 0.006)
+            for dimension in ("project", "workspace", "sku", "total")
+        ),
     ],
     "routing_what_if": [("default", "report", "a", 3, 10.0)],
     "agent_daily_report": [(DAY, "model", 2, 1, 1, 3.0), (DAY, None, 1, 0, 0, None)],
     "pii_protection_audit": [("t", "c", None, True, False), ("u", "d", "address", False, True)],
-    "question_route_agreement": [("DATA", "DATA", 3, 0.75), ("DATA", "GENERAL", 1, 0.25), (None, "GENERAL", 1, 1.0)],
-    "table_lineage_closure": [("v", "t", 1, True), ("v", "u", 2, True), ("t", "u", 1, True), ("u", "t", 1, True)],
+    "question_route_agreement": [
+        ("DATA", "DATA", 3, 0.75), ("DATA", "GENERAL", 1, 0.25), (None, "GENERAL", 1, 1.0)
+    ],
+    "table_lineage_closure": [
+        ("v", "t", 1, True), ("v", "u", 2, True), ("t", "u", 1, True), ("u", "t", 1, True)
+    ],
 }
 
 
