@@ -92,14 +92,17 @@ def fit_index(
         if recall[-1] >= settings.target_recall or depth == index.n_cells:
             probes = min(depth, 1 + int(np.searchsorted(recall, settings.target_recall)))
             logging.getLogger(__name__).info(
-                "visiting %d of %d cells gives recall %.3f", probes, index.n_cells, recall[probes - 1]
+                "visiting %d of %d cells gives recall %.3f",
+                probes,
+                index.n_cells,
+                recall[probes - 1],
             )
             return index, probes
         depth = min(4 * depth, index.n_cells)
 
 
 def _unit_rows(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """The vectors at length 1 as a matrix, padded with zeros or cut to ``width`` if one is given."""
+    """The vectors at length 1 as a matrix, padded with zeros or cut to ``width`` if given."""
     values, lengths = from_lists(vectors)
     rows = np.zeros((len(lengths), max(lengths.max(initial=1), width or 0)))
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = values

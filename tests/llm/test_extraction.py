@@ -59,7 +59,8 @@ def test_markup_gives_away_what_never_recurs(spark):
         "<div class='post with-comments'>{}</div></form>",
         "<div><a href=/>Home</a> | <a href=/a>About us</a></div><div>{}</div>"
         "<div><div><p>Nice!</div><div><p>No.</div></div>",
-        "<table><tr><td><a href=/>Home</a><td>{}<tr><td>Imprint</table><script>x='<p>no</p>'</script>",
+        "<table><tr><td><a href=/>Home</a><td>{}<tr><td>Imprint</table>"
+        "<script>x='<p>no</p>'</script>",
         "<article>{}<section id=comments><article>"
         "A very long reader comment that outweighs the whole story, by far"
         "</article></section><p hidden>x</article>",
