@@ -35,7 +35,9 @@ def _speed_by_vehicle(vehicle_logs: DataFrame) -> DataFrame:
 def _distance_by_model(trip_logs: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Masked ids all match each other, so both sides are counted first and pairs never listed."""
     driven = trip_logs.groupBy("vehicle_id").agg(
-        F.count("*").alias("trips"), F.count("distance_km").alias("known"), F.sum("distance_km").alias("km")
+        F.count("*").alias("trips"),
+        F.count("distance_km").alias("known"),
+        F.sum("distance_km").alias("km"),
     )
 
     def over_pairs(name: str) -> Column:

@@ -259,7 +259,8 @@ def test_energy_model_copes_with_little_history_and_never_peeks(spark, history):
     trip_logs = table(spark, "trip_logs", logged)
     found = energy_model.predict_energy(trip_logs, vehicles, date(2026, 2, 1))
     [(first,), (second,)] = rows(found, "predicted_kwh")
-    assert first == second and 1 <= first <= 3
+    seen = [float(kwh) for kwh in history if kwh] or [1, 3]
+    assert first == second and min(seen) <= round(first, 2) <= max(seen)
 
 
 @pytest.mark.parametrize(
