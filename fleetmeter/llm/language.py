@@ -30,6 +30,8 @@ _SLICE_BYTES = ROW_BYTES << 30 - _FEATURE_BITS
 _CLUSTERING_PASSES = 5
 _MIN_TEXTS_PER_CENTROID = 20
 _LENGTH_BANDS = 64
+# Bounds the model, which every task gets. More values than this are free text, not languages.
+_MAX_LANGUAGES = 256
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,10 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("count"))
-    drawn = drawn.join(measured(sizes), "lang")
+    sizes = measured(sizes)
+    if sizes.count() > _MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    drawn = drawn.join(sizes, "lang")
     few = drawn.where((F.col("draw") <= 2 * most / F.col("count")) & F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return few.dropDuplicates(["lang", "draw"]).withColumn("place", place).where(f"place <= {most}")

@@ -38,6 +38,8 @@ _FRAME_WORDS = frozenset(
     popup promo related replies search share sharing sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BREAK = "\0"
@@ -191,13 +193,16 @@ def _read_markup(element: Element, attributes: str) -> None:
     element.in_article = parent.in_article or tag in ("article", "main")
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
     element.is_unseen = parent.is_unseen or tag in _UNSEEN
-    marks = {tag} & _FRAME_TAGS
+    words = set()
     if attributes:
         attrs = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
-        marks |= {word.lower() for word in _NAME_WORDS.findall(names)} & _FRAME_WORDS
+        words = {word.lower() for word in _NAME_WORDS.findall(names)}
         element.in_article |= attrs.get("role") in ("article", "main")
         hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", ""))
         element.is_unseen |= bool(hidden and tag != "body")
-    # An article's own header holds its title.
-    element.is_frame = bool(marks - {"header"} if parent.in_article else marks)
+    marks = {tag} & _FRAME_TAGS | words & _FRAME_WORDS
+    if parent.in_article or words & _ARTICLE_WORDS:
+        # An article's own header holds its title.
+        marks.discard("header")
+    element.is_frame = bool(marks)

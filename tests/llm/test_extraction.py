@@ -81,6 +81,7 @@ def test_odd_pages(spark):
         "<!-- only --><style>p{}</style>": "",
         "bare &lt;text&gt; &#x65e5;&copy": "bare <text> 日©",
         "</div></p><![weird]><ul><li>one<li>two<br>lines</ul>": "one\ntwo\nlines",
+        "<div class=post-header><h1>T</h1></div><p title='a>b'>body text<p a=": "T\nbody text",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{long}": long,
     }
