@@ -99,7 +99,7 @@ def model_judge(model: Model) -> Judge:
         asked = paced(to_judge, to_judge.columns, [model]).withColumn("_reply", reply)
 
         text = strip_code_fence(F.col("_reply.text"))
-        judged = _with_verdict(asked, F.from_json(text, "passed boolean, rationale string"))
+        judged = _with_verdict(asked, read_verdict(F.col("_reply.text")))
         trouble = F.coalesce("_reply.error", F.concat(F.lit("unreadable verdict: "), text))
         rationale = F.when(F.col("passed").isNull(), trouble).otherwise(F.col("rationale"))
         return judged.withColumn("rationale", rationale).drop("_reply")
@@ -107,6 +107,36 @@ def model_judge(model: Model) -> Judge:
     return judge
 
 
+def read_verdict(reply: Column) -> Column:
+    """A struct of ``passed, rationale`` from the one JSON object in a judge's raw reply.
+
+    Fences and prose around the object don't matter, nor do case and a comma after the last field.
+    Its own ``passed`` or ``result`` must say yes, no, true or false. A broken object, or two
+    objects or results, give no verdict.
+    """
+    body = F.regexp_extract(reply, r"(?s)\A[^{]*+(\{.*\})", 1)
+    body = F.regexp_replace(body, r",\s*+\}\z", "}")
+    # Within brackets, a second object cannot pass as trailing text.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    objects = F.try_variant_get(listed, "$", "array<map<string,string>>")
+
+    def verdict(fields: Column) -> Column:
+        def field(*names: str) -> Column:
+            named = F.map_filter(fields, lambda key, _: F.lower(key).isin(*names))
+            return _sole(F.map_values(named))
+
+        result = F.lower(F.trim(field("passed", "result")))
+        passed = F.when(result.isin("yes", "true"), True).when(result.isin("no", "false"), False)
+        return F.struct(passed.alias("passed"), field("rationale").alias("rationale"))
+
+    return _sole(F.transform(objects, verdict))
+
+
+def _sole(values: Column) -> Column:
+    """The element of an array that has exactly one, else null. The array is computed once."""
+    return F.get(F.flatten(F.filter(F.array(values), lambda found: F.size(found) == 1)), 0)
+
+
 def offline_judge_model(request: Column) -> Column:
     """A model for ``model_judge`` that needs no network: it answers by the ``RULES``."""
     case = F.from_json(request["prompt"], "scorer string, question string, answer string")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.assistant import evaluation, route_classifier, traces
+from fleetmeter.operators.assistant import evaluation, judge_log, route_classifier, traces
 from fleetmeter.operators.assistant.answering import Services
 from fleetmeter.operators.assistant.evaluation import SCORERS, Judge, Scorer
 from fleetmeter.operators.inference import Model
@@ -70,6 +70,27 @@ def model_judged_evaluation(
     return verdicts.select("span_id", "scorer", "trace_id", "passed", "rationale")
 
 
+def recorded_judge_verdicts(
+    spark: SparkSession, data_dir: str, scorers: Sequence[Scorer] = SCORERS
+) -> DataFrame:
+    """The verdict on each traced answer and scorer, from the judge's recorded raw replies.
+
+    The first readable reply decides. Answers without one, and calls about no finished answer or no
+    known scorer, are listed too; ``status`` tells them apart.
+    """
+    runs = traces.finished_runs(read_table(spark, data_dir, "agent_spans"))
+    calls = read_table(spark, data_dir, "judge_replies")
+    return judge_log.case_verdicts(evaluation.cases(runs, scorers), calls)
+
+
+def judge_daily_report(
+    spark: SparkSession, data_dir: str, scorers: Sequence[Scorer] = SCORERS
+) -> DataFrame:
+    """Recorded pass rates per day and scorer, with the share judged and the calls that it took."""
+    verdicts = recorded_judge_verdicts(spark, data_dir, scorers)
+    return judge_log.daily_coverage(verdicts).orderBy("run_date", "scorer")
+
+
 def answer_figure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find summaries that state figures which are in neither the question nor the data."""
     return evaluation.figure_check(read_table(spark, data_dir, "agent_questions"))

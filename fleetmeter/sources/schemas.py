@@ -135,6 +135,13 @@ TABLES: dict[str, Columns] = {
         "setting": "string",
         "setting_value": "string",
     },
+    "judge_replies": {
+        "span_id": "bigint",
+        "scorer": "string",
+        "attempt": "bigint",
+        "reply": "string",
+        "error": "string",
+    },
     "documents": {
         "doc_id": "bigint",
         "text": "string",

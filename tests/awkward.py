@@ -174,3 +174,15 @@ def deliver_awkward_tables(folder: Path, seed: int, rows: int = 300) -> None:
         for name in PROVIDERS
     ]
     deliver(folder, "providers", providers)
+
+    verdicts = ['{"result": "yes"}', '{"RESULT": "No", "rationale": ""}', '{"result": null}', "{}"]
+    judge_calls = [
+        {
+            "span_id": pick(range(40)),
+            "scorer": pick(["safety", "relevance", "Safety", ""]),
+            "reply": pick(maybe(TEXTS + verdicts * 5)),
+            "error": pick([None, None, "", " "]),
+        }
+        for _ in range(rows)
+    ]
+    deliver(folder, "judge_replies", judge_calls)

@@ -41,6 +41,7 @@ _REQUIRED = {
         span_id=n, trace_id=1, span_name="agent", span_type="CHAIN", started_at=NOON
     ),
     "governance_log": lambda n: dict(event_id=n, event_time=NOON),
+    "judge_replies": lambda n: dict(span_id=1, scorer="safety", attempt=n),
     "documents": lambda n: dict(doc_id=n),
     "embeddings": lambda n: dict(vec_id=n),
 }
