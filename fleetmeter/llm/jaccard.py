@@ -40,6 +40,7 @@ def jaccard_join(
     max_matches: int = 8,
     pack_sets: int = 500,
     common_sets: int = 1000,
+    count_passes: int = 2,
 ) -> DataFrame:
     """Link the rows of ``(doc_id, text)`` whose shingle sets reach the Jaccard ``threshold``.
 
@@ -54,12 +55,15 @@ def jaccard_join(
 
     Counting links takes work in proportion to their number. Without ``count_links`` there is no
     ``n_links``, and a crowd of near copies of one text takes work in proportion to its size.
-    The other keyword arguments shape the plan and never the result.
+    The other keyword arguments shape the plan and never the result. Each of the ``count_passes``
+    reads the texts again and shuffles its share of the shingles, so more passes need less disk.
     """
     limit = Fraction(threshold).limit_denominator(10**6)
     if not 0 < limit <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    rows, shared = shared_shingles(docs, shingle_words, common_sets)
+    if count_passes < 1:
+        raise ValueError("count_passes must be at least 1")
+    rows, shared = shared_shingles(docs, shingle_words, common_sets, count_passes)
     sets = materialize_and_release(_with_prefixes(shared, limit, max_matches))
 
     members = _anchors(sets)

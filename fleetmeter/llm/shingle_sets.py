@@ -1,11 +1,12 @@
 """Each document's set of word shingles, and how many different sets hold each shingle.
 
-The texts are read twice and never shuffled. Shingles travel as packed 64-bit hashes, and only those
-that a second set holds go back to their set, since no other can add to an intersection.
+The texts are never shuffled. Shingles travel as packed 64-bit hashes, and only those that a second
+set holds go back to their set, since no other can add to an intersection. The hashes take more room
+than the texts, so they are counted in passes, each of which frees its shuffle before the next.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +18,7 @@ from fleetmeter.llm.batches import as_lists, bounds_of, readable, sliced
 from fleetmeter.llm.selection import row_key
 from fleetmeter.llm.words import scramble, shingle_hashes, spaced_alphabet, word_hashes
 from fleetmeter.operators.skew import task_count
-from fleetmeter.sources.workspace import materialize
+from fleetmeter.sources.workspace import materialize, materialize_and_release
 
 _BLOCK_BYTES = 4 << 20
 _SHINGLES_PER_BUCKET = 1_000_000
@@ -34,13 +35,16 @@ _TYPES = {"nodes": np.int64, "lengths": np.int32, "shingles": np.int64, "sets":
 Shingler = Callable[[pa.Array], tuple[list[int | None], dict[int, np.ndarray]]]
 
 
-def shared_shingles(docs: DataFrame, width: int, common_sets: int) -> tuple[DataFrame, DataFrame]:
+def shared_shingles(
+    docs: DataFrame, width: int, common_sets: int, passes: int
+) -> tuple[DataFrame, DataFrame]:
     """The documents, and the part of each distinct set that other sets share.
 
     The first result has ``doc_id, row_key, n_shingles, node`` for every row, where ``node`` is a
     hash of its set, or null if that is empty. The second has ``node, size, copies``, the shared
     ``shingles`` from rare to common, and the number of ``sets`` that hold each. That number is
     exact below ``common_sets``; from there on it may be a lower bound, the same in every list.
+    The texts are read once to describe them, and once for each of the ``passes``.
     """
     shingler = partial(_distinct_sets, spaced_alphabet(), width)
     texts = docs.select(row_key().alias("row_key"), readable("text"))
@@ -57,10 +61,16 @@ def shared_shingles(docs: DataFrame, width: int, common_sets: int) -> tuple[Data
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(task_count(docs), total // _SHINGLES_PER_BUCKET)
-    sent = texts.select("text").mapInArrow(partial(_send, shingler, common, buckets), _PACKED)
-    counted = sent.groupBy("bucket").applyInArrow(
-        lambda bucket: _count(common, buckets, bucket), f"{_PACKED}, sets binary"
-    )
+
+    def count_share(turn: int) -> DataFrame:
+        share = range(buckets * turn // passes, buckets * (turn + 1) // passes)
+        send = partial(_send, shingler, common, buckets, share)
+        sent = texts.select("text").mapInArrow(send, _PACKED).groupBy("bucket")
+        return materialize_and_release(
+            sent.applyInArrow(lambda rows: _count(common, buckets, rows), f"{_PACKED}, sets binary")
+        )
+
+    counted = reduce(DataFrame.union, map(count_share, range(passes)))
     sizes = described.where("node IS NOT NULL").groupBy("node")
     sizes = sizes.agg(F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
     homes = sizes.withColumn("home", F.pmod("node", F.lit(buckets))).groupBy("home")
@@ -137,9 +147,13 @@ def _unpack(rows: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def _send(
-    shingler: Shingler, common: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
+    shingler: Shingler,
+    common: np.ndarray,
+    buckets: int,
+    share: range,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Address every shingle of every set to the bucket that counts it."""
+    """Address each set's shingles to the buckets that count them, for one share of the buckets."""
     for block in sliced(batches, _BLOCK_BYTES):
         _, sets = shingler(block["text"])
         if sets:
@@ -147,7 +161,8 @@ def _send(
             nodes = np.repeat(np.fromiter(sets, np.int64), list(map(len, sets.values())))
             # A common shingle's count is known, so it can go wherever its set goes.
             addresses = np.where(_common_counts(common, shingles), nodes, shingles) % buckets
-            yield from _pack(addresses, nodes, shingles=shingles).to_batches()
+            due = np.flatnonzero((addresses >= share.start) & (addresses < share.stop))
+            yield from _pack(addresses[due], nodes[due], shingles=shingles[due]).to_batches()
 
 
 def _count(common: np.ndarray, buckets: int, bucket: pa.Table) -> pa.Table:

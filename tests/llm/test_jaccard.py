@@ -56,7 +56,12 @@ def records():
 
 @pytest.mark.parametrize(
     "percent, width, plan",
-    [(80, 5, {}), (80, 5, {"pack_sets": 7, "common_sets": 10}), (50, 2, {"max_matches": 30})],
+    [
+        (80, 5, {}),
+        (80, 5, {"pack_sets": 7, "common_sets": 10}),
+        (50, 2, {"max_matches": 30}),
+        (80, 5, {"count_passes": 3, "common_sets": 10}),
+    ],
 )
 def test_links_and_groups_equal_brute_force(spark, records, percent, width, plan):
     found = jaccard_join(with_clashes(documents(spark, records)), percent / 100, width, **plan)
