@@ -1,10 +1,13 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents, whether copied, shortened or edited.
 
-A window slides over every word of every document, once for each size of item. Sizes are rounded
+A passage starts at any word and has the item's length, unless the document ends first. It is a
+leak if it reaches the threshold of weighted Jaccard similarity of word shingles, in which wording
+that many items share weighs little. An index of the items' shingles finds every such passage.
+
+An approximate search by SimHash can be asked for instead. A window then slides over every word,
+once for each size of item, and only windows within a Hamming radius are verified. Sizes are rounded
 down to a ladder with steps of a quarter, and an item is indexed by all its own windows of that
-size, so a literal copy always meets it at distance 0. Every window within the Hamming radius is a
-candidate. It is widened to the item's exact length and verified by weighted Jaccard similarity of
-word shingles, in which wording that many items share weighs little.
+size, so a literal copy always meets it at distance 0. Other copies may be missed.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.batches import as_lists, bounds_of, from_lists, ranges, readable, slices
+from fleetmeter.llm.passage_index import PassageIndex
 from fleetmeter.llm.selection import joined_on, row_key
 from fleetmeter.llm.simhash import HammingIndex, window_fingerprints
 from fleetmeter.llm.words import alphabet_of, folded, shingle_hashes, word_hashes
@@ -30,7 +34,8 @@ _SLICE_BYTES = 2 << 20
 class LeakSearch:
     """What counts as a leak, and how much of a benchmark is searched for in one pass."""
 
-    radius: int = 8
+    # The Hamming radius of an approximate search; without one, the search is exact.
+    radius: int | None = None
     shingle_words: int = 3
     threshold: float = 0.5
     # Only a block of about this many words is ever collected and sent to the tasks.
@@ -161,22 +166,20 @@ class _LeakFinder:
         self._search, self._ids = search, items["item_id"].combine_chunks()
         self._words = [words.view(np.uint64) for words in per_item("words")]
         self._shingles, self._weights = per_item("shingles"), per_item("weights")
-        sizes = [window_size(len(words)) for words in self._words]
-        self._sizes = sorted(set(sizes))
-        if sizes:
-            slabs = (window_fingerprints(words, [size]) for words, size in zip(self._words, sizes))
-            prints = np.concatenate([prints for item in slabs for _, _, prints in item])
-            windows = np.array([len(words) for words in self._words]) - sizes + 1
-            self._items, self._shifts = np.repeat(
-                np.arange(len(sizes)), windows
-            ), ranges(0, windows)
-            kinds = np.searchsorted(self._sizes, sizes)[self._items]
-            self._index = HammingIndex(prints, kinds, search.radius)
+        if not self._words:
+            self._index = None
+        elif search.radius is None:
+            lengths = list(map(len, self._words))
+            self._index = PassageIndex(
+                lengths, self._shingles, self._weights, search.shingle_words, search.threshold
+            )
+        else:
+            self._index = _WindowIndex(self._words, search.radius)
 
     def leaks(self, words: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """For each text, the best passage of every item that reaches the threshold."""
         best = {}
-        for text, item, start in self._candidates(words, bounds):
+        for text, item, start in sorted(self._index.search(words, bounds)) if self._index else ():
             so_far, _ = best.get((text, item), (0.0, None))
             if so_far < 1:
                 stop = min(start + len(self._words[item]), bounds[text + 1])
@@ -191,10 +194,31 @@ class _LeakFinder:
         )
         return as_lists(found, np.searchsorted(texts, np.arange(len(bounds))))
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(text, item, start)`` in order, where an item would start if a window is part of it."""
+    def _similarity(self, item: int, passage: np.ndarray) -> float:
+        """Weighted Jaccard similarity; the passage's shingles that the item lacks weigh 1."""
+        theirs = set(shingle_hashes(passage, self._search.shingle_words).tolist())
+        shared = [shingle in theirs for shingle in self._shingles[item].tolist()]
+        weights = self._weights[item]
+        return weights[shared].sum() / (weights.sum() + (len(theirs) - sum(shared)))
+
+
+class _WindowIndex:
+    """The SimHash fingerprints of the windows of one or more items."""
+
+    def __init__(self, items: list[np.ndarray], radius: int):
+        sizes = [window_size(len(words)) for words in items]
+        self._sizes = sorted(set(sizes))
+        slabs = (window_fingerprints(words, [size]) for words, size in zip(items, sizes))
+        prints = np.concatenate([prints for item in slabs for _, _, prints in item])
+        windows = np.array([len(words) for words in items]) - sizes + 1
+        self._items, self._shifts = np.repeat(np.arange(len(sizes)), windows), ranges(0, windows)
+        kinds = np.searchsorted(self._sizes, sizes)[self._items]
+        self._index = HammingIndex(prints, kinds, radius)
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """``(text, item, start)``, where an item would start if a near window is part of it."""
         found = set()
-        for size, first, prints in window_fingerprints(words, self._sizes) if self._sizes else ():
+        for size, first, prints in window_fingerprints(words, self._sizes):
             places, stored = self._index.search(prints, self._sizes.index(size))
             if len(places):
                 places += first
@@ -202,11 +226,4 @@ class _LeakFinder:
                 starts = np.maximum(places - self._shifts[stored], bounds[texts])
                 hits = np.column_stack([texts, self._items[stored], starts])
                 found.update(map(tuple, hits[places + size <= bounds[texts + 1]].tolist()))
-        return sorted(found)
-
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
-        """Weighted Jaccard similarity; the passage's shingles that the item lacks weigh 1."""
-        theirs = set(shingle_hashes(passage, self._search.shingle_words).tolist())
-        shared = [shingle in theirs for shingle in self._shingles[item].tolist()]
-        weights = self._weights[item]
-        return weights[shared].sum() / (weights.sum() + (len(theirs) - sum(shared)))
+        return found

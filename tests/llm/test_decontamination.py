@@ -1,5 +1,9 @@
 """Benchmark decontamination, and its fingerprints and index against brute force."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -79,6 +83,57 @@ def test_nearly_all_lightly_edited_copies_are_found(spark):
     assert found.where("contaminated AND similarity < 1").count() >= 0.95 * len(texts)
 
 
+def brute_force_leaks(texts, items, search):
+    """The rows of ``find_leaks``, from comparing every item with the passage at every word."""
+
+    def shingles(words):
+        width = min(search.shingle_words, len(words))
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+    items = [item.split() for item in items]
+    counts = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {s: math.log1p(len(items) / n) / math.log1p(len(items)) for s, n in counts.items()}
+
+    def passages(words, item_id):
+        own, length = shingles(items[item_id]), len(items[item_id])
+        total = math.fsum(map(weights.get, own))
+        for start in range(len(words)):
+            theirs = shingles(words[start : start + length])
+            shared = math.fsum(map(weights.get, own & theirs))
+            yield -shared / (total + len(theirs - own)), item_id, start
+
+    for doc_id, text in enumerate(texts):
+        best = [min(passages(text.split(), item_id)) for item_id in range(len(items))]
+        leaks = [leak for leak in best if -leak[0] >= search.threshold]
+        score, item_id, start = min(leaks, default=(0.0, None, None))
+        yield doc_id, bool(leaks), len(leaks), abs(score), item_id, start
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(shingle_words=2, threshold=0.3)])
+def test_shortened_and_edited_copies_are_found_as_by_brute_force(spark, search):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(2000 + size, size, "cc") for size in (1, 2, 3, 5, 6, 8, 10, 15, 25, 40, 60)]
+    items += [f"{prose(5, 12, 'bb')} {prose(seed, 9, 'cc')}" for seed in range(3)]
+    items += [" ".join([prose(7, 4, "bb")] * 5)]
+    draw, texts = random.Random(0), []
+    for seed, item in enumerate(items):
+        words = item.split()
+        middle = len(words) // 2
+        copies = [edited(item, seed, len(words) // every) for every in (5, 10)]
+        copies.append(" ".join([*words[:middle], "aside", *words[middle:]]))
+        for kept in (math.ceil(share * len(words)) for share in (0.6, 0.7, 0.8)):
+            copies += [" ".join(words[:kept]), " ".join(words[-kept:])]
+        for copy in copies:
+            before, after = (prose(seed + side, draw.choice([0, 2, 20])) for side in range(2))
+            texts += [amid(copy, seed), f"{before} {copy} {after}", f"{copy} {after} {copy}"]
+
+    expected = list(brute_force_leaks(texts, items, search))
+    docs, table = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    assert_same_rows(rows(find_leaks(docs, table, search)), expected)
+    clean = [(doc_id,) for doc_id, contaminated, *_ in expected if not contaminated]
+    assert rows(decontaminate(docs, table, search), "doc_id") == clean
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     preamble = prose(5, 45, "bb")
     items = [f"{preamble} {prose(seed, 8, 'cc')}" for seed in range(200)]
