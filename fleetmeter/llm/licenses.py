@@ -2,7 +2,9 @@
 
 A licence is usually a small part of a document, so the passages that are compared with the
 templates are its sentences, its lines, the whole text, and the stretch of a template's length
-wherever a long template's opening words stand. The scan is one projection with no shuffle.
+wherever a long template's opening words stand. Besides, each template, however short, is compared
+with every stretch of its own length that could match it, so a notice is found wherever it stands.
+The scan is one projection with no shuffle.
 """
 
 import json
@@ -18,6 +20,7 @@ from fleetmeter.sources.tables import load_records
 _LINE_END = r"[\n\r]+"
 _SENTENCE_END = r"(?<=[.!?])\s+(?![\s\d])|\n\s*\n"
 _TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<bigint>>>"
+_SOUGHT_TYPE = "array<struct<license: string, bigrams: array<bigint>, length: int, needed: int>>"
 
 # A template of this many bigrams may run over several sentences and lines.
 _LONG_TEMPLATE = 25
@@ -33,7 +36,9 @@ def scan_licenses(
 
     Each passage matches the template with the highest Dice coefficient, if that reaches the
     threshold. ``license`` and ``dice`` are those of the document's best match, ties going to the
-    longer template and then to the first name. ``licenses`` lists all its matches by name.
+    longer template and then to the first name. ``licenses`` lists all its matches by name. As
+    related licences have nearly the same wording, a stretch that mostly lies within a better
+    matching one is no match of its own.
 
     Case, punctuation and the spelling "licence" don't matter. Without a match, as for null and
     empty texts, ``license`` and ``dice`` are null and the list is empty. Every row gives one row,
@@ -50,6 +55,7 @@ def scan_licenses(
             _passages(F.col("text"), bigrams, known),
             lambda passage: _best_match(passage, known, ratio),
         )
+        best = F.concat(best, _stretch_matches(bigrams, known, ratio, threshold))
         found = F.sort_array(F.filter(best, lambda match: -match.minus_dice >= threshold))
         return F.when(F.exists(bigrams, _is_among(_telltales(known, ratio))), found)
 
@@ -151,16 +157,101 @@ def _best_match(rivals: Column, known: list, ratio: float) -> Column:
             sizes = F.size(passage), F.size(template.bigrams)
             return F.least(*sizes) >= F.greatest(*sizes) * ratio
 
-        def scored(template: Column) -> Column:
-            size = F.size(template.bigrams)
-            shared = F.size(F.array_intersect(passage, template.bigrams))
-            return F.struct(
-                (-2 * shared / (F.size(passage) + size)).alias("minus_dice"),
-                (-size).alias("minus_size"),
-                template.license.alias("license"),
-            )
-
-        return F.array_min(F.transform(F.filter(_constant(sets, _TEMPLATE_TYPE), fits), scored))
+        fitting = F.filter(_constant(sets, _TEMPLATE_TYPE), fits)
+        return F.array_min(F.transform(fitting, lambda template: _scored(passage, template)))
 
     telling = _is_among(_telltales(known, ratio))
     return F.array_min(F.transform(F.filter(rivals, lambda p: F.exists(p, telling)), best_for))
+
+
+def _scored(passage: Column, template: Column) -> Column:
+    size = F.size(template.bigrams)
+    shared = F.size(F.array_intersect(passage, template.bigrams))
+    return F.struct(
+        (-2 * shared / (F.size(passage) + size)).alias("minus_dice"),
+        (-size).alias("minus_size"),
+        template.license.alias("license"),
+    )
+
+
+def _stretch_matches(bigrams: Column, known: list, ratio: float, threshold: float) -> Column:
+    """The matches of all templates with stretches of their own length, anywhere in a text."""
+    sought = [
+        {
+            "license": row.license,
+            "bigrams": sorted(set(row.bigrams)),
+            "length": len(row.bigrams),
+            "needed": max(math.ceil(ratio * len(set(row.bigrams))), 1),
+        }
+        for row in known
+    ]
+    is_known = _is_among({bigram for row in known for bigram in row.bigrams})
+    known_places = F.array_compact(F.transform(bigrams, lambda b, at: F.when(is_known(b), at)))
+
+    def stretch(template: Column, start: Column) -> Column:
+        passage = F.array_distinct(F.slice(bigrams, start + 1, template.length))
+        match = _let(passage, lambda passage: _scored(passage, template))
+        return F.struct(start.alias("start"), template.length.alias("length"), match.alias("match"))
+
+    def matching(template: Column, places: Column) -> Column:
+        hits = F.filter(places, lambda at: F.array_contains(template.bigrams, bigrams[at]))
+        starts = _let(hits, lambda hits: _starts(hits, template, F.size(bigrams)))
+        stretches = F.transform(starts, lambda start: stretch(template, start))
+        return _let(F.filter(stretches, lambda s: -s.match.minus_dice >= threshold), _unbeaten)
+
+    def held_by(present: Column) -> Column:
+        return F.filter(
+            _constant(sought, _SOUGHT_TYPE),
+            lambda t: F.size(F.array_intersect(present, t.bigrams)) >= t.needed,
+        )
+
+    def all_matching(places: Column) -> Column:
+        held = _let(F.array_distinct(F.transform(places, lambda at: bigrams[at])), held_by)
+        return F.sort_array(F.flatten(F.transform(held, lambda t: matching(t, places))))
+
+    return _let(_let(_let(known_places, all_matching), _best_of_each), _unbeaten).match
+
+
+def _starts(hits: Column, template: Column, text_length: Column) -> Column:
+    """In order, the start of every stretch with as many of a template's bigrams as a match needs.
+
+    ``hits`` are the places of those bigrams. Each gives the stretches in which it is the first.
+    """
+
+    def led_by(hit: Column, number: Column) -> Column:
+        last_needed = F.get(hits, number + template.needed - 1)
+        low = F.greatest(F.get(hits, number - 1), last_needed - template.length, F.lit(-1)) + 1
+        high = F.least(hit, text_length - template.length)
+        return F.when(last_needed.isNotNull() & (low <= high), F.sequence(low, high))
+
+    return F.flatten(F.array_compact(F.transform(hits, led_by)))
+
+
+def _best_of_each(stretches: Column) -> Column:
+    """Of sorted matching stretches, the best of each start and length."""
+
+    def is_first(own: Column, number: Column) -> Column:
+        before = F.get(stretches, number - 1)
+        return before.isNull() | (before.start != own.start) | (before.length != own.length)
+
+    return F.filter(stretches, is_first)
+
+
+def _unbeaten(stretches: Column) -> Column:
+    """Of distinct stretches in order, those of which no better match covers more than half."""
+
+    def beats(other: Column, own: Column) -> Column:
+        stop = F.least(own.start + own.length, other.start + other.length)
+        covered = stop - F.greatest(own.start, other.start)
+        return (2 * covered > own.length) & (other.match < own.match)
+
+    def within(reach: Column) -> Column:
+        def stands(own: Column, number: Column) -> Column:
+            near = F.slice(stretches, F.greatest(number - reach, F.lit(0)) + 1, 2 * reach + 1)
+            return ~F.exists(near, lambda other: beats(other, own))
+
+        return F.filter(stretches, stands)
+
+    # At most one stretch of each length starts at a place, so overlapping ones are this near.
+    lengths = stretches.length
+    return _let(F.array_max(lengths) * F.size(F.array_distinct(lengths)), within)

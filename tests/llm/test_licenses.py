@@ -32,7 +32,12 @@ def test_pruning_loses_no_match_that_brute_force_finds(spark, threshold):
         first, second = (set(pairwise(re.findall(r"\w+", text))) for text in (one, other))
         return 2 * len(first & second) / (len(first) + len(second))
 
-    best = [max(dice(text, template.text) for template in templates) for text in texts]
+    def passages(text, template):
+        words, length = text.split(), len(template.text.split())
+        return [text, *(" ".join(words[at : at + length]) for at in range(len(words) - length + 1))]
+
+    texts += [f"{prose(n, n % 9)} {text} {prose(-n, n % 7)}" for n, text in enumerate(texts)]
+    best = [max(dice(p, t.text) for t in templates for p in passages(text, t)) for text in texts]
     found = scan_licenses(documents(spark, enumerate(texts)), templates, threshold)
     expected = [
         (number, score if score >= threshold else None) for number, score in enumerate(best)
@@ -47,6 +52,28 @@ def test_notices_within_a_line_and_several_in_one_text(spark):
     assert found == [(1, "MIT", 1.0, ["All-Rights-Reserved", "MIT"])]
 
 
+def test_short_notices_in_the_middle_of_a_sentence(spark):
+    cases = [
+        ("This software is licensed under the MIT License.", "MIT"),
+        ("This photo is licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Copyright 2020 Acme, all rights reserved.", "All-Rights-Reserved"),
+    ]
+    cases += [(f"{text} {prose(2, 30)}", name) for text, name in cases]
+    for number, template in enumerate(TEMPLATES):
+        notice = " ".join(re.findall(r"\w+", template.text))
+        cases.append((f"{prose(number, 80)} {notice} {prose(1, 50)}", template.license))
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    expected = [(number, name, 1.0, [name]) for number, (_, name) in enumerate(cases)]
+    assert rows(scan_licenses(docs)) == expected
+
+
+def test_related_notices_side_by_side_are_all_listed(spark):
+    notices = [f"released under the GNU General Public License version {n}" for n in (2, 3)]
+    text = f"{prose(0, 20)} {f'{notices[0]} ' * 500}{notices[1]} all rights reserved {prose(1, 20)}"
+    found = rows(scan_licenses(documents(spark, [(1, text)])))
+    assert found == [(1, "GPL-2.0", 1.0, ["All-Rights-Reserved", "GPL-2.0", "GPL-3.0"])]
+
+
 def test_odd_rows_and_mere_mentions_have_no_licence(spark):
     records = [
         *enumerate([*ODD_TEXTS, "The MIT campus is licensed under city law"]), (None, "a"), (3, "x")
