@@ -3,11 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fleetmeter.functions.text import char_ngrams
 from fleetmeter.operators.inference import ask
-from fleetmeter.operators.search import approximate, exact, passages
+from fleetmeter.operators.search import approximate, exact, kernels, passages
 from fleetmeter.plans.search import documents, vectors
 from fleetmeter.sources.tables import load_records
 from tests.support import assert_same_rows, deliver, files_in, rows, table
@@ -93,6 +96,67 @@ def test_clustered_vectors_are_compared_with_few_others(spark, monkeypatch):
     assert probes[0] <= len(matrix) / 8
 
 
+def test_a_query_is_sent_to_few_shards_and_meets_every_item_of_its_cells(spark, monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(2000, 2))
+    search, visits, met = exact.nearest_in_cells, [], {}
+
+    def watch(queries, items, k, block_rows, shards):
+        homes = rows(items, "item_id", "cell")
+        for query, cells in queries.select("query_id", "cells").collect():
+            visits.append(len({cell % shards for cell in cells}))
+            met[query] = [item for item, cell in homes if cell in cells]
+        return search(queries, items, k, block_rows, shards)
+
+    monkeypatch.setattr(exact, "nearest_in_cells", watch)
+    index = approximate.VectorIndex.build(vector_table(spark, matrix, "item"))
+    found = rows(index.search(vector_table(spark, matrix[:100], "query"), 80).drop("cosine"))
+    assert found == [
+        (query, position, item)
+        for query, scores in enumerate(cosines(matrix[:100], matrix))
+        for position, item in enumerate(sorted(met[query], key=lambda i: (-scores[i], i))[:80], 1)
+    ]
+    assert len(found) == 8000 and np.mean(visits) < 3.5
+
+
+def test_vectors_that_single_precision_cannot_tell_apart_are_ranked_rightly():
+    chance = np.random.default_rng(5)
+    items = kernels.as_lists(chance.normal(size=64) + chance.normal(size=(300, 64)) * 1e-7)
+    queries = kernels.as_lists(chance.normal(size=(50, 64)))
+    units = kernels.unit_rows(queries), kernels.unit_rows(items)
+    ranked = np.argsort(-(units[0] @ units[1].T))
+    found = kernels.nearest_items(
+        pa.table({"query_id": range(50), "vector": queries}),
+        pa.table({"item_id": range(300), "vector": items}),
+        3,
+    )
+    assert found["item_id"].to_pylist() == ranked[:, :3].ravel().tolist()
+    assert kernels.nearest_centroids(*units, 1).tolist() == ranked[:, :1].tolist()
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [None, ""],
+        [None, "", "a", "AAAA aaaa", "İß\n\0東京🚗\U0010ffff", *map(str, range(1200))],
+        ["".join(map(chr, range(0x4E00, 0x4F00)))],
+    ],
+)
+def test_trigrams_are_counted_in_bulk_into_the_slots_of_their_spark_hashes(spark, texts):
+    def by_hand(hashes):
+        vector = [0.0] * 128
+        for code in set(hashes):
+            vector[code % 256 // 2] += -1 if code % 2 else 1
+        return vector
+
+    given = load_records(spark, [(text,) for text in texts], {"text": "string"}).repartition(1)
+    trigrams = char_ngrams(F.expr("concat_ws('', ' ', lower(text), ' ')"), 3)
+    embedded = given.withColumn("vector", passages.HASHED_TRIGRAMS.embed(F.col("text")))
+    found = embedded.select("vector", F.transform(trigrams, lambda t: F.xxhash64(t))).collect()
+    assert [vector for vector, _ in found] == [by_hand(hashes) for _, hashes in found]
+    # Spark interprets lambda functions element by element, which is too slow for every trigram.
+    assert "lambdafunction" not in embedded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_passages_add_up_to_the_whole_text(spark):
     texts = ["short", "some words\n" * 300, "東京🚗" * 200, "a" * 40, " " * 41]
     columns = {"doc_id": "int", "text": "string"}
